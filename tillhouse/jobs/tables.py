@@ -85,3 +85,9 @@ def cluster_products_by_name(step: Step) -> None:
 def cluster_orders_by_customer(step: Step) -> None:
     """Lay out the orders for lookups by customer and date."""
     cluster_table(step, "store_orders", ["customer_id", "order_date"])
+
+
+def cluster_for_lookups(step: Step) -> None:
+    """Lay out both the products and the orders."""
+    cluster_products_by_name(step)
+    cluster_orders_by_customer(step)

@@ -32,10 +32,10 @@ def segment_customers(
         )
         .join(customers.select("customer_id"), "customer_id")
     )
-    if buyers.isEmpty():
+    logs = {f"log_{name}": F.expr(f"log1p(greatest(double({name}), 0))") for name in MEASURES}
+    if buyers.select(*logs.values()).distinct().limit(2).count() < 2:
         return buyers.withColumn("segment", F.lit(0))
 
-    logs = {f"log_{name}": F.expr(f"log1p(greatest(double({name}), 0))") for name in MEASURES}
     raw = VectorAssembler(inputCols=list(logs), outputCol="raw").transform(buyers.withColumns(logs))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     points = scaler.fit(raw).transform(raw)

@@ -22,6 +22,7 @@ from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.rows import no_rows
 from tillhouse.scratch import scratch_scope
@@ -106,17 +107,15 @@ class Step(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if it is absent."""
-        folder = f"{self._folder}/tables/{table}"
-        self._table_writes.append((rows, folder))
-        self._set(table, _location(rows, folder))
+        self._set(table, _location(rows, self._stage(table, rows)))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` without rewriting the stored ones, creating the table if it is absent."""
-        if not self.has(table):
-            self.replace(table, rows)
-            return
-        self.replace(table, rows.to(self.read(table).schema))
-        self.after.tables[table]["folders"][:0] = self.entry.tables[table]["folders"]
+        """Add the table's columns of ``rows`` to it, without rewriting the rows it holds."""
+        held = self.after.tables[table]
+        folder = self._stage(table, rows.to(StructType.fromDDL(held["schema"])))
+        self.after.tables[table] = Location(schema=held["schema"], folders=[*held["folders"], folder])
+        if table not in self.after.changed:
+            self.after.changed.append(table)
 
     def create(self, table: str, schema: str) -> None:
         """Create an empty table, unless there is one of that name."""
@@ -183,9 +182,14 @@ class Step(Snapshot):
         unchanged = Entry(self.entry.tables, self.entry.exports, reports=self.after.reports)
         return Receipt(self.spark, unchanged, reason or "refused")
 
+    def _stage(self, table: str, rows: DataFrame) -> str:
+        folder = f"{self._folder}/tables/{table}-{len(self._table_writes)}"
+        self._table_writes.append((rows, folder))
+        return folder
+
     def _set(self, table: str, location: Location) -> None:
         if table in self.after.changed:
-            raise ValueError(f"a step can change {table!r} only once")
+            raise ValueError(f"this would discard the step's earlier change to {table!r}")
         self.after.tables[table] = location
         self.after.changed.append(table)
 
