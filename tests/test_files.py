@@ -161,7 +161,7 @@ def test_workbooks_load_by_header_name_and_each_failure_has_a_reason(warehouse_w
         "b.xlsx": "duplicate: an earlier file",
         "c.xlsx": "unreadable: File is not a zip file",
         "d.xlsx": "unreadable: the workbook counts dates from 1904",
-        "e.xlsx": "bad_header",
+        "e.xlsx": "bad_header: colour",
         "f.xlsx": "orphan: customers",
         "g.xlsx": "missing_value: order_id",
         "h.xlsx": None,
@@ -186,8 +186,8 @@ def test_csv_files_load_under_their_own_headers(warehouse_with, tmp_path):
         (inbox / name).write_bytes(text.encode())
     files = warehouse.apply("load", ingest_folder, str(inbox), "stores", "CSV", TODAY).report("files")
     assert dict(rows_of(files.where("outcome != 'loaded'"), "file_name", "reason")) == {
-        "d.csv": "bad_header",
-        "e.csv": "bad_header",
+        "d.csv": "bad_header: ?",
+        "e.csv": "bad_header: ?",
         "f.csv": "missing_value: store_id",
     }
     expected = [(1, ' Quay, "East" ', "Dock", None), (2, "é\\", "two\nlines", 5)]

@@ -5,9 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.tables import TODAY
 from tillhouse.operators.joins import lookup, matching, without
+from tillhouse.operators.sheets import read_rows
 from tillhouse.queries.catalogue import all_queries
+from tillhouse.queries.trial import uploaded_sheets
 from tillhouse.reports.customers import customer_orders
+from tillhouse.schema import KEYED_TABLES
+
+# The JVM only interprets a method with more bytes of code than this.
+LARGEST_COMPILED_METHOD = 8000
 
 PLAIN_REPORTS = """
     store_revenue top_selling_products monthly_sales_report monthly_sales_at_list_price
@@ -75,6 +82,12 @@ def test_cells_of_all_targets_convert_in_one_scan_without_a_shuffle(query_plan):
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_the_generated_conversion_code_is_small_enough_to_be_compiled(spark, awkward_dir, capsys):
+    read_rows(uploaded_sheets(spark, awkward_dir), KEYED_TABLES, TODAY).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("join", [lookup, matching, without])
 def test_a_hot_key_is_split_between_two_aggregates_on_that_key(hot_orders, plan_of, join):
     per_customer = hot_orders.where("customer_id < 50000").groupBy("customer_id").count()

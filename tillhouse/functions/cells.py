@@ -1,74 +1,55 @@
-"""Reading one spreadsheet cell under the rule of its target column.
+"""Reading one spreadsheet cell as a value of its column's type.
 
-A ``rule`` is a struct with the attributes of a ``schema.Field``. Since the rule is data, one
-expression serves every column, and sheets aimed at different tables convert in a single scan.
+These return SQL text rather than columns. A sheet needs dozens of such expressions, and Spark
+parses them far faster than they can be built call by call.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict
-from datetime import date
+from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillhouse.schema import DATE, ID, INT, KEYED_TABLES, MONEY, TEXT
+from tillhouse.schema import DATE, ID, INT, MONEY, TEXT
 
 # The forms in which a cell may be typed, once its outer spaces are gone.
-INTEGER_FORM = r"\A-?[0-9]+(\.0)?\z"
-MONEY_FORM = r"\A-?[0-9]+(\.[0-9]+)?\z"
-ISO_DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DATE_SERIAL_FORM = r"\A[0-9]{5}\z"
+INTEGER_FORM = r"-?[0-9]+(\.0)?"
+MONEY_FORM = r"-?[0-9]+(\.[0-9]+)?"
+ISO_DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE_SERIAL_FORM = r"[0-9]{5}"
 # The day from which spreadsheets count date serials.
-SERIAL_EPOCH = date(1899, 12, 30)
-
-_RULE = (
-    "struct<name: string, type: string, required: boolean, max_length: int, minimum: int,"
-    " unique: boolean, defaults_to_today: boolean, parent: string>"
-)
+SERIAL_EPOCH = "1899-12-30"
 
+_NUMBER_FORMS = {ID: INTEGER_FORM, INT: INTEGER_FORM, MONEY: MONEY_FORM}
 
-def rules_of(table: Column) -> Column:
-    """The rules of a keyed table's columns, in their order; null for any other name."""
-    rules = {each.name: [asdict(field) for field in each.fields] for each in KEYED_TABLES}
-    by_table = F.from_json(F.lit(json.dumps(rules)), f"map<string, array<{_RULE}>>")
-    return F.try_element_at(by_table, table)
 
+def converted(cell: str, kind: str, max_length: int | str | None = None) -> str:
+    """The value of the text ``cell`` as a ``kind``; null if it doesn't convert or doesn't fit.
 
-def cell_at(cells: Column, position: Column) -> Column:
-    """The cell at a position counted from 1; null if it is blank, missing or at position 0."""
-    cell = F.get(cells, (position - 1).cast("int"))
-    return F.when(cell != "", cell)
+    Text stays as typed. Money is rounded to cents, with halves away from zero.
+    """
+    if kind == TEXT:
+        return f"if(length({cell}) > {max_length}, NULL, {cell})" if max_length else cell
+    if kind == DATE:
+        return (
+            f"CASE WHEN {_has_form(cell, ISO_DATE_FORM)} THEN try_cast({cell} AS date)"
+            f" WHEN {_has_form(cell, DATE_SERIAL_FORM)}"
+            f" THEN date_add(DATE '{SERIAL_EPOCH}', try_cast({cell} AS int)) END"
+        )
+    number = cell if kind == MONEY else f"substring_index({cell}, '.', 1)"
+    return f"if({_has_form(cell, _NUMBER_FORMS[kind])}, try_cast({number} AS {kind}), NULL)"
 
 
-def converted(cell: Column, rule: Column) -> Column:
-    """The cell's value as canonical text, which casts exactly; null if it doesn't convert."""
-    kind, bare = rule["type"], F.trim(cell)
-    fits = rule["max_length"].isNull() | (F.length(cell) <= rule["max_length"])
-    whole = F.when(bare.rlike(INTEGER_FORM), F.substring_index(bare, ".", 1))
-    serial_day = F.date_add(F.lit(SERIAL_EPOCH), bare.try_cast(INT))
-    return (
-        F.when(kind == TEXT, F.when(fits, cell))
-        .when(kind == ID, whole.try_cast(ID).cast(TEXT))
-        .when(kind == INT, whole.try_cast(INT).cast(TEXT))
-        .when(kind == MONEY, F.when(bare.rlike(MONEY_FORM), bare.try_cast(MONEY).cast(TEXT)))
-        .when(bare.rlike(ISO_DATE_FORM), bare.try_cast(DATE).cast(TEXT))
-        .when(bare.rlike(DATE_SERIAL_FORM), serial_day.cast(TEXT))
-    )
+def conversion_problem(cell: str, kind: str) -> str:
+    """Why a cell that doesn't convert fails: 'too_long', 'overflow' or 'unparsable'."""
+    if kind in _NUMBER_FORMS:
+        return f"if({_has_form(cell, _NUMBER_FORMS[kind])}, 'overflow', 'unparsable')"
+    return "'too_long'" if kind == TEXT else "'unparsable'"
 
 
-def conversion_problem(cell: Column, rule: Column) -> Column:
-    """Why a cell that doesn't convert fails: 'too_long', 'overflow' or 'unparsable'."""
-    kind, bare = rule["type"], F.trim(cell)
-    return (
-        F.when(kind == TEXT, "too_long")
-        .when(kind.isin(ID, INT) & bare.rlike(INTEGER_FORM), "overflow")
-        .when((kind == MONEY) & bare.rlike(MONEY_FORM), "overflow")
-        .otherwise("unparsable")
-    )
+def case_of(subject: str, results: Mapping[str, str]) -> str:
+    """The one of ``results`` that stands under the value of ``subject``; null if none does."""
+    branches = " ".join(f"WHEN '{value}' THEN {result}" for value, result in results.items())
+    return f"CASE {subject} {branches} END"
 
 
-def below_minimum(value: Column, rule: Column) -> Column:
-    """Whether a converted value breaks its column's range; null if there is nothing to test."""
-    return F.when(rule["minimum"].isNotNull(), value.try_cast("decimal(12,2)") < rule["minimum"])
+def _has_form(cell: str, form: str) -> str:
+    return rf"{cell} RLIKE r'\A *{form} *\z'"

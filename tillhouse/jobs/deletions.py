@@ -12,16 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cascade import (
-    blocked_origins,
-    references_reached,
-    tables_after,
-    trace_deletes,
-    unblocked,
-)
+from tillhouse.operators.cascade import references_reached, tables_after, trace_deletes
 from tillhouse.operators.joins import lookup, matching, probe
 from tillhouse.operators.ordering import assign_keys, highest_key
-from tillhouse.operators.rows import rule_out, union_all
+from tillhouse.operators.rows import rule_out
 from tillhouse.reports.customers import INACTIVE_AFTER_YEARS, inactive_customers, is_open
 from tillhouse.schema import (
     CASCADE,
@@ -36,8 +30,7 @@ from tillhouse.schema import (
     Table,
     table_named,
 )
-from tillhouse.scratch import materialize
-from tillhouse.session import map_concurrently
+from tillhouse.scratch import materialize, materialize_all
 from tillhouse.sources.extracts import Tables
 from tillhouse.sources.warehouse import Step
 
@@ -47,9 +40,9 @@ def delete_rows(
 ) -> DataFrame:
     """Delete the rows whose key is in ``requests`` and not in ``protected``, with their cascade.
 
-    Returns the report ``outcomes``, with a row per requested key: its outcome ('unknown',
-    'refused' if protected, 'blocked' or 'deleted'), the blocking_rows that still need it, and
-    ``<table>_rows``, how many rows of each dependent table went or lost their reference.
+    Returns the keys that go. The report ``outcomes`` has a row per requested key: its outcome
+    ('unknown', 'refused' if protected, 'blocked' or 'deleted'), the blocking_rows that still need
+    it, and ``<table>_rows``: how many rows of each dependent table went or lost their reference.
     """
     key = table.key
     wanted = requests.select(key).dropna().distinct()
@@ -63,7 +56,7 @@ def delete_rows(
 
 def delete_orders(step: Step, requests: DataFrame) -> None:
     """Delete orders with their lines and payments, and verify that none of their lines remains."""
-    deleted = delete_rows(step, STORE_ORDERS, requests).where("outcome = 'deleted'")
+    deleted = delete_rows(step, STORE_ORDERS, requests)
     step.forbid(
         "lines of a deleted order",
         lambda after: lookup(after.read("order_items"), deleted, "order_id", "left_semi"),
@@ -122,18 +115,12 @@ def cascade_deletes(step: Step, requests: Mapping[str, DataFrame]) -> None:
     Every table is rewritten at most once, however many paths reach it. The report ``deleted``
     lists each row that goes, and ``refused`` each requested row that something still needs.
     """
-
-    def trace(name: str) -> DataFrame:
-        table = table_named(name, KEYED_TABLES)
-        keys = matching(step.read(name).select(table.key), requests[name], table.key)
-        return trace_deletes(step, table, materialize(keys))
-
-    impact = materialize(union_all(map_concurrently(step.spark, trace, requests)))
-    step.report("refused", blocked_origins(impact).toDF("table_name", "row_key", "blocking_rows"))
-    allowed = materialize(unblocked(impact))
-    deleted = allowed.where(F.col("effect") == CASCADE)
-    step.report("deleted", deleted.select("table_name", "row_key").distinct())
-    _carry_out(step, allowed)
+    tables = [table_named(name, KEYED_TABLES) for name in requests]
+    stored = [matching(step.read(t.name).select(t.key), requests[t.name], t.key) for t in tables]
+    changes, blocked = trace_deletes(step, dict(zip(tables, materialize_all(*stored))))
+    step.report("refused", blocked.toDF("table_name", "row_key", "blocking_rows"))
+    step.report("deleted", changes.where("cleared IS NULL").select("table_name", "row_key").distinct())
+    _carry_out(step, changes)
 
 
 def delete_employees_with_audit(step: Step, requests: DataFrame, id_floor: int = 0) -> None:
@@ -159,32 +146,27 @@ def audit_rows(employees: DataFrame, requests: DataFrame, start_after: int) -> D
 
 
 def _delete_screened(step: Step, table: Table, screened: DataFrame) -> DataFrame:
-    """Delete the keys of ``screened`` that have no outcome yet, and record all outcomes."""
-    impact = materialize(trace_deletes(step, table, screened.where("outcome IS NULL")))
-    restricted = F.col("effect") == RESTRICT
+    """Delete the keys of ``screened`` that have no outcome yet, and return those that go."""
+    changes, blocked = trace_deletes(step, {table: screened.where("outcome IS NULL")})
     counts = {
         f"{child.name}_rows": F.count_if(
-            (F.col("table_name") == child.name) & (F.col("column_name") == field.name)
+            (F.col("table_name") == child.name)
+            & F.col("cleared").eqNullSafe(None if field.on_delete == CASCADE else field.name)
         )
         for child, field in references_reached(table)
         if field.on_delete != RESTRICT
     }
-    per_key = impact.groupBy(F.col("origin_key").alias(table.key)).agg(
-        F.count_if(restricted).alias("blocking_rows"),
-        *(count.alias(name) for name, count in counts.items()),
-    )
-    outcomes = step.record(
-        "outcomes",
-        screened.join(per_key, table.key, "left")
-        .fillna(0, "blocking_rows")
-        .withColumn("outcome", F.expr("coalesce(outcome, if(blocking_rows > 0, 'blocked', 'deleted'))"))
-        .withColumns({name: F.expr(f"if(outcome = 'deleted', {name}, 0)") for name in counts}),
-    )
-    can_block = any(field.on_delete == RESTRICT for _, field in references_reached(table))
-    _carry_out(step, materialize(unblocked(impact)) if can_block else impact)
-    return outcomes
-
-
-def _carry_out(step: Step, impact: DataFrame) -> None:
-    for name, rows in tables_after(step, impact).items():
+    key = F.col("origin_key").alias(table.key)
+    outcomes = screened.join(blocked.select(key, "blocking_rows"), table.key, "left")
+    if counts:
+        affected = changes.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
+        outcomes = outcomes.join(affected, table.key, "left")
+    outcome = F.expr("coalesce(outcome, if(blocking_rows > 0, 'blocked', 'deleted'))")
+    step.report("outcomes", outcomes.withColumn("outcome", outcome).fillna(0, ["blocking_rows", *counts]))
+    _carry_out(step, changes)
+    return screened.where("outcome IS NULL").join(blocked.select(key), table.key, "left_anti")
+
+
+def _carry_out(step: Step, changes: DataFrame) -> None:
+    for name, rows in tables_after(step, changes).items():
         step.replace(name, rows)

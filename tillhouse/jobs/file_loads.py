@@ -15,6 +15,7 @@ while a second copy of a loaded file is a duplicate. Both jobs leave two reports
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -25,14 +26,9 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.stock import take_stock, tracked_stock
 from tillhouse.operators.admission import refused_tickets
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.mentions import VALUE, domains_of, mentions, with_stored_count
 from tillhouse.operators.rows import no_rows, rule_out
-from tillhouse.operators.sheets import (
-    domains_of,
-    mentions,
-    read_rows,
-    typed_rows,
-    with_stored_count,
-)
+from tillhouse.operators.sheets import read_rows, typed_rows
 from tillhouse.schema import KEYED_TABLES, ORDER_ITEMS, Table, table_named
 from tillhouse.scratch import materialize
 from tillhouse.session import task_count
@@ -42,12 +38,14 @@ from tillhouse.sources.warehouse import Step
 from tillhouse.sources.workbooks import read_workbook_rows, workbook_files
 
 _FILE = ["file_id", "target_table"]
-_VALUE = ["domain", "value"]
+# The stock gate can't weigh a line without a quantity, although the column allows null.
+_TARGETS = tuple(t.requiring("quantity") if t == ORDER_ITEMS else t for t in KEYED_TABLES)
 
 
 def load_files(step: Step, sheets: DataFrame, business_date: date) -> None:
     """Append uploaded sheets to the tables they name, in file_id order."""
-    _load(step, read_rows(sheets, business_date))
+    rows = read_rows(sheets.select(*_FILE, "header", "cells"), _TARGETS, business_date)
+    _load(step, rows, _TARGETS)
 
 
 def ingest_folder(
@@ -63,7 +61,7 @@ def ingest_folder(
     Each file is read under its own header. The report ``files`` also gives the file_name. If no
     CSV field holds ``line_breaks``, say so, and large files are read by several tasks.
     """
-    declared, spark = table_named(table, KEYED_TABLES), step.spark
+    declared, spark = table_named(table, _TARGETS), step.spark
     if FileFormat.parse(file_format) is FileFormat.XLSX:
         names = _numbered(spark, workbook_files(spark, folder))
         sheets = read_workbook_rows(spark, folder)
@@ -72,10 +70,11 @@ def ingest_folder(
         sheets = read_csv_rows(spark, folder, len(declared.fields), line_breaks)
         sheets = sheets.withColumn("error", F.lit(None).cast("string"))
     # A file is decoded by one task, but everything after that is spread evenly.
-    sheets = lookup(sheets.repartition(task_count(spark)), names, "file_name", "inner")
-    rows = read_rows(sheets.withColumn("target_table", F.lit(table)), business_date)
-    rows = rows.withColumn("reason", F.coalesce("error", "reason"))
-    _load(step, rows, names.selectExpr("file_id", "plain_name AS file_name"))
+    sheets = sheets.repartition(task_count(spark))
+    sheets = lookup(sheets, names.drop("plain_name"), "file_name", "inner")
+    rows = read_rows(sheets.withColumn("target_table", F.lit(table)), [declared], business_date)
+    rows = rows.withColumn("reason", F.coalesce("error", "reason")).drop("error", "file_name")
+    _load(step, rows, [declared], names.selectExpr("file_id", "plain_name AS file_name"))
 
 
 def _numbered(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -92,18 +91,17 @@ def _numbered(spark: SparkSession, files: DataFrame) -> DataFrame:
     )
 
 
-def _load(step: Step, rows: DataFrame, file_names: DataFrame | None = None) -> None:
-    # The stock gate can't weigh a line without a quantity, although the column allows null.
-    quantity = F.get("values", ORDER_ITEMS.columns.index("quantity"))
-    unweighed = (F.col("target_table") == ORDER_ITEMS.name) & quantity.isNull()
-    reason = F.coalesce("reason", F.when(unweighed, "missing_value: quantity"))
-    rows = materialize(rows.select(*_FILE, "row_key", "values", reason.alias("reason")))
+def _load(
+    step: Step, rows: DataFrame, tables: Sequence[Table], file_names: DataFrame | None = None
+) -> None:
+    rows = materialize(rows.drop("names", "faults"))
     sound = rows.where("reason IS NULL")
-    # A well-formed row is aimed at one of the nine keyed tables.
-    targets = [table_named(row[0]) for row in sound.select("target_table").distinct().collect()]
+    # Only tables that a well-formed row is aimed at, nine at most, are read and appended to.
+    present = [row[0] for row in sound.select("target_table").distinct().collect()]
+    targets = [table_named(name) for name in present or [tables[0].name]]
 
-    values = mentions(sound, *_FILE).groupBy(*_FILE, *_VALUE).agg(F.count_if("offered").alias("offers"))
-    values = materialize(values)
+    offers = F.count_if("offered").alias("offers")
+    values = materialize(mentions(sound, targets, *_FILE).groupBy(*_FILE, *VALUE).agg(offers))
     files = materialize(_screen(rows, with_stored_count(values, step, domains_of(targets))))
     demand = _stock_demand(step, sound, targets)
     files = _serve_in_order(files, values.where("offers > 0"), demand)
@@ -152,18 +150,18 @@ def _stock_demand(step: Step, rows: DataFrame, targets: list[Table]) -> DataFram
 
 def _serve_in_order(files: DataFrame, offered: DataFrame, demand: DataFrame) -> DataFrame:
     """Settle the files that passed screening, which compete for unique values and for stock."""
-    claims = offered.selectExpr(*_FILE, *_VALUE, "1L AS amount", "1L AS capacity").union(
+    claims = offered.selectExpr(*_FILE, *VALUE, "1L AS amount", "1L AS capacity").union(
         demand.selectExpr(*_FILE, "'stock'", "string(product_id)", "quantity", "stock")
     )
     open_files = files.where("outcome IS NULL")
-    refused = refused_tickets(lookup(claims, open_files, _FILE, "left_semi"), _FILE, _VALUE)
+    refused = refused_tickets(lookup(claims, open_files, _FILE, "left_semi"), _FILE, VALUE)
     loaded = open_files.join(refused, _FILE, "left_anti")
 
     # Only order lines need stock, and such a file is short unless it lost a key as well.
     for_lines = F.col("target_table") == ORDER_ITEMS.name
     line_keys = offered.where(for_lines)
-    owners = lookup(line_keys, loaded, _FILE, "left_semi").selectExpr(*_VALUE, "file_id AS owner")
-    beaten = lookup(line_keys, owners, _VALUE, "inner").where("owner < file_id")
+    owners = lookup(line_keys, loaded, _FILE, "left_semi").selectExpr(*VALUE, "file_id AS owner")
+    beaten = lookup(line_keys, owners, VALUE, "inner").where("owner < file_id")
     files = rule_out(files, refused.where(~for_lines).union(beaten.select(*_FILE)), _FILE, "duplicate")
     files = rule_out(files, refused, _FILE, "short")
 

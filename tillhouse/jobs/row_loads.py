@@ -14,18 +14,11 @@ from tillhouse.operators.integrity import (
     new_violations,
     stored_violations,
 )
-from tillhouse.operators.joins import lookup, without
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.links import MISSING, follow_links
-from tillhouse.operators.rows import first_per_key, last_per_key, latecomers, rule_out, upsert
-from tillhouse.operators.sheets import (
-    aimed_at,
-    domains_of,
-    mentions,
-    qualify,
-    read_rows,
-    typed_rows,
-    with_stored_count,
-)
+from tillhouse.operators.mentions import VALUE, domains_of, mentions, with_stored_count
+from tillhouse.operators.rows import first_per_key, last_per_key, latecomers, upsert
+from tillhouse.operators.sheets import aimed_at, qualify, read_rows, typed_rows
 from tillhouse.schema import (
     CUSTOMERS,
     EMPLOYEES,
@@ -43,8 +36,6 @@ from tillhouse.sources.warehouse import Refused, Step
 
 MASTER_TABLES = (STORES, EMPLOYEES, SUPPLIERS, CUSTOMERS, PRODUCTS, STORE_ORDERS)
 
-_VALUE = ["domain", "value"]
-
 
 def append_rows(step: Step, table: str, rows: DataFrame, business_date: date) -> None:
     """Append any DataFrame by column name. One broken rule refuses all rows; see ``violations``.
@@ -81,9 +72,8 @@ def load_rows_if_absent(
     such row refuses the whole load.
     """
     sheets = aimed_at(sheets, *MASTER_TABLES)
-    rows = materialize(
-        read_rows(sheets, business_date).select("row_id", "target_table", "row_key", "values", "reason")
-    )
+    uploaded = sheets.select("row_id", "target_table", "header", "cells")
+    rows = materialize(read_rows(uploaded, MASTER_TABLES, business_date).drop("names", "faults"))
     outcomes = step.record("outcomes", _judge_new_rows(step, rows))
     faulty = outcomes.where("outcome IN ('invalid', 'conflict', 'orphan')")
     step.report("quarantine", sheets.join(faulty.select("row_id", "outcome", "reason"), "row_id"))
@@ -95,44 +85,56 @@ def load_rows_if_absent(
 
 
 def _judge_new_rows(step: Step, rows: DataFrame) -> DataFrame:
-    well_formed = rows.where("reason IS NULL")
-    mentioned = materialize(mentions(well_formed, "row_id", "target_table", "row_key"))
-    mentioned = materialize(with_stored_count(mentioned, step, domains_of(MASTER_TABLES)))
-    is_key = F.col("offered") & (F.col("domain") == F.col("target_table"))
-    is_stored = F.col("stored_count") > 0
-
-    keys = mentioned.where(is_key)
-    first_offers = keys.where(~is_stored).groupBy(*_VALUE).agg(F.min("row_id").alias("row_id"))
-    fresh = materialize(mentioned.join(first_offers, "row_id", "left_semi"))
-    contacts = fresh.where(F.col("offered") & ~is_key)
-    conflicts = contacts.where(is_stored).unionByName(latecomers(contacts, _VALUE, "row_id"))
-    candidates = materialize(fresh.join(conflicts, "row_id", "left_anti"))
-
-    new_keys, new_links = candidates.where(is_key), candidates.where(~F.col("offered") & ~is_stored)
-    dangling = materialize(without(new_links, new_keys, _VALUE).select("row_id"))
+    """Each row's outcome, found on the narrow list of the values that the rows mention."""
+    mentioned = mentions(rows.where("reason IS NULL"), MASTER_TABLES, "row_id", "target_table")
+    mentioned = materialize(
+        with_stored_count(mentioned, step, domains_of(MASTER_TABLES)).selectExpr(
+            "row_id",
+            *VALUE,
+            "if(offered, if(domain = target_table, 'key', 'contact'), 'link') AS role",
+            "stored_count > 0 AS stored",
+        )
+    )
+    keys = mentioned.where("role = 'key'")
+    passed_over = materialize(
+        _ruled(keys.where("stored"), "stored").union(
+            _ruled(latecomers(keys.where("NOT stored"), VALUE, "row_id"), "repeat")
+        )
+    )
+    contacts = mentioned.where("role = 'contact'").join(passed_over, "row_id", "left_anti")
+    taken = contacts.where("stored").unionByName(latecomers(contacts, VALUE, "row_id"))
+    passed_over = passed_over.union(materialize(_ruled(taken, "conflict").distinct()))
+    candidates = mentioned.where("NOT stored").join(passed_over, "row_id", "left_anti")
+    passed_over = passed_over.union(_ruled(_orphans(candidates), "orphan"))
+    return rows.join(passed_over, "row_id", "left").selectExpr(
+        "row_id",
+        "target_table",
+        "row_key",
+        "coalesce(outcome, if(reason IS NULL, 'inserted', 'invalid')) AS outcome",
+        "reason",
+    )
+
+
+def _orphans(candidates: DataFrame) -> DataFrame:
+    """The distinct row_ids of the candidates that refer to a row which won't be there."""
+    keys, links = candidates.where("role = 'key'"), candidates.where("role = 'link'")
+    dangling = materialize(lookup(links, keys, VALUE, "left_anti").select("row_id").distinct())
     # New employees may report to new employees, so they are also orphans when their chain of
     # managers breaks off further up. A chain that ends at a stored manager, or loops, is sound.
     is_employee = F.col("domain") == EMPLOYEES.name
-    new_managers = new_links.where(is_employee).selectExpr("row_id", "bigint(value) AS parent")
+    managers = links.where(is_employee).selectExpr("row_id", "bigint(value) AS parent")
     hires = materialize(
-        new_keys.where(is_employee)
+        keys.where(is_employee)
         .join(dangling, "row_id", "left_anti")
-        .join(new_managers, "row_id", "left")
-        .selectExpr("row_id", "row_key AS node", "parent")
+        .join(managers, "row_id", "left")
+        .selectExpr("row_id", "bigint(value) AS node", "parent")
     )
     cut_off = hires.join(follow_links(hires).where(F.col("ending") == MISSING), "node", "left_semi")
+    return dangling.union(cut_off.select("row_id"))
 
-    judged = rows.selectExpr(
-        "row_id", "target_table", "row_key", "if(reason IS NULL, NULL, 'invalid') AS outcome", "reason"
-    )
-    for outcome, offenders in {
-        "stored": keys.where(is_stored),
-        "repeat": keys.join(fresh, "row_id", "left_anti"),
-        "conflict": keys.join(candidates, "row_id", "left_anti"),
-        "orphan": dangling.unionByName(cut_off.select("row_id")),
-    }.items():
-        judged = rule_out(judged, offenders, "row_id", outcome)
-    return judged.fillna("inserted", "outcome")
+
+def _ruled(rows: DataFrame, outcome: str) -> DataFrame:
+    return rows.select("row_id", F.lit(outcome).alias("outcome"))
 
 
 def replace_shipments(
@@ -167,7 +169,7 @@ def upsert_product_sheets(step: Step, sheets: DataFrame, business_date: date) ->
     latest = materialize(last_per_key(rows.where("reason IS NULL"), key, "row_id"))
     before = products.join(latest, key, "left_semi").select(key, F.struct(*attributes).alias("old"))
     merged = {
-        name: F.when(F.array_contains("named", name), F.col(name)).otherwise(F.col(f"old.{name}"))
+        name: F.when(F.array_contains("names", name), F.col(name)).otherwise(F.col(f"old.{name}"))
         for name in attributes
     }
     change = F.when(F.col("old").isNull(), "inserted").when(

@@ -7,6 +7,7 @@ and of the whole range, so the work grows with the purchases, not with customers
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import fold
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import assign_keys
+from tillhouse.operators.rows import union_all
 from tillhouse.scratch import materialize
 
 FAVOURITE_CATEGORIES = 3
@@ -47,15 +49,19 @@ def recommend_products(
     ranked = _by_popularity(catalogue, history)
     sizes = materialize(history.groupBy("customer_id").agg(F.count("*").alias("purchases")))
 
-    candidates = _from_favourites(history, sizes, ranked, 2 * picks).unionByName(
-        _from_whole_range(sizes, ranked, picks)
+    # A purchase outscores any candidate, so taking each product's best score also reveals it.
+    scores = union_all(
+        [
+            _from_favourites(history, sizes, ranked, picks),
+            _from_whole_range(sizes, ranked, picks),
+            history.select(*_PURCHASE, F.lit(math.inf).alias("score")),
+        ]
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy(*_PURCHASE)
+        scores.groupBy(*_PURCHASE)
         .agg(F.max("score").alias("score"))
-        .join(history.select(*_PURCHASE, F.lit(True).alias("bought")), _PURCHASE, "left")
-        .where("bought IS NULL")
+        .where(F.col("score") < math.inf)
         .select("customer_id", F.row_number().over(best_first).alias("pick_rank"), "product_id")
         .where(F.col("pick_rank") <= picks)
     )
@@ -71,8 +77,8 @@ def _by_popularity(catalogue: DataFrame, history: DataFrame) -> DataFrame:
     return materialize(assign_keys(counted, ["standing", "product_id"], "rank", 0).drop("standing"))
 
 
-def _from_favourites(history: DataFrame, sizes: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` best sellers of each customer's most shopped categories."""
+def _from_favourites(history: DataFrame, sizes: DataFrame, ranked: DataFrame, picks: int) -> DataFrame:
+    """The best sellers of each customer's most shopped categories, with some to spare."""
     most_shopped = Window.partitionBy("customer_id").orderBy(F.desc("in_category"), "category")
     favourites = (
         history.groupBy("customer_id", "category")
@@ -84,14 +90,15 @@ def _from_favourites(history: DataFrame, sizes: DataFrame, ranked: DataFrame, de
     shares = ranked.groupBy("category").agg((F.sum("buyers") / max(history.count(), 1)).alias("share"))
     shelves = (
         ranked.withColumn("shelf", F.row_number().over(Window.partitionBy("category").orderBy("rank")))
-        .where(F.col("shelf") <= depth)
+        .where(F.col("shelf") <= 2 * picks)
         .groupBy("category")
-        .agg(F.collect_list(F.struct("product_id", "buyers")).alias("leaders"))
+        .agg(F.collect_list(F.struct("product_id", "buyers", "shelf")).alias("leaders"))
         .join(shares, "category")
     )
     return (
         lookup(favourites, shelves, "category", "inner")
         .select("*", F.inline("leaders"))
+        .where(F.col("shelf") <= picks + F.col("in_category"))
         .select(*_PURCHASE, _score(F.col("in_category") / F.col("share")))
     )
 

@@ -47,15 +47,15 @@ def refused_tickets(
     refused = [claims.select(*queue.ticket).limit(0)]
     pending = materialize(queue.contested(claims))
     size = pending.count()
-    replay_next = False
+    # A handful of disputed claims is cheaper to replay than to put through another pass.
+    replay_next = size <= replay_limit // 5
     while size:
-        if replay_next and size <= replay_limit:
-            verdicts = materialize(queue.replay(pending))
-            refused.append(verdicts.where("NOT admitted").select(*queue.ticket))
-            break
         if replay_next:
-            verdicts = materialize(queue.replay(queue.front(pending, replay_limit)))
+            front = pending if size <= replay_limit else queue.front(pending, replay_limit)
+            verdicts = materialize(queue.replay(front))
             refused.append(verdicts.where("NOT admitted").select(*queue.ticket))
+            if front is pending:
+                break
         else:
             verdicts = materialize(queue.sure_to_fit(pending))
         waiting = materialize(queue.waiting_after(pending, verdicts))

@@ -14,6 +14,7 @@ balance that touches zero forgets where it started, two or three passes are usua
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,12 @@ def settle_moves(
     A move has an integer ``account``, an ``order`` that is unique within it, a signed ``change``
     and the account's ``opening`` balance, none of them null. ``moves`` is read more than once.
     """
-    fair_share = moves.count() // task_count(moves.sparkSession)
-    busy = moves.groupBy(account).count().where(F.col("count") > max(busy_moves, fair_share))
+    sizes = moves.groupBy(account).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(busy_moves, total // task_count(moves.sparkSession))
     planned = moves.withColumns({SLICE: F.lit(0), "start": F.col("opening").cast("bigint")})
-    if not busy.isEmpty():
-        busy = materialize(busy)
+    if largest > limit:
+        busy = materialize(sizes.where(F.col("count") > limit))
         sliced = with_slices(materialize(lookup(moves, busy, account, "left_semi")), order)
         starts = _slice_starts(sliced, account, order)
         planned = lookup(planned, busy, account, "left_anti").unionByName(
@@ -129,12 +131,12 @@ def _settle_runs(
     applied = np.ones(len(changes), dtype=bool)
     # The plain sums are right up to a run's first overdraft; only the rest is walked.
     for run in np.flatnonzero(np.minimum.reduceat(balances, firsts) < 0):
-        first = firsts[run] + np.argmax(balances[firsts[run] : ends[run]] < 0)
-        balance = int(balances[first] - changes[first])
-        for row, change in enumerate(changes[first : ends[run]].tolist(), first):
-            if balance + change >= 0:
-                balance += change
-            else:
-                applied[row] = False
-            balances[row] = balance
+        rest = slice(firsts[run] + np.argmax(balances[firsts[run] : ends[run]] < 0), ends[run])
+        before = int(balances[rest.start] - changes[rest.start])
+        walked = np.fromiter(accumulate(changes[rest].tolist(), _move, initial=before), np.int64)
+        balances[rest], applied[rest] = walked[1:], walked[:-1] + changes[rest] >= 0
     return applied, balances
+
+
+def _move(balance: int, change: int) -> int:
+    return balance + change if balance + change >= 0 else balance

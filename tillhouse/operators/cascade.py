@@ -6,13 +6,14 @@ its own primary key, so the wide rows are never shuffled on a reference that may
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.integrity import row_key
-from tillhouse.operators.joins import lookup, without
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import overwrite_column, union_all
 from tillhouse.schema import CASCADE, RESTRICT, SET_NULL, STORED_TABLES, Field, Table, table_named
 from tillhouse.scratch import materialize
@@ -39,34 +40,55 @@ def references_reached(parent: Table) -> Iterator[tuple[Table, Field]]:
             yield from references_reached(child)
 
 
-def trace_deletes(stored: Tables, table: Table, keys: DataFrame) -> DataFrame:
-    """The impact of deleting the distinct, stored ``keys`` of ``table``.
-
-    One row per origin (origin_table, origin_key) and row that it reaches, itself included:
-    table_name, row_key, the column_name it is reached by, and the ``effect`` on it, which is
-    'cascade' (it goes), 'set_null' or 'restrict' (it forbids the origin's delete).
-    """
-    deleted = keys.select(F.col(table.key).alias("origin_key"), row_key(table))
-    parts = [_labelled(deleted, table, table.key, CASCADE), *_follow(stored, table, deleted)]
-    return union_all(parts).withColumn("origin_table", F.lit(table.name))
-
-
-def blocked_origins(impact: DataFrame) -> DataFrame:
-    """The origins that may not be deleted, with the number of ``blocking_rows``."""
-    blocking = impact.where(F.col("effect") == RESTRICT)
-    return blocking.groupBy(*ORIGIN).agg(F.count("*").alias("blocking_rows"))
-
-
-def unblocked(impact: DataFrame) -> DataFrame:
-    """The impact of the origins that nothing restricts. A blocked origin loses no row at all."""
-    return without(impact, blocked_origins(impact), ORIGIN)
-
-
-def tables_after(stored: Tables, impact: DataFrame) -> dict[str, DataFrame]:
-    """The new contents of just those tables that an unblocked ``impact`` changes."""
+class Impact(NamedTuple):
+    """What some deletes do. Each requested row is an origin: (origin_table, origin_key)."""
+
+    # One row per unblocked origin and row that it reaches, itself included: table_name, row_key,
+    # and the column that is ``cleared`` in it, which is null if the row itself goes.
+    changes: DataFrame
+    # The origins that may not go, with their number of ``blocking_rows``. They lose no row at all.
+    blocked: DataFrame
+
+
+def trace_deletes(stored: Tables, keys: Mapping[Table, DataFrame]) -> Impact:
+    """The impact of deleting, from each of some tables, its distinct and stored ``keys``."""
+    doomed: dict[str, DataFrame] = {}
+
+    def reached(table: Table, action: str) -> Iterator[tuple[Field, DataFrame]]:
+        for field in table.foreign_keys:
+            if field.parent in doomed and field.on_delete == action:
+                rows = stored.read(table.name).select(row_key(table), F.col(field.name).alias("link"))
+                parents = doomed[field.parent].withColumnRenamed("row_key", "link")
+                yield field, lookup(rows, parents, "link", "inner").select(*ORIGIN, "row_key")
+
+    # Tables that others depend on come first, so that what is blocked never reaches the large
+    # tables at the end of the cascade.
+    for table in STORED_TABLES:
+        if table in keys or references_to(table):
+            inherited = [materialize(rows) for _, rows in reached(table, CASCADE)]
+            own = [_origins(table, keys[table])] if table in keys else []
+            if own or inherited:
+                doomed[table.name] = union_all(own + inherited)
+
+    blocking = [rows for table in STORED_TABLES for _, rows in reached(table, RESTRICT)]
+    blocked = union_all(blocking or [rows.limit(0) for rows in doomed.values()])
+    blocked = blocked.groupBy(*ORIGIN).agg(F.count("*").alias("blocking_rows"))
+    if blocking:
+        blocked = materialize(blocked)
+        for name, rows in doomed.items():
+            doomed[name] = lookup(rows, blocked, ORIGIN, "left_anti")
+
+    changes = [_changes(rows, name, None) for name, rows in doomed.items()]
+    for table in STORED_TABLES:
+        changes += [_changes(rows, table.name, f.name) for f, rows in reached(table, SET_NULL)]
+        if table.name not in doomed:
+            changes += [_changes(rows, table.name, None) for _, rows in reached(table, CASCADE)]
+    return Impact(materialize(union_all(changes)), blocked)
+
+
+def tables_after(stored: Tables, changes: DataFrame) -> dict[str, DataFrame]:
+    """The new contents of just those tables that an impact's ``changes`` touch."""
     after: dict[str, DataFrame] = {}
-    cleared_column = F.when(F.col("effect") == SET_NULL, F.col("column_name"))
-    changes = impact.select("table_name", "row_key", cleared_column.alias("cleared"))
     # At most one row per declared table and reference.
     for name, cleared in changes.select("table_name", "cleared").distinct().collect():
         key = table_named(name).key
@@ -80,17 +102,9 @@ def tables_after(stored: Tables, impact: DataFrame) -> dict[str, DataFrame]:
     return after
 
 
-def _follow(stored: Tables, parent: Table, deleted: DataFrame) -> Iterator[DataFrame]:
-    for child, field in references_to(parent):
-        referring = stored.read(child.name).select(row_key(child), F.col(field.name).alias("link"))
-        reached = lookup(referring, deleted.withColumnRenamed("row_key", "link"), "link", "inner")
-        reached = reached.select("origin_key", "row_key")
-        if field.on_delete == CASCADE and references_to(child):
-            reached = materialize(reached)
-            yield from _follow(stored, child, reached)
-        yield _labelled(reached, child, field.name, field.on_delete)
-
-
-def _labelled(rows: DataFrame, table: Table, column: str, effect: str) -> DataFrame:
-    labels = {"table_name": table.name, "column_name": column, "effect": effect}
-    return rows.withColumns({name: F.lit(value) for name, value in labels.items()})
+def _origins(table: Table, keys: DataFrame) -> DataFrame:
+    return keys.select(F.lit(table.name), table.key, table.key).toDF(*ORIGIN, "row_key")
+
+
+def _changes(rows: DataFrame, table: str, cleared: str | None) -> DataFrame:
+    return rows.withColumns({"table_name": F.lit(table), "cleared": F.lit(cleared).cast("string")})

@@ -38,18 +38,18 @@ def follow_links(links: DataFrame) -> DataFrame:
         F.coalesce("parent", "node").alias("target"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("distance"),
     )
-    ended, open_count = [], None
+    ended, reach = [], 1
     while True:
+        pointers = union_all([*ended, latest]).toDF("via", "next_ending", "next_target", "further")
         ended.append(latest.where("ending IS NOT NULL"))
-        climbing = latest.where("ending IS NULL")
-        # The open node nearest to an end always gets there, so no progress leaves only rings.
-        open_before, open_count = open_count, climbing.count()
-        if open_count in (0, open_before):
-            return union_all([*ended, climbing.withColumn("ending", F.lit(RING))])
-        pointers = union_all([*ended, climbing]).toDF("via", "next_ending", "next_target", "further")
+        latest = latest.where("ending IS NULL")
         for _ in range(STRIDE - 1):
-            climbing = _jump(climbing, pointers)
-        latest = materialize(climbing)
+            latest = _jump(latest, pointers)
+        latest, reach = materialize(latest), reach * STRIDE
+        # A longer chain would have a node at the very edge of this pass's reach. If there is
+        # none, whatever is still open runs into a ring.
+        if latest.where(F.col("ending").isNotNull() & (F.col("distance") == reach - 1)).isEmpty():
+            return union_all([*ended, latest.fillna(RING, "ending")])
 
 
 def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
@@ -132,9 +132,9 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = materialize(edges.groupBy("a").agg(F.min("b")).toDF("node", "parent"))
         merged = follow_links(hooks).select("node", "target")
-        groups = materialize(_renamed(groups, "group_id", merged))
+        groups = _renamed(groups, "group_id", merged)
         edges = materialize(_edges(_renamed(_renamed(edges, "a", merged), "b", merged)))
-    return groups.select("node", "group_id")
+    return materialize(groups.select("node", "group_id"))
 
 
 def _edges(pairs: DataFrame) -> DataFrame:

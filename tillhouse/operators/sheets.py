@@ -7,173 +7,165 @@ lacks is omitted: dates with a default then take the business date, and all othe
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import below_minimum, cell_at, converted, rules_of
+from tillhouse.functions.cells import case_of, conversion_problem, converted
 from tillhouse.functions.text import fold
-from tillhouse.operators.joins import lookup, matching, probe
-from tillhouse.operators.rows import union_all
-from tillhouse.schema import ID, TEXT, Table, table_named
+from tillhouse.operators.joins import probe
+from tillhouse.schema import DATE, INT, KEYED_TABLES, MONEY, Field, Table, table_named
 from tillhouse.scratch import materialize
 from tillhouse.sources.extracts import Tables
 
+# What can be wrong with a sheet row by itself. A row with none of these is well-formed.
+FAULTS = ("bad_header", "unconvertible", "missing_value", "out_of_range")
+
+_RULE = (
+    "struct<name: string, type: string, max_length: int, minimum: int, defaults_to_today: boolean>"
+)
+
 
 def aimed_at(sheets: DataFrame, *tables: Table) -> DataFrame:
     """The rows whose target is exactly one of ``tables``."""
     return sheets.where(F.col("target_table").isin([table.name for table in tables]))
 
 
-def sheet_cells(sheets: DataFrame) -> DataFrame:
-    """One row per sheet row and column of its target; rows with no keyed target give none.
+def sheet_cells(sheets: DataFrame, wanted: Callable[[Field], bool] | None = None) -> DataFrame:
+    """One row per sheet row and ``wanted`` column of its target, if that is a keyed table.
 
-    Returns row_id, target_table, column_name, its ``rule``, whether the header ``named`` it, the
-    ``cell`` as typed (null if blank) and its converted ``value``.
+    Returns row_id, target_table, column_name, the column's ``rule``, whether the header ``named``
+    it, the ``cell`` as typed (null if blank), and its ``value`` as text or else the ``problem``.
     """
-    position = F.array_position("names", F.col("rule.name"))
-    located = (
-        _with_rules(sheets)
-        .withColumn("rule", F.explode("rules"))
-        .withColumn("position", position)
-        .select(
+    fields = {table: list(filter(wanted, table.fields)) for table in KEYED_TABLES}
+    rules = {table.name: list(map(asdict, chosen)) for table, chosen in fields.items() if chosen}
+    kinds = sorted({field.type for chosen in fields.values() for field in chosen})
+    values = {kind: f"string({converted('cell', kind, 'rule.max_length')})" for kind in kinds}
+    problem = case_of("rule.type", {kind: conversion_problem("cell", kind) for kind in kinds})
+    by_target = F.from_json(F.lit(json.dumps(rules)), f"map<string, array<{_RULE}>>")
+    return (
+        _prepared(aimed_at(sheets, *map(table_named, rules)))
+        .withColumn("rule", F.explode(by_target[F.col("target_table")]))
+        .selectExpr("*", "int(array_position(names, rule.name)) AS position")
+        .selectExpr(
             "row_id",
             "target_table",
-            F.col("rule.name").alias("column_name"),
+            "rule.name AS column_name",
             "rule",
-            (F.col("position") > 0).alias("named"),
-            cell_at(F.col("cells"), F.col("position")).alias("cell"),
+            "position > 0 AS named",
+            "get(texts, position) AS cell",
         )
+        .selectExpr("*", f"{case_of('rule.type', values)} AS value")
+        .selectExpr("*", f"if(cell IS NOT NULL AND value IS NULL, {problem}, NULL) AS problem")
     )
-    return located.withColumn("value", converted(F.col("cell"), F.col("rule")))
 
 
-def read_rows(sheets: DataFrame, business_date: date) -> DataFrame:
-    """Convert and test every sheet row, in one scan for all targets and without a shuffle.
+def read_rows(sheets: DataFrame, tables: Sequence[Table], business_date: date) -> DataFrame:
+    """Convert and test sheet rows, in one scan for all of ``tables`` and without a shuffle.
 
-    In place of header and cells, a row gets the columns that its header ``named``, its ``values``
-    in the target's column order, its ``row_key``, its ``faults`` (kind, column_name), and the
-    first of them as ``reason``, which is null exactly if the row is well-formed. Materialize the
-    result before filtering on these, or Spark converts the cells once more for the filter.
+    In place of header and cells, a row gets the header's ``names``, its values in the slots that
+    ``typed_rows`` turns into columns, its ``row_key``, its ``faults`` as "kind: column" among
+    nulls, and the first of them as ``reason``, which is null exactly if the row is well-formed.
+    Materialize the result before filtering on these, or Spark converts the cells twice.
     """
-
-    def text(rule: Column) -> Column:
-        return cell_at(F.col("cells"), F.array_position("names", rule["name"]))
-
-    def value(cell: Column, rule: Column) -> Column:
-        defaulted = rule["defaults_to_today"] & ~F.array_contains("named", rule["name"])
-        return F.when(defaulted, business_date.isoformat()).otherwise(converted(cell, rule))
-
-    def cell_fault(rule: Column, index: Column) -> Column:
-        cell, result = F.col("texts")[index], F.col("values")[index]
-        kind = (
-            F.when(result.isNotNull(), F.when(below_minimum(result, rule), "out_of_range"))
-            .when(cell.isNotNull(), "unconvertible")
-            .when(rule["required"], "missing_value")
-        )
-        return _fault(kind, rule["name"])
-
-    sheet_fault = F.when(F.col("rules").isNull(), "unknown_table").when(
-        F.size("named") != F.size("header"), "bad_header"
-    )
-    faults = F.array_prepend(
-        F.coalesce(F.transform("rules", cell_fault), F.array()),
-        _fault(sheet_fault, F.lit(None).cast(TEXT)),
-    )
-    first = F.get("faults", 0)
-    reason = F.when(first.isNotNull(), F.concat_ws(": ", first["kind"], first["column_name"]))
+    layouts = [slots_of(table) for table in tables]
+    kinds = {name: field.type for layout in layouts for name, field in layout.items()}
+    slots = [_Slot(name, kind, [each.get(name) for each in layouts]) for name, kind in kinds.items()]
+    faults = [_header_fault(slots), *(slot.fault() for slot in slots)]
+    each_fault = ", ".join(f"get(faults, {index})" for index in range(len(faults)))
+    targets = ", ".join(repr(table.name) for table in tables)
+    kept = [name for name in sheets.columns if name not in ("header", "cells")]
     return (
-        _with_rules(sheets)
-        .withColumn("named", F.array_intersect("rules.name", "names"))
-        .withColumn("texts", F.transform("rules", text))
-        .withColumn("values", F.zip_with("texts", "rules", value))
-        .withColumn("faults", F.filter(faults, lambda fault: fault["kind"].isNotNull()))
-        .withColumns({"row_key": F.get("values", 0).cast(ID), "reason": reason})
-        .drop("header", "cells", "names", "rules", "texts")
+        _prepared(sheets)
+        .selectExpr("*", f"int(array_position(array({targets}), target_table)) - 1 AS target")
+        .selectExpr("*", *(f"{slot.position()} AS {slot.name}_at" for slot in slots))
+        .selectExpr("*", *(f"get(texts, {slot.name}_at) AS {slot.name}_cell" for slot in slots))
+        .selectExpr("*", *(f"{slot.value(business_date)} AS {slot.name}" for slot in slots))
+        .selectExpr(*kept, "target", "names", *kinds, f"array({', '.join(faults)}) AS faults")
+        .selectExpr(
+            "* EXCEPT (target)",
+            f"{slots[0].name} AS row_key",
+            f"if(target < 0, 'unknown_table', coalesce({each_fault})) AS reason",
+        )
     )
 
 
 def typed_rows(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
     """The rows of ``read_rows`` that are aimed at ``table``, as its columns plus ``keep``."""
-    columns = [
-        f"try_cast(get(`values`, {index}) AS {field.type}) AS {field.name}"
-        for index, field in enumerate(table.fields)
-    ]
-    return aimed_at(rows, table).selectExpr(*columns, *(f"`{name}`" for name in keep))
+    columns = [f"{slot} AS {field.name}" for slot, field in slots_of(table).items()]
+    return aimed_at(rows, table).selectExpr(*columns, *keep)
 
 
 def qualify(sheets: DataFrame, table: Table, stored: Tables, business_date: date) -> DataFrame:
-    """The sheet rows aimed at ``table`` as its columns, plus row_id, ``named`` and a ``reason``.
+    """The sheet rows aimed at ``table`` as its columns, plus row_id, ``names`` and a ``reason``.
 
     The reason is null if the row is well-formed and its references are null or stored.
     """
-    rows = materialize(
-        typed_rows(
-            read_rows(aimed_at(sheets, table), business_date), table, "row_id", "named", "reason"
-        )
-    )
-    judged = rows
+    rows = read_rows(aimed_at(sheets, table), [table], business_date)
+    rows = materialize(typed_rows(rows, table, "row_id", "names", "reason"))
     for field in table.foreign_keys:
         parents = stored.read(field.parent).select(table_named(field.parent).key).toDF(field.name)
         orphan = F.when(F.col(field.name).isNotNull() & ~F.col("found"), f"orphan: {field.name}")
-        judged = probe(judged, parents, field.name, "found")
-        judged = judged.withColumn("reason", F.coalesce("reason", orphan)).select(*rows.columns)
-    return materialize(judged)
+        judged = probe(rows, parents, field.name, "found")
+        judged = judged.withColumn("reason", F.coalesce("reason", orphan))
+        rows = materialize(judged.select(rows.columns))
+    return rows
 
 
-def mentions(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per key, unique value or reference in the rows of ``read_rows``.
+def slots_of(table: Table) -> dict[str, Field]:
+    """A table's fields by the slot that holds them, such as "bigint_0" for its first id column.
 
-    A ``value`` belongs to a ``domain``: the table's name for primary keys and references to
-    them, and "table.column" for other unique columns. It is ``offered`` unless it is a reference.
+    All tables share ten slots. That keeps the generated code small enough for the JVM to compile;
+    with a conversion for each of their thirty columns, it runs four times slower.
     """
-    rule = F.col("rule")
-    own_domain = F.when(F.col("index") == 0, F.col("target_table")).otherwise(
-        F.concat_ws(".", "target_table", rule["name"])
-    )
-    return (
-        rows.select("*", F.posexplode("values").alias("index", "value"))
-        .withColumn("rule", rules_of(F.col("target_table"))[F.col("index")])
-        .where(F.col("value").isNotNull() & (rule["unique"] | rule["parent"].isNotNull()))
-        .select(
-            *keep,
-            F.coalesce(rule["parent"], own_domain).alias("domain"),
-            "value",
-            rule["unique"].alias("offered"),
-        )
-    )
+    used = defaultdict(count)
+    return {f"{f.type.partition('(')[0]}_{next(used[f.type])}": f for f in table.fields}
 
 
-def domains_of(tables: Iterable[Table]) -> list[str]:
-    """Every domain that rows aimed at ``tables`` can mention."""
-    domains = set()
-    for table in tables:
-        domains.add(table.name)
-        domains.update(f"{table.name}.{field.name}" for field in table.fields[1:] if field.unique)
-        domains.update(field.parent for field in table.foreign_keys)
-    return sorted(domains)
+@dataclass(frozen=True)
+class _Slot:
+    """The SQL for one slot. ``fields`` is what fills it in each target, if anything does."""
 
+    name: str
+    kind: str
+    fields: list[Field | None]
 
-def with_stored_count(wanted: DataFrame, stored: Tables, domains: Iterable[str]) -> DataFrame:
-    """Add ``stored_count``: how many stored rows hold each (domain, value) of ``wanted``."""
+    def rule(self, attribute: str) -> str:
+        values = (getattr(field, attribute, None) for field in self.fields)
+        return f"get(array({', '.join('NULL' if v is None else repr(v) for v in values)}), target)"
 
-    def values_in(domain: str) -> DataFrame:
-        table, _, column = domain.partition(".")
-        value = F.col(column or table_named(table).key).cast(TEXT)
-        return stored.read(table).select(F.lit(domain).alias("domain"), value.alias("value"))
+    def position(self) -> str:
+        return f"int(array_position(names, {self.rule('name')}))"
 
-    on = ["domain", "value"]
-    hits = matching(union_all([wanted.select(*on).limit(0), *map(values_in, domains)]), wanted, on)
-    counts = hits.groupBy(*on).agg(F.count("*").alias("stored_count"))
-    return lookup(wanted, counts, on).fillna(0, "stored_count")
+    def value(self, business_date: date) -> str:
+        given = converted(f"{self.name}_cell", self.kind, self.rule("max_length"))
+        defaulted = f"{self.name}_at = 0 AND {self.rule('defaults_to_today')}"
+        return f"if({defaulted}, DATE '{business_date}', {given})" if self.kind == DATE else given
+
+    def fault(self) -> str:
+        too_low = f"{self.name} < {self.rule('minimum')}" if self.kind in (INT, MONEY) else "false"
+        return (
+            f"CASE WHEN {self.name} IS NOT NULL THEN if({too_low}, 'out_of_range: ', NULL)"
+            f" WHEN {self.name}_cell IS NOT NULL THEN 'unconvertible: '"
+            f" WHEN {self.rule('required')} THEN 'missing_value: ' END || {self.rule('name')}"
+        )
 
 
-def _with_rules(sheets: DataFrame) -> DataFrame:
-    names = F.transform("header", lambda entry: fold(entry))
-    return sheets.withColumns({"names": names, "rules": rules_of(F.col("target_table"))})
+def _header_fault(slots: list[_Slot]) -> str:
+    """A header is sound if each of its entries is the place of some slot."""
+    positions = [f"{slot.name}_at" for slot in slots]
+    placed = " + ".join(f"if({position} > 0, 1, 0)" for position in positions)
+    strays = f"filter(names, (name, i) -> (i + 1 IN ({', '.join(positions)})) IS NOT TRUE)"
+    return f"if({placed} = size(names), NULL, 'bad_header: ' || array_join({strays}, ',', '?'))"
 
 
-def _fault(kind: Column, column_name: Column) -> Column:
-    return F.struct(kind.alias("kind"), column_name.alias("column_name"))
+def _prepared(sheets: DataFrame) -> DataFrame:
+    """Add the header's folded ``names``, and ``texts``: the cells from index 1, null if blank."""
+    texts = F.expr("array_prepend(transform(cells, cell -> if(cell = '', NULL, cell)), NULL)")
+    return sheets.withColumns({"names": F.transform("header", fold), "texts": texts})

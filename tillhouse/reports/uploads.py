@@ -7,30 +7,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import below_minimum, conversion_problem
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sheets import aimed_at, read_rows, sheet_cells, with_stored_count
-from tillhouse.schema import ID, KEYED_TABLES
+from tillhouse.operators.mentions import VALUE, domain_of, with_stored_count
+from tillhouse.operators.sheets import FAULTS, aimed_at, read_rows, sheet_cells
+from tillhouse.schema import ID, KEYED_TABLES, Field
 from tillhouse.scratch import materialize
 from tillhouse.sources.extracts import Tables
 
 _CELL = ("row_id", "target_table", "column_name")
-_FAULT_KINDS = ("bad_header", "unconvertible", "missing_value", "out_of_range")
 
 
 def conform_cell_types(sheets: DataFrame) -> DataFrame:
     """Each cell under a known header, as its converted value or as the problem with it."""
-    failed = F.col("cell").isNotNull() & F.col("value").isNull()
-    problem = F.when(failed, conversion_problem(F.col("cell"), F.col("rule")))
-    cells = sheet_cells(sheets).where("named")
-    return cells.select(*_CELL, F.col("value").alias("value_text"), problem.alias("problem"))
+    return sheet_cells(sheets).where("named").selectExpr(*_CELL, "value AS value_text", "problem")
 
 
 def check_required_values(sheets: DataFrame) -> DataFrame:
     """Required columns that are 'blank', or 'omitted' from the header without a default."""
     return (
-        sheet_cells(sheets)
-        .where("rule.required AND cell IS NULL AND (named OR NOT rule.defaults_to_today)")
+        sheet_cells(sheets, lambda field: field.required)
+        .where("cell IS NULL AND (named OR NOT rule.defaults_to_today)")
         .selectExpr(*_CELL, "if(named, 'blank', 'omitted') AS problem")
     )
 
@@ -38,9 +34,10 @@ def check_required_values(sheets: DataFrame) -> DataFrame:
 def check_value_ranges(sheets: DataFrame) -> DataFrame:
     """Negative money or stock, and order quantities below 1. Money is rounded to cents first."""
     return (
-        sheet_cells(sheets)
-        .where(below_minimum(F.col("value"), F.col("rule")))
-        .selectExpr(*_CELL, "CAST(value AS decimal(12,2)) AS bad_value")
+        sheet_cells(sheets, lambda field: field.minimum is not None)
+        .withColumn("bad_value", F.col("value").cast("decimal(12,2)"))
+        .where("bad_value < rule.minimum")
+        .select(*_CELL, "bad_value")
     )
 
 
@@ -53,25 +50,18 @@ def apply_date_defaults(sheets: DataFrame, business_date: date) -> DataFrame:
     row_date = F.when(omitted, F.lit(business_date)).otherwise(F.col("value").cast("date"))
     source = (
         F.when(omitted, "default")
-        .when(F.col("value").isNotNull(), "given")
         .when(F.col("cell").isNull(), "blank")
-        .otherwise("unparsable")
+        .otherwise(F.coalesce("problem", F.lit("given")))
     )
-    dated = [table for table in KEYED_TABLES if any(f.defaults_to_today for f in table.fields)]
-    return (
-        sheet_cells(aimed_at(sheets, *dated))
-        .where("rule.defaults_to_today")
-        .select("row_id", "target_table", row_date.alias("row_date"), source.alias("date_source"))
+    return sheet_cells(sheets, lambda field: field.defaults_to_today).select(
+        "row_id", "target_table", row_date.alias("row_date"), source.alias("date_source")
     )
 
 
 def check_primary_keys(sheets: DataFrame, stored: Tables) -> DataFrame:
     """Rows whose key is 'missing', already 'stored', or 'repeated' in any uploaded file."""
-    keys = materialize(
-        sheet_cells(sheets)
-        .where(F.col("rule.unique") & (F.col("rule.type") == ID))
-        .selectExpr("row_id", "target_table AS domain", "value")
-    )
+    cells = sheet_cells(sheets, lambda field: field.unique and field.type == ID)
+    keys = materialize(cells.selectExpr("row_id", "target_table AS domain", "value"))
     clashes = _clashes(keys.dropna(), stored, [table.name for table in KEYED_TABLES]).withColumn(
         "problem", F.expr("if(stored_count > 0, 'stored', 'repeated')")
     )
@@ -83,13 +73,17 @@ def check_primary_keys(sheets: DataFrame, stored: Tables) -> DataFrame:
 
 def check_unique_values(sheets: DataFrame, stored: Tables) -> DataFrame:
     """Emails and phones that occur again, with how often they are stored and uploaded."""
-    unique = [(table, f) for table in KEYED_TABLES for f in table.fields[1:] if f.unique]
+
+    def is_contact(field: Field) -> bool:
+        return field.unique and field.type != ID
+
     texts = materialize(
-        sheet_cells(aimed_at(sheets, *(table for table, _ in unique)))
-        .where(F.col("rule.unique") & (F.col("rule.type") != ID) & F.col("cell").isNotNull())
+        sheet_cells(sheets, is_contact)
+        .where("cell IS NOT NULL")
         .selectExpr(*_CELL, "target_table || '.' || column_name AS domain", "cell AS value")
     )
-    clashes = _clashes(texts, stored, [f"{table.name}.{field.name}" for table, field in unique])
+    domains = [domain_of(t, field) for t in KEYED_TABLES for field in filter(is_contact, t.fields)]
+    clashes = _clashes(texts, stored, domains)
     return clashes.selectExpr(*_CELL, "value AS cell_text", "stored_count", "sheet_count")
 
 
@@ -97,12 +91,13 @@ def upload_quality_report(sheets: DataFrame, business_date: date) -> DataFrame:
     """Per target table, how many uploaded rows break each kind of row rule, and how many none."""
     counts = {
         "row_count": F.count("*"),
-        **{f"{kind}_rows": F.count_if(F.array_contains("kinds", kind)) for kind in _FAULT_KINDS},
-        "well_formed_rows": F.count_if(F.size("kinds") == 0),
+        **{f"{kind}_rows": F.count_if(F.array_contains("kinds", kind)) for kind in FAULTS},
+        "well_formed_rows": F.count_if(F.col("kinds").isNull()),
     }
+    kinds = "transform(faults, fault -> substring_index(fault, ':', 1))"
     return (
-        read_rows(aimed_at(sheets, *KEYED_TABLES), business_date)
-        .selectExpr("target_table", "file_id", "faults.kind AS kinds")
+        read_rows(aimed_at(sheets, *KEYED_TABLES), KEYED_TABLES, business_date)
+        .selectExpr("target_table", "file_id", f"if(reason IS NULL, NULL, {kinds}) AS kinds")
         .groupBy("target_table", "file_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("target_table")
@@ -112,6 +107,6 @@ def upload_quality_report(sheets: DataFrame, business_date: date) -> DataFrame:
 
 def _clashes(values: DataFrame, stored: Tables, domains: list[str]) -> DataFrame:
     """The rows of ``values`` (domain, value) whose value is stored or uploaded more than once."""
-    uploaded = values.groupBy("domain", "value").agg(F.count("*").alias("sheet_count"))
+    uploaded = values.groupBy(VALUE).agg(F.count("*").alias("sheet_count"))
     counts = with_stored_count(uploaded, stored, domains).where("stored_count + sheet_count > 1")
-    return lookup(values, counts, ["domain", "value"], "inner")
+    return lookup(values, counts, VALUE, "inner")

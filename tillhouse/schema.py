@@ -6,7 +6,7 @@ and the cascading deletes build their joins and filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ID = "bigint"
 INT = "int"
@@ -63,6 +63,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def requiring(self, column: str) -> Table:
+        """The same table, under the stricter rule that ``column`` must have a value."""
+        fields = (replace(f, required=True) if f.name == column else f for f in self.fields)
+        return Table(self.name, tuple(fields))
+
 
 def _table(name: str, *fields: Field) -> Table:
     return Table(name, fields)

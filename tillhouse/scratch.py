@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import map_concurrently
 from tillhouse.sources.filesystem import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
@@ -56,3 +57,8 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     path = f"{folder.path}/{uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames side by side."""
+    return map_concurrently(frames[0].sparkSession, materialize, frames)
