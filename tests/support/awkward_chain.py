@@ -47,7 +47,11 @@ class _Chain:
             for table in schema.KEYED_TABLES
         }
         figures = [
-            (self.pick([0, 1, 2, 777, None]), self.pick(["Jan", "Feb", "JAN", "Feb ", None]), amount)
+            (
+                self.pick([0, 1, 2, 777, None]),
+                self.pick(["Jan", "Feb", "JAN", "Feb ", None]),
+                amount,
+            )
             for amount in [self.money() for _ in range(30)] + ["99999999.99"] * 9
         ]
         requests = [self.request(request_id) for request_id in range(-20, 1500, 2)]
@@ -156,7 +160,14 @@ class _Chain:
             return self.contact(field.name)
         pools = {
             schema.INT: ["1", "2.0", "3", " 6", "9"],
-            schema.MONEY: ["0", "5", " 12.345 ", "007.5", "99999999.994", "0.004999999999999999999"],
+            schema.MONEY: [
+                "0",
+                "5",
+                " 12.345 ",
+                "007.5",
+                "99999999.994",
+                "0.004999999999999999999",
+            ],
             schema.DATE: ["2024-02-29", " 45658", "00001", "0001-01-01", "9999-12-31"],
             schema.TEXT: [text for text in TEXTS if text],
         }

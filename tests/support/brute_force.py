@@ -21,8 +21,10 @@ def convert(cell, field):
     if field.type == schema.DATE:
         if re.fullmatch("[0-9]{5}", bare):
             return date(1899, 12, 30) + timedelta(int(bare))
+        if not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", bare):
+            return None
         try:
-            return date.fromisoformat(bare) if re.fullmatch("[0-9]{4}(-[0-9]{2}){2}", bare) else None
+            return date.fromisoformat(bare)
         except ValueError:
             return None
     if field.type == schema.MONEY:
@@ -143,7 +145,9 @@ def load_rows_if_absent(data):
 
     def dangles(target, values):
         links = [(field.parent, values[field.name]) for field in KEYED[target].foreign_keys]
-        return any(k is not None and k not in keys[t] and (t, k) not in candidates for t, k in links)
+        return any(
+            k is not None and k not in keys[t] and (t, k) not in candidates for t, k in links
+        )
 
     while orphans := [key for key, (_, values) in candidates.items() if dangles(key[0], values)]:
         for key in orphans:

@@ -31,7 +31,9 @@ def test_a_query_takes_its_options_and_prints_or_writes(spark, extracts, tmp_pat
         main(["query", "store_revenue", extracts, "--year", "2026"])
 
 
-def test_a_warehouse_is_created_filled_streamed_into_and_exported(spark, extracts, tmp_path, capsys):
+def test_a_warehouse_is_created_filled_streamed_into_and_exported(
+    spark, extracts, tmp_path, capsys
+):
     root = str(tmp_path / "warehouse")
     (tmp_path / "new.csv").write_text("store_id,name,location\n2,Mill,Lane\n")
     assert main(["init", root, extracts]) == 0
@@ -41,7 +43,10 @@ def test_a_warehouse_is_created_filled_streamed_into_and_exported(spark, extract
     capsys.readouterr()
     assert main(["export", root, "--format", "csv"]) == 0
     [folder] = json.loads(capsys.readouterr().out).values()
-    assert rows_of(spark.read.csv(folder, header=True)) == [("1", "Quay", "12.50"), ("2", "Mill", "0.00")]
+    assert rows_of(spark.read.csv(folder, header=True)) == [
+        ("1", "Quay", "12.50"),
+        ("2", "Mill", "0.00"),
+    ]
 
 
 def test_a_refused_step_fails_the_command(extracts, tmp_path, capsys):

@@ -55,11 +55,23 @@ ORDER_ONE = {"store_orders": {1}, "order_items": {1, 2}, "payments": {1}}
     [
         (deletions.delete_orders, "order_id", [1], ORDER_ONE),
         (deletions.delete_customers_without_orders, "customer_id", [1, 2, 3], {"customers": {3}}),
-        (deletions.delete_settled_customers, "customer_id", [1, 2, 3], {"customers": {1, 3}, **ORDER_ONE}),
-        (deletions.delete_suppliers, "supplier_id", [1, 2], {"suppliers": {1}, "products": {1}, "order_items": {1, 3}}),
+        (
+            deletions.delete_settled_customers,
+            "customer_id",
+            [1, 2, 3],
+            {"customers": {1, 3}, **ORDER_ONE},
+        ),
+        (
+            deletions.delete_suppliers,
+            "supplier_id",
+            [1, 2],
+            {"suppliers": {1}, "products": {1}, "order_items": {1, 3}},
+        ),
     ],
 )
-def test_deletes_cascade_and_rewrite_only_what_changes(spark, warehouse, job, column, keys, expected):
+def test_deletes_cascade_and_rewrite_only_what_changes(
+    spark, warehouse, job, column, keys, expected
+):
     warehouse.apply("delete", job, wanted(spark, column, *keys))
     assert removed(warehouse) == expected
 
@@ -67,7 +79,8 @@ def test_deletes_cascade_and_rewrite_only_what_changes(spark, warehouse, job, co
 def test_closing_a_store_clears_references_and_loses_no_other_row(spark, warehouse):
     warehouse.apply("close", deletions.close_stores, wanted(spark, "store_id", 1, 2))
     assert removed(warehouse) == {"stores": {1}, "employees": set(), "store_orders": set()}
-    assert dict(rows_of(warehouse.read("store_orders"), "order_id", "store_id")) == {1: None, 2: 2, 3: None}
+    stores = rows_of(warehouse.read("store_orders"), "order_id", "store_id")
+    assert dict(stores) == {1: None, 2: 2, 3: None}
 
 
 def test_a_mixed_cascade_reports_what_is_blocked(spark, warehouse):
@@ -84,7 +97,8 @@ def test_a_mixed_cascade_reports_what_is_blocked(spark, warehouse):
 
 def test_a_purge_keeps_the_cutoff_day_and_can_be_cautious(warehouse):
     purge = deletions.purge_inactive_customers
-    assert warehouse.apply("cautious", purge, TODAY, cautious=True).figures == {"customers_purged": 0}
+    cautious = warehouse.apply("cautious", purge, TODAY, cautious=True)
+    assert cautious.figures == {"customers_purged": 0}
     assert warehouse.apply("plain", purge, TODAY).figures == {"customers_purged": 2}
     assert removed(warehouse) == {"customers": {1, 3}, **ORDER_ONE}
     assert warehouse.apply("again", purge, TODAY).figures == {"customers_purged": 0}
@@ -93,7 +107,9 @@ def test_a_purge_keeps_the_cutoff_day_and_can_be_cautious(warehouse):
 def test_leavers_are_logged_once_as_they_were_and_their_reports_become_roots(spark, warehouse):
     def leave(label, *keys):
         feed = [call(n, "delete_employee", employee_id=key) for n, key in enumerate(keys)]
-        warehouse.apply(label, deletions.delete_employees_with_audit, frame(spark, "work_requests", feed))
+        warehouse.apply(
+            label, deletions.delete_employees_with_audit, frame(spark, "work_requests", feed)
+        )
 
     leave("first", 2, 1, 2)
     assert rows_of(warehouse.read("employees"), "employee_id", "manager_id") == [(3, None)]

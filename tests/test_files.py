@@ -25,7 +25,7 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def office_workbook(rows_xml, strings, properties=""):
-    """A workbook laid out as spreadsheet programs do: shared strings, and tabs in their own order."""
+    """A workbook as spreadsheet programs write it: shared strings, and tabs in their own order."""
     content = BytesIO()
     with ZipFile(content, "w") as workbook:
         workbook.writestr(
@@ -38,7 +38,8 @@ def office_workbook(rows_xml, strings, properties=""):
             "xl/_rels/workbook.xml.rels",
             f'<Relationships><Relationship Id="a" Type="{LINKS}/worksheet" Target="notes.xml"/>'
             f'<Relationship Id="b" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
-            f'<Relationship Id="c" Type="{LINKS}/sharedStrings" Target="strings.xml"/></Relationships>',
+            f'<Relationship Id="c" Type="{LINKS}/sharedStrings" Target="strings.xml"/>'
+            "</Relationships>",
         )
         items = "".join(f"<si>{item}</si>" for item in strings)
         workbook.writestr("xl/strings.xml", f'<sst xmlns="{MAIN}">{items}</sst>')
@@ -54,7 +55,9 @@ def files_in(folder, pattern):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.text() | st.sampled_from([*TEXTS, "_x0041\x01", "_x005F_"]), max_size=30)))
+@given(
+    st.lists(st.lists(st.text() | st.sampled_from([*TEXTS, "_x0041\x01", "_x005F_"]), max_size=30))
+)
 def test_any_text_survives_a_workbook(rows):
     content = BytesIO()
     assert write_sheet(content, "Sheet", rows) == len(rows)
@@ -78,7 +81,9 @@ def test_cells_of_every_kind_are_read_as_typed():
 @pytest.mark.parametrize("file_format", ["csv", "xlsx"])
 def test_values_survive_a_round_trip(spark, tmp_path, file_format):
     amounts = [Decimal("0.10"), Decimal("-5.00"), Decimal("123456789012345678901234.56"), None]
-    rows = [(2**63 - 1 - i, text, amounts[i % 4]) for i, text in enumerate([*TEXTS, "\r", '"', None])]
+    rows = [
+        (2**63 - 1 - i, text, amounts[i % 4]) for i, text in enumerate([*TEXTS, "\r", '"', None])
+    ]
     source = spark.createDataFrame(rows, "id bigint, name string, amount decimal(38,2)")
     folder = str(tmp_path / "out 100%")
     if file_format == "csv":
@@ -113,7 +118,11 @@ def test_exports_are_sorted_conventional_files_and_a_rerun_replaces_them(warehou
             header, *rows = csv.reader(text)
         assert header == ["customer_id", "customer_name", "total_spending"]
         lines += rows
-    assert lines == [["3", "two\nlines", "7.50"], ["1", ' say "hi", \\ ', "0.00"], ["2", "", "0.00"]]
+    assert lines == [
+        ["3", "two\nlines", "7.50"],
+        ["1", ' say "hi", \\ ', "0.00"],
+        ["2", "", "0.00"],
+    ]
 
     [workbook] = files_in(warehouse.export_folder("monthly_revenue_per_store.xlsx"), "*")
     assert b'name="Store Revenue"' in ZipFile(workbook).read("xl/workbook.xml")
@@ -130,7 +139,9 @@ def test_an_unknown_format_or_an_empty_report_writes_nothing(warehouse_with):
     warehouse.apply("full", export_reports, file_formats=["CSV"])
     warehouse.apply("empty", truncate_table, "stores")
     warehouse.apply("again", export_reports)
-    assert [f.name for f in files_in(warehouse.root, "data/*/exports/*")] == ["monthly_revenue_per_store.csv"]
+    assert [f.name for f in files_in(warehouse.root, "data/*/exports/*")] == [
+        "monthly_revenue_per_store.csv"
+    ]
     assert rows_of(read_export(warehouse, STORE_REVENUE, "csv")) == []
 
 
@@ -169,7 +180,10 @@ def test_workbooks_load_by_header_name_and_each_failure_has_a_reason(warehouse_w
     warehouse.apply("load again", *arguments)
     assert_same_rows(
         warehouse.read("store_orders"),
-        [(1, None, None, date(2025, 1, 1), Decimal("12.35"), None), (2, 7, None, TODAY, None, None)],
+        [
+            (1, None, None, date(2025, 1, 1), Decimal("12.35"), None),
+            (2, 7, None, TODAY, None, None),
+        ],
     )
 
 
@@ -184,7 +198,8 @@ def test_csv_files_load_under_their_own_headers(warehouse_with, tmp_path):
         "f.csv": "store_id,name,location\n5,Mill,Lane\n,,\n",
     }.items():
         (inbox / name).write_bytes(text.encode())
-    files = warehouse.apply("load", ingest_folder, str(inbox), "stores", "CSV", TODAY).report("files")
+    receipt = warehouse.apply("load", ingest_folder, str(inbox), "stores", "CSV", TODAY)
+    files = receipt.report("files")
     assert dict(rows_of(files.where("outcome != 'loaded'"), "file_name", "reason")) == {
         "d.csv": "bad_header: ?",
         "e.csv": "bad_header: ?",
@@ -194,11 +209,15 @@ def test_csv_files_load_under_their_own_headers(warehouse_with, tmp_path):
     assert_same_rows(warehouse.read("stores"), expected)
 
 
-def test_a_large_csv_file_without_line_breaks_is_read_in_pieces(warehouse_with, tmp_path, configure):
+def test_a_large_csv_file_without_line_breaks_is_read_in_pieces(
+    warehouse_with, tmp_path, configure
+):
     configure({"spark.sql.files.maxPartitionBytes": 4000})
     warehouse, inbox = warehouse_with(), tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "big.csv").write_text("name,location,store_id\n" + "".join(f"a,b,{i}\n" for i in range(2000)))
+    (inbox / "big.csv").write_text(
+        "name,location,store_id\n" + "".join(f"a,b,{i}\n" for i in range(2000))
+    )
     warehouse.apply("load", ingest_folder, str(inbox), "stores", "csv", TODAY, line_breaks=False)
     assert_same_rows(warehouse.read("stores"), [(i, "a", "b", None) for i in range(2000)])
 

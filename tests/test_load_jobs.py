@@ -1,4 +1,4 @@
-"""What the loads write. The customers, their contacts and the bad cells are made up for the tests."""
+"""What the loads write. The customers, contacts and bad cells are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal
@@ -59,7 +59,11 @@ def test_loaded_files_reach_their_tables_and_use_stock_once(spark, awkward_dir):
 def test_absent_rows_are_inserted_once_and_faulty_ones_quarantined(spark, warehouse_with):
     warehouse = warehouse_with(customers=[CUSTOMER])
     staff = ["10,a,r,5,11", "11,b,r,,10", "12,c,r,99,", "13,d,r,,12", "14,e,r,,13", "15,f,r,,15"]
-    buyers = ["1,Other,o@example.test,2,York", "2,Bo,ada@example.test,3,York", "3,Cy,c@example.test,4,York"]
+    buyers = [
+        "1,Other,o@example.test,2,York",
+        "2,Bo,ada@example.test,3,York",
+        "3,Cy,c@example.test,4,York",
+    ]
     sheets = frame(
         spark,
         "sheet_rows",
@@ -81,16 +85,21 @@ def test_absent_rows_are_inserted_once_and_faulty_ones_quarantined(spark, wareho
     warehouse.apply("second", row_loads.load_rows_if_absent, sheets, TODAY)
     assert rows_of(warehouse.read("stores")) == [(5, "First", "Quay", None)]
     assert_same_rows(warehouse.read("employees").select("employee_id"), [(10,), (11,), (15,)])
-    assert_same_rows(warehouse.read("customers"), [CUSTOMER, (3, "Cy", "c@example.test", "4", "York")])
+    assert_same_rows(
+        warehouse.read("customers"), [CUSTOMER, (3, "Cy", "c@example.test", "4", "York")]
+    )
     assert rows_of(warehouse.read("store_orders")) == [(2, 3, None, TODAY, None, None)]
 
 
 def test_shipments_are_replaced_unless_strict_mode_finds_a_fault(spark, warehouse_with):
     old = (1, None, 99, None)
     warehouse = warehouse_with(products=[(1, "p", "c")], shipments=[old])
-    rows = upload(1, "shipments", "shipment_id,product_id,quantity", "1,1,-4", "1,1,5", "2,9,1", "3,1,")
+    rows = upload(
+        1, "shipments", "shipment_id,product_id,quantity", "1,1,-4", "1,1,5", "2,9,1", "3,1,"
+    )
     sheets = frame(spark, "sheet_rows", rows)
-    assert warehouse.attempt("strict", row_loads.replace_shipments, sheets, TODAY, strict=True).refusal
+    with pytest.raises(Refused):
+        warehouse.apply("strict", row_loads.replace_shipments, sheets, TODAY, strict=True)
     assert rows_of(warehouse.read("shipments")) == [old]
     receipt = warehouse.apply("lenient", row_loads.replace_shipments, sheets, TODAY)
     assert rows_of(warehouse.read("shipments")) == [(1, 1, -4, TODAY)]
@@ -100,10 +109,19 @@ def test_shipments_are_replaced_unless_strict_mode_finds_a_fault(spark, warehous
 
 def test_a_price_list_changes_only_its_columns_and_merges_once(spark, warehouse_with):
     warehouse = warehouse_with(products=[(1, "Kite", "Toys", "5.00", 8)])
-    rows = upload(1, "products", "product_id,name,category,price", "1,Kite,Toys,", "2,Top,Toys,1", "2,Top,Toys,-1")
+    rows = upload(
+        1,
+        "products",
+        "product_id,name,category,price",
+        "1,Kite,Toys,",
+        "2,Top,Toys,1",
+        "2,Top,Toys,-1",
+    )
     sheets = frame(spark, "sheet_rows", rows)
     first = warehouse.apply("first", row_loads.upsert_product_sheets, sheets, TODAY)
-    assert rows_of(first.report("quarantine"), "row_id", "reason") == [(1002, "out_of_range: price")]
+    assert rows_of(first.report("quarantine"), "row_id", "reason") == [
+        (1002, "out_of_range: price")
+    ]
     second = warehouse.apply("second", row_loads.upsert_product_sheets, sheets, TODAY)
     assert rows_of(second.report("changes")) == []
     expected = [(1, "Kite", "Toys", None, 8, None), (2, "Top", "Toys", 1, None, None)]
@@ -114,7 +132,9 @@ def test_appended_rows_get_defaults_and_their_columns_types(spark, warehouse_wit
     warehouse = warehouse_with()
     rows = spark.createDataFrame([("7", "1.005")], "ORDER_ID string, total_amount string")
     warehouse.apply("append", row_loads.append_rows, "store_orders", rows, TODAY)
-    assert rows_of(warehouse.read("store_orders")) == [(7, None, None, TODAY, Decimal("1.01"), None)]
+    assert rows_of(warehouse.read("store_orders")) == [
+        (7, None, None, TODAY, Decimal("1.01"), None)
+    ]
     with pytest.raises(ValueError, match="not distinct columns"):
         warehouse.apply("typo", row_loads.append_rows, "stores", rows, TODAY)
 
@@ -143,7 +163,9 @@ def test_appended_order_lines_pass_the_stock_gate(spark, warehouse_with):
     warehouse = warehouse_with(products=[(1, "Kite", "Toys", None, 5)])
     for key, refused in [(1, False), (2, True)]:
         line = frame(spark, "order_items", [(key, None, 1, 3)])
-        receipt = warehouse.attempt(f"line {key}", row_loads.append_rows, "order_items", line, TODAY)
+        receipt = warehouse.attempt(
+            f"line {key}", row_loads.append_rows, "order_items", line, TODAY
+        )
         assert bool(receipt.refusal) == refused
     assert rows_of(warehouse.read("products"), "stock") == [(2,)]
 

@@ -1,4 +1,4 @@
-"""The learned models against simple baselines on a held-out year, and the sketches' error bounds."""
+"""The models against simple baselines on a held-out year, and the sketches' error bounds."""
 
 from collections import Counter, defaultdict
 from datetime import date
@@ -90,7 +90,9 @@ def test_recommendations_get_more_hits_than_plain_popularity(spark, history_dir)
     owned = defaultdict(set)
     for customer, product in earlier:
         owned[customer].add(product)
-    assert sorted(pick[:2] for pick in picks) == [(c, r) for c in sorted(owned) for r in range(1, 11)]
+    assert sorted(pick[:2] for pick in picks) == [
+        (c, r) for c in sorted(owned) for r in range(1, 11)
+    ]
     suggested = {(customer, product) for customer, _, product in picks}
     assert len(suggested) == len(picks) and suggested.isdisjoint(earlier)
 
@@ -136,7 +138,10 @@ def test_models_cope_with_a_single_order(spark):
 
 
 def test_distinct_buyers_are_estimated_closely(spark, history_dir):
-    estimates = {row[:2]: row[2] for row in rows_of(sales_queries.approx_active_customers(spark, history_dir))}
+    estimates = {
+        row[:2]: row[2]
+        for row in rows_of(sales_queries.approx_active_customers(spark, history_dir))
+    }
     _, exact = run_sql(
         history_dir,
         """SELECT store_id, year(order_date) AS y, count(DISTINCT customer_id) FROM store_orders
@@ -152,7 +157,9 @@ def test_quantiles_are_real_totals_near_their_rank(spark, data_dir):
         """SELECT store_id, list(total_amount ORDER BY total_amount)
         FROM store_orders JOIN stores USING (store_id) WHERE total_amount IS NOT NULL GROUP BY 1""",
     )
-    estimates = {row[0]: row for row in rows_of(sales_queries.approx_order_value_quantiles(spark, data_dir))}
+    estimates = {
+        row[0]: row for row in rows_of(sales_queries.approx_order_value_quantiles(spark, data_dir))
+    }
     assert len(estimates) == len(sorted_totals)
     for store, totals in sorted_totals:
         _, count, *quantiles = estimates[store]
@@ -183,7 +190,8 @@ def test_heavy_hitters_keep_their_bounds_when_the_summary_overflows(spark):
 
 def assert_heavy(found, weights, share, error):
     total, reported = sum(weights.values()), rows_of(found)
-    assert {key for key, weight in weights.items() if weight >= share * total} <= {r[0] for r in reported}
+    heavy = {key for key, weight in weights.items() if weight >= share * total}
+    assert heavy <= {key for key, *_ in reported}
     for key, estimate, reported_total in reported:
         assert reported_total == total
         assert (share - error) * total <= estimate <= weights[key] <= estimate + error * total

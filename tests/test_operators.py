@@ -1,7 +1,7 @@
 """The distributed building blocks against plain loops, with limits low enough to be crossed."""
 
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, product
 from random import Random
 
 import pytest
@@ -11,7 +11,7 @@ from tillhouse.operators.admission import refused_tickets
 from tillhouse.operators.balances import settle_moves
 from tillhouse.operators.links import connected_groups, find_rings, follow_links, subtree_totals
 from tillhouse.operators.ordering import assign_keys, running_total, with_slices
-from tillhouse.operators.pairs import pairs_within
+from tillhouse.operators.pairs import with_partners
 from tillhouse.operators.rows import changed_cells
 
 CLAIM = "ticket bigint, resource string, amount bigint, capacity bigint"
@@ -49,7 +49,9 @@ def test_admission_equals_serving_tickets_one_by_one(spark, replay_limit):
         for ticket in range(120)
         for resource in random.sample(sorted(capacity), random.randint(1, 4))
     ]
-    refused = refused_tickets(spark.createDataFrame(claims, CLAIM), "ticket", "resource", replay_limit)
+    refused = refused_tickets(
+        spark.createDataFrame(claims, CLAIM), "ticket", "resource", replay_limit
+    )
     assert_same_rows(refused, serve_in_order(claims))
 
 
@@ -74,7 +76,12 @@ def test_a_refused_move_leaves_room_for_a_smaller_one(spark):
 def test_a_busy_account_is_settled_in_slices_with_the_same_result(spark, opening, changes):
     random = Random(opening)
     moves = [
-        (random.choice([1, 1, 1, 2, 2, random.randrange(3, 50)]), i**3, random.choice(changes), opening)
+        (
+            random.choice([1, 1, 1, 2, 2, random.randrange(3, 50)]),
+            i**3,
+            random.choice(changes),
+            opening,
+        )
         for i in range(1500)
     ]
     settled = settle_moves(spark.createDataFrame(moves, MOVE), "account", "position", busy_moves=50)
@@ -126,7 +133,9 @@ def test_rings_are_named_by_their_lowest_member_not_by_those_below(spark):
 
 def test_subtree_totals_cover_a_deep_and_bushy_forest(spark):
     random = Random(5)
-    parents = {0: None, 1: None} | {n: random.choice([n - 1] * 30 + [0, n // 2]) for n in range(2, 400)}
+    parents = {0: None, 1: None} | {
+        n: random.choice([n - 1] * 30 + [0, n // 2]) for n in range(2, 400)
+    }
     expected = {node: [0, 0] for node in parents}
     for node in parents:
         ancestor, steps = node, 0
@@ -144,16 +153,19 @@ def test_groups_join_up_through_long_chains_and_large_stars(spark):
     assert_same_rows(connected_groups(spark.createDataFrame(pairs, "a bigint, b bigint")), expected)
 
 
-def test_a_tiled_group_gives_every_pair_once(spark):
+def test_a_tiled_group_gives_every_member_every_partner_once(spark):
     groups = {1: range(41), 2: range(3), 3: range(1)}
     members = [(group, key) for group, keys in groups.items() for key in keys]
-    pairs = pairs_within(spark.createDataFrame(members, "g int, k bigint"), "g", "k", tile_size=5)
-    expected = [(group, *pair) for group, keys in groups.items() for pair in combinations(keys, 2)]
-    assert_same_rows(pairs.select("g", "a.k", "b.k"), expected)
+    tiled = with_partners(spark.createDataFrame(members, "g int, k bigint"), "g", "k", tile_size=5)
+    expected = [(group, *pair) for group, keys in groups.items() for pair in product(keys, keys)]
+    assert_same_rows(tiled.selectExpr("g", "member.k", "explode(partners.k)"), expected)
+    assert tiled.where("size(partners) > 15").isEmpty()
 
 
 def test_changed_cells_include_new_rows_removed_rows_and_new_columns(spark):
     before = spark.createDataFrame([(1, 5), (2, None), (3, 7)], "id bigint, a int")
-    after = spark.createDataFrame([(1, 5, "x"), (2, None, None), (4, 8, None)], "id bigint, a int, b string")
+    after = spark.createDataFrame(
+        [(1, 5, "x"), (2, None, None), (4, 8, None)], "id bigint, a int, b string"
+    )
     expected = [(1, "b", None, "x"), (3, "a", "7", None), (4, "a", None, "8")]
     assert_same_rows(changed_cells(before, after, "id"), expected)

@@ -37,7 +37,9 @@ def plan_of(capsys):
 
 @pytest.fixture
 def query_plan(spark, awkward_dir, plan_of, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    )
     return lambda name: plan_of(all_queries()[name](spark, awkward_dir))
 
 

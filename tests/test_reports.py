@@ -35,13 +35,21 @@ def test_lookups_take_one_value_a_list_or_a_dataframe(spark):
     products = frame(spark, "products", [(key, "Kite", "Toys", None, 10 * key) for key in range(4)])
     many = spark.createDataFrame([(1,), (1,), (None,), (9,)], "product_id bigint")
     for wanted, found in [(0, [0]), ([2, 3, 9], [2, 3]), ([], []), (many, [1])]:
-        assert_same_rows(lookups.product_stock(products, wanted), [(k, "Kite", 10 * k) for k in found])
+        assert_same_rows(
+            lookups.product_stock(products, wanted), [(k, "Kite", 10 * k) for k in found]
+        )
 
 
 def test_the_caller_may_define_which_orders_are_open(spark):
     buyers = frame(spark, "customers", [(1,), (2,)])
-    placed = frame(spark, "store_orders", [(1, 1, 1, TODAY, None, "cancelled"), (2, 2, 1, TODAY, None, "placed")])
-    settled = customers.customers_without_open_orders(buyers, placed, F.col("order_status") == "placed")
+    placed = frame(
+        spark,
+        "store_orders",
+        [(1, 1, 1, TODAY, None, "cancelled"), (2, 2, 1, TODAY, None, "placed")],
+    )
+    settled = customers.customers_without_open_orders(
+        buyers, placed, F.col("order_status") == "placed"
+    )
     assert rows_of(settled, "customer_id") == [(1,)]
 
 
@@ -56,9 +64,13 @@ def test_sql_users_get_the_same_answers(spark, awkward_dir):
     for _ in range(2):
         views.publish_all(spark, extracts)
     equivalents = {
-        "store_revenue": sales.store_revenue(extracts.read("stores"), extracts.read("store_orders")),
+        "store_revenue": sales.store_revenue(
+            extracts.read("stores"), extracts.read("store_orders")
+        ),
         "order_history(1)": lookups.order_history(extracts.read("store_orders"), 1),
-        "monthly_sales_report(2024, 2)": sales_queries.monthly_sales_report(spark, awkward_dir, 2024, 2),
+        "monthly_sales_report(2024, 2)": sales_queries.monthly_sales_report(
+            spark, awkward_dir, 2024, 2
+        ),
     }
     for source, report in equivalents.items():
         assert_same_rows(spark.sql(f"SELECT * FROM {source}"), rows_of(report))

@@ -36,13 +36,21 @@ def interrupted(spark, monkeypatch):
 
 def test_the_update_run_adds_the_hire_date_and_resumes(spark, warehouse_with, interrupted):
     warehouse = warehouse_with(
-        products=[(1, "Radio", "Electronics", "10.00", 1)], employees=[(1, "n", "r", None, "100.00")]
+        products=[(1, "Radio", "Electronics", "10.00", 1)], employees=[
+            (1, "n", "r", None, "100.00")
+        ]
     )
     warehouse.apply("old", Step.replace, "employees", warehouse.read("employees").drop("hire_date"))
-    feed = frame(spark, "work_requests", [call(1, "set_hire_date", employee_id=1, hire_date=date(2001, 2, 3))])
+    feed = frame(
+        spark,
+        "work_requests",
+        [call(1, "set_hire_date", employee_id=1, hire_date=date(2001, 2, 3))],
+    )
     shipments = frame(spark, "shipments", [(1, 1, 4)])
     run = interrupted(
-        warehouse, updates, "apply_shipments", lambda w: maintenance.run_data_updates(w, feed, shipments, TODAY)
+        warehouse, updates, "apply_shipments", lambda w: maintenance.run_data_updates(
+            w, feed, shipments, TODAY
+        )
     )
     assert_same_rows(
         maintenance.updated_cells(run),
@@ -57,10 +65,18 @@ def test_the_update_run_adds_the_hire_date_and_resumes(spark, warehouse_with, in
 
 def test_the_update_run_stops_at_a_refused_step(spark, warehouse_with):
     warehouse = warehouse_with(
-        products=[(1, "Radio", "Electronics", "10.00", 1)], employees=[(1, "n", "r", None, "99999999.99")]
+        products=[(1, "Radio", "Electronics", "10.00", 1)], employees=[
+            (1, "n", "r", None, "99999999.99")
+        ]
+    )
+    feed = frame(
+        spark,
+        "work_requests",
+        [call(1, "set_hire_date", employee_id=1, hire_date=date(2001, 2, 3))],
+    )
+    run = maintenance.run_data_updates(
+        warehouse, feed, frame(spark, "shipments", [(1, 1, 4)]), TODAY
     )
-    feed = frame(spark, "work_requests", [call(1, "set_hire_date", employee_id=1, hire_date=date(2001, 2, 3))])
-    run = maintenance.run_data_updates(warehouse, feed, frame(spark, "shipments", [(1, 1, 4)]), TODAY)
     assert list(run.refusals) == ["raise"]
     assert rows_of(maintenance.updated_cells(run)) == [("products", 1, "price", "10.00", "11.00")]
 
@@ -72,11 +88,23 @@ def test_the_deletion_run_resumes_with_the_same_counts(spark, warehouse_with, in
         order_items=[(1, 1), (2, 2), (3, 2)],
     )
     warehouse.apply("log", Step.append, "employee_audit", frame(spark, "employee_audit", [(1, 1)]))
-    feed = frame(spark, "work_requests", [call(key, "delete_order", order_id=key) for key in (1, 2)])
-    run = interrupted(warehouse, deletions, "delete_orders", lambda w: maintenance.run_data_deletions(w, feed, TODAY))
+    feed = frame(
+        spark, "work_requests", [call(key, "delete_order", order_id=key) for key in (1, 2)]
+    )
+    run = interrupted(
+        warehouse,
+        deletions,
+        "delete_orders",
+        lambda w: maintenance.run_data_deletions(w, feed, TODAY),
+    )
     assert_same_rows(
         maintenance.deletion_counts(run),
-        [("customers", 2, 1, 0, 1), ("store_orders", 3, 1, 1, 1), ("order_items", 3, 1, 2, 0), ("payments", 0, 0, 0, 0)],
+        [
+            ("customers", 2, 1, 0, 1),
+            ("store_orders", 3, 1, 1, 1),
+            ("order_items", 3, 1, 2, 0),
+            ("payments", 0, 0, 0, 0),
+        ],
     )
     assert run.warehouse.read("employee_audit").isEmpty()
 
@@ -110,12 +138,15 @@ def test_the_nightly_close_applies_everything_in_order_and_once(spark, warehouse
         ],
     )
     run = interrupted(
-        warehouse, deletions, "cascade_deletes", lambda w: nightly_close(w, sheets, feed, TODAY, year_end=True)
+        warehouse, deletions, "cascade_deletes", lambda w: nightly_close(
+            w, sheets, feed, TODAY, year_end=True
+        )
     )
     after = run.warehouse
     assert rows_of(after.read("products"), "price", "stock") == [(11, 1)]
     assert rows_of(after.read("customers"), "customer_id", "name") == [(51, "New")]
-    assert rows_of(after.read("employees"), "name", "salary", "manager_id") == [("Clerk", 105, None)]
+    staff = rows_of(after.read("employees"), "name", "salary", "manager_id")
+    assert staff == [("Clerk", 105, None)]
     assert rows_of(after.read("employee_audit"), "name") == [("Boss",)]
     assert rows_of(read_export(after, STORE_REVENUE, "xlsx")) == [(1, "Quay", Decimal(30))]
     assert audit_stored_tables(after).isEmpty()

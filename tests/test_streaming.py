@@ -52,7 +52,9 @@ def stream_with_crash(spark, awkward_dir, tmp_path):
                 part = rows[index * len(rows) // BATCHES : (index + 1) * len(rows) // BATCHES]
                 pq.write_table(arrow_table(name, part), folder / f"{index}.parquet")
                 os.utime(folder / f"{index}.parquet", (10**9 + index,) * 2)
-        streams = [Extracts(spark, str(tmp_path)).stream(name, files_per_batch=1) for name in tables]
+        streams = [
+            Extracts(spark, str(tmp_path)).stream(name, files_per_batch=1) for name in tables
+        ]
         root = trial_warehouse(spark, awkward_dir).root
         with pytest.raises(StreamingQueryException, match="power cut"):
             start(CrashingWarehouse(spark, root), *streams).awaitTermination()
@@ -69,23 +71,33 @@ def shuffled(rows):
 
 
 def test_store_revenue(stream_with_crash, data, expected):
-    warehouse = stream_with_crash(totals.track_store_revenue, store_orders=shuffled(data["store_orders"]))
+    warehouse = stream_with_crash(
+        totals.track_store_revenue, store_orders=shuffled(data["store_orders"])
+    )
     assert_same_rows(warehouse.read(totals.STORE_REVENUE), expected("stream_store_revenue"))
 
 
 def test_product_sales(stream_with_crash, data, expected):
-    warehouse = stream_with_crash(totals.track_product_sales, order_items=shuffled(data["order_items"]))
+    warehouse = stream_with_crash(
+        totals.track_product_sales, order_items=shuffled(data["order_items"])
+    )
     assert_same_rows(warehouse.read(totals.PRODUCT_SALES), expected("stream_top_selling_products"))
 
 
 def test_monthly_revenue(stream_with_crash, data, expected):
-    warehouse = stream_with_crash(totals.track_monthly_revenue, order_items=shuffled(data["order_items"]))
+    warehouse = stream_with_crash(
+        totals.track_monthly_revenue, order_items=shuffled(data["order_items"])
+    )
     assert_same_rows(warehouse.read(totals.MONTHLY_REVENUE), expected("stream_monthly_sales"))
 
 
-def test_open_balances_with_payments_before_and_after_their_orders(stream_with_crash, data, expected):
+def test_open_balances_with_payments_before_and_after_their_orders(
+    stream_with_crash, data, expected
+):
     warehouse = stream_with_crash(
-        totals.track_open_balances, store_orders=data["store_orders"], payments=shuffled(data["payments"])
+        totals.track_open_balances, store_orders=data["store_orders"], payments=shuffled(
+            data["payments"]
+        )
     )
     assert_same_rows(warehouse.read(totals.OPEN_BALANCES), expected("stream_open_balances"))
 
@@ -96,12 +108,16 @@ def test_stock_is_carried_across_batches_and_redeliveries_count_once(stream_with
 
 
 def test_audit_rows_are_neither_lost_doubled_nor_renumbered(stream_with_crash, data, expected):
-    warehouse = stream_with_crash(feeds.audit_employee_deletions, work_requests=data["work_requests"])
+    warehouse = stream_with_crash(
+        feeds.audit_employee_deletions, work_requests=data["work_requests"]
+    )
     assert_same_rows(warehouse.read("employee_audit"), expected("stream_employee_audit"))
 
 
 def test_a_late_update_never_overwrites_a_newer_one(stream_with_crash, data, expected, awkward_dir):
-    warehouse = stream_with_crash(feeds.track_customer_updates, work_requests=shuffled(data["work_requests"]))
+    warehouse = stream_with_crash(
+        feeds.track_customer_updates, work_requests=shuffled(data["work_requests"])
+    )
     assert_same_rows(warehouse.read(feeds.LATEST_DETAILS), expected("stream_customer_updates"))
     _, invalid = run_sql(
         awkward_dir,
@@ -112,7 +128,9 @@ def test_a_late_update_never_overwrites_a_newer_one(stream_with_crash, data, exp
     assert_same_rows(warehouse.read(feeds.REFUSED_UPDATES).select("request_id"), invalid)
 
 
-def test_a_payment_is_inserted_once_however_far_apart_its_rows_arrive(stream_with_crash, data, expected):
+def test_a_payment_is_inserted_once_however_far_apart_its_rows_arrive(
+    stream_with_crash, data, expected
+):
     start = partial(feeds.load_payments, business_date=TODAY)
     warehouse = stream_with_crash(start, sheet_rows=data["sheet_rows"])
     payments, inserted = warehouse.read("payments"), expected("stream_load_payments")
@@ -122,5 +140,9 @@ def test_a_payment_is_inserted_once_however_far_apart_its_rows_arrive(stream_wit
     orders = {None, *brute_force.keys_of(data)["store_orders"]}
     uploads = [row for row in data["sheet_rows"] if row["target_table"] == "payments"]
     read = {row["row_id"]: brute_force.read_sheet_row(row) for row in uploads}
-    refused = [(key,) for key, (values, sound) in read.items() if not sound or values["order_id"] not in orders]
+    refused = [
+        (key,)
+        for key, (values, sound) in read.items()
+        if not sound or values["order_id"] not in orders
+    ]
     assert_same_rows(warehouse.read(feeds.REFUSED_PAYMENTS).select("row_id"), refused)

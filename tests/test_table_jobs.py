@@ -20,12 +20,18 @@ from tillhouse.sources.warehouse import Step, Warehouse
 @pytest.fixture
 def database(spark):
     """An embedded, in-memory database that only this process sees."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     return Database(f"jdbc:derby:memory:test{uuid4().hex};create=true")
 
 
-def test_creating_tables_completes_a_partial_warehouse_and_doubles_nothing(spark, awkward_dir, tmp_path):
-    Warehouse(spark, str(tmp_path)).apply("part", tables.create_tables, awkward_dir, [schema.STORES])
+def test_creating_tables_completes_a_partial_warehouse_and_doubles_nothing(
+    spark, awkward_dir, tmp_path
+):
+    Warehouse(spark, str(tmp_path)).apply(
+        "part", tables.create_tables, awkward_dir, [schema.STORES]
+    )
     create_retail_tables(spark, awkward_dir, str(tmp_path))
     data = load_extracts(awkward_dir) | {"employee_audit": []}
     expected = [
@@ -40,19 +46,26 @@ def test_creating_tables_completes_a_partial_warehouse_and_doubles_nothing(spark
         assert warehouse.read(table.name).dtypes == [(f.name, f.type) for f in table.fields]
 
 
-def test_a_database_table_with_clustered_ids_is_copied_in_even_slices(spark, database, warehouse_with):
+def test_a_database_table_with_clustered_ids_is_copied_in_even_slices(
+    spark, database, warehouse_with
+):
     ids = [-(2**63), *range(300), *range(5 * 10**9, 5 * 10**9 + 100), 2**63 - 1]
     orders = frame(
         spark,
         "store_orders",
-        [(key, None, key % 3, date(1999, 12, 31), "0.10", [None, "", " é\n"][key % 3]) for key in ids],
+        [
+            (key, None, key % 3, date(1999, 12, 31), "0.10", [None, "", " é\n"][key % 3])
+            for key in ids
+        ],
     )
     orders.write.jdbc(database.url, "orders")
     slices = database.read(spark, "orders", '"order_id"', 4).groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in rows_of(slices)) <= len(ids) / 3
 
     warehouse = warehouse_with()
-    warehouse.apply("copy", tables.copy_from_database, database, "store_orders", 4, "orders", '"order_id"')
+    warehouse.apply(
+        "copy", tables.copy_from_database, database, "store_orders", 4, "orders", '"order_id"'
+    )
     assert_same_rows(warehouse.read("store_orders"), rows_of(orders))
     assert warehouse.read("store_orders").dtypes == orders.dtypes
 
@@ -76,7 +89,9 @@ def test_a_failed_connection_or_a_bad_name_is_an_error(spark):
 def test_a_column_is_added_once_and_old_rows_read_it_as_null(spark, warehouse_with):
     warehouse = warehouse_with()
     employees = frame(spark, "employees", [(1, "a", "b"), (2, "c", "d", None, None, None, TODAY)])
-    warehouse.apply("old", Step.replace, "employees", employees.where("employee_id = 1").drop("hire_date"))
+    warehouse.apply(
+        "old", Step.replace, "employees", employees.where("employee_id = 1").drop("hire_date")
+    )
     warehouse.apply("add", tables.add_column_if_absent, "employees", "hire_date", "date")
     warehouse.apply("new", Step.append, "employees", employees.where("employee_id = 2"))
     warehouse.apply("again", tables.add_column_if_absent, "employees", "HIRE_DATE", "date")
@@ -89,8 +104,9 @@ def test_a_column_is_added_once_and_old_rows_read_it_as_null(spark, warehouse_wi
 def test_a_truncated_table_keeps_its_schema_and_takes_new_rows(spark, warehouse_with):
     warehouse, entries = warehouse_with(), frame(spark, "employee_audit", [(1, 10), (2, 20)])
     warehouse.apply("log", Step.append, "employee_audit", entries)
-    assert warehouse.apply("reset", tables.truncate_table, "employee_audit").figures == {"rows_before": 2}
-    assert warehouse.apply("again", tables.truncate_table, "employee_audit").figures == {"rows_before": 0}
+    for label, size in [("reset", 2), ("again", 0)]:
+        receipt = warehouse.apply(label, tables.truncate_table, "employee_audit")
+        assert receipt.figures == {"rows_before": size}
     warehouse.apply("log more", Step.append, "employee_audit", entries)
     assert_same_rows(warehouse.read("employee_audit"), rows_of(entries))
 
@@ -104,7 +120,11 @@ def test_clustered_files_are_sorted_disjoint_and_split_a_hot_customer(warehouse_
     warehouse.apply("second", tables.cluster_for_lookups)
 
     orderings = {
-        "store_orders": lambda row: (row["customer_id"] is None, row["customer_id"] or 0, row["order_date"]),
+        "store_orders": lambda row: (
+            row["customer_id"] is None,
+            row["customer_id"] or 0,
+            row["order_date"],
+        ),
         "products": lambda row: row["name"].encode(),
     }
     for (table, ordering), size in zip(orderings.items(), (500, 200)):

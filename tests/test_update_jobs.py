@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.tables import TODAY, assert_same_rows, call, frame, rows_of
-from tillhouse.jobs import customers, stock, updates
+from tillhouse.jobs import customers, stock, tables, updates
 
 
 def product(product_id, price=None, units=None, category="Electronics"):
@@ -23,7 +23,9 @@ def column(warehouse, table, name):
 
 
 def test_prices_round_half_up_and_a_retry_does_not_compound(warehouse_with):
-    warehouse = warehouse_with(products=[product(1, "0.15"), product(2), product(3, "1.00", category="electronics")])
+    warehouse = warehouse_with(
+        products=[product(1, "0.15"), product(2), product(3, "1.00", category="electronics")]
+    )
     for _ in range(2):
         warehouse.apply("reprice", updates.reprice_category)
     assert column(warehouse, "products", "price") == {1: Decimal("0.17"), 2: None, 3: 1}
@@ -39,11 +41,26 @@ def test_a_price_that_cannot_be_stored_is_reported_but_nothing_is_written(wareho
 
 def test_tenure_excludes_the_anniversary_and_counts_backfilled_dates(spark, warehouse_with):
     hired = {1: date(2020, 12, 31), 2: date(2021, 1, 1), 3: None, 4: None}
-    warehouse = warehouse_with(employees=[(key, "n", "r", None, "1.90", None, day) for key, day in hired.items()])
+    warehouse = warehouse_with(
+        employees=[(key, "n", "r", None, "1.90", None, day) for key, day in hired.items()]
+    )
     offers = [(2, date(2000, 1, 1)), (3, None), (3, date(2010, 1, 1)), (3, TODAY)]
-    feed = [call(n, "set_hire_date", employee_id=key, hire_date=day) for n, (key, day) in enumerate(offers)]
-    warehouse.apply("raise", updates.raise_tenured_salaries, TODAY, corrections=frame(spark, "work_requests", feed))
-    assert column(warehouse, "employees", "salary") == {1: 2, 2: Decimal("1.90"), 3: 2, 4: Decimal("1.90")}
+    feed = [
+        call(n, "set_hire_date", employee_id=key, hire_date=day)
+        for n, (key, day) in enumerate(offers)
+    ]
+    warehouse.apply(
+        "raise",
+        updates.raise_tenured_salaries,
+        TODAY,
+        corrections=frame(spark, "work_requests", feed),
+    )
+    assert column(warehouse, "employees", "salary") == {
+        1: 2,
+        2: Decimal("1.90"),
+        3: 2,
+        4: Decimal("1.90"),
+    }
     assert column(warehouse, "employees", "hire_date") == {**hired, 3: date(2010, 1, 1)}
 
 
@@ -59,8 +76,13 @@ def test_shipments_add_up_unless_the_stock_would_not_fit(warehouse_with, last, e
 def test_adjustments_are_refused_product_by_product(spark, warehouse_with):
     warehouse = warehouse_with(products=[product(1, units=5), product(2, units=5)])
     changes = [(1, -6), (2, -9), (2, 4), (2, None)]
-    feed = [call(n, "add_stock", product_id=key, quantity=units) for n, (key, units) in enumerate(changes)]
-    receipt = warehouse.apply("adjust", updates.add_product_stock, frame(spark, "work_requests", feed))
+    feed = [
+        call(n, "add_stock", product_id=key, quantity=units)
+        for n, (key, units) in enumerate(changes)
+    ]
+    receipt = warehouse.apply(
+        "adjust", updates.add_product_stock, frame(spark, "work_requests", feed)
+    )
     assert column(warehouse, "products", "stock") == {1: 5, 2: 0}
     assert rows_of(receipt.report("refused"), "request_id") == [(3,)]
 
@@ -75,11 +97,17 @@ def test_adjustments_are_refused_product_by_product(spark, warehouse_with):
         (stock.reserve_stock_per_line, [6, 7, 3, 1, 1], [0, 2, 3], 0),
     ],
 )
-def test_stock_falls_by_exactly_the_admitted_lines(spark, warehouse_with, gate, quantities, admitted, left):
+def test_stock_falls_by_exactly_the_admitted_lines(
+    spark, warehouse_with, gate, quantities, admitted, left
+):
     warehouse = warehouse_with(
-        products=[product(1, units=10), product(2)], store_orders=[(key, 1, 1, TODAY) for key in range(3)]
+        products=[product(1, units=10), product(2)], store_orders=[
+            (key, 1, 1, TODAY) for key in range(3)
+        ]
+    )
+    lines = frame(
+        spark, "order_items", [(n, n // 2, 1, units) for n, units in enumerate(quantities)]
     )
-    lines = frame(spark, "order_items", [(n, n // 2, 1, units) for n, units in enumerate(quantities)])
     for _ in range(2):
         warehouse.attempt("reserve", gate, lines)
     assert sorted(column(warehouse, "order_items", "quantity")) == admitted
@@ -89,11 +117,18 @@ def test_stock_falls_by_exactly_the_admitted_lines(spark, warehouse_with, gate,
 def test_a_refused_addition_claims_nothing_and_ids_start_above_the_floor(spark, warehouse_with):
     warehouse = warehouse_with(customers=[{"customer_id": 5, **details("a", "1")}])
     wanted = [("b", "1"), ("b", "2"), ("c", "2"), ("c", "3")]
-    feed = frame(spark, "work_requests", [call(n, "add_customer", **details(*w)) for n, w in enumerate(wanted)])
-    receipt = warehouse.apply("add", customers.add_customers, feed, id_floor=100)
+    feed = frame(
+        spark,
+        "work_requests",
+        [call(n, "add_customer", **details(*w)) for n, w in enumerate(wanted)],
+    )
+    warehouse.apply("add", customers.add_customers, feed, id_floor=100)
     warehouse.apply("add under another label", customers.add_customers, feed)
     assert column(warehouse, "customers", "phone") == {5: "1", 101: "2", 102: "3"}
-    assert receipt.figures == {"highest_customer_id": 102}
+
+    warehouse.apply("delete everyone", tables.truncate_table, "customers")
+    warehouse.apply("add again", customers.add_customers, feed)
+    assert column(warehouse, "customers", "phone") == {103: "1", 104: "2"}
 
 
 def test_every_customer_request_gets_its_reason(spark, warehouse_with):
@@ -110,8 +145,21 @@ def test_every_customer_request_gets_its_reason(spark, warehouse_with):
         "conflict": ("update_customer", 3, details("z", "9")),
         "added": ("add_customer", None, details("old2", "4")),
     }
-    feed = [call(n, kind, customer_id=key, **rest) for n, (kind, key, rest) in enumerate(requests.values())]
-    receipt = warehouse.apply("merge", customers.merge_customer_requests, frame(spark, "work_requests", feed))
-    assert_same_rows(receipt.report("requests").select("request_id", "outcome"), enumerate(requests))
-    assert sorted(rows_of(receipt.report("refused"), "request_id")) == [(0,), (2,), (3,), (4,), (7,)]
+    feed = [
+        call(n, kind, customer_id=key, **rest)
+        for n, (kind, key, rest) in enumerate(requests.values())
+    ]
+    receipt = warehouse.apply(
+        "merge", customers.merge_customer_requests, frame(spark, "work_requests", feed)
+    )
+    assert_same_rows(
+        receipt.report("requests").select("request_id", "outcome"), enumerate(requests)
+    )
+    assert sorted(rows_of(receipt.report("refused"), "request_id")) == [
+        (0,),
+        (2,),
+        (3,),
+        (4,),
+        (7,),
+    ]
     assert column(warehouse, "customers", "phone") == {1: "1", 2: "9", 3: "3", 5: "4"}

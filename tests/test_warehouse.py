@@ -84,6 +84,15 @@ def test_earlier_states_and_attached_extracts_stay_intact(warehouse_with):
     assert_same_rows(warehouse.receipt("attach").read("stores"), [STORE])
 
 
+def test_only_folders_that_no_table_needs_are_listed_as_unused(warehouse_with):
+    warehouse = warehouse_with(stores=[STORE])
+    warehouse.apply("open", open_store, 2)
+    assert warehouse.unused_folders() == []
+    warehouse.apply("rewrite", Step.replace, "stores", warehouse.read("stores"))
+    [unused] = warehouse.unused_folders()
+    assert warehouse.receipt("open").entry.tables["stores"]["folders"][-1].startswith(unused)
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     def folder_of(table):
         return Path(table.inputFiles()[0].removeprefix("file://")).parent

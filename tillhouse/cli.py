@@ -108,10 +108,14 @@ def _parser() -> ArgumentParser:
     run("update", _update)
     run("delete", _delete)
     run("close", _close).add_argument("--year-end", action="store_true")
-    stream = run("stream", _stream)
+
+    stream = command("stream", _stream)
+    stream.add_argument("warehouse")
+    stream.add_argument("inbox", help="the folder of extracts that files arrive in")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--business-date", type=date.fromisoformat, help="by default, today")
     return parser
 
 
@@ -131,13 +135,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the tables that the warehouse lacks."""
-    _apply(spark, args, tables.attach_extracts if args.in_place else tables.create_tables, args.source)
+    job = tables.attach_extracts if args.in_place else tables.create_tables
+    _apply(spark, args, job, args.source)
 
 
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Replace a table with its rows in a relational database."""
-    database = Database(args.url, json.loads(args.properties.read_text()) if args.properties else {})
-    _apply(spark, args, tables.copy_from_database, database, args.table, args.slices, args.source_table)
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    arguments = (Database(args.url, properties), args.table, args.slices, args.source_table)
+    _apply(spark, args, tables.copy_from_database, *arguments)
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +197,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(Warehouse(spark, args.warehouse), *streams, interval=args.interval).awaitTermination()
 
 
-def _apply(spark: SparkSession, args: Namespace, job: Callable[..., None], *arguments) -> Receipt:
+def _apply(
+    spark: SparkSession, args: Namespace, job: Callable[..., None], *arguments: object
+) -> Receipt:
     label = args.label or f"{job.__name__}-{uuid4().hex}"
     return Warehouse(spark, args.warehouse).apply(label, job, *arguments)
 

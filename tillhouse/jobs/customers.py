@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.admission import refused_tickets
-from tillhouse.operators.joins import lookup, matching, probe
+from tillhouse.operators.joins import lookup, matching, probe, without
 from tillhouse.operators.ordering import assign_keys, highest_key
 from tillhouse.operators.rows import last_per_key, latecomers, rule_out, union_all, upsert
 from tillhouse.schema import CUSTOMERS
 from tillhouse.scratch import materialize
+from tillhouse.sources.extracts import Tables
 from tillhouse.sources.requests import CUSTOMER_DETAILS, requests_of
 from tillhouse.sources.warehouse import Step
 
@@ -33,16 +34,16 @@ def has_valid_details() -> Column:
 
 
 def add_customers(step: Step, requests: DataFrame, id_floor: int = 0) -> None:
-    """Add customers in request order, under new ids above both ``id_floor`` and every stored id.
+    """Add customers in request order, under new ids above all that are stored or were issued.
 
     The report ``requests`` gives each request's new customer_id and its outcome: 'invalid',
     'conflict' (its email or phone is stored, or was taken by an earlier addition) or 'added'.
-    Pass the noted ``highest_customer_id`` as a later floor, and deleted ids are never reused.
+    New ids also stay above ``id_floor``, so ids that were deleted elsewhere aren't reused either.
     """
     customers = step.read("customers")
-    start_after = highest_key(customers, "customer_id", id_floor)
+    start_after = _last_id(step, id_floor)
     decided = step.record("requests", _decide_additions(customers, requests, start_after))
-    step.note(highest_customer_id=highest_key(decided, "customer_id", start_after))
+    step.issue_ids("customers", highest_key(decided, "customer_id", start_after))
     step.append("customers", decided.where("outcome = 'added'"))
 
 
@@ -62,25 +63,15 @@ def merge_customer_requests(step: Step, feed: DataFrame, id_floor: int = 0) -> N
     """Apply a feed's customer deletes, then its updates, then its additions, in one rewrite.
 
     Only customers without orders are deleted. The report ``requests`` has every request's kind,
-    customer_id and outcome; ``refused`` has those that broke a rule. Notes
-    ``highest_customer_id``, as ``add_customers`` does.
+    customer_id and outcome; ``refused`` has those that broke a rule.
     """
-    customers = step.read("customers")
-    start_after = highest_key(customers, "customer_id", id_floor)
-
-    leaving = requests_of(feed, "delete_customer")
-    deletes = _with_unknown(leaving, customers)
-    buyers = matching(step.read("store_orders"), leaving, "customer_id")
-    deletes = materialize(rule_out(deletes, buyers, "customer_id", "has_orders").fillna("deleted", "outcome"))
-    customers = lookup(
-        customers,
-        deletes.where("outcome = 'deleted'").select("customer_id").distinct(),
-        "customer_id",
-        "left_anti",
-    )
+    customers, start_after = step.read("customers"), _last_id(step, id_floor)
+    deletes = materialize(_decide_deletes(step, requests_of(feed, "delete_customer")))
+    customers = without(customers, deletes.where("outcome = 'deleted'"), "customer_id")
     updates = materialize(_decide_updates(customers, requests_of(feed, "update_customer")))
     customers = _updated(customers, updates)
-    additions = materialize(_decide_additions(customers, requests_of(feed, "add_customer"), start_after))
+    newcomers = requests_of(feed, "add_customer")
+    additions = materialize(_decide_additions(customers, newcomers, start_after))
     added = additions.where("outcome = 'added'").select(*CUSTOMERS.columns)
 
     by_kind = {"delete_customer": deletes, "update_customer": updates, "add_customer": additions}
@@ -88,12 +79,24 @@ def merge_customer_requests(step: Step, feed: DataFrame, id_floor: int = 0) -> N
         rows.select("request_id", F.lit(kind).alias("kind"), "customer_id", "outcome")
         for kind, rows in by_kind.items()
     )
+    accepted = F.col("outcome").isin("deleted", "updated", "superseded", "added")
     step.report("requests", decided)
-    step.report("refused", decided.where("outcome NOT IN ('deleted', 'updated', 'superseded', 'added')"))
-    step.note(highest_customer_id=highest_key(added, "customer_id", start_after))
+    step.report("refused", decided.where(~accepted))
+    step.issue_ids("customers", start_after + added.count())
     step.replace("customers", customers.unionByName(added))
 
 
+def _last_id(step: Step, id_floor: int) -> int:
+    floor = max(id_floor, step.highest_issued_id("customers"))
+    return highest_key(step.read("customers"), "customer_id", floor)
+
+
+def _decide_deletes(stored: Tables, requests: DataFrame) -> DataFrame:
+    screened = _with_unknown(requests, stored.read("customers"))
+    buyers = matching(stored.read("store_orders"), requests, "customer_id")
+    return rule_out(screened, buyers, "customer_id", "has_orders").fillna("deleted", "outcome")
+
+
 def _decide_additions(customers: DataFrame, requests: DataFrame, start_after: int) -> DataFrame:
     requests = requests.select(
         "request_id", *CUSTOMER_DETAILS, F.when(~has_valid_details(), "invalid").alias("outcome")
@@ -104,9 +107,10 @@ def _decide_additions(customers: DataFrame, requests: DataFrame, start_after: in
     claims = _contacts(screened.where("outcome IS NULL"), "request_id")
     claims = claims.selectExpr("*", "1L AS amount", "1L AS capacity")
     beaten = refused_tickets(claims, "request_id", _CONTACT)
-    decided = materialize(rule_out(screened, beaten, "request_id", "conflict").fillna("added", "outcome"))
-    added = assign_keys(decided.where("outcome = 'added'"), "request_id", "customer_id", start_after)
-    return added.unionByName(decided.where("outcome != 'added'"), allowMissingColumns=True)
+    decided = materialize(rule_out(screened, beaten, "request_id", "conflict"))
+    accepted = decided.where("outcome IS NULL").fillna("added", "outcome")
+    added = assign_keys(accepted, "request_id", "customer_id", start_after)
+    return added.unionByName(decided.where("outcome IS NOT NULL"), allowMissingColumns=True)
 
 
 def _decide_updates(customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -123,7 +127,8 @@ def _decide_updates(customers: DataFrame, requests: DataFrame) -> DataFrame:
         "lowest != customer_id OR highest != customer_id"
     )
     screened = materialize(rule_out(asked, taken, "request_id", "taken"))
-    chosen = materialize(last_per_key(screened.where("outcome IS NULL"), "customer_id", UPDATE_ORDER))
+    acceptable = screened.where("outcome IS NULL")
+    chosen = materialize(last_per_key(acceptable, "customer_id", UPDATE_ORDER))
     clashing = latecomers(_contacts(chosen, "request_id"), _CONTACT, "request_id")
     passed_over = screened.join(chosen, "request_id", "left_anti").fillna("superseded", "outcome")
     decided = rule_out(chosen, clashing, "request_id", "conflict").fillna("updated", "outcome")

@@ -16,7 +16,7 @@ from tillhouse.operators.cascade import references_reached, tables_after, trace_
 from tillhouse.operators.joins import lookup, matching, probe
 from tillhouse.operators.ordering import assign_keys, highest_key
 from tillhouse.operators.rows import rule_out
-from tillhouse.reports.customers import INACTIVE_AFTER_YEARS, inactive_customers, is_open
+from tillhouse.reports.customers import INACTIVE_AFTER_YEARS, OPEN_ORDER, inactive_customers
 from tillhouse.schema import (
     CASCADE,
     CUSTOMERS,
@@ -68,10 +68,11 @@ def delete_customers_without_orders(step: Step, requests: DataFrame) -> None:
     delete_rows(step, CUSTOMERS, requests, protected=step.read("store_orders"))
 
 
-def delete_settled_customers(step: Step, requests: DataFrame, open_if: Column | None = None) -> None:
+def delete_settled_customers(
+    step: Step, requests: DataFrame, open_if: Column | str = OPEN_ORDER
+) -> None:
     """Delete customers with their orders, but refuse those who have an open one."""
-    open_orders = step.read("store_orders").where(is_open() if open_if is None else open_if)
-    delete_rows(step, CUSTOMERS, requests, protected=open_orders)
+    delete_rows(step, CUSTOMERS, requests, protected=step.read("store_orders").where(open_if))
 
 
 def delete_suppliers(step: Step, requests: DataFrame) -> None:
@@ -119,30 +120,31 @@ def cascade_deletes(step: Step, requests: Mapping[str, DataFrame]) -> None:
     stored = [matching(step.read(t.name).select(t.key), requests[t.name], t.key) for t in tables]
     changes, blocked = trace_deletes(step, dict(zip(tables, materialize_all(*stored))))
     step.report("refused", blocked.toDF("table_name", "row_key", "blocking_rows"))
-    step.report("deleted", changes.where("cleared IS NULL").select("table_name", "row_key").distinct())
+    deleted = changes.where("cleared IS NULL").select("table_name", "row_key")
+    step.report("deleted", deleted.distinct())
     _carry_out(step, changes)
 
 
-def delete_employees_with_audit(step: Step, requests: DataFrame, id_floor: int = 0) -> None:
-    """Delete employees, log each in the audit table, and leave their reports without a manager.
-
-    Notes ``highest_audit_id``, a floor that keeps ids unique after the log has been emptied.
-    """
-    start_after = highest_key(step.read("employee_audit"), "audit_id", id_floor)
-    logged = step.record("audit", audit_rows(step.read("employees"), requests, start_after))
-    step.note(highest_audit_id=highest_key(logged, "audit_id", start_after))
-    step.append("employee_audit", logged)
+def delete_employees_with_audit(step: Step, requests: DataFrame) -> None:
+    """Delete employees, log each in the audit table, and leave their reports without a manager."""
+    log_leavers(step, requests)
     delete_rows(step, EMPLOYEES, requests)
 
 
-def audit_rows(employees: DataFrame, requests: DataFrame, start_after: int) -> DataFrame:
-    """One audit row per requested employee, as stored and dated by their first request."""
+def log_leavers(step: Step, requests: DataFrame) -> None:
+    """Append one audit row per requested employee, as stored and dated by their first request.
+
+    Audit ids keep rising, even after the log has been emptied.
+    """
     firsts = requests.groupBy("employee_id").agg(
         F.min("request_id").alias("request_id"),
         F.min_by("requested_at", "request_id").alias("deleted_at"),
     )
-    leaving = materialize(employees.join(firsts, "employee_id"))
-    return assign_keys(leaving, "request_id", "audit_id", start_after).select(EMPLOYEE_AUDIT.columns)
+    leaving = materialize(step.read("employees").join(firsts, "employee_id"))
+    log = EMPLOYEE_AUDIT.name
+    start_after = highest_key(step.read(log), "audit_id", step.highest_issued_id(log))
+    step.append(log, assign_keys(leaving, "request_id", "audit_id", start_after))
+    step.issue_ids(log, start_after + leaving.count())
 
 
 def _delete_screened(step: Step, table: Table, screened: DataFrame) -> DataFrame:
@@ -162,7 +164,8 @@ def _delete_screened(step: Step, table: Table, screened: DataFrame) -> DataFrame
         affected = changes.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
         outcomes = outcomes.join(affected, table.key, "left")
     outcome = F.expr("coalesce(outcome, if(blocking_rows > 0, 'blocked', 'deleted'))")
-    step.report("outcomes", outcomes.withColumn("outcome", outcome).fillna(0, ["blocking_rows", *counts]))
+    outcomes = outcomes.withColumn("outcome", outcome).fillna(0, ["blocking_rows", *counts])
+    step.report("outcomes", outcomes)
     _carry_out(step, changes)
     return screened.where("outcome IS NULL").join(blocked.select(key), table.key, "left_anti")
 

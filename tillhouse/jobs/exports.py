@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.reports.customers import customer_spending
-from tillhouse.reports.sales import store_revenue
+from tillhouse.reports.customers import customer_totals
+from tillhouse.reports.sales import store_totals
+from tillhouse.scratch import materialize
 from tillhouse.session import map_concurrently
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.extracts import Tables
@@ -19,7 +21,7 @@ from tillhouse.sources.workbooks import read_workbooks, write_workbooks
 
 @dataclass(frozen=True)
 class Export:
-    """A sorted report, with the name and the sheet name that it is exported under."""
+    """A report of (id, name, amount), with the file name and the sheet name that it goes by."""
 
     name: str
     sheet_name: str
@@ -33,12 +35,12 @@ class Export:
 STORE_REVENUE = Export(
     "monthly_revenue_per_store",
     "Store Revenue",
-    lambda stored: store_revenue(stored.read("stores"), stored.read("store_orders")),
+    lambda stored: store_totals(stored.read("stores"), stored.read("store_orders")),
 )
 CUSTOMER_SPENDING = Export(
     "customer_total_spending",
     "Customer Spending",
-    lambda stored: customer_spending(stored.read("customers"), stored.read("store_orders")),
+    lambda stored: customer_totals(stored.read("customers"), stored.read("store_orders")),
 )
 EXPORTS = (STORE_REVENUE, CUSTOMER_SPENDING)
 
@@ -46,27 +48,25 @@ EXPORTS = (STORE_REVENUE, CUSTOMER_SPENDING)
 def export_reports(
     step: Step, exports: Iterable[Export] = EXPORTS, file_formats: Iterable[str] = tuple(FileFormat)
 ) -> None:
-    """Compute each report once and write it in each format, replacing its earlier export.
+    """Compute each report once and write it in each format, highest amount first.
 
-    An unknown format is an error before anything is written. An empty report writes nothing,
-    and its outdated files are withdrawn. ``export_folder`` tells where the current files are.
+    The new files replace the earlier export; ``export_folder`` tells where they are. An empty
+    report writes nothing and withdraws its outdated files. An unknown format is an error.
     """
     formats = list(dict.fromkeys(map(FileFormat.parse, file_formats)))
 
     def export_one(export: Export) -> None:
-        rows = export.report(step).persist()
-        try:
-            empty = rows.isEmpty()
-            for file_format in formats:
-                name = export.file_name(file_format)
-                if empty:
-                    step.withdraw_export(name)
-                elif file_format is FileFormat.CSV:
-                    write_csv(rows, step.export(name))
-                else:
-                    write_workbooks(rows, step.export(name), export.sheet_name)
-        finally:
-            rows.unpersist()
+        rows = materialize(export.report(step))
+        ranked = rows.orderBy(F.desc(rows.columns[-1]), rows.columns[0])
+        empty = rows.isEmpty()
+        for file_format in formats:
+            name = export.file_name(file_format)
+            if empty:
+                step.withdraw_export(name)
+            elif file_format is FileFormat.CSV:
+                write_csv(ranked, step.export(name))
+            else:
+                write_workbooks(ranked, step.export(name), export.sheet_name)
 
     map_concurrently(step.spark, export_one, exports)
 

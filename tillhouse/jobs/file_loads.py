@@ -38,6 +38,7 @@ from tillhouse.sources.warehouse import Step
 from tillhouse.sources.workbooks import read_workbook_rows, workbook_files
 
 _FILE = ["file_id", "target_table"]
+_DEMAND = "product_id bigint, file_id bigint, target_table string, quantity bigint, stock int"
 # The stock gate can't weigh a line without a quantity, although the column allows null.
 _TARGETS = tuple(t.requiring("quantity") if t == ORDER_ITEMS else t for t in KEYED_TABLES)
 
@@ -141,8 +142,7 @@ def _screen(rows: DataFrame, values: DataFrame) -> DataFrame:
 def _stock_demand(step: Step, rows: DataFrame, targets: list[Table]) -> DataFrame:
     """The ``quantity`` that each file needs of each product whose ``stock`` is tracked."""
     if ORDER_ITEMS not in targets:
-        columns = "product_id bigint, file_id bigint, target_table string, quantity bigint, stock int"
-        return no_rows(step.spark, columns)
+        return no_rows(step.spark, _DEMAND)
     lines = typed_rows(rows, ORDER_ITEMS, *_FILE)
     needs = lines.groupBy(*_FILE, "product_id").agg(F.sum("quantity").alias("quantity"))
     return materialize(lookup(needs, tracked_stock(step), "product_id", "inner"))
@@ -162,8 +162,8 @@ def _serve_in_order(files: DataFrame, offered: DataFrame, demand: DataFrame) ->
     line_keys = offered.where(for_lines)
     owners = lookup(line_keys, loaded, _FILE, "left_semi").selectExpr(*VALUE, "file_id AS owner")
     beaten = lookup(line_keys, owners, VALUE, "inner").where("owner < file_id")
-    files = rule_out(files, refused.where(~for_lines).union(beaten.select(*_FILE)), _FILE, "duplicate")
-    files = rule_out(files, refused, _FILE, "short")
+    duplicates = refused.where(~for_lines).unionByName(beaten.select(*_FILE))
+    files = rule_out(rule_out(files, duplicates, _FILE, "duplicate"), refused, _FILE, "short")
 
     units = demand.groupBy(*_FILE).agg(F.sum("quantity").alias("units"))
     lost = "map('duplicate', 'duplicate: an earlier file', 'short', 'short: not enough stock')"

@@ -152,7 +152,8 @@ def replace_shipments(
     step.report("quarantine", quarantined(sheets, rejected))
     if strict and not rejected.isEmpty():
         raise Refused("some shipment rows break a rule")
-    step.replace("shipments", first_per_key(sound, SHIPMENTS.key, "row_id").select(SHIPMENTS.columns))
+    winners = first_per_key(sound.select(*SHIPMENTS.columns, "row_id"), SHIPMENTS.key, "row_id")
+    step.replace("shipments", winners.drop("row_id"))
 
 
 def upsert_product_sheets(step: Step, sheets: DataFrame, business_date: date) -> None:

@@ -40,7 +40,9 @@ def reserve_stock_batch(step: Step, lines: DataFrame) -> None:
 
     The report ``stock`` has a row per product, and shows at which line its stock runs out.
     """
-    screened = materialize(_screen(step, lines).select("order_item_id", "product_id", "quantity", "valid"))
+    screened = materialize(
+        _screen(step, lines).select("order_item_id", "product_id", "quantity", "valid")
+    )
     totals = materialize(
         screened.groupBy("product_id").agg(
             F.sum(F.when(F.col("valid"), F.col("quantity"))).alias("demand"),
@@ -50,9 +52,10 @@ def reserve_stock_batch(step: Step, lines: DataFrame) -> None:
     short = materialize(tracked_stock(step).join(totals, "product_id").where("demand > stock"))
     accepted = short.isEmpty() and totals.where("invalid_lines > 0").isEmpty()
 
-    contested = lookup(screened.where("valid"), short.select("product_id", "stock"), "product_id", "inner")
+    scarce = short.select("product_id", "stock")
+    contested = materialize(lookup(screened.where("valid"), scarce, "product_id", "inner"))
     first_short = (
-        running_total(materialize(contested), "product_id", "order_item_id", "quantity", "needed")
+        running_total(contested, "product_id", "order_item_id", "quantity", "needed")
         .where("needed > stock")
         .groupBy("product_id")
         .agg(F.min("order_item_id").alias("first_short_item_id"))
@@ -177,7 +180,9 @@ def decide_stock_requests(stock: DataFrame, requests: DataFrame) -> DataFrame:
     settled = settle_moves(screened.where(gated), "product_id", "request_id").selectExpr(
         *request, "if(applied, 'applied', 'refused') AS outcome", "balance AS stock_after"
     )
-    ungated = screened.where(~gated).selectExpr(*request, "if(valid, 'applied', 'invalid') AS outcome")
+    ungated = screened.where(~gated).selectExpr(
+        *request, "if(valid, 'applied', 'invalid') AS outcome"
+    )
     return settled.unionByName(ungated, allowMissingColumns=True)
 
 

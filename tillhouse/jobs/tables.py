@@ -24,7 +24,7 @@ def create_tables(
 
 
 def attach_extracts(step: Step, source: str, tables: Sequence[Table] = EXTRACTED_TABLES) -> None:
-    """Like ``create_tables``, but copy nothing: ``tables`` start as the extracts, where they lie."""
+    """Like ``create_tables``, but without a copy: ``tables`` start as the extracts, in place."""
     for table in STORED_TABLES:
         if table in tables and not step.has(table.name):
             step.attach(table.name, Extracts(step.spark, source).path(table.name), table.ddl)
@@ -45,7 +45,8 @@ def copy_from_database(
     ``source_table`` and ``source_key`` are the database's names, where they differ.
     """
     declared = table_named(table, STORED_TABLES)
-    rows = database.read(step.spark, source_table or table, source_key or declared.columns[0], slices)
+    key = source_key or declared.columns[0]
+    rows = database.read(step.spark, source_table or table, key, slices)
     step.replace(table, rows.select(*(F.col(f.name).cast(f.type) for f in declared.fields)))
 
 

@@ -21,8 +21,10 @@ from tillhouse.schema import MAX_STOCK, MONEY
 from tillhouse.sources.warehouse import Refused, Step
 
 
-def reprice_category(step: Step, category: str = "Electronics", percent: Decimal | int = 10) -> None:
-    """Raise the list prices of exactly this category. Reports ``prices``; sold lines keep theirs."""
+def reprice_category(
+    step: Step, category: str = "Electronics", percent: Decimal | int = 10
+) -> None:
+    """Raise the list prices of exactly this category, not of past lines. Reports ``prices``."""
     products = step.read("products")
     chosen, new_price = F.col("category") == category, raised_by("price", percent)
     prices = step.record(
@@ -32,7 +34,7 @@ def reprice_category(step: Step, category: str = "Electronics", percent: Decimal
         ),
     )
     _require_storable(prices, "old_price", "new_price", MAX_MONEY)
-    step.replace("products", products.withColumn("price", _money_if(chosen, new_price, "price")))
+    step.replace("products", _set_money(products, "price", new_price, where=chosen))
 
 
 def backfill_hire_dates(step: Step, corrections: DataFrame) -> None:
@@ -68,7 +70,7 @@ def raise_tenured_salaries(
         ),
     )
     _require_storable(salaries, "old_salary", "new_salary", MAX_MONEY)
-    step.replace("employees", employees.withColumn("salary", _money_if(chosen, new_salary, "salary")))
+    step.replace("employees", _set_money(employees, "salary", new_salary, where=chosen))
 
 
 def apply_shipments(step: Step) -> None:
@@ -79,9 +81,8 @@ def apply_shipments(step: Step) -> None:
         "stock",
         products.join(shipped, "product_id", "left")
         .fillna(0, "shipped")
-        .selectExpr(
-            "product_id", "name", "stock AS stock_before", "shipped", "stock + shipped AS stock_after"
-        ),
+        .select("product_id", "name", F.col("stock").alias("stock_before"), "shipped")
+        .withColumn("stock_after", F.col("stock_before") + F.col("shipped")),
     )
     _require_storable(stock, "stock_before", "stock_after", MAX_STOCK)
     _set_stock(step, stock.where("shipped != 0"))
@@ -102,7 +103,7 @@ def add_product_stock(step: Step, adjustments: DataFrame) -> None:
     )
     result = F.col("stock") + F.col("net_quantity")
     fits = result.between(0, MAX_STOCK)
-    outcome = F.when(F.col("stock").isNull(), "untracked").when(fits, "applied").otherwise("refused")
+    outcome = F.when(result.isNull(), "untracked").when(fits, "applied").otherwise("refused")
     stock = step.record(
         "stock",
         step.read("products")
@@ -141,8 +142,8 @@ def _set_stock(step: Step, stock: DataFrame) -> None:
     step.replace("products", overwrite_column(step.read("products"), values, "product_id", "stock"))
 
 
-def _money_if(chosen: Column, new_value: Column, column: str) -> Column:
-    return F.when(chosen, new_value.cast(MONEY)).otherwise(F.col(column))
+def _set_money(rows: DataFrame, column: str, value: Column, where: Column) -> DataFrame:
+    return rows.withColumn(column, F.when(where, value.cast(MONEY)).otherwise(F.col(column)))
 
 
 def _require_storable(changes: DataFrame, old: str, new: str, maximum: Decimal | int) -> None:

@@ -41,7 +41,8 @@ def forecast_store_revenue(stores: DataFrame, orders: DataFrame, year: int) -> D
     ).where("years_back >= 0")
 
     chain = np.zeros((HISTORY_YEARS, 12))
-    for years_back, month, revenue in history.groupBy("years_back", "month").sum("revenue").collect():
+    chain_months = history.groupBy("years_back", "month").sum("revenue")
+    for years_back, month, revenue in chain_months.collect():  # At most one row per cell.
         chain[years_back, month - 1] = revenue
     chain_weight = chain.sum(axis=1) @ YEARLY_DECAY ** np.arange(HISTORY_YEARS)
     per_weight = _chain_forecast(chain) / (chain_weight or 1)

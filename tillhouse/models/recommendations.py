@@ -1,8 +1,9 @@
 """Products to suggest to each customer, among those they haven't bought.
 
-A product's score is its number of buyers, scaled by how much more than the average customer this
-one shops in its category. Candidates are the best sellers of the customer's favourite categories
-and of the whole range, so the work grows with the purchases, not with customers times products.
+A product's score is its share of purchases, scaled by how much more than the average customer
+this one shops in its category. Candidates are the best sellers of the customer's favourite
+categories, of their peers and of the whole range. So the work grows with the purchases, not with
+customers times products, and no pairs of products are formed.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ from tillhouse.operators.rows import union_all
 from tillhouse.scratch import materialize
 
 FAVOURITE_CATEGORIES = 3
-# Everyone starts with this many purchases of average taste, which tempers short histories.
-PRIOR_PURCHASES = 4
 # The part of demand that follows personal taste; the rest follows plain popularity.
 TASTE_WEIGHT = 0.6
+# A customer, and a group of peers, start with this many average purchases, which tempers what a
+# short history seems to say.
+PRIOR_PURCHASES = 4
+PRIOR_PEER_PURCHASES = 2000
+# A product with this share of all purchases is bought by everyone, and says nothing about them.
+STAPLE_SHARE = 0.01
 
 _PURCHASE = ["customer_id", "product_id"]
 _RANKS_PER_PAGE = 1000
@@ -41,78 +46,104 @@ def recommend_products(
 
     A customer gets fewer only if they have already bought nearly the whole range.
     """
-    catalogue = products.select("product_id", fold("category").alias("category"))
     earlier = orders.where(F.col("order_date") < F.lit(cutoff)).select("order_id", "customer_id")
     earlier = lookup(earlier, customers.select("customer_id"), "customer_id", "left_semi")
-    bought = lookup(items, earlier, "order_id", "inner").select(*_PURCHASE).distinct()
-    history = materialize(lookup(bought, catalogue, "product_id", "inner"))
-    ranked = _by_popularity(catalogue, history)
-    sizes = materialize(history.groupBy("customer_id").agg(F.count("*").alias("purchases")))
+    bought = materialize(lookup(items, earlier, "order_id", "inner").select(_PURCHASE).distinct())
+    ranked = _by_popularity(products, bought)
+    history = materialize(lookup(bought, ranked, "product_id", "inner"))
+    # A customer's peers are those with the same most popular purchase, staples aside.
+    telling_rank = F.when(F.col("share") < STAPLE_SHARE, F.col("rank"))
+    profiles = materialize(
+        history.groupBy("customer_id").agg(
+            F.count("*").alias("purchases"), F.min(telling_rank).alias("peer_group")
+        )
+    )
 
     # A purchase outscores any candidate, so taking each product's best score also reveals it.
     scores = union_all(
         [
-            _from_favourites(history, sizes, ranked, picks),
-            _from_whole_range(sizes, ranked, picks),
+            _from_favourites(history, profiles, ranked, picks),
+            _from_peers(history, profiles, picks),
+            _from_whole_range(profiles, ranked, picks),
             history.select(*_PURCHASE, F.lit(math.inf).alias("score")),
         ]
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        scores.groupBy(*_PURCHASE)
-        .agg(F.max("score").alias("score"))
-        .where(F.col("score") < math.inf)
-        .select("customer_id", F.row_number().over(best_first).alias("pick_rank"), "product_id")
-        .where(F.col("pick_rank") <= picks)
+    best = scores.groupBy(_PURCHASE).agg(F.max("score").alias("score"))
+    new = best.where(F.col("score") < math.inf)
+    chosen = _top(new, "customer_id", "score", "product_id", picks)
+    return chosen.selectExpr("customer_id", "place AS pick_rank", "product_id")
+
+
+def _by_popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
+    """Every product with its category, its ``share`` of all purchases and its ``rank`` from 1."""
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    counted = materialize(
+        products.join(buyers, "product_id", "left")
+        .fillna(0, "buyers")
+        .select(
+            "product_id",
+            fold("category").alias("category"),
+            (F.col("buyers") / max(bought.count(), 1)).alias("share"),
+            # Most products tie on very few buyers; a fixed fraction spreads them over the tasks.
+            F.expr("pmod(xxhash64(product_id), 1000000) / 1000000 - buyers AS standing"),
+        )
     )
-
-
-def _by_popularity(catalogue: DataFrame, history: DataFrame) -> DataFrame:
-    """Every product with its ``buyers`` and its ``rank`` by them, from 1."""
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    # Most products tie on very few buyers; a fixed fraction spreads them over the ranking tasks.
-    standing = F.expr("pmod(xxhash64(product_id), 1000000) / 1000000 - buyers")
-    counted = catalogue.join(buyers, "product_id", "left").fillna(0, "buyers")
-    counted = materialize(counted.withColumn("standing", standing))
     return materialize(assign_keys(counted, ["standing", "product_id"], "rank", 0).drop("standing"))
 
 
-def _from_favourites(history: DataFrame, sizes: DataFrame, ranked: DataFrame, picks: int) -> DataFrame:
+def _from_favourites(
+    history: DataFrame, profiles: DataFrame, ranked: DataFrame, picks: int
+) -> DataFrame:
     """The best sellers of each customer's most shopped categories, with some to spare."""
-    most_shopped = Window.partitionBy("customer_id").orderBy(F.desc("in_category"), "category")
-    favourites = (
-        history.groupBy("customer_id", "category")
-        .agg(F.count("*").alias("in_category"))
-        .withColumn("place", F.row_number().over(most_shopped))
-        .where(F.col("place") <= FAVOURITE_CATEGORIES)
-        .join(sizes, "customer_id")
-    )
-    shares = ranked.groupBy("category").agg((F.sum("buyers") / max(history.count(), 1)).alias("share"))
-    shelves = (
-        ranked.withColumn("shelf", F.row_number().over(Window.partitionBy("category").orderBy("rank")))
-        .where(F.col("shelf") <= 2 * picks)
-        .groupBy("category")
-        .agg(F.collect_list(F.struct("product_id", "buyers", "shelf")).alias("leaders"))
-        .join(shares, "category")
-    )
+    shopped = history.groupBy("customer_id", "category").agg(F.count("*").alias("in_category"))
+    favourites = _top(shopped, "customer_id", "in_category", "category", FAVOURITE_CATEGORIES)
+    favourites = favourites.drop("place").join(profiles, "customer_id")
+    sizes = ranked.groupBy("category").agg(F.sum("share").alias("category_share"))
+    shelves = _shelves(ranked, "category", 2 * picks).join(sizes, "category")
     return (
         lookup(favourites, shelves, "category", "inner")
-        .select("*", F.inline("leaders"))
-        .where(F.col("shelf") <= picks + F.col("in_category"))
-        .select(*_PURCHASE, _score(F.col("in_category") / F.col("share")))
+        .select("*", F.inline("shelf"))
+        .where(F.col("place") <= picks + F.col("in_category"))
+        .select(*_PURCHASE, _score(F.col("in_category") / F.col("category_share")))
     )
 
 
-def _from_whole_range(sizes: DataFrame, ranked: DataFrame, picks: int) -> DataFrame:
-    """The overall best sellers: so many that ``picks`` remain whatever the customer has bought."""
-    last, page = f"purchases + {picks}", _RANKS_PER_PAGE
-    ranks = sizes.selectExpr("*", f"explode(sequence(1L, {last}, {page}L)) AS page").selectExpr(
-        "*", f"explode(sequence(page, least(page + {page - 1}, {last}))) AS rank"
+def _from_peers(history: DataFrame, profiles: DataFrame, picks: int) -> DataFrame:
+    """The best sellers among each customer's peers, which finds ranges that only some can buy."""
+    sizes = profiles.groupBy("peer_group").agg(F.sum("purchases").alias("peer_purchases"))
+    grouped = lookup(history, profiles, "customer_id", "inner")
+    counts = grouped.groupBy("peer_group", "product_id").count().where("count > 1")
+    share = F.col("count") / (F.col("peer_purchases") + PRIOR_PEER_PURCHASES)
+    shares = lookup(counts, sizes, "peer_group", "inner").withColumn("share", share)
+    return (
+        lookup(profiles, _shelves(shares, "peer_group", picks), "peer_group", "inner")
+        .select("*", F.inline("shelf"))
+        .select(*_PURCHASE, _score(F.lit(0)))
     )
-    return lookup(ranks, ranked, "rank", "inner").select(*_PURCHASE, _score(F.lit(0)))
+
+
+def _from_whole_range(profiles: DataFrame, ranked: DataFrame, picks: int) -> DataFrame:
+    """The overall best sellers: so many that ``picks`` remain whatever the customer has bought."""
+    last, size = f"purchases + {picks}", _RANKS_PER_PAGE
+    pages = profiles.selectExpr("*", f"explode(sequence(1L, {last}, {size}L)) AS page")
+    rank = F.expr(f"explode(sequence(page, least(page + {size - 1}, {last})))")
+    leaders = lookup(pages.withColumn("rank", rank), ranked, "rank", "inner")
+    return leaders.select(*_PURCHASE, _score(F.lit(0)))
+
+
+def _shelves(products: DataFrame, group: str, depth: int) -> DataFrame:
+    """Per group, a ``shelf`` of the ``depth`` products with the largest share."""
+    shelf = F.collect_list(F.struct("product_id", "share", "place")).alias("shelf")
+    return _top(products, group, "share", "product_id", depth).groupBy(group).agg(shelf)
+
+
+def _top(rows: DataFrame, group: str, measure: str, tie_breaker: str, limit: int) -> DataFrame:
+    """Each group's highest rows with their ``place``. Spark cuts them before it shuffles."""
+    ranking = Window.partitionBy(group).orderBy(F.desc(measure), tie_breaker)
+    return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
 
 
 def _score(weighted_purchases: Column) -> Column:
-    """Buyers times taste, given the purchases in the category divided by its overall share."""
+    """Share times taste, given the purchases in the category divided by its overall share."""
     lift = (weighted_purchases + PRIOR_PURCHASES) / (F.col("purchases") + PRIOR_PURCHASES)
-    return (F.col("buyers") * (1 - TASTE_WEIGHT + TASTE_WEIGHT * lift)).alias("score")
+    return (F.col("share") * (1 - TASTE_WEIGHT + TASTE_WEIGHT * lift)).alias("score")

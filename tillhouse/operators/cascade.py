@@ -57,9 +57,9 @@ def trace_deletes(stored: Tables, keys: Mapping[Table, DataFrame]) -> Impact:
     def reached(table: Table, action: str) -> Iterator[tuple[Field, DataFrame]]:
         for field in table.foreign_keys:
             if field.parent in doomed and field.on_delete == action:
-                rows = stored.read(table.name).select(row_key(table), F.col(field.name).alias("link"))
-                parents = doomed[field.parent].withColumnRenamed("row_key", "link")
-                yield field, lookup(rows, parents, "link", "inner").select(*ORIGIN, "row_key")
+                rows = stored.read(table.name).select(row_key(table), field.name)
+                parents = doomed[field.parent].withColumnRenamed("row_key", field.name)
+                yield field, lookup(rows, parents, field.name, "inner").select(*ORIGIN, "row_key")
 
     # Tables that others depend on come first, so that what is blocked never reaches the large
     # tables at the end of the cascade.
@@ -96,7 +96,8 @@ def tables_after(stored: Tables, changes: DataFrame) -> dict[str, DataFrame]:
         keys = changes.where(here).select(F.col("row_key").alias(key))
         rows = after[name] if name in after else stored.read(name)
         if cleared:
-            after[name] = overwrite_column(rows, keys.withColumn(cleared, F.lit(None)), key, cleared)
+            nulls = keys.withColumn(cleared, F.lit(None))
+            after[name] = overwrite_column(rows, nulls, key, cleared)
         else:
             after[name] = rows.join(keys, key, "left_anti")
     return after

@@ -44,7 +44,7 @@ def mentions(rows: DataFrame, tables: Iterable[Table], *keep: str) -> DataFrame:
 
     def mentioned(table: Table) -> str:
         entries = (
-            f"named_struct('domain', '{domain}', 'value', string({slot}), 'offered', {field.unique})"
+            f"struct('{domain}' AS domain, string({slot}) AS value, {field.unique} AS offered)"
             for slot, field in slots_of(table).items()
             if (domain := domain_of(table, field))
         )

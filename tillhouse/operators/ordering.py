@@ -7,6 +7,7 @@ These operators read their input more than once, so give them a table or a mater
 
 from __future__ import annotations
 
+import json
 import math
 from itertools import accumulate
 
@@ -58,8 +59,9 @@ def assign_keys(rows: DataFrame, order: Keys, key: str, start_after: int) -> Dat
     """
     sliced = with_slices(rows, key_list(order)[0])
     sizes = dict(sliced.groupBy(SLICE).count().collect())  # One row per slice.
-    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start_after)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col(SLICE)]
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = list(accumulate(earlier_sizes, initial=start_after))
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col(SLICE)]
     position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*key_list(order)))
     return sliced.select((start + position).alias(key), *rows.columns)
 

@@ -1,4 +1,4 @@
-"""Pairing the members of a group, for the reports whose answer is a list of pairs."""
+"""Bringing the members of a group together, for the reports whose answer is a list of pairs."""
 
 from __future__ import annotations
 
@@ -12,43 +12,32 @@ from tillhouse.session import task_count
 TILE_SIZE = 256
 
 
-def pairs_within(members: DataFrame, group: str, key: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Return ``group`` and the structs ``a`` and ``b``: two of its members, ``a`` with the lower key.
+def with_partners(
+    members: DataFrame, group: str, key: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Return ``group``, a ``member`` as a struct, and an array of ``partners`` from its group.
 
-    A large group is hashed into tiles of about ``tile_size`` members, and each pair of tiles is
-    its own piece of work, so no task ever holds a whole group or expands all of its pairs.
-    ``key`` must be unique within a group, and ``members`` is read more than once.
+    Over all of a member's rows, the partners are its whole group, itself included. A large group
+    is hashed by ``key`` into tiles of about ``tile_size``, and each pair of tiles is its own piece
+    of work, so no task holds a whole group. ``members`` is read more than once.
     """
     member = F.struct(*(name for name in members.columns if name != group))
-    large = materialize(
-        members.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    )
-    squares = (
-        lookup(members, large, group, "left_anti")
-        .groupBy(group)
-        .agg(F.collect_list(member).alias("rows"))
-        .selectExpr(group, "rows", "rows AS columns", "true AS diagonal")
-    )
+    listed = F.sort_array(F.collect_list(member)).alias("members")
+    tile_count = F.ceil(F.count("*") / tile_size).alias("tiles")
+    large = materialize(members.groupBy(group).agg(tile_count).where("tiles > 1"))
+    small = lookup(members, large, group, "left_anti")
+    squares = small.groupBy(group).agg(listed).withColumn("partners", F.col("members"))
     if not large.isEmpty():
-        tiles = (
+        tiles = materialize(
             lookup(members, large, group, "inner")
             .groupBy(group, "tiles", F.pmod(F.xxhash64(key), F.col("tiles")).alias("tile"))
-            .agg(F.collect_list(member).alias("members"))
-        )
-        place, tasks = [group, "i", "j"], task_count(members.sparkSession)
-        rows = tiles.selectExpr(
-            group, "tile AS i", "explode(sequence(tile, tiles - 1)) AS j", "members AS rows"
-        )
-        columns = tiles.selectExpr(
-            group, "explode(sequence(0L, tile)) AS i", "tile AS j", "members AS columns"
+            .agg(listed)
         )
+        every_tile = "explode(sequence(0L, tiles - 1))"
+        rows = tiles.selectExpr(group, "tile AS i", f"{every_tile} AS j", "members")
+        columns = tiles.selectExpr(group, f"{every_tile} AS i", "tile AS j", "members AS partners")
         # An explicit count keeps these few but explosive rows from being coalesced into one task.
+        place, tasks = [group, "i", "j"], task_count(members.sparkSession)
         tiled = rows.repartition(tasks, *place).join(columns.repartition(tasks, *place), place)
-        squares = squares.unionByName(tiled.selectExpr(group, "rows", "columns", "i = j AS diagonal"))
-    in_order = f"x.{key} < y.{key}"
-    return (
-        squares.selectExpr(group, "diagonal", "columns", "explode(rows) AS x")
-        .selectExpr(group, "diagonal", "x", "explode(columns) AS y")
-        .where(f"{in_order} OR NOT diagonal")
-        .selectExpr(group, f"if({in_order}, x, y) AS a", f"if({in_order}, y, x) AS b")
-    )
+        squares = squares.unionByName(tiled.drop("i", "j"))
+    return squares.selectExpr(group, "explode(members) AS member", "partners")

@@ -76,7 +76,7 @@ def read_rows(sheets: DataFrame, tables: Sequence[Table], business_date: date) -
     """
     layouts = [slots_of(table) for table in tables]
     kinds = {name: field.type for layout in layouts for name, field in layout.items()}
-    slots = [_Slot(name, kind, [each.get(name) for each in layouts]) for name, kind in kinds.items()]
+    slots = [_Slot(name, kinds[name], [layout.get(name) for layout in layouts]) for name in kinds]
     faults = [_header_fault(slots), *(slot.fault() for slot in slots)]
     each_fault = ", ".join(f"get(faults, {index})" for index in range(len(faults)))
     targets = ", ".join(repr(table.name) for table in tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,20 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import deletions, row_loads, tables, updates
 from tillhouse.operators.rows import changed_cells, union_all
 from tillhouse.plans.run import Run
-from tillhouse.schema import DATE, EMPLOYEES, PRODUCTS
+from tillhouse.reports.audits import count_rows
+from tillhouse.schema import (
+    CUSTOMERS,
+    DATE,
+    EMPLOYEES,
+    ORDER_ITEMS,
+    PAYMENTS,
+    PRODUCTS,
+    STORE_ORDERS,
+)
 from tillhouse.sources.requests import deliveries_of
 from tillhouse.sources.warehouse import Warehouse
 
-_PURGED_TABLES = ("customers", "store_orders", "order_items", "payments")
+_PURGED_TABLES = (CUSTOMERS, STORE_ORDERS, ORDER_ITEMS, PAYMENTS)
 
 
 def run_data_updates(
@@ -30,7 +40,8 @@ def run_data_updates(
         return run
     run.apply("add_hire_date", tables.add_column_if_absent, "employees", "hire_date", DATE)
     corrections = deliveries_of(feed, "set_hire_date")
-    if not run.attempt("raise", updates.raise_tenured_salaries, business_date, corrections=corrections):
+    give_raises = partial(updates.raise_tenured_salaries, corrections=corrections)
+    if not run.attempt("raise", give_raises, business_date):
         return run
     run.apply("shipments", row_loads.replace_rows, "shipments", shipments, enforce_rules=False)
     run.attempt("restock", updates.apply_shipments)
@@ -63,21 +74,20 @@ def run_data_deletions(warehouse: Warehouse, feed: DataFrame, business_date: dat
 
 def deletion_counts(run: Run) -> DataFrame:
     """Per table: its rows before, those purged, those deleted on request, and its rows after."""
-    stages = {"before": run.before, "purged": run.receipts["purge"], "after": run.receipts["orders"]}
+    stages = {"before": run.before, **{step: run.receipts[step] for step in ("purge", "orders")}}
     counts = union_all(
-        snapshot.read(table).selectExpr(f"'{table}' AS table_name", f"'{stage}' AS stage", "count(*) AS n")
-        for table in _PURGED_TABLES
+        count_rows(snapshot, _PURGED_TABLES).withColumn("stage", F.lit(stage))
         for stage, snapshot in stages.items()
     )
-    sizes = [F.max(F.when(F.col("stage") == stage, F.col("n"))).alias(stage) for stage in stages]
     return (
         counts.groupBy("table_name")
-        .agg(*sizes)
+        .pivot("stage", list(stages))
+        .sum("row_count")
         .selectExpr(
             "table_name",
-            "before AS rows_before",
-            "before - purged AS rows_purged",
-            "purged - after AS rows_deleted",
-            "after AS rows_after",
+            "`before` AS rows_before",
+            "`before` - `purge` AS rows_purged",
+            "`purge` - `orders` AS rows_deleted",
+            "`orders` AS rows_after",
         )
     )

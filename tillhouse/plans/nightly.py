@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import customers, deletions, exports, file_loads, stock, updates
 from tillhouse.plans.run import Run
+from tillhouse.reports import lookups
 from tillhouse.sources.requests import delete_requests, deliveries_of, requests_of
-from tillhouse.sources.warehouse import Receipt, Warehouse
+from tillhouse.sources.warehouse import Receipt, Step, Warehouse
 
 # A file may refer to rows that an earlier wave loaded on the same night.
 _PARENTS = ("stores", "suppliers", "customers")
@@ -28,29 +29,34 @@ def nightly_close(
     """Apply one night's uploaded ``sheets`` and request ``feed``, then refresh the exports.
 
     Files load parents first, and the night's deliveries reach the shelves before its sales ask
-    for stock. Requests follow, deletes last. A ``year_end`` close also reprices, gives tenure
-    raises and purges inactive customers, except those who joined that night.
+    for stock. Requests follow, deletes last, and lookups are answered from the closed tables. A
+    ``year_end`` close also reprices, gives tenure raises and purges inactive customers, except
+    those who joined that night.
 
     A close that stops is started again with the same arguments, and skips what it has applied.
-    A step that is refused changes nothing and holds up no other; ``Run.log`` shows it.
+    An update that is refused changes nothing and holds up no other step; ``Run.log`` shows it.
     """
     run = Run(warehouse, f"close-{business_date}")
     _load_files(run, sheets, business_date)
-    run.attempt("stock_requests", stock.apply_stock_requests, requests_of(feed, "order_line", "add_stock"))
+
+    stock_requests = requests_of(feed, "order_line", "add_stock")
+    run.attempt("stock_requests", stock.apply_stock_requests, stock_requests)
     run.apply("customer_requests", customers.merge_customer_requests, feed)
     run.apply("hire_dates", updates.backfill_hire_dates, deliveries_of(feed, "set_hire_date"))
     if year_end:
         run.attempt("reprice", updates.reprice_category)
         run.attempt("raise", updates.raise_tenured_salaries, business_date)
 
-    run.apply("leavers", deletions.delete_employees_with_audit, deliveries_of(feed, "delete_employee"))
-    wanted = delete_requests(feed, "store_orders", "products", "suppliers", "stores")
-    run.apply("deletes", deletions.cascade_deletes, wanted)
+    leavers = deliveries_of(feed, "delete_employee")
+    run.apply("leavers", deletions.delete_employees_with_audit, leavers)
+    unwanted = delete_requests(feed, "store_orders", "products", "suppliers", "stores")
+    run.apply("deletes", deletions.cascade_deletes, unwanted)
     if year_end:
         known = run.before.read("customers")
         newcomers = warehouse.read("customers").join(known, "customer_id", "left_anti")
         run.apply("purge", deletions.purge_inactive_customers, business_date, spared=newcomers)
 
+    run.apply("lookups", _answer_lookups, feed)
     run.apply("exports", exports.export_reports)
     return run
 
@@ -63,7 +69,21 @@ def _load_files(run: Run, sheets: DataFrame, business_date: date) -> None:
     load("load_parents", target.isin(*_PARENTS))
     load("load_children", target.isin(*_CHILDREN))
     others = load("load_others", ~target.isin(*_PARENTS, *_CHILDREN, *_LINES))
-    new_ids = others.report("rows").where(target == "shipments").selectExpr("row_key AS shipment_id")
-    delivered = others.read("shipments").join(new_ids, "shipment_id", "left_semi")
+    new_shipments = others.report("rows").where(target == "shipments")
+    delivered = others.read("shipments").join(
+        new_shipments, F.col("shipment_id") == F.col("row_key"), "left_semi"
+    )
     run.apply("restock", updates.add_product_stock, delivered)
     load("load_order_lines", target.isin(*_LINES))
+
+
+def _answer_lookups(step: Step, feed: DataFrame) -> None:
+    """Leave a report for each kind of request that only reads, under the name of that kind."""
+    answers = {
+        "get_customer": (lookups.find_customers_by_id, "customers"),
+        "find_customer": (lookups.find_customers_by_name, "customers"),
+        "get_orders": (lookups.order_history, "store_orders"),
+        "get_stock": (lookups.product_stock, "products"),
+    }
+    for kind, (answer, table) in answers.items():
+        step.report(kind, answer(step.read(table), requests_of(feed, kind)))

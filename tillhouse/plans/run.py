@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import union_all
+from tillhouse.reports.audits import count_rows
+from tillhouse.schema import table_named
+from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Receipt, Snapshot, Step, Warehouse
 
 
@@ -44,16 +47,23 @@ class Run:
 
         A step that wrote no table has one row, with nulls for the last two.
         """
-        entries = []
-        for number, (step, receipt) in enumerate(self.receipts.items(), 1):
-            status = f"refused: {receipt.refusal}" if receipt.refusal else "applied"
-            counts = [
-                receipt.read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS rows_after")
-                for table in receipt.entry.changed
-            ] or [receipt.spark.sql("SELECT string(NULL) AS table_name, bigint(NULL) AS rows_after")]
-            labels = {"step_number": number, "step": step, "status": status}
-            entries.append(union_all(counts).select(*(F.lit(v).alias(k) for k, v in labels.items()), "*"))
-        return union_all(entries).orderBy("step_number", "table_name")
+        entries = (
+            _table_sizes(receipt).select(
+                F.lit(number).alias("step_number"),
+                F.lit(step).alias("step"),
+                F.lit(receipt.status).alias("status"),
+                "*",
+            )
+            for number, (step, receipt) in enumerate(self.receipts.items(), 1)
+        )
+        return materialize(union_all(entries)).orderBy("step_number", "table_name")
+
+
+def _table_sizes(receipt: Receipt) -> DataFrame:
+    if not receipt.entry.changed:
+        return receipt.spark.sql("SELECT string(NULL) AS table_name, bigint(NULL) AS rows_after")
+    written = map(table_named, receipt.entry.changed)
+    return count_rows(receipt, written).withColumnRenamed("row_count", "rows_after")
 
 
 def _mark_start(step: Step) -> None:

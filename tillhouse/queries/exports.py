@@ -17,7 +17,9 @@ from tillhouse.queries.trial import run_job
 from tillhouse.sources.formats import FileFormat
 
 
-def export_store_revenue(spark: SparkSession, data_dir: str, file_format: str = "xlsx") -> DataFrame:
+def export_store_revenue(
+    spark: SparkSession, data_dir: str, file_format: str = "xlsx"
+) -> DataFrame:
     """Export all-time revenue per store."""
     done = run_job(spark, data_dir, export_reports, [STORE_REVENUE], [file_format])
     return read_export(done, STORE_REVENUE, file_format)

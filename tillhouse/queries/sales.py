@@ -51,7 +51,9 @@ def monthly_revenue_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the figures that stores report, and pivot their first quarter by store."""
     figures = Extracts(spark, data_dir).read("monthly_sales")
-    done = run_job(spark, data_dir, row_loads.replace_rows, "monthly_sales", figures, enforce_rules=False)
+    done = run_job(
+        spark, data_dir, row_loads.replace_rows, "monthly_sales", figures, enforce_rules=False
+    )
     return sales.monthly_sales_pivot(done.read("monthly_sales"))
 
 
@@ -78,7 +80,8 @@ def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per category and supplier, with subtotals and a grand total."""
-    return sales.category_supplier_revenue(*read_extracts(spark, data_dir, "order_items", "products"))
+    tables = read_extracts(spark, data_dir, "order_items", "products")
+    return sales.category_supplier_revenue(*tables)
 
 
 def orders_in_month(

@@ -64,7 +64,8 @@ def raise_tenured_salaries(
     spark: SparkSession, data_dir: str, business_date: date = BUSINESS_DATE
 ) -> DataFrame:
     """Give tenured employees five percent more, and return their old and new salaries."""
-    return try_job(spark, data_dir, updates.raise_tenured_salaries, business_date).report("salaries")
+    done = try_job(spark, data_dir, updates.raise_tenured_salaries, business_date)
+    return done.report("salaries")
 
 
 def _employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ def daily_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_stock_ledger(*tables)
 
 
-def reprice_category(spark: SparkSession, data_dir: str, category: str = "Electronics") -> DataFrame:
+def reprice_category(
+    spark: SparkSession, data_dir: str, category: str = "Electronics"
+) -> DataFrame:
     """Raise one category's prices by ten percent, and return the old and new prices."""
     return try_job(spark, data_dir, updates.reprice_category, category).report("prices")
 

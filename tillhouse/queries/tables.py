@@ -23,11 +23,17 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 
 
-def create_retail_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Create the tables that ``target`` lacks from the extracts, and profile all their columns."""
+def create_retail_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Create the tables that ``target`` lacks from the extracts, and profile all their columns.
+
+    The job runs twice, and the profile shows that the second run has left the tables alone.
+    """
     warehouse = Warehouse(spark, target) if target else empty_warehouse(spark)
-    done = warehouse.apply(f"create_tables-{uuid4().hex}", tables.create_tables, data_dir)
-    return audits.profile_columns(done, STORED_TABLES)
+    for _ in range(2):
+        warehouse.apply(f"create_tables-{uuid4().hex}", tables.create_tables, data_dir)
+    return audits.profile_columns(warehouse, STORED_TABLES)
 
 
 def cluster_products_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

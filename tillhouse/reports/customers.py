@@ -15,6 +15,8 @@ from tillhouse.operators.links import connected_groups
 from tillhouse.scratch import materialize
 
 INACTIVE_AFTER_YEARS = 2
+# An order is open if it has a status, and that is not exactly 'completed'.
+OPEN_ORDER = "order_status != 'completed'"
 
 # What a printed list of customers and orders shows where one side is missing.
 GAP_LABELS = {
@@ -51,38 +53,37 @@ def label_gaps(joined: DataFrame) -> DataFrame:
     return joined.select(*(label_missing(name, label) for name, label in GAP_LABELS.items()))
 
 
-def customer_spending(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """All-time order totals per customer, highest first; 0.00 for those who never ordered."""
+def customer_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """All-time order totals per customer, in no order; 0.00 for those who never ordered."""
     spending = orders.groupBy("customer_id").agg(total("total_amount").alias("total_spending"))
     return (
         customers.selectExpr("customer_id", "name AS customer_name")
         .join(spending, "customer_id", "left")
         .withColumn("total_spending", or_zero("total_spending"))
-        .orderBy(F.desc("total_spending"), "customer_id")
     )
 
 
+def customer_spending(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The customer totals, highest first."""
+    return customer_totals(customers, orders).orderBy(F.desc("total_spending"), "customer_id")
+
+
 def people_directory(customers: DataFrame, employees: DataFrame) -> DataFrame:
     """The distinct names of customers and of employees, each tagged with its type."""
     tagged = customers.selectExpr("name", "'Customer' AS type")
     return tagged.unionByName(employees.selectExpr("name", "'Employee' AS type")).distinct()
 
 
-def is_open() -> Column:
-    """Whether an order is open: it has a status, and that is not exactly 'completed'."""
-    return F.col("order_status") != "completed"
-
-
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The customers that no order names."""
     return without(customers, orders, "customer_id")
 
 
 def customers_without_open_orders(
-    customers: DataFrame, orders: DataFrame, open_if: Column | None = None
+    customers: DataFrame, orders: DataFrame, open_if: Column | str = OPEN_ORDER
 ) -> DataFrame:
-    """The customers with no order that is open, by ``open_if`` or else by ``is_open``."""
-    return without(customers, orders.where(is_open() if open_if is None else open_if), "customer_id")
+    """The customers with no order for which ``open_if`` holds."""
+    return without(customers, orders.where(open_if), "customer_id")
 
 
 def inactive_customers(

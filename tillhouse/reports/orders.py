@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import years_before
 from tillhouse.functions.money import line_amount, or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import pairs_within
+from tillhouse.operators.pairs import with_partners
 from tillhouse.scratch import materialize
 
 # A product's membership of the baskets that are not expanded has to fit in one 64-bit mask.
@@ -62,33 +62,39 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
     """
     contents = materialize(items.select("order_id", "product_id").dropna().distinct())
     sizes = materialize(contents.groupBy("order_id").count())
-    basket_count = sizes.count()
     largest = sizes.orderBy(F.desc("count"), "order_id")
     spared = [row.order_id for row in largest.take(min(min_orders - 1, _MAX_SPARED_BASKETS))]
-
     place = F.array_position(F.lit(spared).cast("array<bigint>"), F.col("order_id"))
-    contents = contents.withColumn("place", place.cast("int"))
+    contents = contents.withColumn("spared_place", place.cast("int"))
+    in_spared = F.expr("bit_or(if(spared_place > 0, shiftleft(1L, spared_place), 0L))")
     frequent = materialize(
         contents.groupBy("product_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.expr("bit_or(if(place > 0, shiftleft(1L, place), 0L))").alias("in_spared"),
-        )
+        .agg(F.count("*").alias("orders"), in_spared.alias("in_spared"))
         .where(F.col("orders") >= min_orders)
     )
-    members = lookup(contents.where("place = 0"), frequent, "product_id", "inner")
-    in_spared = F.max(F.bit_count(F.col("a.in_spared").bitwiseAND(F.col("b.in_spared"))))
-    pairs = (
-        pairs_within(members.select("order_id", "product_id", "in_spared"), "order_id", "product_id")
-        .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
-        .agg((F.count("*") + in_spared).alias("orders_together"))
-        .where(F.col("orders_together") >= min_orders)
-    )
+
+    members = lookup(contents.where("spared_place = 0"), frequent, "product_id", "inner")
+    pairs = _count_pairs(members).where(F.col("orders_together") >= min_orders)
     for side in "ab":
         counts = frequent.select("product_id", "orders").toDF(f"product_{side}", f"orders_{side}")
         pairs = lookup(pairs, counts, f"product_{side}", "inner")
-    together, by_chance = F.col("orders_together"), F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = together.cast("double") * basket_count / by_chance
-    return pairs.select(
-        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    lift = f"double(orders_together) * {sizes.count()} / (double(orders_a) * orders_b)"
+    return pairs.selectExpr(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", f"{lift} AS lift"
+    )
+
+
+def _count_pairs(members: DataFrame) -> DataFrame:
+    """The baskets that two products share: those in ``members``, plus the spared ones."""
+    members = members.select("order_id", "product_id", "in_spared")
+    together = F.expr("count(*) + max(bit_count(member.in_spared & partner.in_spared))")
+    return (
+        with_partners(members, "order_id", "product_id")
+        .selectExpr("member", "explode(partners) AS partner")
+        .where("member.product_id < partner.product_id")
+        .groupBy(
+            F.col("member.product_id").alias("product_a"),
+            F.col("partner.product_id").alias("product_b"),
+        )
+        .agg(together.alias("orders_together"))
     )

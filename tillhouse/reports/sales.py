@@ -28,15 +28,16 @@ def product_names(products: DataFrame) -> DataFrame:
     return products.selectExpr("product_id", "name AS product_name")
 
 
-def store_revenue(stores: DataFrame, orders: DataFrame) -> DataFrame:
-    """All-time order totals per store, highest first. An idle store shows 0.00."""
+def store_totals(stores: DataFrame, orders: DataFrame) -> DataFrame:
+    """All-time order totals per store, in no order. An idle store shows 0.00."""
     revenue = orders.groupBy("store_id").agg(total("total_amount").alias("total_revenue"))
-    return (
-        store_names(stores)
-        .join(revenue, "store_id", "left")
-        .withColumn("total_revenue", or_zero("total_revenue"))
-        .orderBy(F.desc("total_revenue"), "store_id")
-    )
+    named = store_names(stores).join(revenue, "store_id", "left")
+    return named.withColumn("total_revenue", or_zero("total_revenue"))
+
+
+def store_revenue(stores: DataFrame, orders: DataFrame) -> DataFrame:
+    """The store totals, highest first."""
+    return store_totals(stores, orders).orderBy(F.desc("total_revenue"), "store_id")
 
 
 def top_selling_products(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def monthly_revenue_measures(
 
 
 def monthly_order_totals(stores: DataFrame, orders: DataFrame, year: int) -> DataFrame:
-    """One year's order totals in the shape of the reported figures: store_id, month, total_sales."""
+    """One year's order totals, shaped like the reported figures: store_id, month, total_sales."""
     month_name = F.element_at(F.lit(list(MONTHS)), F.col("month"))
     return (
         orders.where(in_year("order_date", year))

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import years_before
 from tillhouse.functions.money import TOTAL, or_zero
 from tillhouse.operators.joins import flag_found, lookup
 from tillhouse.operators.links import MISSING, RING, ROOT, find_rings, follow_links, subtree_totals
-from tillhouse.operators.pairs import pairs_within
+from tillhouse.operators.pairs import with_partners
 from tillhouse.scratch import materialize
 from tillhouse.session import map_concurrently
 
@@ -105,9 +105,9 @@ def hierarchy_after_deletions(employees: DataFrame, leavers: DataFrame) -> DataF
         ).selectExpr("employee_id", "if(manager_gone, NULL, manager_id) AS manager_id")
     )
     before, after = map_concurrently(employees.sparkSession, _levels, [employees, remaining])
-    return remaining.join(
-        before.selectExpr("employee_id", "level AS level_before"), "employee_id", "left"
-    ).join(after.selectExpr("employee_id", "level AS level_after", "root_id"), "employee_id", "left")
+    before = before.selectExpr("employee_id", "level AS level_before")
+    after = after.selectExpr("employee_id", "level AS level_after", "root_id")
+    return remaining.join(before, "employee_id", "left").join(after, "employee_id", "left")
 
 
 def employee_peers(employees: DataFrame) -> DataFrame:
@@ -117,18 +117,19 @@ def employee_peers(employees: DataFrame) -> DataFrame:
     one row per employee, and suits very large teams better.
     """
     members = employees.select("manager_id", "employee_id", "name").dropna(subset="manager_id")
-    both_ways = "inline(array(struct(a AS one, b AS other), struct(b AS one, a AS other)))"
+    # Sorting before the partners are unpacked keeps the pairs themselves out of every shuffle.
     return (
-        pairs_within(members, "manager_id", "employee_id")
-        .selectExpr("manager_id", both_ways)
+        with_partners(members, "manager_id", "employee_id")
+        .orderBy("manager_id", "member.employee_id")
+        .selectExpr("manager_id", "member", "explode(partners) AS peer")
+        .where("member.employee_id != peer.employee_id")
         .selectExpr(
-            "one.employee_id AS emp1_id",
-            "one.name AS emp1_name",
-            "other.employee_id AS emp2_id",
-            "other.name AS emp2_name",
+            "member.employee_id AS emp1_id",
+            "member.name AS emp1_name",
+            "peer.employee_id AS emp2_id",
+            "peer.name AS emp2_name",
             "manager_id",
         )
-        .orderBy("manager_id", "emp1_id", "emp2_id")
     )
 
 

@@ -47,10 +47,15 @@ class Entry:
 
     tables: dict[str, Location] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
+    issued_ids: dict[str, int] = field(default_factory=dict)
     changed: list[str] = field(default_factory=list)
     reports: dict[str, Location] = field(default_factory=dict)
     figures: dict[str, int] = field(default_factory=dict)
 
+    def successor(self) -> Entry:
+        """The same state, as the next step finds it."""
+        return Entry(dict(self.tables), dict(self.exports), dict(self.issued_ids))
+
 
 def _location(rows: DataFrame, *folders: str) -> Location:
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
@@ -77,6 +82,9 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return _read(self.spark, self.entry.tables, table)
 
+    def highest_issued_id(self, table: str) -> int:
+        return self.entry.issued_ids.get(table, 0)
+
     def export_folder(self, name: str) -> str | None:
         """The folder with the current files of an export, or None if there are none."""
         return self.entry.exports.get(name)
@@ -90,6 +98,10 @@ class Receipt(Snapshot):
         self.refusal = refusal
         self.figures = entry.figures
 
+    @property
+    def status(self) -> str:
+        return f"refused: {self.refusal}" if self.refusal else "applied"
+
     def report(self, name: str) -> DataFrame:
         return _read(self.spark, self.entry.reports, name)
 
@@ -99,7 +111,7 @@ class Step(Snapshot):
 
     def __init__(self, spark: SparkSession, before: Entry, folder: str) -> None:
         super().__init__(spark, before)
-        self.after = Entry(dict(before.tables), dict(before.exports))
+        self.after = before.successor()
         self._folder = folder
         self._table_writes: list[tuple[DataFrame, str]] = []
         self._report_writes: list[tuple[DataFrame, str]] = []
@@ -113,7 +125,7 @@ class Step(Snapshot):
         """Add the table's columns of ``rows`` to it, without rewriting the rows it holds."""
         held = self.after.tables[table]
         folder = self._stage(table, rows.to(StructType.fromDDL(held["schema"])))
-        self.after.tables[table] = Location(schema=held["schema"], folders=[*held["folders"], folder])
+        self.after.tables[table] = Location(held, folders=[*held["folders"], folder])
         if table not in self.after.changed:
             self.after.changed.append(table)
 
@@ -155,6 +167,10 @@ class Step(Snapshot):
         self.after.reports[name] = _location(rows, folder)
         return _read(self.spark, self.after.reports, name)
 
+    def issue_ids(self, table: str, highest: int) -> None:
+        """Remember the highest id given out for a table, even once its row is deleted."""
+        self.after.issued_ids[table] = highest
+
     def note(self, **figures: int) -> None:
         """Keep some named numbers with the receipt."""
         self.after.figures.update(figures)
@@ -179,7 +195,8 @@ class Step(Snapshot):
             return receipt
 
     def _refused(self, reason: str) -> Receipt:
-        unchanged = Entry(self.entry.tables, self.entry.exports, reports=self.after.reports)
+        unchanged = self.entry.successor()
+        unchanged.reports = self.after.reports
         return Receipt(self.spark, unchanged, reason or "refused")
 
     def _stage(self, table: str, rows: DataFrame) -> str:
@@ -205,7 +222,8 @@ class Warehouse(Snapshot):
         self._journal = Folder(spark, f"{self.root}/journal")
         self._lock = RLock()
         names = self._journal.names("*.json")
-        self._files = {unquote(name.partition("-")[2].removesuffix(".json")): name for name in names}
+        labels = (unquote(name.partition("-")[2].removesuffix(".json")) for name in names)
+        self._files = dict(zip(labels, names))
         super().__init__(spark, self._load(names[-1]) if names else Entry())
 
     @property
@@ -217,6 +235,14 @@ class Warehouse(Snapshot):
         """The receipt of an applied step."""
         return Receipt(self.spark, self._load(self._files[label]))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of past steps that no current table or export needs, only old receipts."""
+        tables = [folder for table in self.entry.tables.values() for folder in table["folders"]]
+        in_use = {folder.rsplit("/", 2)[0] for folder in [*tables, *self.entry.exports.values()]}
+        data = Folder(self.spark, f"{self.root}/data")
+        past = (name for name in data.names() if int(name.partition("-")[0]) < len(self._files))
+        return sorted({f"{data.path}/{name}" for name in past} - in_use)
+
     def apply(self, label: str, job: Callable[..., None], *args: Any, **kwargs: Any) -> Receipt:
         """Run ``job(step, ...)`` unless ``label`` was applied before. A refusal is raised."""
         receipt = self.attempt(label, job, *args, **kwargs)

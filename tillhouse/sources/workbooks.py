@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.filesystem import Folder, task_output
 from tillhouse.sources.xlsx import MAX_SHEET_ROWS, check_sheet_name, read_first_sheet, write_sheet
 
+_FILES = "*.[xX][lL][sS][xX]"
 _BATCH_ROWS = 10_000
 _DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError)
 _SHEET_ROW = "file_name string, header array<string>, cells array<string>, error string"
@@ -25,7 +26,7 @@ _SHEET_ROW = "file_name string, header array<string>, cells array<string>, error
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.xlsx`` files of a folder, one row each."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
+    return spark.read.format("binaryFile").option("pathGlobFilter", _FILES).load(folder)
 
 
 def read_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.customers import UPDATE_ORDER, has_valid_details
-from tillhouse.jobs.deletions import audit_rows
+from tillhouse.jobs.deletions import log_leavers
 from tillhouse.jobs.row_loads import quarantined
 from tillhouse.jobs.stock import closing_stock, decide_stock_requests
 from tillhouse.operators.joins import matching, probe, without
-from tillhouse.operators.ordering import highest_key
 from tillhouse.operators.rows import first_per_key, last_per_key, overwrite_column, upsert
 from tillhouse.operators.sheets import aimed_at, qualify
 from tillhouse.schema import CUSTOMERS, PAYMENTS, SHEET_ROWS
@@ -41,13 +40,18 @@ def reserve_stock(
 
     def decide(step: Step, requests: DataFrame) -> None:
         opening = step.read("products").selectExpr("product_id", "bigint(stock) AS stock")
-        stock = overwrite_column(opening, step.read(LIVE_STOCK), "product_id", "stock")
+        carried = step.read(LIVE_STOCK)
+        stock = overwrite_column(opening, carried, "product_id", "stock")
         decisions = materialize(decide_stock_requests(stock, requests))
         step.append(STOCK_DECISIONS, decisions)
-        step.replace(LIVE_STOCK, upsert(step.read(LIVE_STOCK), closing_stock(decisions), "product_id"))
+        step.replace(LIVE_STOCK, upsert(carried, closing_stock(decisions), "product_id"))
 
-    decision = "request_id bigint, kind string, product_id bigint, outcome string, stock_after bigint"
-    outputs = {STOCK_DECISIONS: decision, LIVE_STOCK: "product_id bigint, stock bigint"}
+    outputs = {
+        LIVE_STOCK: "product_id bigint, stock bigint",
+        STOCK_DECISIONS: (
+            "request_id bigint, kind string, product_id bigint, outcome string, stock_after bigint"
+        ),
+    }
     create_outputs(warehouse, STOCK_DECISIONS, outputs)
     requests = deliveries_of(feed, "order_line", "add_stock").dropDuplicates(["request_id"])
     return stream_into(warehouse, STOCK_DECISIONS, requests, decide, interval)
@@ -59,10 +63,7 @@ def audit_employee_deletions(
     """Append a row to ``employee_audit`` when a stored employee's first delete request arrives."""
 
     def log(step: Step, requests: DataFrame) -> None:
-        audit = step.read("employee_audit")
-        unlogged = without(requests, audit, "employee_id")
-        start_after = highest_key(audit, "audit_id")
-        step.append("employee_audit", audit_rows(step.read("employees"), unlogged, start_after))
+        log_leavers(step, without(requests, step.read("employee_audit"), "employee_id"))
 
     requests = deliveries_of(feed, "delete_employee")
     return stream_into(warehouse, "employee_audit", requests, log, interval)
@@ -86,7 +87,7 @@ def track_customer_updates(
         latest = materialize(last_per_key(rivals, "customer_id", UPDATE_ORDER))
         step.replace(LATEST_DETAILS, upsert(kept, latest, "customer_id"))
         refused = requests.where(~has_valid_details()).distinct()
-        step.append(REFUSED_UPDATES, refused.join(step.read(REFUSED_UPDATES), "request_id", "left_anti"))
+        step.append(REFUSED_UPDATES, without(refused, step.read(REFUSED_UPDATES), "request_id"))
 
     schema = f"{CUSTOMERS.ddl}, request_id bigint, requested_at timestamp_ntz"
     create_outputs(warehouse, LATEST_DETAILS, {LATEST_DETAILS: schema, REFUSED_UPDATES: schema})
@@ -95,16 +96,20 @@ def track_customer_updates(
 
 
 def load_payments(
-    warehouse: Warehouse, sheets: DataFrame, business_date: date, interval: str | None = None
+    warehouse: Warehouse,
+    sheets: DataFrame,
+    business_date: date | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append uploaded payment rows to the payments, never inserting a payment_id twice.
 
     Of the sound rows with one id the first wins, and ``payment_sources`` records its row_id.
-    Ill-formed and orphaned rows go to ``refused_payment_rows`` with a reason.
+    Ill-formed and orphaned rows go to ``refused_payment_rows`` with a reason. A sheet without
+    dates gets ``business_date``, or else the day on which its batch runs.
     """
 
     def insert(step: Step, batch: DataFrame) -> None:
-        rows = qualify(batch, PAYMENTS, step, business_date)
+        rows = qualify(batch, PAYMENTS, step, business_date or date.today())
         sound = rows.where("reason IS NULL").select(*PAYMENTS.columns, "row_id")
         known = probe(sound, step.read("payments").select("payment_id"), "payment_id", "found")
         new = materialize(first_per_key(known.where("NOT found"), "payment_id", "row_id"))
