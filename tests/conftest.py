@@ -15,11 +15,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillhouse-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",  # Four cores, and a second attempt for a failed task.
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Small batches make the helpers that run inside tasks carry state between them.
             "spark.sql.execution.arrow.maxRecordsPerBatch": "64",

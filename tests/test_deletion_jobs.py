@@ -1,11 +1,12 @@
 """What the deletion jobs leave in the tables."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.support.tables import NOON, TODAY, assert_same_rows, call, frame, rows_of
 from tillhouse.jobs import deletions
+from tillhouse.jobs.tables import truncate_table
 from tillhouse.reports.audits import check_foreign_keys
 from tillhouse.schema import table_named
 
@@ -118,3 +119,13 @@ def test_leavers_are_logged_once_as_they_were_and_their_reports_become_roots(spa
         warehouse.read("employee_audit").select("audit_id", "name", "manager_id", "deleted_at"),
         [(1, "Goes", 1, NOON), (2, "Boss", None, NOON), (3, "Stays", None, NOON)],
     )
+
+
+def test_a_bare_list_of_leavers_is_dated_now_and_ids_outlast_an_emptied_log(spark, warehouse):
+    delete = deletions.delete_employees_with_audit
+    warehouse.apply("first", delete, wanted(spark, "employee_id", 2))
+    warehouse.apply("reset", truncate_table, "employee_audit")
+    warehouse.apply("second", delete, wanted(spark, "employee_id", 3))
+    [entry] = warehouse.read("employee_audit").collect()
+    assert (entry.audit_id, entry.employee_id) == (2, 3)
+    assert abs(datetime.now() - entry.deleted_at) < timedelta(days=1)

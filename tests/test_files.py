@@ -10,6 +10,7 @@ from zipfile import ZipFile
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.support.awkward_chain import TEXTS
 from tests.support.tables import TODAY, assert_same_rows, rows_of
@@ -103,6 +104,18 @@ def test_a_full_sheet_continues_in_the_next_workbook_in_order(spark, tmp_path):
         write_workbooks(spark.range(1), str(tmp_path), "Numbers")
 
 
+def test_a_task_that_dies_halfway_leaves_no_partial_or_doubled_workbook(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbers = spark.range(0, 2000, 1, 2).mapInArrow(die_once, "id bigint")
+    assert write_workbooks(numbers, str(tmp_path), "Numbers", rows_per_sheet=300) == 2000
+    read_back = read_workbooks(spark, str(tmp_path), numbers.schema)
+    assert_same_rows(read_back, [(number,) for number in range(2000)])
+
+
 def test_exports_are_sorted_conventional_files_and_a_rerun_replaces_them(warehouse_with):
     warehouse = warehouse_with(
         stores=[(1, "Quay", "")],
@@ -191,7 +204,7 @@ def test_csv_files_load_under_their_own_headers(warehouse_with, tmp_path):
     warehouse, inbox = warehouse_with(), tmp_path / "inbox"
     inbox.mkdir()
     for name, text in {
-        "a b.csv": '﻿store_id,name,location\r\n1," Quay, ""East"" ",Dock\r\n',
+        "a b.csv": '\ufeffstore_id,name,location\r\n1," Quay, ""East"" ",Dock\r\n',
         "c.csv": 'LOCATION, Name ,store_id,manager_id\n"two\nlines",é\\,2.0,5,surplus\n',
         "d.csv": "store_id,name,location,\n3,Mill,Lane,\n",
         "e.csv": "store_id,name,location,manager_id,notes\n4,Mill,Lane,,\n",

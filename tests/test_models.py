@@ -131,7 +131,8 @@ def test_models_ignore_what_happens_after_the_cutoff(spark, data_root):
 def test_models_cope_with_a_single_order(spark):
     customers, stores = frame(spark, "customers", [(1,)]), frame(spark, "stores", [(1,)])
     orders = frame(spark, "store_orders", [(1, 1, 1, date(2024, 12, 31), None)])
-    assert rows_of(lapse.predict_customer_lapse(customers, orders, CUTOFF)) == [(1, 1, True, 0.5)]
+    scored = lapse.predict_customer_lapse(customers, orders, CUTOFF)
+    assert rows_of(scored) == [(1, 1, True, pytest.approx(1 / 366))]
     assert rows_of(segments.segment_customers(customers, orders, TODAY)) == [(1, 366, 1, 0, 0)]
     forecasts = forecast.forecast_store_revenue(stores, orders, 2025)
     assert rows_of(forecasts, "forecast_revenue") == [(0.0,)] * 12

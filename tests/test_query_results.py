@@ -1,6 +1,7 @@
 """Every ready-made query against an independent statement of its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,10 +15,19 @@ STATEMENTS = load_statements()
 REPLAYED = sorted(name for name in QUERIES if hasattr(brute_force, name))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results by name. They are small, so several run at a time."""
+    tests = [item for item in request.session.items if item.path == request.path]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in selected}
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     columns, expected = run_sql(data_dir, STATEMENTS[name])
-    result = QUERIES[name](spark, data_dir)
+    result = results[name].result()
     assert result.columns == columns
     if re.search("^ORDER BY|FROM \\w+ ORDER BY", STATEMENTS[name], re.MULTILINE):
         assert rows_of(result) == expected
@@ -26,7 +36,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", REPLAYED)
-def test_order_dependent_query_matches_a_row_by_row_replay(spark, data_dir, name):
+def test_order_dependent_query_matches_a_row_by_row_replay(results, data_dir, name):
     expected = getattr(brute_force, name)(load_extracts(data_dir))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -70,6 +70,18 @@ def test_a_database_table_with_clustered_ids_is_copied_in_even_slices(
     assert warehouse.read("store_orders").dtypes == orders.dtypes
 
 
+def test_a_copy_widens_keys_and_fills_a_column_that_the_database_lacks(
+    spark, database, warehouse_with
+):
+    older = spark.createDataFrame(
+        [(1, "Ada", "Clerk")], "EMPLOYEE_ID int, NAME string, ROLE string"
+    )
+    older.write.jdbc(database.url, "employees")
+    copied = warehouse_with().apply("copy", tables.copy_from_database, database, "employees")
+    assert rows_of(copied.read("employees")) == [(1, "Ada", "Clerk", None, None, None, None)]
+    assert copied.read("employees").dtypes == [(f.name, f.type) for f in schema.EMPLOYEES.fields]
+
+
 def test_null_and_repeated_slice_keys_are_read_once(spark, database):
     figures = frame(spark, "monthly_sales", [(None, "Jan"), (2, "Jan"), *[(1, "Feb")] * 20])
     figures.write.jdbc(database.url, "figures")

@@ -100,7 +100,8 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):
         passing = folder_of(materialize(spark.range(3)))
-        assert passing.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and passing.exists()
+        assert passing.exists()
+        assert passing.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not passing.exists()
     assert lasting.count() == 3
 

@@ -134,8 +134,11 @@ def delete_employees_with_audit(step: Step, requests: DataFrame) -> None:
 def log_leavers(step: Step, requests: DataFrame) -> None:
     """Append one audit row per requested employee, as stored and dated by their first request.
 
-    Audit ids keep rising, even after the log has been emptied.
+    A bare list of employee_ids is dated now. Audit ids keep rising, even after the log is emptied.
     """
+    if "request_id" not in requests.columns:
+        made_now = {"request_id": F.col("employee_id"), "requested_at": F.localtimestamp()}
+        requests = requests.withColumns(made_now)
     firsts = requests.groupBy("employee_id").agg(
         F.min("request_id").alias("request_id"),
         F.min_by("requested_at", "request_id").alias("deleted_at"),

@@ -42,11 +42,15 @@ def copy_from_database(
 ) -> None:
     """Replace ``table`` with its rows in a relational database, read over ``slices`` connections.
 
-    ``source_table`` and ``source_key`` are the database's names, where they differ.
+    ``source_table`` and ``source_key`` are the database's names, where they differ. An optional
+    column that the database doesn't have yet, such as hire_date, is null in the copy.
     """
     declared = table_named(table, STORED_TABLES)
     key = source_key or declared.columns[0]
     rows = database.read(step.spark, source_table or table, key, slices)
+    present = {name.lower() for name in rows.columns}
+    absent = [f.name for f in declared.fields if f.name not in present and not f.required]
+    rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
     step.replace(table, rows.select(*(F.col(f.name).cast(f.type) for f in declared.fields)))
 
 

@@ -64,7 +64,8 @@ def _fit(training: DataFrame) -> Column:
     """The fitted probability as a plain expression over the feature columns."""
     examples, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if min(lapsed, examples - lapsed) <= len(FEATURES):
-        return F.lit((lapsed + 1) / (examples + 2))  # Too few to learn more than the rate.
+        # With too little to learn from, a year of silence is taken to make the odds even.
+        return F.expr("days_since_order / (days_since_order + 365)")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
     regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
     model = regression.fit(vectors.withColumn("label", F.col("lapsed").cast("double")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, matching
 from tillhouse.operators.rows import union_all
-from tillhouse.schema import ID, Field, Table, table_named
+from tillhouse.schema import ID, TIMESTAMP, Field, Table, table_named
 from tillhouse.sources.extracts import Tables
 
 
@@ -24,14 +24,16 @@ def row_key(table: Table) -> Column:
 def apply_defaults(rows: DataFrame, table: Table, business_date: date) -> DataFrame:
     """Arrange ``rows`` as the table's columns, giving omitted ones their default or null.
 
-    An explicit null stays null. Names ignore case; an unknown or repeated one is an error.
+    Dates default to ``business_date`` and timestamps to now, but an explicit null stays null.
+    Names ignore case; an unknown or repeated one is an error.
     """
     given = [name.lower() for name in rows.columns]
     if len(set(given) & set(table.columns)) != len(given):
         raise ValueError(f"{rows.columns} are not distinct columns of {table.name}")
 
     def column(field: Field) -> Column:
-        default = F.lit(business_date if field.defaults_to_today else None).cast(field.type)
+        today = F.localtimestamp() if field.type == TIMESTAMP else F.lit(business_date)
+        default = today if field.defaults_to_today else F.lit(None).cast(field.type)
         return (F.col(field.name) if field.name in given else default).alias(field.name)
 
     return rows.select(*map(column, table.fields))

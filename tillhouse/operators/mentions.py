@@ -57,7 +57,8 @@ def mentions(rows: DataFrame, tables: Iterable[Table], *keep: str) -> DataFrame:
 def with_stored_count(wanted: DataFrame, stored: Tables, domains: Iterable[str]) -> DataFrame:
     """Add ``stored_count``: how many stored rows hold each (domain, value) of ``wanted``.
 
-    The stored values are probed with the wanted ones, so a small upload shuffles none of them.
+    The stored values are first sifted by the hashes of the wanted ones, which take little room.
+    So an upload of ordinary size shuffles only the stored values that it may mention.
     """
 
     def values_in(domain: str) -> DataFrame:
@@ -65,7 +66,8 @@ def with_stored_count(wanted: DataFrame, stored: Tables, domains: Iterable[str])
         value = f"string({column or table_named(table).key})"
         return stored.read(table).selectExpr(f"'{domain}' AS domain", f"{value} AS value")
 
-    values = union_all(map(values_in, domains))
-    hits = lookup(values, wanted.select(VALUE).distinct(), VALUE, "inner")
+    digest = F.xxhash64(*VALUE).alias("digest")
+    values = union_all(map(values_in, domains)).select(*VALUE, digest)
+    hits = lookup(values, wanted.select(digest).distinct(), "digest", "inner")
     counts = hits.groupBy(VALUE).agg(F.count("*").alias("stored_count"))
     return lookup(wanted, counts, VALUE).fillna(0, "stored_count")

@@ -170,7 +170,7 @@ EMPLOYEE_AUDIT = _table(
     Field("store_id", ID),
     Field("salary", MONEY),
     Field("manager_id", ID),
-    Field("deleted_at", TIMESTAMP),
+    Field("deleted_at", TIMESTAMP, defaults_to_today=True),
 )
 
 # Calls from tills and the back office. Rows that share a request_id are repeated deliveries.

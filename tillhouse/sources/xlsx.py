@@ -18,7 +18,7 @@ MAX_NUMBER_DIGITS = 15
 
 _SHEET_NAME = re.compile(r"[^\[\]:*?/\\]{1,31}")
 # Characters that XML can't carry are spelled _xHHHH_, and so is an underscore that looks like it.
-_TO_ESCAPE = re.compile("_(?=x[0-9A-Fa-f]{4})|[\x00-\x08\x0b-\x1f￾￿]")
+_TO_ESCAPE = re.compile("_(?=x[0-9A-Fa-f]{4})|[\x00-\x08\x0b-\x1f\ufffe\uffff]")
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
