@@ -12,8 +12,8 @@ from tillhouse import schema
 from tillhouse.sources.requests import ARGUMENTS
 
 TEXTS = [
-    *["Ada", "ada", " Ada ", "", " ", "null", "007", "=1+1", "a,b", 'say "hi"', "back\\slash"],
-    *["two\nlines", "cr\r\nlf", "tab\t", "é", "é", "😀" * 20, "<&>", "_x0041_", "\x01", "#"],
+    *["Ada", "ada", " Ada ", "", " ", "null", "007", "=1+1", "a,b", 'say "hi"', "back\\slash", "#"],
+    *["two\nlines", "cr\r\nlf", "tab\t", "é", "e\u0301", "😀" * 20, "<&>", "_x0041_", "\x01"],
 ]
 DATES = [
     *[date(2020, 12, 31), date(2021, 1, 1), date(2023, 12, 31), date(2024, 1, 1)],
@@ -137,7 +137,7 @@ class _Chain:
             self.random.shuffle(fields)
             header = [self.pick([f.name, f.name.upper(), f" {f.name} "]) for f in fields]
             if self.chance(0.06):
-                header.append(self.pick([None, "", "notes", "stocK", table.key.title()]))
+                header.append(self.pick([None, "", "notes", "stoc\u212a", table.key.title()]))
             target = self.pick(["gift_cards", "Stores"]) if self.chance(0.03) else table.name
             file_id = number - 10 - self.chance(0.04)
             for _ in range(self.pick([1, 1, 2, 3])):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.admission import refused_tickets
-from tillhouse.operators.joins import lookup, matching, probe, without
+from tillhouse.operators.joins import lookup, matching, probe, shared_keys, without
 from tillhouse.operators.ordering import assign_keys, highest_key
 from tillhouse.operators.rows import last_per_key, latecomers, rule_out, union_all, upsert
 from tillhouse.schema import CUSTOMERS
@@ -93,7 +93,7 @@ def _last_id(step: Step, id_floor: int) -> int:
 
 def _decide_deletes(stored: Tables, requests: DataFrame) -> DataFrame:
     screened = _with_unknown(requests, stored.read("customers"))
-    buyers = matching(stored.read("store_orders"), requests, "customer_id")
+    buyers = shared_keys(stored.read("store_orders"), requests, "customer_id")
     return rule_out(screened, buyers, "customer_id", "has_orders").fillna("deleted", "outcome")
 
 
@@ -102,7 +102,7 @@ def _decide_additions(customers: DataFrame, requests: DataFrame, start_after: in
         "request_id", *CUSTOMER_DETAILS, F.when(~has_valid_details(), "invalid").alias("outcome")
     )
     wanted = _contacts(requests, "request_id")
-    taken = matching(wanted, matching(_contacts(customers), wanted, _CONTACT), _CONTACT)
+    taken = matching(wanted, shared_keys(_contacts(customers), wanted, _CONTACT), _CONTACT)
     screened = materialize(rule_out(requests, taken, "request_id", "conflict"))
     claims = _contacts(screened.where("outcome IS NULL"), "request_id")
     claims = claims.selectExpr("*", "1L AS amount", "1L AS capacity")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cascade import references_reached, tables_after, trace_deletes
-from tillhouse.operators.joins import lookup, matching, probe
+from tillhouse.operators.joins import lookup, matching, probe, shared_keys
 from tillhouse.operators.ordering import assign_keys, highest_key
 from tillhouse.operators.rows import rule_out
 from tillhouse.reports.customers import INACTIVE_AFTER_YEARS, OPEN_ORDER, inactive_customers
@@ -50,7 +50,7 @@ def delete_rows(
         key, F.when(~F.col("found"), "unknown").alias("outcome")
     )
     if protected is not None:
-        screened = rule_out(screened, matching(protected, wanted, key), key, "refused")
+        screened = rule_out(screened, shared_keys(protected, wanted, key), key, "refused")
     return _delete_screened(step, table, materialize(screened))
 
 

@@ -14,30 +14,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.integrity import row_key
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import overwrite_column, union_all
+from tillhouse.operators.rows import no_rows, overwrite_column, union_all
 from tillhouse.schema import CASCADE, RESTRICT, SET_NULL, STORED_TABLES, Field, Table, table_named
 from tillhouse.scratch import materialize
 from tillhouse.sources.extracts import Tables
 
-ORIGIN = ["origin_table", "origin_key"]
-
-
-def references_to(parent: Table) -> list[tuple[Table, Field]]:
-    """Every (child table, column) that refers to ``parent``."""
-    return [
-        (child, field)
-        for child in STORED_TABLES
-        for field in child.foreign_keys
-        if field.parent == parent.name
-    ]
-
-
-def references_reached(parent: Table) -> Iterator[tuple[Table, Field]]:
-    """Every reference that a delete from ``parent`` can reach, directly or through a cascade."""
-    for child, field in references_to(parent):
-        yield child, field
-        if field.on_delete == CASCADE:
-            yield from references_reached(child)
+_ORIGIN = ["origin_table", "origin_key"]
+_BLOCKED = "origin_table string, origin_key bigint, blocking_rows bigint"
 
 
 class Impact(NamedTuple):
@@ -50,39 +33,41 @@ class Impact(NamedTuple):
     blocked: DataFrame
 
 
+def references_reached(parent: Table) -> Iterator[tuple[Table, Field]]:
+    """Every (table, reference) that a delete from ``parent`` reaches, directly or by cascade."""
+    for child in STORED_TABLES:
+        for field in child.foreign_keys:
+            if field.parent == parent.name:
+                yield child, field
+                if field.on_delete == CASCADE:
+                    yield from references_reached(child)
+
+
 def trace_deletes(stored: Tables, keys: Mapping[Table, DataFrame]) -> Impact:
-    """The impact of deleting, from each of some tables, its distinct and stored ``keys``."""
+    """The impact of deleting, from each of some tables, its distinct and stored ``keys``.
+
+    Tables that others depend on are traced first, so that an origin which is blocked never
+    reaches the large tables at the end of the cascade.
+    """
     doomed: dict[str, DataFrame] = {}
+    for table in STORED_TABLES:
+        if table in keys or any(references_reached(table)):
+            parts = [_origins(table, keys[table])] if table in keys else []
+            parts += map(materialize, _referring(stored, table, doomed, CASCADE).values())
+            if parts:
+                doomed[table.name] = union_all(parts)
 
-    def reached(table: Table, action: str) -> Iterator[tuple[Field, DataFrame]]:
-        for field in table.foreign_keys:
-            if field.parent in doomed and field.on_delete == action:
-                rows = stored.read(table.name).select(row_key(table), field.name)
-                parents = doomed[field.parent].withColumnRenamed("row_key", field.name)
-                yield field, lookup(rows, parents, field.name, "inner").select(*ORIGIN, "row_key")
+    blocked = _blocked(stored, doomed)
+    for name in doomed.keys() & {name for table in keys for name in _spared_by_a_block(table)}:
+        doomed[name] = lookup(doomed[name], blocked, _ORIGIN, "left_anti")
 
-    # Tables that others depend on come first, so that what is blocked never reaches the large
-    # tables at the end of the cascade.
+    changes = [_changes(rows, name) for name, rows in doomed.items()]
     for table in STORED_TABLES:
-        if table in keys or references_to(table):
-            inherited = [materialize(rows) for _, rows in reached(table, CASCADE)]
-            own = [_origins(table, keys[table])] if table in keys else []
-            if own or inherited:
-                doomed[table.name] = union_all(own + inherited)
-
-    blocking = [rows for table in STORED_TABLES for _, rows in reached(table, RESTRICT)]
-    blocked = union_all(blocking or [rows.limit(0) for rows in doomed.values()])
-    blocked = blocked.groupBy(*ORIGIN).agg(F.count("*").alias("blocking_rows"))
-    if blocking:
-        blocked = materialize(blocked)
-        for name, rows in doomed.items():
-            doomed[name] = lookup(rows, blocked, ORIGIN, "left_anti")
-
-    changes = [_changes(rows, name, None) for name, rows in doomed.items()]
-    for table in STORED_TABLES:
-        changes += [_changes(rows, table.name, f.name) for f, rows in reached(table, SET_NULL)]
+        for column, rows in _referring(stored, table, doomed, SET_NULL).items():
+            changes.append(_changes(rows, table.name, cleared=column))
         if table.name not in doomed:
-            changes += [_changes(rows, table.name, None) for _, rows in reached(table, CASCADE)]
+            for rows in _referring(stored, table, doomed, CASCADE).values():
+                changes.append(_changes(rows, table.name))
     return Impact(materialize(union_all(changes)), blocked)
 
 
@@ -103,9 +88,43 @@ def tables_after(stored: Tables, changes: DataFrame) -> dict[str, DataFrame]:
     return after
 
 
+def _referring(
+    stored: Tables, table: Table, doomed: Mapping[str, DataFrame], action: str
+) -> dict[str, DataFrame]:
+    """For each reference of ``table`` with that delete action: its rows that name a doomed row."""
+    found = {}
+    for field in table.foreign_keys:
+        if field.on_delete == action and field.parent in doomed:
+            rows = stored.read(table.name).select(row_key(table), field.name)
+            parents = doomed[field.parent].withColumnRenamed("row_key", field.name)
+            joined = lookup(rows, parents, field.name, "inner")
+            found[field.name] = joined.select(*_ORIGIN, "row_key")
+    return found
+
+
+def _blocked(stored: Tables, doomed: Mapping[str, DataFrame]) -> DataFrame:
+    blocking = [
+        rows
+        for table in STORED_TABLES
+        for rows in _referring(stored, table, doomed, RESTRICT).values()
+    ]
+    if not blocking:
+        return no_rows(stored.spark, _BLOCKED)
+    counted = union_all(blocking).groupBy(_ORIGIN).agg(F.count("*").alias("blocking_rows"))
+    return materialize(counted)
+
+
+def _spared_by_a_block(origin: Table) -> list[str]:
+    """The tables that keep rows when a delete from ``origin`` is blocked; none if it can't be."""
+    reached = list(references_reached(origin))
+    if all(field.on_delete != RESTRICT for _, field in reached):
+        return []
+    return [origin.name, *(child.name for child, field in reached if field.on_delete == CASCADE)]
+
+
 def _origins(table: Table, keys: DataFrame) -> DataFrame:
-    return keys.select(F.lit(table.name), table.key, table.key).toDF(*ORIGIN, "row_key")
+    return keys.select(F.lit(table.name), table.key, table.key).toDF(*_ORIGIN, "row_key")
 
 
-def _changes(rows: DataFrame, table: str, cleared: str | None) -> DataFrame:
+def _changes(rows: DataFrame, table: str, cleared: str | None = None) -> DataFrame:
     return rows.withColumns({"table_name": F.lit(table), "cleared": F.lit(cleared).cast("string")})

@@ -38,6 +38,11 @@ def without(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_anti")
 
 
+def shared_keys(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """The distinct keys of the large table ``rows`` that also occur in ``others``."""
+    return matching(rows.select(*key_list(on)).distinct(), others, on)
+
+
 def flag_found(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether ``table``, which has one row per key, holds the row's key."""
     found = table.select(*key_list(on), F.lit(True).alias(flag))

@@ -13,6 +13,8 @@ from tillhouse.schema import table_named
 class Tables(Protocol):
     """Anything that hands out tables by name: extracts, a warehouse or one of its steps."""
 
+    spark: SparkSession
+
     def read(self, table: str) -> DataFrame: ...
 
 
