@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import TODAY
-from tillhouse.operators.joins import lookup, matching, without
+from tillhouse.operators.joins import lookup, matching, salted_lookup, without
 from tillhouse.operators.sheets import read_rows
 from tillhouse.queries.catalogue import all_queries
 from tillhouse.queries.trial import uploaded_sheets
@@ -72,6 +73,7 @@ def test_reports_force_no_broadcast_and_need_no_nested_loop_or_python(query_plan
 def test_the_month_and_the_columns_reach_the_scan(query_plan):
     plan = query_plan("monthly_sales_report")
     assert "GreaterThanOrEqual(order_date,2024-01-01), LessThan(order_date,2024-02-01)" in plan
+    assert re.search(r"GreaterThanOrEqual\(order_id,-?\d+\), LessThanOrEqual\(order_id,", plan)
     assert "struct<order_id:bigint,store_id:bigint,order_date:date>" in plan
 
 
@@ -100,10 +102,28 @@ def test_a_hot_key_is_split_between_two_aggregates_on_that_key(hot_orders, plan_
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(
+    spark, hot_orders, configure, how
+):
+    configure({"spark.sql.adaptive.enabled": False})
+    walk_in = F.when(F.col("order_id") % 4 != 0, F.col("customer_id"))
+    orders = hot_orders.withColumn("customer_id", walk_in)
+    customers = spark.range(50_000).selectExpr("id AS customer_id", "'name' AS name")
+    joined = salted_lookup(orders, customers, "customer_id", how, spread_by="order_id")
+    plain = orders.join(customers, "customer_id", how)
+    assert joined.toArrow().sort_by("order_id") == plain.toArrow().sort_by("order_id")
+    assert rows_of_busiest_task(joined) < 10_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
-def test_a_hot_customer_is_split_in_every_kind_of_join(spark, hot_orders, plan_of, how):
+def test_a_hot_customer_is_spread_in_every_kind_of_join(spark, hot_orders, plan_of, how):
     customers = spark.range(50_000).selectExpr("id AS customer_id", "'name' AS name")
-    joined = customer_orders(customers, hot_orders, how).withColumn("task", F.spark_partition_id())
-    sizes = joined.toArrow().group_by("task").aggregate([([], "count_all")])["count_all"]
-    assert "skew=true" in plan_of(joined)
-    assert max(sizes.to_pylist()) < 10_000
+    joined = customer_orders(customers, hot_orders, how)
+    assert re.search(r"hashpartitioning\(customer_id#\w+, salt", plan_of(joined))
+    assert rows_of_busiest_task(joined) < 10_000
+
+
+def rows_of_busiest_task(result):
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.admission import refused_tickets
 from tillhouse.operators.balances import settle_moves
 from tillhouse.operators.joins import flag_found, lookup, probe, without
+from tillhouse.operators.lines import with_orders, with_products
 from tillhouse.operators.ordering import running_total
 from tillhouse.operators.rows import overwrite_column
 from tillhouse.schema import MAX_STOCK, ORDER_ITEMS
@@ -116,7 +117,7 @@ def reserve_stock_per_order(step: Step, lines: DataFrame) -> None:
         .select("order_id", "outcome", units.alias("units_reserved")),
     )
     admitted = verdicts.where("outcome = 'admitted'")
-    step.append("order_items", lookup(lines, admitted, "order_id", "left_semi"))
+    step.append("order_items", with_orders(lines, admitted, "left_semi"))
     taken = lookup(needs, admitted, "order_id", "left_semi")
     take_stock(step, taken.withColumnRenamed("amount", "quantity"))
 
@@ -195,9 +196,10 @@ def closing_stock(decisions: DataFrame) -> DataFrame:
 def _screen(stored: Tables, lines: DataFrame) -> DataFrame:
     """Add the product's ``stock``, ``order_found``, and whether the line is ``valid``."""
     products = stored.read("products").selectExpr("product_id", "stock", "true AS product_found")
-    with_orders = flag_found(lines, stored.read("store_orders"), "order_id", "order_found")
+    orders = stored.read("store_orders").selectExpr("order_id", "true AS order_found")
     valid = F.expr(
         "(quantity >= 1 AND coalesce(price >= 0, true) AND (order_id IS NULL OR order_found)"
         " AND (product_id IS NULL OR product_found)) IS TRUE"
     )
-    return lookup(with_orders, products, "product_id").withColumn("valid", valid)
+    joined = with_products(with_orders(lines, orders, "left"), products, "left", sampled=lines)
+    return joined.withColumn("valid", valid)

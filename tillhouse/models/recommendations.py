@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.operators.lines import with_orders
 from tillhouse.operators.ordering import assign_keys
 from tillhouse.operators.rows import union_all
 from tillhouse.scratch import materialize
@@ -47,10 +48,11 @@ def recommend_products(
     A customer gets fewer only if they have already bought nearly the whole range.
     """
     earlier = orders.where(F.col("order_date") < F.lit(cutoff)).select("order_id", "customer_id")
-    earlier = lookup(earlier, customers.select("customer_id"), "customer_id", "left_semi")
-    bought = materialize(lookup(items, earlier, "order_id", "inner").select(_PURCHASE).distinct())
+    known = customers.select("customer_id")
+    earlier = salted_lookup(earlier, known, "customer_id", "left_semi", spread_by="order_id")
+    bought = materialize(with_orders(items, earlier).select(_PURCHASE).distinct())
     ranked = _by_popularity(products, bought)
-    history = materialize(lookup(bought, ranked, "product_id", "inner"))
+    history = materialize(salted_lookup(bought, ranked, "product_id", "inner", "customer_id"))
     # A customer's peers are those with the same most popular purchase, staples aside.
     telling_rank = F.when(F.col("share") < STAPLE_SHARE, F.col("rank"))
     profiles = materialize(

@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import SLICE, with_slices
 from tillhouse.scratch import materialize
 from tillhouse.session import task_count
@@ -40,17 +39,16 @@ def settle_moves(
     A move has an integer ``account``, an ``order`` that is unique within it, a signed ``change``
     and the account's ``opening`` balance, none of them null. ``moves`` is read more than once.
     """
-    sizes = moves.groupBy(account).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    limit = max(busy_moves, total // task_count(moves.sparkSession))
+    tasks = task_count(moves.sparkSession)
+    limit = max(busy_moves, moves.count() // tasks)
+    # Fewer accounts than there are tasks can hold more than one task's share.
+    busy = moves.groupBy(account).count().where(F.col("count") > limit).collect()
+    is_busy = F.col(account).isin([row[account] for row in busy])
     planned = moves.withColumns({SLICE: F.lit(0), "start": F.col("opening").cast("bigint")})
-    if largest > limit:
-        busy = materialize(sizes.where(F.col("count") > limit))
-        sliced = with_slices(materialize(lookup(moves, busy, account, "left_semi")), order)
+    if busy:
+        sliced = with_slices(moves.where(is_busy), order)
         starts = _slice_starts(sliced, account, order)
-        planned = lookup(planned, busy, account, "left_anti").unionByName(
-            sliced.join(starts, [account, SLICE])
-        )
+        planned = planned.where(~is_busy).unionByName(sliced.join(starts, [account, SLICE]))
     return _scan(planned, account, order).select(*moves.columns, "applied", "balance")
 
 

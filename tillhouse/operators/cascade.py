@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.integrity import row_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.rows import no_rows, overwrite_column, union_all
 from tillhouse.schema import CASCADE, RESTRICT, SET_NULL, STORED_TABLES, Field, Table, table_named
 from tillhouse.scratch import materialize
@@ -97,20 +97,24 @@ def _referring(
         if field.on_delete == action and field.parent in doomed:
             rows = stored.read(table.name).select(row_key(table), field.name)
             parents = doomed[field.parent].withColumnRenamed("row_key", field.name)
-            joined = lookup(rows, parents, field.name, "inner")
+            joined = salted_lookup(rows, parents, field.name, "inner", spread_by="row_key")
             found[field.name] = joined.select(*_ORIGIN, "row_key")
     return found
 
 
 def _blocked(stored: Tables, doomed: Mapping[str, DataFrame]) -> DataFrame:
     blocking = [
-        rows
+        stored.read(table.name)
+        .groupBy(F.col(field.name).alias("row_key"))
+        .count()
+        .join(doomed[field.parent], "row_key")
         for table in STORED_TABLES
-        for rows in _referring(stored, table, doomed, RESTRICT).values()
+        for field in table.foreign_keys
+        if field.on_delete == RESTRICT and field.parent in doomed
     ]
     if not blocking:
         return no_rows(stored.spark, _BLOCKED)
-    counted = union_all(blocking).groupBy(_ORIGIN).agg(F.count("*").alias("blocking_rows"))
+    counted = union_all(blocking).groupBy(_ORIGIN).agg(F.sum("count").alias("blocking_rows"))
     return materialize(counted)
 
 

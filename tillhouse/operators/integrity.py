@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, matching
+from tillhouse.operators.joins import lookup, matching, salted_lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.schema import ID, TIMESTAMP, Field, Table, table_named
 from tillhouse.sources.extracts import Tables
@@ -76,7 +76,9 @@ def repeated_rows(rows: DataFrame, column: str, beside: DataFrame | None = None)
 def orphan_rows(rows: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
     """The rows whose reference in ``field`` is neither null nor a key of ``parents``."""
     keys = parents.select(table_named(field.parent).key).toDF(field.name)
-    return lookup(rows.where(F.col(field.name).isNotNull()), keys, field.name, "left_anti")
+    referring = rows.where(F.col(field.name).isNotNull())
+    spread_by = next(name for name in rows.columns if name != field.name)
+    return salted_lookup(referring, keys, field.name, "left_anti", spread_by)
 
 
 def stored_violations(table: Table, stored: Tables) -> DataFrame:

@@ -1,10 +1,11 @@
 """Many-to-one joins that stay balanced when one key holds much of the table.
 
-Adaptive execution splits a hot join partition over many tasks, but only where the join has a
-shuffle of its own on both sides and nothing after it counts on its partitioning. That excludes
-the most common shapes here: joining to a per-key aggregate, and grouping by the join key next.
-These helpers always produce the shape that can be split. None of them hints a broadcast; Spark
-broadcasts a side only when its measured size is below the session's threshold.
+There are two defences. Joins from the fact tables salt their hottest keys. And every join here
+has the one shape in which adaptive execution can split a large partition: a shuffle of its own on
+both sides, with nothing after it that counts on its partitioning. A plain join loses that shape
+when it meets a per-key aggregate, or is grouped by its key next.
+
+Nothing hints a broadcast. Spark broadcasts a side only if its size is below the threshold.
 """
 
 from __future__ import annotations
@@ -14,8 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import broadcast_limit, task_count
+from tillhouse.sources.filesystem import files_exceed
+
 Keys = str | Sequence[str]
 
+# Keys with at least this share of the rows are salted, so there are never more than 50 of them.
+HOT_SHARE = 0.02
+# They are spotted in this part of the rows. A miss costs balance, but never changes a result.
+_SAMPLE_FRACTION = 0.01
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -28,6 +37,42 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return _detached(rows.join(_detached(table, keys), keys, how), keys)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    how: str,
+    spread_by: str,
+    sampled: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that deals each hot key's rows out over all tasks, by a hash of ``spread_by``.
+
+    Only the table's rows for those keys are repeated. Finding them takes a pass over the key
+    column of ``rows``, or of ``sampled`` if that has the same keys and is cheaper to read. The
+    pass is skipped if the table's files are so small that it will be broadcast.
+    """
+    spark = rows.sparkSession
+    if not files_exceed(spark, table.inputFiles(), broadcast_limit(spark)):
+        return lookup(rows, table, on, how)
+    keys = (rows if sampled is None else sampled).select(on).sample(_SAMPLE_FRACTION, seed=0)
+    hot = F.col(on).isin(keys.freqItems([on], HOT_SHARE).first()[0]) | F.col(on).isNull()
+    salts = 4 * task_count(spark)
+    own_salt = F.when(hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    rows, table = rows.withColumn("salt", own_salt), table.withColumn("salt", every_salt)
+    return rows.join(table, [on, "salt"], how).drop("salt")
+
+
+def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the lowest and the highest in ``others``.
+
+    No row outside could match. Ids follow arrival, so before a join to a month or a batch this
+    filter lets the Parquet scan skip most of a large table instead of shuffling it.
+    """
+    lowest, highest = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
 def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``others``, however often."""
     return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import years_before
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.text import digits, fold, label_missing
-from tillhouse.operators.joins import lookup, without
+from tillhouse.operators.joins import lookup, salted_lookup, without
 from tillhouse.operators.links import connected_groups
 from tillhouse.scratch import materialize
 
@@ -39,7 +39,8 @@ def customer_orders(customers: DataFrame, orders: DataFrame, how: str = "inner")
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown join {how!r}")
     names = customers.selectExpr("customer_id", "customer_id AS known_id", "name AS customer_name")
-    rows = lookup(orders, names, "customer_id", "left" if how in ("right", "full") else "inner")
+    from_orders = "left" if how in ("right", "full") else "inner"
+    rows = salted_lookup(orders, names, "customer_id", from_orders, spread_by="order_id")
     if how in ("left", "full"):
         rows = rows.unionByName(without(names, orders, "customer_id"), allowMissingColumns=True)
     order = ["order_id"] if how == "right" else ["customer_id", "order_id"]

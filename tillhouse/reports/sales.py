@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import MONTHS, in_month, in_year, month_start
 from tillhouse.functions.money import line_amount, or_zero, total
 from tillhouse.functions.text import label_missing
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, within_key_range
+from tillhouse.operators.lines import with_orders, with_products
 
 
 def store_names(stores: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def monthly_sales_report(
     """
     placed = orders_in_month(orders, year, month).select("order_id", "store_id")
     per_store = (
-        lookup(items, placed, "order_id", "inner")
+        with_orders(within_key_range(items, placed, "order_id"), placed)
         .groupBy("store_id")
         .agg(F.sum(line_amount()).alias("amount"))
     )
@@ -90,7 +91,7 @@ def monthly_sales_at_list_price(
     """
     placed = orders_in_month(orders, year, month).select("order_id", "store_id")
     units = (
-        lookup(items, placed, "order_id", "inner")
+        with_orders(within_key_range(items, placed, "order_id"), placed)
         .groupBy("store_id", "product_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
@@ -115,7 +116,7 @@ def monthly_revenue_measures(
     """The order count and the three measures of revenue, side by side per store and month."""
     list_prices = products.selectExpr("product_id", "price AS list_price")
     per_order = (
-        lookup(items, list_prices, "product_id")
+        with_products(items, list_prices, "left")
         .groupBy("order_id")
         .agg(F.sum(line_amount()).alias("paid"), F.sum(line_amount("list_price")).alias("listed"))
     )
@@ -172,7 +173,7 @@ def top_products_per_store(
     """Each store's best sellers by units; of equal ones, the lower product_id ranks first."""
     counted = items.where("quantity IS NOT NULL")
     units = (
-        lookup(counted, orders.select("order_id", "store_id"), "order_id", "inner")
+        with_orders(counted, orders.select("order_id", "store_id"))
         .groupBy("store_id", "product_id")
         .agg(F.sum("quantity").alias("units"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.lines import with_orders
 
 
 def daily_stock_ledger(
@@ -16,12 +16,10 @@ def daily_stock_ledger(
     No sale is refused here, so a negative balance shows when a product was oversold. Movements
     are summed per day first, which leaves even the busiest product one row per calendar day.
     """
-    sales = lookup(
-        items.where("quantity IS NOT NULL"),
-        orders.select("order_id", "order_date"),
-        "order_id",
-        "inner",
-    ).selectExpr("product_id", "order_date AS ledger_date", "0 AS received", "quantity AS sold")
+    counted = items.where("quantity IS NOT NULL")
+    sales = with_orders(counted, orders.select("order_id", "order_date")).selectExpr(
+        "product_id", "order_date AS ledger_date", "0 AS received", "quantity AS sold"
+    )
     deliveries = shipments.where("shipment_date IS NOT NULL").selectExpr(
         "product_id", "shipment_date AS ledger_date", "quantity AS received", "0 AS sold"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -37,6 +38,13 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which this session broadcasts a table; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)(?:i?b)?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import IO
 from urllib.parse import quote
 from uuid import uuid4
@@ -13,12 +14,14 @@ from uuid import uuid4
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder, reached through the same Hadoop file system that Spark reads and writes with."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, _HADOOP_PATH)
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._folder = self._fs.makeQualified(given)
@@ -62,6 +65,15 @@ class TemporaryFolder(Folder):
         self._fs.deleteOnExit(self._folder)
 
 
+def files_exceed(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
+    """Whether some files add up to more than ``limit`` bytes. It stops looking once they do."""
+    conf = spark._jsc.hadoopConfiguration()
+    as_uri = getattr(spark._jvm, "java.net.URI")
+    paths = (getattr(spark._jvm, _HADOOP_PATH)(as_uri(uri)) for uri in uris)
+    sizes = (path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+    return any(total > limit for total in accumulate(sizes, initial=0))
+
+
 @contextmanager
 def task_output(path: str) -> Iterator[IO[bytes]]:
     """Write one file from inside a task, to a path that has a scheme.

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import TOTAL, line_amount, or_zero, total
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, within_key_range
 from tillhouse.operators.rows import upsert
 from tillhouse.reports.sales import product_names, store_names
 from tillhouse.schema import MONEY
@@ -73,8 +73,9 @@ def track_monthly_revenue(
 
     def add(step: Step, lines: DataFrame) -> None:
         per_order = lines.groupBy("order_id").agg(F.sum(line_amount()).alias("amount"))
+        orders = within_key_range(step.read("store_orders"), lines, "order_id")
         per_store = (
-            per_order.join(step.read("store_orders"), "order_id")
+            per_order.join(orders, "order_id")
             .groupBy("store_id", month_start("order_date"))
             .agg(total("amount").alias("monthly_revenue"))
         )
