@@ -1,5 +1,6 @@
 """What the deletion jobs leave in the tables."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -7,8 +8,10 @@ import pytest
 from tests.support.tables import NOON, TODAY, assert_same_rows, call, frame, rows_of
 from tillhouse.jobs import deletions
 from tillhouse.jobs.tables import truncate_table
+from tillhouse.queries.trial import request_feed, trial_warehouse
 from tillhouse.reports.audits import check_foreign_keys
 from tillhouse.schema import table_named
+from tillhouse.sources.requests import DELETE_KINDS, delete_requests
 
 CHAIN = {
     "stores": [(1,), (2,)],
@@ -96,6 +99,16 @@ def test_a_mixed_cascade_reports_what_is_blocked(spark, warehouse):
     assert removed(warehouse) == ORDER_ONE | others
 
 
+def test_deleting_from_every_table_at_once_leaves_no_new_orphans(spark, awkward_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    chain = trial_warehouse(spark, awkward_dir)
+    orphans_before = Counter(rows_of(check_foreign_keys(chain)))
+    requests = delete_requests(request_feed(spark, awkward_dir), *DELETE_KINDS)
+    receipt = chain.apply("delete", deletions.cascade_deletes, requests)
+    assert set(receipt.entry.changed) == {*DELETE_KINDS, "order_items", "payments"}
+    assert Counter(rows_of(check_foreign_keys(chain))) <= orphans_before
+
+
 def test_a_purge_keeps_the_cutoff_day_and_can_be_cautious(warehouse):
     purge = deletions.purge_inactive_customers
     cautious = warehouse.apply("cautious", purge, TODAY, cautious=True)

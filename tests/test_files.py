@@ -4,6 +4,7 @@ import csv
 from datetime import date
 from decimal import Decimal
 from io import BytesIO
+from itertools import product
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -95,6 +96,17 @@ def test_values_survive_a_round_trip(spark, tmp_path, file_format):
         assert_same_rows(read_workbooks(spark, folder, source.schema), rows)
 
 
+def test_every_short_mix_of_special_characters_is_written_as_conventional_csv(spark, tmp_path):
+    mixes = product(["a", " ", '"', ",", "\\", "\n", "\r", "\x00", "\ufeff"], repeat=3)
+    rows = [(str(number), "".join(mix)) for number, mix in enumerate(mixes)]
+    source = spark.createDataFrame(rows, "id string, text string").coalesce(1)
+    folder = str(tmp_path / "out")
+    write_csv(source, folder)
+    assert rows_of(read_csv(spark, folder, source.schema)) == rows
+    with files_in(folder, "*.csv")[0].open(newline="", encoding="utf-8") as text:
+        assert list(map(tuple, csv.reader(text))) == [("id", "text"), *rows]
+
+
 def test_a_full_sheet_continues_in_the_next_workbook_in_order(spark, tmp_path):
     write_workbooks(spark.range(0, 200, 1, 2), str(tmp_path), "Numbers", rows_per_sheet=50)
     sheets = [list(read_first_sheet(file)) for file in files_in(str(tmp_path), "*")]

@@ -159,6 +159,20 @@ def test_one_broken_rule_refuses_a_whole_append(spark, warehouse_with):
     )
 
 
+def test_inserting_if_absent_skips_key_clashes_but_not_a_taken_email(spark, warehouse_with):
+    def insert(label, *rows):
+        offered = spark.createDataFrame(rows, f"position int, {schema.CUSTOMERS.ddl}")
+        job = row_loads.insert_if_absent
+        return warehouse.attempt(label, job, "customers", offered, "position", TODAY)
+
+    warehouse = warehouse_with(customers=[CUSTOMER])
+    first, later = (2, "Bo", "b@example.test", "2", "York"), (2, "Cy", "c@example.test", "3", "Ely")
+    for label in ("once", "twice"):
+        assert not insert(label, (3, *later), (1, *first), (2, 1, *later[1:])).refusal
+    assert insert("taken email", (1, 3, "Di", CUSTOMER[2], "4", "Hull")).refusal
+    assert_same_rows(warehouse.read("customers"), [CUSTOMER, first])
+
+
 def test_appended_order_lines_pass_the_stock_gate(spark, warehouse_with):
     warehouse = warehouse_with(products=[(1, "Kite", "Toys", None, 5)])
     for key, refused in [(1, False), (2, True)]:

@@ -5,6 +5,8 @@ from itertools import accumulate, product
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support.tables import assert_same_rows, rows_of
 from tillhouse.operators.admission import refused_tickets
@@ -88,6 +90,14 @@ def test_a_busy_account_is_settled_in_slices_with_the_same_result(spark, opening
     assert_same_rows(settled, settle_in_order(moves))
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-9, 5) | st.integers(-(2**31), 2**31))))
+def test_any_moves_settle_as_they_would_one_by_one(spark, changes):
+    moves = [(account, i, change, 7 * account) for i, (account, change) in enumerate(changes)]
+    settled = settle_moves(spark.createDataFrame(moves, MOVE), "account", "position")
+    assert_same_rows(settled, settle_in_order(moves))
+
+
 def test_slices_are_even_however_the_ids_cluster(spark):
     ids = [*range(900), *range(5 * 10**9, 5 * 10**9 + 99), 2**62]
     sliced = with_slices(spark.createDataFrame([(i,) for i in ids], "id bigint"), "id")

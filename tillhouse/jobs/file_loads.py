@@ -70,10 +70,10 @@ def ingest_folder(
         names = _numbered(spark, csv_files(spark, folder))
         sheets = read_csv_rows(spark, folder, len(declared.fields), line_breaks)
         sheets = sheets.withColumn("error", F.lit(None).cast("string"))
-    # A file is decoded by one task, but everything after that is spread evenly.
-    sheets = sheets.repartition(task_count(spark))
     sheets = lookup(sheets, names.drop("plain_name"), "file_name", "inner")
-    rows = read_rows(sheets.withColumn("target_table", F.lit(table)), [declared], business_date)
+    # A file is decoded by one task, but everything after that is spread evenly.
+    sheets = sheets.repartition(task_count(spark)).withColumn("target_table", F.lit(table))
+    rows = read_rows(sheets, [declared], business_date)
     rows = rows.withColumn("reason", F.coalesce("error", "reason")).drop("error", "file_name")
     _load(step, rows, [declared], names.selectExpr("file_id", "plain_name AS file_name"))
 
@@ -95,6 +95,7 @@ def _numbered(spark: SparkSession, files: DataFrame) -> DataFrame:
 def _load(
     step: Step, rows: DataFrame, tables: Sequence[Table], file_names: DataFrame | None = None
 ) -> None:
+    """Judge the files of ``rows``, which ``read_rows`` read for ``tables``, and append the good."""
     rows = materialize(rows.drop("names", "faults"))
     sound = rows.where("reason IS NULL")
     # Only tables that a well-formed row is aimed at, nine at most, are read and appended to.
@@ -150,9 +151,15 @@ def _stock_demand(step: Step, rows: DataFrame, targets: list[Table]) -> DataFram
 
 def _serve_in_order(files: DataFrame, offered: DataFrame, demand: DataFrame) -> DataFrame:
     """Settle the files that passed screening, which compete for unique values and for stock."""
-    claims = offered.selectExpr(*_FILE, *VALUE, "1L AS amount", "1L AS capacity").union(
-        demand.selectExpr(*_FILE, "'stock'", "string(product_id)", "quantity", "stock")
+    on_values = offered.selectExpr(*_FILE, *VALUE, "1L AS amount", "1L AS capacity")
+    on_stock = demand.selectExpr(
+        *_FILE,
+        "'stock' AS domain",
+        "string(product_id) AS value",
+        "quantity AS amount",
+        "stock AS capacity",
     )
+    claims = on_values.unionByName(on_stock)
     open_files = files.where("outcome IS NULL")
     refused = refused_tickets(lookup(claims, open_files, _FILE, "left_semi"), _FILE, VALUE)
     loaded = open_files.join(refused, _FILE, "left_anti")

@@ -14,7 +14,7 @@ from tillhouse.operators.integrity import (
     new_violations,
     stored_violations,
 )
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, probe
 from tillhouse.operators.links import MISSING, follow_links
 from tillhouse.operators.mentions import VALUE, domains_of, mentions, with_stored_count
 from tillhouse.operators.rows import first_per_key, last_per_key, latecomers, upsert
@@ -22,6 +22,8 @@ from tillhouse.operators.sheets import aimed_at, qualify, read_rows, typed_rows
 from tillhouse.schema import (
     CUSTOMERS,
     EMPLOYEES,
+    ID,
+    KEYED_TABLES,
     ORDER_ITEMS,
     PRODUCTS,
     SHIPMENTS,
@@ -52,6 +54,20 @@ def append_rows(step: Step, table: str, rows: DataFrame, business_date: date) ->
         step.append(table, conform_types(rows, declared))
 
 
+def insert_if_absent(
+    step: Step, table: str, rows: DataFrame, order: str, business_date: date
+) -> None:
+    """Like ``append_rows``, but skip a row whose key is stored, or on a row with a lower ``order``.
+
+    That makes a load repeatable. Any other broken rule, such as a taken email, still refuses it.
+    """
+    key = table_named(table, KEYED_TABLES).key
+    keyed = rows.withColumn("row_key", F.col(key).try_cast(ID))
+    known = probe(keyed, step.read(table).select(key).toDF("row_key"), "row_key", "found")
+    absent = first_per_key(known.where("NOT found"), "row_key", order)
+    append_rows(step, table, absent.select(rows.drop(order).columns), business_date)
+
+
 def replace_rows(step: Step, table: str, rows: DataFrame, enforce_rules: bool = True) -> None:
     """Empty a table and reload it with ``rows``, which have its columns."""
     declared = table_named(table, STORED_TABLES)

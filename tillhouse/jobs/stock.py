@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.admission import refused_tickets
 from tillhouse.operators.balances import settle_moves
-from tillhouse.operators.joins import flag_found, lookup, probe, without
+from tillhouse.operators.joins import flag_found, lookup, probe
 from tillhouse.operators.lines import with_orders, with_products
 from tillhouse.operators.ordering import running_total
 from tillhouse.operators.rows import overwrite_column
@@ -93,7 +93,7 @@ def reserve_stock_per_order(step: Step, lines: DataFrame) -> None:
     """
     needs = materialize(
         _screen(step, lines)
-        .where("order_found")
+        .where("order_id IS NOT NULL AND NOT orphaned")
         .groupBy("order_id", "product_id")
         .agg(
             F.sum("quantity").alias("amount"),
@@ -101,7 +101,8 @@ def reserve_stock_per_order(step: Step, lines: DataFrame) -> None:
             F.bool_and("valid").alias("valid"),
         )
     )
-    claims = without(needs.dropna(subset="capacity"), needs.where("NOT valid"), "order_id")
+    invalid = materialize(needs.where("NOT valid").select("order_id").distinct())
+    claims = lookup(needs.dropna(subset="capacity"), invalid, "order_id", "left_anti")
     short = refused_tickets(claims, "order_id", "product_id")
     per_order = needs.groupBy("order_id").agg(
         F.bool_and("valid").alias("valid"),
@@ -194,12 +195,18 @@ def closing_stock(decisions: DataFrame) -> DataFrame:
 
 
 def _screen(stored: Tables, lines: DataFrame) -> DataFrame:
-    """Add the product's ``stock``, ``order_found``, and whether the line is ``valid``."""
+    """Add the product's ``stock``, whether the line is ``valid``, and whether it is ``orphaned``.
+
+    Nearly every line's order is stored. Listing the few that aren't, from the ids alone, spares
+    the lines a shuffle by order.
+    """
+    order_ids = lines.select("order_id").dropna().distinct()
+    unknown_orders = materialize(order_ids.join(stored.read("store_orders"), "order_id", "anti"))
+    flagged = with_orders(lines, unknown_orders.withColumn("orphaned", F.lit(True)), "left")
     products = stored.read("products").selectExpr("product_id", "stock", "true AS product_found")
-    orders = stored.read("store_orders").selectExpr("order_id", "true AS order_found")
     valid = F.expr(
-        "(quantity >= 1 AND coalesce(price >= 0, true) AND (order_id IS NULL OR order_found)"
+        "(quantity >= 1 AND coalesce(price >= 0, true) AND NOT orphaned"
         " AND (product_id IS NULL OR product_found)) IS TRUE"
     )
-    joined = with_products(with_orders(lines, orders, "left"), products, "left", sampled=lines)
+    joined = with_products(flagged.fillna(False, "orphaned"), products, "left", sampled=lines)
     return joined.withColumn("valid", valid)

@@ -82,7 +82,7 @@ class _Queue:
             .agg((F.sum("amount") > F.max("capacity")).alias("scarce"))
             .where("scarce")
         )
-        return lookup(claims, scarce, self.resource, "left_semi")
+        return lookup(claims, materialize(scarce), self.resource, "left_semi")
 
     def sure_to_fit(self, claims: DataFrame) -> DataFrame:
         """Verdicts for the tickets that fit whatever becomes of those before them."""

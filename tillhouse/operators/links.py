@@ -130,7 +130,7 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     groups = edges.selectExpr("explode(array(a, b)) AS node").distinct()
     groups = groups.withColumn("group_id", F.col("node"))
     while not edges.isEmpty():
-        hooks = materialize(edges.groupBy("a").agg(F.min("b")).toDF("node", "parent"))
+        hooks = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
         merged = follow_links(hooks).select("node", "target")
         groups = _renamed(groups, "group_id", merged)
         edges = materialize(_edges(_renamed(_renamed(edges, "a", merged), "b", merged)))

@@ -117,7 +117,7 @@ def employee_peers(employees: DataFrame) -> DataFrame:
     one row per employee, and suits very large teams better.
     """
     members = employees.select("manager_id", "employee_id", "name").dropna(subset="manager_id")
-    # Sorting before the partners are unpacked keeps the pairs themselves out of every shuffle.
+    # Sorting before the partners are unpacked handles one row per tile, not one per pair.
     return (
         with_partners(members, "manager_id", "employee_id")
         .orderBy("manager_id", "member.employee_id")

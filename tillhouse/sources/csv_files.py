@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import lookup
 
-# Left to itself, Spark trims spaces and escapes quotes with a backslash.
+# Left to itself, Spark trims spaces, escapes quotes with a backslash and drops quoted NULs.
 DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
