@@ -84,7 +84,7 @@ def load_files(data, sheet_rows):
     keys, stock = keys_of(data), stock_of(data)
     taken = {v for name, t in KEYED.items() for row in data[name] for v in unique_values(t, row)}
 
-    def judge(target, rows):
+    def decide(target, rows):
         if target not in KEYED:
             return "unknown_table", 0, []
         table = KEYED[target]
@@ -106,7 +106,7 @@ def load_files(data, sheet_rows):
         return "loaded", units, records
 
     for (file_id, target), rows in sorted(files.items()):
-        yield file_id, target, len(rows), *judge(target, rows)
+        yield file_id, target, len(rows), *decide(target, rows)
 
 
 def load_uploaded_files(data):

@@ -95,7 +95,7 @@ def _numbered(spark: SparkSession, files: DataFrame) -> DataFrame:
 def _load(
     step: Step, rows: DataFrame, tables: Sequence[Table], file_names: DataFrame | None = None
 ) -> None:
-    """Judge the files of ``rows``, which ``read_rows`` read for ``tables``, and append the good."""
+    """Decide each file of ``rows``, as ``read_rows`` gave them, and append those that load."""
     rows = materialize(rows.drop("names", "faults"))
     sound = rows.where("reason IS NULL")
     # Only tables that a well-formed row is aimed at, nine at most, are read and appended to.

@@ -1,4 +1,4 @@
-"""Loads that judge rows one by one, or all together, regardless of the files they came in."""
+"""Loads that accept rows one by one, or all together, regardless of the files they came in."""
 
 from __future__ import annotations
 
@@ -90,7 +90,7 @@ def load_rows_if_absent(
     sheets = aimed_at(sheets, *MASTER_TABLES)
     uploaded = sheets.select("row_id", "target_table", "header", "cells")
     rows = materialize(read_rows(uploaded, MASTER_TABLES, business_date).drop("names", "faults"))
-    outcomes = step.record("outcomes", _judge_new_rows(step, rows))
+    outcomes = step.record("outcomes", _decide_new_rows(step, rows))
     faulty = outcomes.where("outcome IN ('invalid', 'conflict', 'orphan')")
     step.report("quarantine", sheets.join(faulty.select("row_id", "outcome", "reason"), "row_id"))
     if strict and not faulty.isEmpty():
@@ -100,7 +100,7 @@ def load_rows_if_absent(
         step.append(table.name, typed_rows(inserted, table))
 
 
-def _judge_new_rows(step: Step, rows: DataFrame) -> DataFrame:
+def _decide_new_rows(step: Step, rows: DataFrame) -> DataFrame:
     """Each row's outcome, found on the narrow list of the values that the rows mention."""
     mentioned = mentions(rows.where("reason IS NULL"), MASTER_TABLES, "row_id", "target_table")
     mentioned = materialize(

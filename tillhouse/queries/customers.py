@@ -16,7 +16,7 @@ from tillhouse.schema import CUSTOMERS
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.requests import deliveries_of, requests_of
 
-# Models learn from the orders before this day, which leaves a year to judge them on.
+# Models learn from the orders before this day, which leaves a year to test them on.
 TRAINING_CUTOFF = date(2025, 1, 1)
 
 

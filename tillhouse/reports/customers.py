@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import years_before
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.text import digits, fold, label_missing
-from tillhouse.operators.joins import lookup, salted_lookup, without
+from tillhouse.operators.joins import salted_lookup, without
 from tillhouse.operators.links import connected_groups
 from tillhouse.scratch import materialize
 
@@ -134,20 +134,17 @@ def duplicate_customer_groups(customers: DataFrame) -> DataFrame:
     Each account is tied to the lowest id that shares a contact with it, not to every other one,
     so a placeholder address on a third of all accounts costs one link per account.
     """
-    contact = ["channel", "contact"]
-    contacts = materialize(
-        customers.select(
-            "customer_id", F.posexplode(F.array(fold("email"), digits("phone"))).alias(*contact)
-        ).where("contact != ''")
-    )
+    # A letter in front keeps an email apart from a phone with the same digits.
+    tagged = F.array(F.concat(F.lit("e"), fold("email")), F.concat(F.lit("p"), digits("phone")))
+    contacts = customers.select("customer_id", F.explode(tagged).alias("contact"))
+    contacts = materialize(contacts.where("length(contact) > 1"))
     shared = (
-        contacts.groupBy(*contact)
-        .agg(F.min("customer_id").alias("b"), F.count("*").alias("accounts"))
+        contacts.groupBy("contact")
+        .agg(F.min("customer_id").alias("lowest_id"), F.count("*").alias("accounts"))
         .where("accounts > 1")
     )
-    links = lookup(contacts, shared, contact, "inner").selectExpr("customer_id AS a", "b")
-    groups = connected_groups(links)
+    links = salted_lookup(contacts, shared, "contact", "inner", spread_by="customer_id")
+    groups = connected_groups(links.selectExpr("customer_id AS a", "lowest_id AS b"))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(groups, sizes, "group_id", "inner").selectExpr(
-        "node AS customer_id", "group_id", "group_size"
-    )
+    sized = salted_lookup(groups, sizes, "group_id", "inner", spread_by="node")
+    return sized.selectExpr("node AS customer_id", "group_id", "group_size")

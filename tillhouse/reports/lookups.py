@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, matching, probe
+from tillhouse.operators.joins import probe, salted_lookup
 from tillhouse.schema import CUSTOMERS, STORE_ORDERS
 from tillhouse.sources.requests import CUSTOMER_DETAILS
 
@@ -18,10 +18,12 @@ def rows_with(rows: DataFrame, column: str, wanted: Wanted) -> DataFrame:
     """The rows whose ``column`` is a wanted value, once each.
 
     One value or a short list becomes a filter that reaches the scan. A DataFrame with that
-    column, of any size, becomes a semi join.
+    column, of any size, becomes a semi join. The first column of ``rows`` is its key.
     """
     if isinstance(wanted, DataFrame):
-        return matching(rows, wanted, column).select(*rows.columns)
+        values = wanted.select(column).distinct()
+        found = salted_lookup(rows, values, column, "left_semi", spread_by=rows.columns[0])
+        return found.select(*rows.columns)
     return rows.where(F.col(column).isin([wanted] if isinstance(wanted, int | str) else [*wanted]))
 
 
@@ -51,10 +53,8 @@ def find_customers_by_name(customers: DataFrame, requests: DataFrame) -> DataFra
     """Answer each request (request_id, name) with the number of namesakes and the first by id."""
     asked = requests.select("request_id", "name")
     first = F.min_by(F.struct(*CUSTOMERS.columns), "customer_id")
-    namesakes = (
-        matching(customers, asked, "name")
-        .groupBy("name")
-        .agg(F.count("*").alias("match_count"), first.alias("first"))
+    namesakes = customers.groupBy("name").agg(
+        F.count("*").alias("match_count"), first.alias("first")
     )
-    answers = lookup(asked, namesakes, "name").fillna(0, "match_count")
+    answers = probe(asked, namesakes, "name", "found").fillna(0, "match_count")
     return answers.select("request_id", "match_count", "first.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import years_before
 from tillhouse.functions.money import TOTAL, or_zero
-from tillhouse.operators.joins import flag_found, lookup
+from tillhouse.operators.joins import flag_found, matching, salted_lookup
 from tillhouse.operators.links import MISSING, RING, ROOT, find_rings, follow_links, subtree_totals
 from tillhouse.operators.pairs import with_partners
 from tillhouse.scratch import materialize
@@ -37,7 +37,7 @@ def employee_hierarchy(employees: DataFrame) -> DataFrame:
     Employees that no top manager reaches are left to ``unreachable_employees``.
     """
     return (
-        employees.join(_levels(employees), "employee_id")
+        _placed(employees)
         .select("employee_id", "name", "role", "manager_id", "level")
         .orderBy("level", "employee_id")
     )
@@ -49,12 +49,11 @@ def unreachable_employees(employees: DataFrame) -> DataFrame:
     That id is the manager who isn't stored ('lost_manager'), or the lowest id of the ring that
     they are in ('in_ring') or report into ('below_ring').
     """
-    chains = follow_links(_links(employees))
+    chains = _with_chains(employees.select("employee_id", "manager_id"))
     lost = chains.where(F.col("ending") == MISSING).selectExpr(
-        "node AS employee_id", "'lost_manager' AS cause", "target AS culprit_id"
+        "employee_id", "'lost_manager' AS cause", "target AS culprit_id"
     )
-    circling = _links(employees).join(chains.where(F.col("ending") == RING), "node", "left_semi")
-    ringed = find_rings(circling).selectExpr(
+    ringed = find_rings(_links(chains.where(F.col("ending") == RING))).selectExpr(
         "node AS employee_id",
         "if(in_ring, 'in_ring', 'below_ring') AS cause",
         "ring_id AS culprit_id",
@@ -65,9 +64,7 @@ def unreachable_employees(employees: DataFrame) -> DataFrame:
 def manager_team_totals(employees: DataFrame) -> DataFrame:
     """Headcount, payroll and depth of everyone below each employee of the hierarchy."""
     placed = materialize(
-        employees.join(_levels(employees), "employee_id", "left_semi").selectExpr(
-            "employee_id AS node", "manager_id AS parent", "salary"
-        )
+        _placed(employees).selectExpr("employee_id AS node", "manager_id AS parent", "salary")
     )
     direct = placed.groupBy(F.col("parent").alias("node")).agg(
         F.count("*").alias("team_size"), F.sum("salary").cast(TOTAL).alias("team_salary")
@@ -104,7 +101,7 @@ def hierarchy_after_deletions(employees: DataFrame, leavers: DataFrame) -> DataF
             "manager_gone",
         ).selectExpr("employee_id", "if(manager_gone, NULL, manager_id) AS manager_id")
     )
-    before, after = map_concurrently(employees.sparkSession, _levels, [employees, remaining])
+    before, after = map_concurrently(employees.sparkSession, _placed, [employees, remaining])
     before = before.selectExpr("employee_id", "level AS level_before")
     after = after.selectExpr("employee_id", "level AS level_after", "root_id")
     return remaining.join(before, "employee_id", "left").join(after, "employee_id", "left")
@@ -137,13 +134,31 @@ def team_rosters(employees: DataFrame) -> DataFrame:
     """Each employee who has a manager, with the number of peers under that manager."""
     peers = employees.groupBy("manager_id").agg((F.count("*") - 1).alias("peer_count"))
     members = employees.select("manager_id", "employee_id", "name")
-    return lookup(members, peers, "manager_id", "inner").orderBy("manager_id", "employee_id")
+    counted = salted_lookup(members, peers, "manager_id", "inner", spread_by="employee_id")
+    return counted.orderBy("manager_id", "employee_id")
 
 
 def _links(employees: DataFrame) -> DataFrame:
     return employees.selectExpr("employee_id AS node", "manager_id AS parent")
 
 
-def _levels(employees: DataFrame) -> DataFrame:
-    rooted = follow_links(_links(employees)).where(F.col("ending") == ROOT)
-    return rooted.selectExpr("node AS employee_id", "int(distance) AS level", "target AS root_id")
+def _with_chains(employees: DataFrame) -> DataFrame:
+    """Add how each chain of managers ends, its ``target``, and the ``level`` below that.
+
+    Only managers climb. Everyone else takes one step to theirs, which leaves out most rows.
+    """
+    links = _links(employees)
+    managers = materialize(matching(links, links.selectExpr("parent AS node"), "node"))
+    above = follow_links(managers).withColumnRenamed("node", "manager_id")
+    return salted_lookup(employees, above, "manager_id", "left", "employee_id").selectExpr(
+        *employees.columns,
+        f"if(manager_id IS NULL, '{ROOT}', coalesce(ending, '{MISSING}')) AS ending",
+        "coalesce(target, manager_id, employee_id) AS target",
+        "if(manager_id IS NULL, 0, int(coalesce(distance, 0)) + 1) AS level",
+    )
+
+
+def _placed(employees: DataFrame) -> DataFrame:
+    """The employees that a top manager reaches, with their ``level`` and ``root_id``."""
+    rooted = _with_chains(employees).where(F.col("ending") == ROOT)
+    return rooted.withColumnRenamed("target", "root_id")
