@@ -124,6 +124,19 @@ def test_a_hot_customer_is_spread_in_every_kind_of_join(spark, hot_orders, plan_
     assert rows_of_busiest_task(joined) < 10_000
 
 
+@pytest.mark.parametrize("threshold, salted", [("10MB", False), ("1k", True), ("-1", True)])
+def test_a_table_that_will_be_broadcast_is_not_salted(
+    spark, tmp_path, configure, plan_of, threshold, salted
+):
+    folder = str(tmp_path / "all customers")
+    spark.range(5000).toDF("customer_id").write.parquet(folder)
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    orders = spark.range(100).selectExpr("id AS order_id", "7L AS customer_id")
+    joined = salted_lookup(orders, spark.read.parquet(folder), "customer_id", "inner", "order_id")
+    assert ("salt#" in plan_of(joined)) == salted
+    assert joined.count() == 100
+
+
 def rows_of_busiest_task(result):
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return max(Counter(tasks.to_pylist()).values())

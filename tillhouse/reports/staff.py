@@ -88,11 +88,7 @@ def hierarchy_after_deletions(employees: DataFrame, leavers: DataFrame) -> DataF
 
     The direct reports of a leaver become top managers.
     """
-    gone = materialize(
-        employees.select("employee_id").join(
-            leavers.select("employee_id").distinct(), "employee_id", "left_semi"
-        )
-    )
+    gone = materialize(matching(employees.select("employee_id"), leavers, "employee_id"))
     remaining = materialize(
         flag_found(
             employees.join(gone, "employee_id", "left_anti"),
@@ -101,10 +97,16 @@ def hierarchy_after_deletions(employees: DataFrame, leavers: DataFrame) -> DataF
             "manager_gone",
         ).selectExpr("employee_id", "if(manager_gone, NULL, manager_id) AS manager_id")
     )
-    before, after = map_concurrently(employees.sparkSession, _placed, [employees, remaining])
-    before = before.selectExpr("employee_id", "level AS level_before")
-    after = after.selectExpr("employee_id", "level AS level_after", "root_id")
-    return remaining.join(before, "employee_id", "left").join(after, "employee_id", "left")
+    before, after = map_concurrently(employees.sparkSession, _with_chains, [employees, remaining])
+    rooted = F.col("ending") == ROOT
+    levels_before = before.where(rooted).selectExpr("employee_id", "level AS level_before")
+    return after.join(levels_before, "employee_id", "left").select(
+        "employee_id",
+        "manager_id",
+        "level_before",
+        F.when(rooted, F.col("level")).alias("level_after"),
+        F.when(rooted, F.col("target")).alias("root_id"),
+    )
 
 
 def employee_peers(employees: DataFrame) -> DataFrame:
