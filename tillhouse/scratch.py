@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what ``materialize`` writes inside the block once the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what ``materialize`` writes inside the block once the block ends.
+
+    The block is handed a ``materialize`` for the results that must outlast it.
+    """
+    outside = copy_context()
     folder = TemporaryFolder(spark, shared_folder(spark))
     token = _scope.set(folder)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _scope.reset(token)
         folder.remove()

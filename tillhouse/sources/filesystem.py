@@ -11,6 +11,7 @@ from typing import IO
 from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -81,10 +82,20 @@ def task_output(path: str) -> Iterator[IO[bytes]]:
     The file gets its name only once it is complete, so a retried or speculative task replaces
     it whole, and a lost executor leaves nothing but a hidden draft.
     """
-    files, final = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+    files, final = _locate(path)
     folder = posixpath.dirname(final)
     draft = f"{folder}/.{uuid4().hex}.draft"
     files.create_dir(folder)
     with files.open_output_stream(draft) as target:
         yield target
     files.move(draft, final)
+
+
+def task_input(path: str) -> NativeFile:
+    """Open one file for range reads from inside a task, by a path that has a scheme."""
+    files, name = _locate(path)
+    return files.open_input_file(name)
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
