@@ -1,7 +1,8 @@
 """The terms of texts: their words in lower case, and the words' stems.
 
 Here a word is a run of letters, marks and digits. Its stem is its first four characters and a
-hyphen, which lets unseen inflections match in any language.
+hyphen, which lets unseen inflections match in any language. A stem's repeats within a text count
+as one more term, with two hyphens, since a stem may be harmless once and telling twice.
 """
 
 from __future__ import annotations
@@ -32,14 +33,15 @@ def all_terms(texts: pa.Array) -> tuple[Postings, pa.Array]:
     """How often each text holds each of its terms, and the terms that the numbers stand for."""
     words, word_of, terms = _split(texts)
     encoded = terms.dictionary_encode()
-    return _tally(words, word_of, encoded.indices.to_numpy()), encoded.dictionary
+    vocabulary = encoded.dictionary
+    return _tally(words, word_of, encoded.indices.to_numpy(), vocabulary), vocabulary
 
 
 def known_terms(texts: pa.Array, vocabulary: pa.Array) -> Postings:
     """How often each text holds each term of ``vocabulary``."""
     words, word_of, terms = _split(texts)
     numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    return _tally(words, word_of[numbers >= 0], numbers[numbers >= 0])
+    return _tally(words, word_of[numbers >= 0], numbers[numbers >= 0], vocabulary)
 
 
 def _split(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
@@ -52,15 +54,20 @@ def _split(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
     lengths = pc.utf8_length(whole).to_numpy()
     present, stemmed = lengths > 0, lengths >= STEM_LENGTH
     stems = pc.utf8_slice_codeunits(whole.filter(stemmed), 0, STEM_LENGTH)
-    terms = pa.concat_arrays([whole.filter(present), pc.binary_join_element_wise(stems, "-", "")])
-    return words, np.concatenate([word_of[present], word_of[stemmed]]), terms
+    marked = (pc.binary_join_element_wise(stems, mark, "") for mark in ("-", "--"))
+    terms = pa.concat_arrays([whole.filter(present), *marked])
+    return words, np.concatenate([word_of[present], word_of[stemmed], word_of[stemmed]]), terms
 
 
-def _tally(words: Words, word_of: np.ndarray, numbers: np.ndarray) -> Postings:
+def _tally(
+    words: Words, word_of: np.ndarray, numbers: np.ndarray, vocabulary: pa.Array
+) -> Postings:
     per_word = np.bincount(word_of, minlength=len(words.vocabulary))
     by_word = numbers[np.argsort(word_of, kind="stable")]
     lengths = per_word[words.ids]
     terms = by_word[ranges(offsets_of(per_word)[words.ids], lengths)]
     pairs = np.sort(np.repeat(owners(words.counts), lengths) << 32 | terms)
     runs = run_offsets(pairs)
-    return Postings(pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs))
+    rows, terms = np.divmod(pairs[runs[:-1]], 1 << 32)
+    counts = np.diff(runs) - pc.ends_with(vocabulary, "--").to_numpy(zero_copy_only=False)[terms]
+    return Postings(rows[counts > 0], terms[counts > 0], counts[counts > 0])

@@ -2,8 +2,8 @@
 
 Texts are TF-IDF vectors, with document frequencies from the whole corpus. Over all terms, cosine
 measures topic and language, and two insults vanish among a thousand other words. So the vectors
-span the terms that the labels show to matter: those that are significantly more common in toxic
-examples, and are among the most telling terms of one of them.
+span the terms that the labels show to matter: those found mostly in toxic examples, significantly
+so, that are among the most telling terms of one of them.
 
 Every text finds its exact nearest examples in a block-max index. They vote with their squared
 cosine, and Platt scaling turns the votes into a probability. It is fitted leave-one-out on a fifth
@@ -32,9 +32,10 @@ from tillhouse.llm.frames import labelled_sample, workspace
 from tillhouse.llm.terms import all_terms, known_terms
 from tillhouse.scratch import materialize
 
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
-_TERMS_PER_EXAMPLE = 4
+# The likelihood-ratio statistic that chance exceeds once in a hundred times.
+_SIGNIFICANT = 6.63
+_LEAST_TOXIC_SHARE = 2 / 3
+_TERMS_PER_EXAMPLE = 8
 # Both sides start with this vote, so that distant neighbours say little.
 _PRIOR_VOTE = 1.0
 _SCORES = (
@@ -153,7 +154,7 @@ def _significant_terms(examples: DataFrame, limit: int) -> pa.Array:
         .mapInArrow(tally, "term string, seen bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-        .where((share > prior) & (2 * seen * divergence > _SIGNIFICANT))
+        .where((share >= max(prior, _LEAST_TOXIC_SHARE)) & (2 * seen * divergence > _SIGNIFICANT))
         .orderBy(surely.desc(), "term")
         .limit(limit)
     )
