@@ -144,7 +144,7 @@ def _significant_terms(examples: DataFrame, limit: int) -> pa.Array:
             yield pa.record_batch([terms, *tallies], ["term", "seen", "toxic"])
 
     prior = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-    seen, share = F.col("seen"), F.col("toxic") / F.col("seen")
+    seen, share = F.col("seen"), F.try_divide("toxic", "seen")
     divergence = share * F.ln(share / prior) + F.zeroifnull(
         (1 - share) * F.ln((1 - share) / (1 - prior))
     )
