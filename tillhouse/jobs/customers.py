@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.admission import refused_tickets
-from tillhouse.operators.joins import lookup, matching, probe, shared_keys, without
+from tillhouse.operators.joins import matching, probe, salted_lookup, shared_keys, without
 from tillhouse.operators.ordering import assign_keys, highest_key
 from tillhouse.operators.rows import last_per_key, latecomers, rule_out, union_all, upsert
 from tillhouse.schema import CUSTOMERS
@@ -94,7 +94,8 @@ def _last_id(step: Step, id_floor: int) -> int:
 def _decide_deletes(stored: Tables, requests: DataFrame) -> DataFrame:
     screened = _with_unknown(requests, stored.read("customers"))
     buyers = shared_keys(stored.read("store_orders"), requests, "customer_id")
-    return rule_out(screened, buyers, "customer_id", "has_orders").fillna("deleted", "outcome")
+    decided = rule_out(screened, buyers, "customer_id", "has_orders", spread_by="request_id")
+    return decided.fillna("deleted", "outcome")
 
 
 def _decide_additions(customers: DataFrame, requests: DataFrame, start_after: int) -> DataFrame:
@@ -102,7 +103,8 @@ def _decide_additions(customers: DataFrame, requests: DataFrame, start_after: in
         "request_id", *CUSTOMER_DETAILS, F.when(~has_valid_details(), "invalid").alias("outcome")
     )
     wanted = _contacts(requests, "request_id")
-    taken = matching(wanted, shared_keys(_contacts(customers), wanted, _CONTACT), _CONTACT)
+    held = shared_keys(_contacts(customers), wanted, _CONTACT)
+    taken = matching(wanted, held, _CONTACT, spread_by="request_id")
     screened = materialize(rule_out(requests, taken, "request_id", "conflict"))
     claims = _contacts(screened.where("outcome IS NULL"), "request_id")
     claims = claims.selectExpr("*", "1L AS amount", "1L AS capacity")
@@ -123,7 +125,7 @@ def _decide_updates(customers: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*_CONTACT)
         .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
     )
-    taken = lookup(wanted, holders, _CONTACT, "inner").where(
+    taken = salted_lookup(wanted, holders, _CONTACT, "inner", "request_id").where(
         "lowest != customer_id OR highest != customer_id"
     )
     screened = materialize(rule_out(asked, taken, "request_id", "taken"))
@@ -142,7 +144,7 @@ def _updated(customers: DataFrame, decided: DataFrame) -> DataFrame:
 
 def _with_unknown(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``outcome``: 'unknown' if the request's customer isn't stored, else null."""
-    found = probe(requests, customers.select("customer_id"), "customer_id", "found")
+    found = probe(requests, customers.select("customer_id"), "customer_id", "found", "request_id")
     return found.withColumn("outcome", F.when(~F.col("found"), "unknown")).drop("found")
 
 

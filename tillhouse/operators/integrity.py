@@ -5,12 +5,13 @@ A violation is a row of (table_name, rule, column_name, row_key).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, matching, salted_lookup
+from tillhouse.operators.joins import matching, salted_lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.schema import ID, TIMESTAMP, Field, Table, table_named
 from tillhouse.sources.extracts import Tables
@@ -21,13 +22,15 @@ def row_key(table: Table) -> Column:
     return (F.col(table.key) if table.key else F.lit(None)).try_cast(ID).alias("row_key")
 
 
-def apply_defaults(rows: DataFrame, table: Table, business_date: date) -> DataFrame:
+def apply_defaults(
+    rows: DataFrame, table: Table, business_date: date, keep: Sequence[str] = ()
+) -> DataFrame:
     """Arrange ``rows`` as the table's columns, giving omitted ones their default or null.
 
     Dates default to ``business_date`` and timestamps to now, but an explicit null stays null.
-    Names ignore case; an unknown or repeated one is an error.
+    Names ignore case; an unknown or repeated one is an error, unless it is one to ``keep``.
     """
-    given = [name.lower() for name in rows.columns]
+    given = [name.lower() for name in rows.columns if name not in keep]
     if len(set(given) & set(table.columns)) != len(given):
         raise ValueError(f"{rows.columns} are not distinct columns of {table.name}")
 
@@ -36,7 +39,7 @@ def apply_defaults(rows: DataFrame, table: Table, business_date: date) -> DataFr
         default = today if field.defaults_to_today else F.lit(None).cast(field.type)
         return (F.col(field.name) if field.name in given else default).alias(field.name)
 
-    return rows.select(*map(column, table.fields))
+    return rows.select(*keep, *map(column, table.fields))
 
 
 def conform_types(rows: DataFrame, table: Table) -> DataFrame:
@@ -70,7 +73,8 @@ def repeated_rows(rows: DataFrame, column: str, beside: DataFrame | None = None)
     values = rows.select(column)
     if beside is not None:
         values = values.unionByName(matching(beside.select(column), values, column))
-    return lookup(rows, values.groupBy(column).count().where("count > 1"), column, "left_semi")
+    repeated = values.groupBy(column).count().where("count > 1")
+    return salted_lookup(rows, repeated, column, "left_semi", spread_by=rows.columns[:2])
 
 
 def orphan_rows(rows: DataFrame, field: Field, parents: DataFrame) -> DataFrame:

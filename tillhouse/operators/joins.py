@@ -1,9 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds much of the table.
 
-There are two defences. Joins from the fact tables salt their hottest keys. And every join here
-has the one shape in which adaptive execution can split a large partition: a shuffle of its own on
-both sides, with nothing after it that counts on its partitioning. A plain join loses that shape
-when it meets a per-key aggregate, or is grouped by its key next.
+Rows whose keys are unique, or nearly so, take a plain join. Where a key may be hot, the caller
+names columns to ``spread_by``, and the rows of the hottest keys are dealt out over all tasks.
 
 Nothing hints a broadcast. Spark broadcasts a side only if its size is below the threshold.
 """
@@ -31,36 +29,31 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` that has one row per key."""
-    keys = key_list(on)
-    return _detached(rows.join(_detached(table, keys), keys, how), keys)
-
-
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str,
+    on: Keys,
     how: str,
-    spread_by: str,
+    spread_by: Keys | None,
     sampled: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``lookup`` that deals each hot key's rows out over all tasks, by a hash of ``spread_by``.
+    """Join ``rows`` to a ``table`` with few rows per key, spreading each hot key by a hash.
 
-    Only the table's rows for those keys are repeated. Finding them takes a pass over the key
-    column of ``rows``, or of ``sampled`` if that has the same keys and is cheaper to read. The
-    pass is skipped if the table's files are so small that it will be broadcast.
+    Only the table's rows for those keys are repeated. Finding them takes a pass over the keys
+    of ``rows``, or of ``sampled`` if that has the same keys and is cheaper to read. The pass is
+    skipped if the table's files are so small that it will be broadcast.
     """
-    spark = rows.sparkSession
-    if not files_exceed(spark, table.inputFiles(), broadcast_limit(spark)):
-        return lookup(rows, table, on, how)
-    keys = (rows if sampled is None else sampled).select(on).sample(_SAMPLE_FRACTION, seed=0)
-    hot = F.col(on).isin(keys.freqItems([on], HOT_SHARE).first()[0]) | F.col(on).isNull()
+    spark, keys = rows.sparkSession, key_list(on)
+    if not spread_by or not files_exceed(spark, table.inputFiles(), broadcast_limit(spark)):
+        return rows.join(table, keys, how)
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    sample = (rows if sampled is None else sampled).select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+    hot = digest.isin(sample.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     salts = 4 * task_count(spark)
-    own_salt = F.when(hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    own_salt = F.when(hot, F.pmod(F.hash(*key_list(spread_by)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     rows, table = rows.withColumn("salt", own_salt), table.withColumn("salt", every_salt)
-    return rows.join(table, [on, "salt"], how).drop("salt")
+    return rows.join(table, [*keys, "salt"], how).drop("salt")
 
 
 def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -73,14 +66,18 @@ def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
-def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+def matching(
+    rows: DataFrame, others: DataFrame, on: Keys, spread_by: Keys | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``others``, however often."""
-    return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_semi")
+    return salted_lookup(rows, others.select(*key_list(on)).distinct(), on, "left_semi", spread_by)
 
 
-def without(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+def without(
+    rows: DataFrame, others: DataFrame, on: Keys, spread_by: Keys | None = None
+) -> DataFrame:
     """The rows whose key doesn't occur in ``others``. A null key occurs nowhere."""
-    return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_anti")
+    return salted_lookup(rows, others.select(*key_list(on)).distinct(), on, "left_anti", spread_by)
 
 
 def shared_keys(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
@@ -88,21 +85,22 @@ def shared_keys(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return matching(rows.select(*key_list(on)).distinct(), others, on)
 
 
-def flag_found(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:
+def flag_found(
+    rows: DataFrame, table: DataFrame, on: Keys, flag: str, spread_by: Keys | None = None
+) -> DataFrame:
     """Add a boolean ``flag``: whether ``table``, which has one row per key, holds the row's key."""
     found = table.select(*key_list(on), F.lit(True).alias(flag))
-    return lookup(rows, found, on).withColumn(flag, F.col(flag).isNotNull())
+    joined = salted_lookup(rows, found, on, "left", spread_by)
+    return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def probe(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:
-    """A left ``lookup`` with a found ``flag``, for when ``rows`` is the smaller side.
+def probe(
+    rows: DataFrame, table: DataFrame, on: Keys, flag: str, spread_by: Keys | None = None
+) -> DataFrame:
+    """A left join with a found ``flag``, for when ``rows`` is the smaller side.
 
     The table is first narrowed to the wanted keys, so a small batch doesn't shuffle all of it.
     """
     wanted = matching(table, rows, on).withColumn(flag, F.lit(True))
-    return lookup(rows, wanted, on).withColumn(flag, F.col(flag).isNotNull())
-
-
-def _detached(frame: DataFrame, keys: list[str]) -> DataFrame:
-    # greatest(k, k) is k, but the planner no longer regards the rows as partitioned by it.
-    return frame.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+    joined = salted_lookup(rows, wanted, on, "left", spread_by)
+    return joined.withColumn(flag, F.col(flag).isNotNull())

@@ -2,17 +2,20 @@
 
 Each pass replaces a node's pointer with its pointer's pointer, several times over, so the passes
 grow with the logarithm of the depth. The state is always one row per node: no path is ever
-listed, and a parent with very many children is an ordinary hot join key.
+listed, and a parent with very many children is a hot join key, which is salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_found, lookup
+from tillhouse.operators.joins import flag_found, matching, salted_lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.scratch import materialize
 
@@ -24,6 +27,8 @@ RING = "ring"
 # Every pass multiplies the distance covered by this factor, with one join less than it.
 STRIDE = 4
 
+_BATCHES_AT_ONCE = 50
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow every chain of ``links`` (node, parent), which has one row per node, to its end.
@@ -55,7 +60,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
     # A node that has arrived looks itself up rather than its root, which would be a hot key.
     via = F.expr("if(ending IS NULL, target, node)")
-    return lookup(climbing.withColumn("via", via), pointers, "via").selectExpr(
+    return salted_lookup(climbing.withColumn("via", via), pointers, "via", "left", "node").selectExpr(
         "node",
         f"coalesce(ending, if(next_target IS NULL, '{MISSING}', next_ending)) AS ending",
         "if(ending IS NULL, coalesce(next_target, target), target) AS target",
@@ -66,22 +71,34 @@ def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
 def find_rings(links: DataFrame) -> DataFrame:
     """Name the ring behind each of ``links`` (node, parent), whose chains all run into rings.
 
-    Returns node, ``ring_id`` (the ring's lowest node) and whether the node is ``in_ring``.
+    Returns node, ``ring_id`` (the ring's lowest node) and whether the node is ``in_ring``. Only
+    parents walk, and after each pass only those on which a walk has ended. Once that leaves them
+    all, they are the members of the rings.
     """
-    walks = materialize(links.selectExpr("node", "parent AS target", "node AS lowest"))
-    node_count, steps = walks.count(), 1
-    while steps < node_count:
-        pointers = walks.toDF("target", "next_target", "next_lowest")
+    parents = materialize(_pointed_at(links))
+    walks, size, size_before = parents, parents.count(), None
+    while size != size_before:
+        pointers = walks.toDF("parent", "next_parent")
         for _ in range(STRIDE - 1):
-            walks = lookup(walks, pointers, "target").selectExpr(
-                "node", "next_target AS target", "least(lowest, next_lowest) AS lowest"
+            walks = salted_lookup(walks, pointers, "parent", "inner", "node").selectExpr(
+                "node", "next_parent AS parent"
             )
-        walks, steps = materialize(walks), steps * STRIDE
-    # A walk as long as there are nodes ends on its ring, and one that began there has circled it.
-    ring_ids = walks.selectExpr("node AS target", "lowest AS ring_id")
-    members = walks.selectExpr("target AS node").distinct()
-    named = lookup(walks, ring_ids, "target").select("node", "ring_id")
-    return flag_found(named, members, "node", "in_ring")
+        walks = materialize(_pointed_at(walks))
+        size, size_before = walks.count(), size
+    grouped = materialize(
+        parents.join(connected_groups(parents.toDF("a", "b")), "node", "left").selectExpr(
+            "node", "coalesce(group_id, node) AS group_id"
+        )
+    )
+    ring_ids = grouped.join(walks, "node").groupBy("group_id").agg(F.min("node").alias("ring_id"))
+    above = salted_lookup(grouped, ring_ids, "group_id", "inner", "node")
+    above = above.selectExpr("node AS parent", "ring_id")
+    named = salted_lookup(links, above, "parent", "inner", "node").select("node", "ring_id")
+    return flag_found(named, walks, "node", "in_ring")
+
+
+def _pointed_at(links: DataFrame) -> DataFrame:
+    return matching(links, links.selectExpr("parent AS node"), "node")
 
 
 def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -98,7 +115,7 @@ def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
         climbing = totals.withColumn("receivers", F.array("node"))
         for _ in range(STRIDE - 1):
             climbing = (
-                lookup(climbing, pointers, "parent")
+                salted_lookup(climbing, pointers, "parent", "left", "node")
                 .withColumn("receivers", F.expr("concat(receivers, array(parent))"))
                 .drop("parent")
                 .withColumnRenamed("next_parent", "parent")
@@ -122,25 +139,46 @@ def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
 def connected_groups(pairs: DataFrame) -> DataFrame:
     """Return node and ``group_id``, the lowest node connected to it through ``pairs`` (a, b).
 
-    Nodes that are paired only with themselves are left out. Every node hooks onto its lowest
+    Nodes that are paired only with themselves are left out. In a pass, every task first reduces
+    the edges that it holds to stars. Unless those fit together, each node hooks onto its lowest
     neighbour, the hooks are followed to their ends, and each tree becomes one node of the next
     pass. The nodes that still have a neighbour halve at least every second pass.
     """
-    edges = materialize(_edges(pairs))
-    groups = edges.selectExpr("explode(array(a, b)) AS node").distinct()
-    groups = groups.withColumn("group_id", F.col("node"))
-    while not edges.isEmpty():
-        hooks = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
-        merged = follow_links(hooks).select("node", "target")
-        groups = _renamed(groups, "group_id", merged)
-        edges = materialize(_edges(_renamed(_renamed(edges, "a", merged), "b", merged)))
-    return materialize(groups.select("node", "group_id"))
+    merges = []
+    while True:
+        stars = materialize(_edges(pairs).mapInArrow(_stars, "a bigint, b bigint"))
+        hooks = stars.groupBy("a").agg(F.min("b").alias("parent"), F.max("b").alias("highest"))
+        hooks = materialize(hooks.withColumnRenamed("a", "node"))
+        if hooks.where("parent < highest").isEmpty():
+            break
+        merges.append(follow_links(hooks.where("parent < node")).select("node", "target"))
+        pairs = _renamed(_renamed(stars, "a", merges[-1]), "b", merges[-1])
+    groups = hooks.selectExpr("node", "parent AS target")
+    for merged in reversed(merges):
+        groups = materialize(_renamed(merged, "target", groups).unionByName(groups))
+    founders = groups.select("target", "target").distinct()
+    return groups.where("target < node").union(founders).toDF("node", "group_id")
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
-    return pairs.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    ends = "bigint(greatest(a, b)) AS a", "bigint(least(a, b)) AS b"
+    return pairs.where("a != b").selectExpr(*ends).distinct()
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair every node of a few batches of edges with the lowest one that they connect it to."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        ends = np.hstack([[batch["a"].to_numpy(), batch["b"].to_numpy()] for batch in some])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends[:, lowest[ends[0]] != lowest[ends[1]]]]
+        yield pa.record_batch({"a": nodes, "b": nodes[lowest]})
 
 
 def _renamed(rows: DataFrame, column: str, new_names: DataFrame) -> DataFrame:
-    joined = lookup(rows, new_names.toDF(column, "new_name"), column)
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    joined = salted_lookup(rows, new_names.toDF(column, "new_name"), column, "left", rows.columns)
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)

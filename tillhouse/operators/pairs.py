@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.scratch import materialize
 from tillhouse.session import task_count
 
@@ -21,23 +21,44 @@ def with_partners(
     is hashed by ``key`` into tiles of about ``tile_size``, and each pair of tiles is its own piece
     of work, so no task holds a whole group. ``members`` is read more than once.
     """
+    squares = _squares(members, group, key, tile_size, upper_half=False)
+    return squares.selectExpr(group, "explode(members) AS member", "partners")
+
+
+def unordered_pairs(
+    members: DataFrame, group: str, key: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Return every two different members of a group once, as ``member`` and ``partner``."""
+    squares = _squares(members, group, key, tile_size, upper_half=True)
+    placed = squares.selectExpr("posexplode(members) AS (place, member)", "partners", "diagonal")
+    return placed.selectExpr(
+        "member", "explode(if(diagonal, slice(partners, 1, place), partners)) AS partner"
+    )
+
+
+def _squares(
+    members: DataFrame, group: str, key: str, tile_size: int, upper_half: bool
+) -> DataFrame:
+    """Pairs of a group's tiles, as ``members`` and ``partners``; the same if ``diagonal``."""
     member = F.struct(*(name for name in members.columns if name != group))
     listed = F.sort_array(F.collect_list(member)).alias("members")
     tile_count = F.ceil(F.count("*") / tile_size).alias("tiles")
     large = materialize(members.groupBy(group).agg(tile_count).where("tiles > 1"))
-    small = lookup(members, large, group, "left_anti")
-    squares = small.groupBy(group).agg(listed).withColumn("partners", F.col("members"))
+    small = salted_lookup(members, large, group, "left_anti", spread_by=key)
+    squares = small.groupBy(group).agg(listed).selectExpr("*", "members partners", "true diagonal")
     if not large.isEmpty():
         tiles = materialize(
-            lookup(members, large, group, "inner")
+            salted_lookup(members, large, group, "inner", spread_by=key)
             .groupBy(group, "tiles", F.pmod(F.xxhash64(key), F.col("tiles")).alias("tile"))
             .agg(listed)
         )
         every_tile = "explode(sequence(0L, tiles - 1))"
         rows = tiles.selectExpr(group, "tile AS i", f"{every_tile} AS j", "members")
         columns = tiles.selectExpr(group, f"{every_tile} AS i", "tile AS j", "members AS partners")
+        if upper_half:
+            rows, columns = rows.where("i <= j"), columns.where("i <= j")
         # An explicit count keeps these few but explosive rows from being coalesced into one task.
         place, tasks = [group, "i", "j"], task_count(members.sparkSession)
         tiled = rows.repartition(tasks, *place).join(columns.repartition(tasks, *place), place)
-        squares = squares.unionByName(tiled.drop("i", "j"))
-    return squares.selectExpr(group, "explode(members) AS member", "partners")
+        squares = squares.unionByName(tiled.selectExpr("* EXCEPT (i, j)", "i = j AS diagonal"))
+    return squares

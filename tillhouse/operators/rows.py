@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import Keys, flag_found, key_list, lookup
+from tillhouse.operators.joins import Keys, flag_found, key_list, salted_lookup
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
@@ -40,13 +40,16 @@ def latecomers(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
         .agg(F.min(order).alias("earliest"), F.max(order).alias("latest"))
         .where("earliest < latest")
     )
-    repeated = lookup(rows, firsts, keys, "inner")
+    repeated = salted_lookup(rows, firsts, keys, "inner", spread_by=order)
     return repeated.where(F.col(order) > F.col("earliest")).select(*rows.columns)
 
 
-def rule_out(rows: DataFrame, offenders: DataFrame, keys: Keys, outcome: str) -> DataFrame:
+def rule_out(
+    rows: DataFrame, offenders: DataFrame, keys: Keys, outcome: str, spread_by: Keys | None = None
+) -> DataFrame:
     """Give ``outcome`` to the rows whose key is in ``offenders``, unless they already have one."""
-    flagged = flag_found(rows, offenders.select(*key_list(keys)).distinct(), keys, "offends")
+    offenders = offenders.select(*key_list(keys)).distinct()
+    flagged = flag_found(rows, offenders, keys, "offends", spread_by)
     verdict = F.coalesce("outcome", F.when(F.col("offends"), outcome))
     return flagged.withColumn("outcome", verdict).select(*rows.columns)
 

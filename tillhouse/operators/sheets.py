@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import case_of, conversion_problem, converted
 from tillhouse.functions.text import fold
-from tillhouse.operators.joins import probe
+from tillhouse.operators.joins import probe, within_key_range
 from tillhouse.schema import DATE, INT, KEYED_TABLES, MONEY, Field, Table, table_named
 from tillhouse.scratch import materialize
 from tillhouse.sources.extracts import Tables
@@ -112,7 +112,8 @@ def qualify(sheets: DataFrame, table: Table, stored: Tables, business_date: date
     for field in table.foreign_keys:
         parents = stored.read(field.parent).select(table_named(field.parent).key).toDF(field.name)
         orphan = F.when(F.col(field.name).isNotNull() & ~F.col("found"), f"orphan: {field.name}")
-        judged = probe(rows, parents, field.name, "found")
+        parents = within_key_range(parents, rows, field.name)
+        judged = probe(rows, parents, field.name, "found", spread_by="row_id")
         judged = judged.withColumn("reason", F.coalesce("reason", orphan))
         rows = materialize(judged.select(rows.columns))
     return rows

@@ -45,7 +45,7 @@ def order_history(orders: DataFrame, customer_ids: Wanted) -> DataFrame:
 def find_customers_by_id(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request (request_id, customer_id) with ``found`` and the customer's details."""
     asked = requests.select("request_id", "customer_id")
-    answers = probe(asked, customers, "customer_id", "found")
+    answers = probe(asked, customers, "customer_id", "found", spread_by="request_id")
     return answers.select("request_id", "customer_id", "found", *CUSTOMER_DETAILS)
 
 
@@ -56,5 +56,5 @@ def find_customers_by_name(customers: DataFrame, requests: DataFrame) -> DataFra
     namesakes = customers.groupBy("name").agg(
         F.count("*").alias("match_count"), first.alias("first")
     )
-    answers = probe(asked, namesakes, "name", "found").fillna(0, "match_count")
+    answers = probe(asked, namesakes, "name", "found", "request_id").fillna(0, "match_count")
     return answers.select("request_id", "match_count", "first.*")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import years_before
 from tillhouse.functions.money import line_amount, or_zero
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import with_partners
+from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.pairs import unordered_pairs
 from tillhouse.scratch import materialize
 
 # A product's membership of the baskets that are not expanded has to fit in one 64-bit mask.
@@ -73,11 +73,9 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
         .where(F.col("orders") >= min_orders)
     )
 
-    members = lookup(contents.where("spared_place = 0"), frequent, "product_id", "inner")
+    expanded = contents.where("spared_place = 0")
+    members = materialize(salted_lookup(expanded, frequent, "product_id", "inner", "order_id"))
     pairs = _count_pairs(members).where(F.col("orders_together") >= min_orders)
-    for side in "ab":
-        counts = frequent.select("product_id", "orders").toDF(f"product_{side}", f"orders_{side}")
-        pairs = lookup(pairs, counts, f"product_{side}", "inner")
     lift = f"double(orders_together) * {sizes.count()} / (double(orders_a) * orders_b)"
     return pairs.selectExpr(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", f"{lift} AS lift"
@@ -86,15 +84,17 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
 
 def _count_pairs(members: DataFrame) -> DataFrame:
     """The baskets that two products share: those in ``members``, plus the spared ones."""
-    members = members.select("order_id", "product_id", "in_spared")
-    together = F.expr("count(*) + max(bit_count(member.in_spared & partner.in_spared))")
+    members = members.select("order_id", "product_id", "orders", "in_spared")
+    in_order = "member.product_id < partner.product_id"
     return (
-        with_partners(members, "order_id", "product_id")
-        .selectExpr("member", "explode(partners) AS partner")
-        .where("member.product_id < partner.product_id")
-        .groupBy(
-            F.col("member.product_id").alias("product_a"),
-            F.col("partner.product_id").alias("product_b"),
+        unordered_pairs(members, "order_id", "product_id")
+        .selectExpr(
+            "least(member.product_id, partner.product_id) AS product_a",
+            "greatest(member.product_id, partner.product_id) AS product_b",
+            f"if({in_order}, member.orders, partner.orders) AS orders_a",
+            f"if({in_order}, partner.orders, member.orders) AS orders_b",
+            "bit_count(member.in_spared & partner.in_spared) AS spared",
         )
-        .agg(together.alias("orders_together"))
+        .groupBy("product_a", "product_b", "orders_a", "orders_b")
+        .agg(F.expr("count(*) + max(spared) AS orders_together"))
     )

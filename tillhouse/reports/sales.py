@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import MONTHS, in_month, in_year, month_start
 from tillhouse.functions.money import line_amount, or_zero, total
 from tillhouse.functions.text import label_missing
-from tillhouse.operators.joins import lookup, within_key_range
+from tillhouse.operators.joins import salted_lookup, within_key_range
 from tillhouse.operators.lines import with_orders, with_products
 
 
@@ -96,7 +96,7 @@ def monthly_sales_at_list_price(
         .agg(F.sum("quantity").alias("quantity"))
     )
     valued = (
-        lookup(units, products.select("product_id", "price"), "product_id", "inner")
+        units.join(products.select("product_id", "price"), "product_id")
         .groupBy("store_id")
         .agg(F.sum(line_amount()).alias("amount"))
     )
@@ -121,7 +121,7 @@ def monthly_revenue_measures(
         .agg(F.sum(line_amount()).alias("paid"), F.sum(line_amount("list_price")).alias("listed"))
     )
     return (
-        lookup(orders, stores.select("store_id"), "store_id", "left_semi")
+        salted_lookup(orders, stores.select("store_id"), "store_id", "left_semi", "order_id")
         .join(per_order, "order_id", "left")
         .groupBy("store_id", month_start("order_date"))
         .agg(
@@ -180,7 +180,7 @@ def top_products_per_store(
     # Spark applies a rank limit in every map task first, so a large store ships only its leaders.
     ranking = Window.partitionBy("store_id").orderBy(F.desc("units"), "product_id")
     return (
-        lookup(units, product_names(products), "product_id", "inner")
+        units.join(product_names(products), "product_id")
         .withColumn("sales_rank", F.row_number().over(ranking))
         .where(F.col("sales_rank") <= limit)
         .join(stores.select("store_id"), "store_id")

@@ -95,6 +95,7 @@ def hierarchy_after_deletions(employees: DataFrame, leavers: DataFrame) -> DataF
             gone.toDF("manager_id"),
             "manager_id",
             "manager_gone",
+            spread_by="employee_id",
         ).selectExpr("employee_id", "if(manager_gone, NULL, manager_id) AS manager_id")
     )
     before, after = map_concurrently(employees.sparkSession, _with_chains, [employees, remaining])
