@@ -4,139 +4,140 @@ Tickets are served in order. Each claims amounts of several resources, and gets
 them or none, leaving them to later tickets. An order claims stock of its products; a new
 customer claims an email and a phone; an uploaded file claims the keys of its rows.
 
-Whether a ticket is served depends on every ticket before it, yet most verdicts need no replay:
+A resource that covers everything claimed of it can refuse nobody, and drops out. The others tie
+tickets into conflict groups, which are independent of each other. A group is cut along the queue
+into pieces of one task's share, so most are a single piece, and all pieces are served side by side.
 
-* a resource that covers everything claimed of it can refuse nobody, and drops out;
-* a ticket that fits even if all open tickets before it are served is admitted;
-* a ticket that doesn't fit into what the admitted tickets leave is refused.
-
-These tests are joins and sliced running totals, and they are repeated on what stays open. A long
-chain of tickets that each wait for the one before would take one pass per link, so such knots
-are replayed in order, never more than ``replay_limit`` claims at a time. The result is exact.
+A later piece doesn't know yet what the earlier ones will take, but it knows the least and the most.
+A ticket that fits either way is admitted, one that fits neither way is refused, and the rest wait
+for the next pass. Every pass settles at least each group's first open piece. The result is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import Keys, key_list, lookup, without
-from tillhouse.operators.ordering import running_total
+from tillhouse.operators.joins import Keys, key_list, salted_lookup
+from tillhouse.operators.links import connected_groups
+from tillhouse.operators.ordering import SLICE, with_slices
 from tillhouse.operators.rows import union_all
 from tillhouse.scratch import materialize
+from tillhouse.session import task_count
 
-REPLAY_LIMIT = 500_000
+# A task's share is never taken to be smaller than this many claims.
+LEAST_SHARE = 2000
 
 
 def refused_tickets(
-    claims: DataFrame, ticket: Keys, resource: Keys, replay_limit: int = REPLAY_LIMIT
+    claims: DataFrame, ticket: Keys, resource: Keys, least_share: int = LEAST_SHARE
 ) -> DataFrame:
     """Return the ``ticket`` columns of the tickets that are refused, once each.
 
     ``claims`` has one row per ticket and resource, without nulls: a positive ``amount`` and the
     resource's ``capacity``. Tickets that share a resource must differ in their first column,
-    which is their numeric place in the queue. ``claims`` is read twice.
+    which is their whole-numbered place in the queue. ``claims`` is read more than once.
     """
-    queue = _Queue(key_list(ticket), key_list(resource))
-    claims = claims.select(*queue.ticket, *queue.resource, "amount", "capacity")
+    queue = Queue(key_list(ticket), key_list(resource))
     refused = [claims.select(*queue.ticket).limit(0)]
-    pending = materialize(queue.contested(claims))
-    size = pending.count()
-    # A handful of disputed claims is cheaper to replay than to put through another pass.
-    replay_next = size <= replay_limit // 5
-    while size:
-        if replay_next:
-            front = pending if size <= replay_limit else queue.front(pending, replay_limit)
-            verdicts = materialize(queue.replay(front))
-            refused.append(verdicts.where("NOT admitted").select(*queue.ticket))
-            if front is pending:
-                break
-        else:
-            verdicts = materialize(queue.sure_to_fit(pending))
-        waiting = materialize(queue.waiting_after(pending, verdicts))
-        too_large = waiting.where("amount > capacity")
-        refused.append(too_large.select(*queue.ticket).distinct())
-        pending = materialize(queue.contested(without(waiting, too_large, queue.ticket)))
-        size_before, size = size, pending.count()
-        slow = size_before - size < replay_limit
-        replay_next = size <= replay_limit or (slow and not replay_next)
-    return union_all(refused)
+    served = materialize(queue.contested(claims))
+    if not served.isEmpty():
+        served = materialize(queue.in_pieces(served, least_share))
+    while not served.where("verdict = 'open'").isEmpty():
+        served = materialize(queue.serve(served))
+        refused.append(served.where("verdict = 'refused'").select(*queue.ticket))
+    return union_all(refused).distinct()
 
 
 @dataclass(frozen=True)
-class _Queue:
-    """The passes over a table of open claims. Verdicts are ticket columns plus ``admitted``."""
+class Queue:
+    """The passes over a table of claims, whose ``verdict`` is 'open', 'admitted' or 'refused'."""
 
     ticket: list[str]
     resource: list[str]
 
     def contested(self, claims: DataFrame) -> DataFrame:
-        """The claims on resources that can't cover all their claims."""
+        """The claims on resources that can't cover them all, with each one's ``first`` ticket."""
+        claims = claims.selectExpr(
+            *self.ticket, *self.resource, "bigint(amount) amount", "bigint(capacity) capacity"
+        )
         scarce = (
             claims.groupBy(*self.resource)
-            .agg((F.sum("amount") > F.max("capacity")).alias("scarce"))
+            .agg(F.min(self.ticket[0]).alias("first"), F.expr("sum(amount) > max(capacity) scarce"))
             .where("scarce")
+            .selectExpr(*self.resource, "first", "'open' AS verdict")
         )
-        return lookup(claims, materialize(scarce), self.resource, "left_semi")
+        return salted_lookup(claims, scarce, self.resource, "inner", self.ticket)
 
-    def sure_to_fit(self, claims: DataFrame) -> DataFrame:
-        """Verdicts for the tickets that fit whatever becomes of those before them."""
-        demand = running_total(claims, self.resource, self.ticket[0], "amount", "demand")
-        fits = F.bool_and(F.col("demand") <= F.col("capacity"))
-        return demand.groupBy(*self.ticket).agg(fits.alias("admitted")).where("admitted")
-
-    def waiting_after(self, claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-        """The claims of tickets without a verdict, against what the admitted ones leave.
+    def in_pieces(self, claims: DataFrame, least_share: int) -> DataFrame:
+        """Replace ``first`` with the claim's conflict ``group_id`` and its ``piece`` of that."""
+        place = self.ticket[0]
+        share = max(claims.count() // task_count(claims.sparkSession), least_share)
+        groups = connected_groups(claims.select(place, "first").toDF("a", "b"))
+        grouped = salted_lookup(
+            with_slices(claims, place), groups.toDF(place, "group_id"), place, "left", self.resource
+        ).withColumn("group_id", F.coalesce("group_id", place))
+        so_far = F.sum("count").over(Window.partitionBy("group_id").orderBy(SLICE))
+        piece = F.floor((so_far - F.col("count") / 2) / share).alias("piece")
+        pieces = grouped.groupBy("group_id", SLICE).count().select("group_id", SLICE, piece)
+        return grouped.join(pieces, ["group_id", SLICE]).drop("first", SLICE)
+
+    def serve(self, claims: DataFrame) -> DataFrame:
+        """New verdicts for the open claims, against what the admitted ones leave.
 
         A ticket admitted out of turn left room for every open claim before it, so deducting its
         share early takes nothing from them.
         """
-        taken = (
-            lookup(claims, verdicts.where("admitted"), self.ticket, "left_semi")
-            .groupBy(*self.resource)
-            .agg(F.sum("amount").alias("taken"))
+        part, tasks = [*self.resource, "piece"], task_count(claims.sparkSession)
+        everywhere = Window.partitionBy(*self.resource)
+        taken, wanted = (F.expr(f"sum(if(verdict = '{v}', amount, 0))") for v in ("admitted", "open"))
+        bounds = claims.groupBy(*part).agg(
+            F.sum(taken).over(everywhere).alias("taken"),
+            (F.sum(wanted).over(everywhere.orderBy("piece")) - wanted).alias("ahead"),
+        )
+        waiting = claims.where("verdict = 'open'").join(bounds, part)
+        task = F.pmod(F.hash("group_id") + F.col("piece"), F.lit(tasks)).cast("int")
+        ticket, columns = self.ticket, claims.columns
+
+        def serve(own: pd.DataFrame) -> pd.DataFrame:
+            own = own.sort_values(ticket, ignore_index=True)
+            tickets, pools = (own.groupby(keys, sort=False).ngroup() for keys in (ticket, part))
+            verdicts = _verdicts(tickets, pools, own.amount, own.capacity, own.ahead)
+            return own.assign(verdict=verdicts)[columns]
+
+        return (
+            waiting.withColumns({"capacity": F.expr("capacity - taken"), "task": task})
+            .repartitionById(tasks, "task")
+            .groupBy("task")
+            .applyInPandas(serve, claims.schema.toNullable())
         )
-        waiting = lookup(claims, verdicts, self.ticket, "left_anti")
-        left = F.col("capacity") - F.coalesce("taken", F.lit(0))
-        return lookup(waiting, taken, self.resource).withColumn("capacity", left).drop("taken")
 
-    def front(self, claims: DataFrame, limit: int) -> DataFrame:
-        """All claims of the earliest tickets, as many tickets as stay within ``limit`` claims."""
-        place = self.ticket[0]
-        sizes = materialize(claims.groupBy(place).count().withColumn("queue", F.lit(0)))
-        ahead = running_total(sizes, "queue", place, "count", "claims_so_far")
-        return lookup(claims, ahead.where(F.col("claims_so_far") <= limit), place, "left_semi")
-
-    def replay(self, claims: DataFrame) -> DataFrame:
-        """Verdicts for a bounded front of the queue, found by serving it ticket by ticket."""
-        ticket, resource = self.ticket, self.resource
-
-        def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            batches = list(batches)
-            if batches:
-                yield from _serve(pa.Table.from_batches(batches), ticket, resource).to_batches()
-
-        schema = claims.select(*ticket, F.lit(True).alias("admitted")).schema.toNullable()
-        return claims.repartition(1).sortWithinPartitions(*ticket).mapInArrow(serve, schema)
-
-
-def _serve(claims: pa.Table, ticket: list[str], resource: list[str]) -> pa.Table:
-    tickets = list(zip(*(claims[name].to_pylist() for name in ticket)))
-    resources = list(zip(*(claims[name].to_pylist() for name in resource)))
-    amounts = claims["amount"].to_pylist()
-    left = dict(zip(resources, claims["capacity"].to_pylist()))
-    first_rows, verdicts = [], []
-    for _, group in groupby(range(len(tickets)), tickets.__getitem__):
-        rows = list(group)
-        admitted = all(amounts[row] <= left[resources[row]] for row in rows)
-        if admitted:
-            for row in rows:
-                left[resources[row]] -= amounts[row]
-        first_rows.append(rows[0])
-        verdicts.append(admitted)
-    return claims.select(ticket).take(first_rows).append_column("admitted", pa.array(verdicts))
+
+def _verdicts(
+    tickets: pd.Series, pools: pd.Series, amounts: pd.Series, most: pd.Series, ahead: pd.Series
+) -> pd.Series:
+    """Judge claims in queue order. A pool has at ``most`` so much, and may lose what is ``ahead``."""
+    demand = ahead + amounts.groupby(pools).cumsum()
+    sure = (demand <= most).groupby(tickets).transform("all")
+    most = most - (amounts * sure).groupby(pools).transform("sum")
+    disputed = ~sure & (amounts <= most).groupby(tickets).transform("all")
+
+    # Only tickets that depend on the verdict of one just before them are served one by one.
+    columns = (each[disputed].tolist() for each in (tickets, pools, amounts, most, most - ahead))
+    claims = list(zip(*columns))
+    highest, lowest = ({claim[1]: claim[bound] for claim in claims} for bound in (3, 4))
+    verdicts = {}
+    for ticket, own in groupby(claims, itemgetter(0)):
+        needs = [claim[1:3] for claim in own]
+        if all(amount <= highest[pool] for pool, amount in needs):
+            admitted = all(amount <= lowest[pool] for pool, amount in needs)
+            verdicts[ticket] = "admitted" if admitted else "open"
+            for pool, amount in needs:
+                lowest[pool] -= amount
+                highest[pool] -= amount * admitted
+    return tickets.map(pd.Series(verdicts, dtype="string")).fillna("refused").mask(sure, "admitted")
