@@ -1,7 +1,7 @@
 """The distributed building blocks against plain loops, with limits low enough to be crossed."""
 
 from collections import Counter
-from itertools import accumulate, product
+from itertools import accumulate, combinations, product
 from random import Random
 
 import pytest
@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support.tables import assert_same_rows, rows_of
-from tillhouse.operators.admission import refused_tickets
+from tillhouse.operators.admission import Queue, refused_tickets
 from tillhouse.operators.balances import settle_moves
 from tillhouse.operators.links import connected_groups, find_rings, follow_links, subtree_totals
 from tillhouse.operators.ordering import assign_keys, running_total, with_slices
-from tillhouse.operators.pairs import with_partners
+from tillhouse.operators.pairs import unordered_pairs, with_partners
 from tillhouse.operators.rows import changed_cells
 
 CLAIM = "ticket bigint, resource string, amount bigint, capacity bigint"
@@ -32,19 +32,19 @@ def serve_in_order(claims):
     return refused
 
 
-def settle_in_order(moves):
+def settle_in_order(moves, ceiling=2**61):
     balances, settled = {}, []
     for account, position, change, opening in sorted(moves):
         balance = balances.get(account, opening)
-        applied = balance + change >= 0
+        applied = 0 <= balance + change <= ceiling
         balances[account] = balance + change * applied
         settled.append((account, position, change, opening, applied, balances[account]))
     return settled
 
 
-@pytest.mark.parametrize("replay_limit", [0, 40, 10_000])
-def test_admission_equals_serving_tickets_one_by_one(spark, replay_limit):
-    random = Random(replay_limit)
+@pytest.mark.parametrize("least_share", [1, 150, 10_000])
+def test_admission_equals_serving_tickets_one_by_one(spark, least_share):
+    random = Random(least_share)
     capacity = {f"r{index}": random.randrange(40) for index in range(15)}
     claims = [
         (ticket * 7 - 100, resource, random.randint(1, 6), capacity[resource])
@@ -52,7 +52,7 @@ def test_admission_equals_serving_tickets_one_by_one(spark, replay_limit):
         for resource in random.sample(sorted(capacity), random.randint(1, 4))
     ]
     refused = refused_tickets(
-        spark.createDataFrame(claims, CLAIM), "ticket", "resource", replay_limit
+        spark.createDataFrame(claims, CLAIM), "ticket", "resource", least_share
     )
     assert_same_rows(refused, serve_in_order(claims))
 
@@ -63,6 +63,37 @@ def test_admission_unwinds_a_chain_in_which_each_ticket_waits_for_the_last(spark
     assert_same_rows(refused, [(ticket,) for ticket in range(1, 400, 2)])
 
 
+@pytest.mark.parametrize("shape", ["hot product", "separate chains", "one long chain"])
+def test_admission_spreads_disputed_claims_over_tasks(spark, shape):
+    claims = {
+        "hot product": [(ticket, "bag", 1 + ticket % 7, 5000) for ticket in range(8000)],
+        "separate chains": [(t, f"r{t + step}", 1, 1) for t in range(4000) for step in (0, 40)],
+        "one long chain": [(t, f"r{t + step}", 1, 1) for t in range(4000) for step in (0, 1)],
+    }[shape]
+    queue, rows = Queue(["ticket"], ["resource"]), spark.createDataFrame(claims, CLAIM)
+    served = queue.serve(queue.in_pieces(queue.contested(rows), least_share=1))
+    loads = Counter(served.selectExpr("spark_partition_id()").toArrow()[0].to_pylist())
+    assert len(loads) == 4 and max(loads.values()) < 0.45 * len(claims)
+    assert_same_rows(refused_tickets(rows, "ticket", "resource"), serve_in_order(claims))
+
+
+def test_accounts_that_fit_or_run_dry_never_reach_python(spark, capsys):
+    moves = [(i % 2, i, -1, 1000 * (i % 2) + 5) for i in range(100)]
+    settled = settle_moves(spark.createDataFrame(moves, MOVE), "account", "position")
+    settled.explain()
+    assert "Arrow" not in capsys.readouterr().out
+    assert_same_rows(settled, settle_in_order(moves))
+
+
+@pytest.mark.parametrize("busy_moves", [50, 5000])
+def test_a_move_above_the_ceiling_is_refused(spark, busy_moves):
+    random = Random(3)
+    moves = [(min(i % 9, 2), i, random.randint(-9, 11), 8) for i in range(900)]
+    source = spark.createDataFrame(moves, MOVE)
+    settled = settle_moves(source, "account", "position", ceiling=20, busy_moves=busy_moves)
+    assert_same_rows(settled, settle_in_order(moves, ceiling=20))
+
+
 def test_a_refused_move_leaves_room_for_a_smaller_one(spark):
     moves = spark.createDataFrame([(1, i, -n, 10) for i, n in enumerate([6, 7, 3, 1, 1])], MOVE)
     settled = settle_moves(moves, "account", "position").orderBy("position")
@@ -156,7 +187,9 @@ def test_subtree_totals_cover_a_deep_and_bushy_forest(spark):
     assert_same_rows(subtree_totals(forest, ["weight"]), [(n, *v) for n, v in expected.items()])
 
 
-def test_groups_join_up_through_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("few_tasks", [True, False])
+def test_groups_join_up_through_long_chains_and_large_stars(spark, configure, few_tasks):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": few_tasks})
     chain = Random(2).sample(range(300), 300)
     pairs = [*zip(chain, chain[1:]), *((9999, leaf) for leaf in range(1000, 1200)), (-7, -7)]
     expected = [(node, 0) for node in chain] + [(node, 1000) for node in [9999, *range(1000, 1200)]]
@@ -172,6 +205,14 @@ def test_a_tiled_group_gives_every_member_every_partner_once(spark):
     assert tiled.where("size(partners) > 15").isEmpty()
 
 
+def test_unordered_pairs_are_built_once(spark):
+    groups = {1: range(41), 2: range(50, 53), 3: range(60, 61)}
+    members = [(group, key) for group, keys in groups.items() for key in keys]
+    pairs = unordered_pairs(spark.createDataFrame(members, "g int, k bigint"), "g", "k", tile_size=5)
+    in_order = pairs.selectExpr("least(member.k, partner.k)", "greatest(member.k, partner.k)")
+    assert_same_rows(in_order, [pair for keys in groups.values() for pair in combinations(keys, 2)])
+
+
 def test_changed_cells_include_new_rows_removed_rows_and_new_columns(spark):
     before = spark.createDataFrame([(1, 5), (2, None), (3, 7)], "id bigint, a int")
     after = spark.createDataFrame(

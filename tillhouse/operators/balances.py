@@ -1,8 +1,9 @@
-"""Running balances that refuse any move which would take them below zero.
+"""Running balances that refuse any move which would take them below zero or above a ceiling.
 
 This is not a running sum: a refused move changes nothing, so a later, smaller one may pass. From
-10, the moves -6, -7, -3 end at 1. Moves are therefore sorted by account and scanned once, a batch
-at a time, with one number of state.
+10, the moves -6, -7, -3 end at 1. But a running sum is right up to an account's first refusal, and
+if no move could pass after that, the rest are refused at once. Both are decided in the JVM. Only
+what remains is sorted by account and scanned, a batch at a time, with one number of state.
 
 An account too busy for one task is cut into slices, which are scanned side by side from guessed
 starting balances. Each scan also yields the range of starting balances for which its verdicts
@@ -21,54 +22,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import SLICE, with_slices
+from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.ordering import SLICE, running_total, with_slices
 from tillhouse.scratch import materialize
 from tillhouse.session import task_count
 
 # An account with fewer moves than this is never worth slicing.
 BUSY_ACCOUNT_MOVES = 100_000
 
-_UNBOUNDED = 2**62
+UNBOUNDED = 2**61
 
 
 def settle_moves(
-    moves: DataFrame, account: str, order: str, busy_moves: int = BUSY_ACCOUNT_MOVES
+    moves: DataFrame,
+    account: str,
+    order: str,
+    ceiling: int = UNBOUNDED,
+    busy_moves: int = BUSY_ACCOUNT_MOVES,
 ) -> DataFrame:
     """Add ``applied``, and the account's ``balance`` after the move, to every row of ``moves``.
 
     A move has an integer ``account``, an ``order`` that is unique within it, a signed ``change``
     and the account's ``opening`` balance, none of them null. ``moves`` is read more than once.
     """
+    summed = running_total(moves, account, order, "change", "net")
+    summed = materialize(summed.selectExpr(*moves.columns, "opening + net AS balance"))
+    refusal = F.when(~F.col("balance").between(0, ceiling), F.col(order))
+    left = F.min_by(F.expr("balance - change"), refusal)
+    hopeful = (left + F.max("change") >= 0) & (left + F.min("change") <= ceiling)
+    stops = materialize(
+        summed.groupBy(account)
+        .agg(F.min(refusal).alias("stop"), left.alias("left"), hopeful.alias("hopeful"))
+        .where("stop IS NOT NULL")
+    )
+    marked = salted_lookup(summed, stops, account, "left", spread_by=order)
+    applied = F.coalesce(F.col(order) < F.col("stop"), F.lit(True))
+    balance = F.when(applied, F.col("balance")).otherwise(F.col("left"))
+    plain = marked.where(applied | ~F.col("hopeful")).select(
+        *moves.columns, applied.alias("applied"), balance.alias("balance")
+    )
+    if stops.where("hopeful").isEmpty():
+        return plain
+    rest = materialize(marked.where(~applied & F.col("hopeful")).select(*moves.columns, "left"))
+    scanned = _settle_rest(rest, account, order, ceiling, busy_moves)
+    return plain.union(scanned.select(*plain.columns))
+
+
+def _settle_rest(
+    moves: DataFrame, account: str, order: str, ceiling: int, busy_moves: int
+) -> DataFrame:
+    """Scan each account's moves from the balance that is ``left``."""
     tasks = task_count(moves.sparkSession)
     limit = max(busy_moves, moves.count() // tasks)
     # Fewer accounts than there are tasks can hold more than one task's share.
     busy = moves.groupBy(account).count().where(F.col("count") > limit).collect()
     is_busy = F.col(account).isin([row[account] for row in busy])
-    planned = moves.withColumns({SLICE: F.lit(0), "start": F.col("opening").cast("bigint")})
+    planned = moves.withColumns({SLICE: F.lit(0), "start": F.col("left")})
     if busy:
         sliced = with_slices(moves.where(is_busy), order)
-        starts = _slice_starts(sliced, account, order)
+        starts = _slice_starts(sliced, account, order, ceiling)
         planned = planned.where(~is_busy).unionByName(sliced.join(starts, [account, SLICE]))
-    return _scan(planned, account, order).select(*moves.columns, "applied", "balance")
+    return _scan(planned, account, order, ceiling)
 
 
-def _slice_starts(sliced: DataFrame, account: str, order: str) -> DataFrame:
+def _slice_starts(sliced: DataFrame, account: str, order: str, ceiling: int) -> DataFrame:
     """The exact balance at the start of every slice.
 
     A slice is summarised as: started anywhere from ``low`` to ``high``, it adds ``net``.
     """
-    moves = sliced.select(account, SLICE, "opening", order, "change")
-    part = [account, SLICE, "opening"]
+    moves = sliced.select(account, SLICE, "left", order, "change")
+    part = [account, SLICE, "left"]
     summaries = moves.groupBy(*part).agg(
         F.sum("change").alias("net"),
         (-F.sum("change")).alias("low"),
-        F.lit(_UNBOUNDED).alias("high"),
+        (ceiling - F.sum("change")).alias("high"),
         F.lit(False).alias("scanned"),
     )
     exact = F.col("scanned") & F.col("start").between(F.col("low"), F.col("high"))
-    applied, start, balance = F.col("applied"), F.col("start"), F.col("balance")
-    least_start = F.max(F.when(applied, start - balance).otherwise(-_UNBOUNDED))
-    most_start = F.min(F.when(applied, _UNBOUNDED).otherwise(start - balance - F.col("change") - 1))
+    applied, change = F.col("applied"), F.col("change")
+    result = F.when(applied, F.col("balance")).otherwise(F.col("balance") + change)
+    # From this start the move would end at zero, and from one a ceiling higher at the ceiling.
+    lowest = F.col("start") - result
+    least_start = F.when(applied, lowest).when(result > ceiling, lowest + ceiling + 1)
+    most_start = F.when(applied, lowest + ceiling).when(result < 0, lowest - 1)
     while True:
         schema = summaries.withColumn("start", F.col("net")).schema.toNullable()
         chained = materialize(summaries.groupBy(account).applyInArrow(_chain, schema))
@@ -76,12 +112,12 @@ def _slice_starts(sliced: DataFrame, account: str, order: str) -> DataFrame:
         if stale.isEmpty():
             return chained.select(account, SLICE, "start")
         rescanned = (
-            _scan(moves.join(stale, [account, SLICE]), account, order)
+            _scan(moves.join(stale, [account, SLICE]), account, order, ceiling)
             .groupBy(*part)
             .agg(
-                F.sum(F.when(applied, F.col("change")).otherwise(0)).alias("net"),
-                least_start.alias("low"),
-                most_start.alias("high"),
+                F.sum(F.when(applied, change).otherwise(0)).alias("net"),
+                F.max(least_start.otherwise(-UNBOUNDED)).alias("low"),
+                F.min(most_start.otherwise(UNBOUNDED)).alias("high"),
                 F.lit(True).alias("scanned"),
             )
         )
@@ -91,13 +127,13 @@ def _slice_starts(sliced: DataFrame, account: str, order: str) -> DataFrame:
 def _chain(summaries: pa.Table) -> pa.Table:
     """Add ``start`` to one account's slice summaries, of which there is at most one per task."""
     summaries = summaries.sort_by(SLICE)
-    starts = [summaries["opening"][0].as_py()]
+    starts = [summaries["left"][0].as_py()]
     for summary in summaries.select(["low", "high", "net"]).to_pylist():
         starts.append(min(max(starts[-1], summary["low"]), summary["high"]) + summary["net"])
     return summaries.append_column("start", pa.array(starts[:-1], pa.int64()))
 
 
-def _scan(moves: DataFrame, account: str, order: str) -> DataFrame:
+def _scan(moves: DataFrame, account: str, order: str, ceiling: int) -> DataFrame:
     """Settle each (account, slice) from its ``start``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +145,7 @@ def _scan(moves: DataFrame, account: str, order: str) -> DataFrame:
             starts = batch["start"].to_numpy()[firsts]
             if (accounts[0], slices[0]) == open_run:
                 starts[0] = carried
-            applied, balances = _settle_runs(batch["change"].to_numpy(), firsts, starts)
+            applied, balances = _settle_runs(batch["change"].to_numpy(), firsts, starts, ceiling)
             open_run, carried = (accounts[-1], slices[-1]), balances[-1]
             settled = batch.append_column("applied", pa.array(applied))
             yield settled.append_column("balance", pa.array(balances))
@@ -120,21 +156,28 @@ def _scan(moves: DataFrame, account: str, order: str) -> DataFrame:
 
 
 def _settle_runs(
-    changes: np.ndarray, firsts: np.ndarray, starts: np.ndarray
+    changes: np.ndarray, firsts: np.ndarray, starts: np.ndarray, ceiling: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Settle adjacent runs of moves, which begin at ``firsts`` with the balances ``starts``."""
-    ends = np.append(firsts[1:], len(changes))
-    sums = np.cumsum(changes, dtype=np.int64)
-    balances = sums + np.repeat(starts - sums[firsts] + changes[firsts], ends - firsts)
-    applied = np.ones(len(changes), dtype=bool)
-    # The plain sums are right up to a run's first overdraft; only the rest is walked.
-    for run in np.flatnonzero(np.minimum.reduceat(balances, firsts) < 0):
-        rest = slice(firsts[run] + np.argmax(balances[firsts[run] : ends[run]] < 0), ends[run])
-        before = int(balances[rest.start] - changes[rest.start])
-        walked = np.fromiter(accumulate(changes[rest].tolist(), _move, initial=before), np.int64)
-        balances[rest], applied[rest] = walked[1:], walked[:-1] + changes[rest] >= 0
-    return applied, balances
-
-
-def _move(balance: int, change: int) -> int:
-    return balance + change if balance + change >= 0 else balance
+    lengths = np.diff(firsts, append=len(changes))
+
+    def balances_after(applied: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(changes * applied, dtype=np.int64)
+        return sums + np.repeat(starts - np.append(0, sums)[firsts], lengths)
+
+    def move(balance: int, change: int) -> int:
+        return balance + change if 0 <= balance + change <= ceiling else balance
+
+    # A withdrawal above the start and all deposits so far is refused, whatever else happens.
+    applied = balances_after(changes > 0) + np.minimum(changes, 0) >= 0
+    balances = balances_after(applied)
+    unfit = applied & ((balances < 0) | (balances > ceiling))
+    # The sums of the others are right up to a run's first refusal; only the rest is walked.
+    for run in np.flatnonzero(np.logical_or.reduceat(unfit, firsts)):
+        span = np.arange(firsts[run], firsts[run] + lengths[run])
+        rest = span[applied[span] & np.logical_or.accumulate(unfit[span])]
+        before = int(balances[rest[0]] - changes[rest[0]])
+        walked = np.fromiter(accumulate(changes[rest].tolist(), move, initial=before), np.int64)
+        results = walked[:-1] + changes[rest]
+        applied[rest] = (results >= 0) & (results <= ceiling)
+    return applied, balances_after(applied)
