@@ -1,7 +1,8 @@
 """Deleting rows together with everything that depends on them.
 
 Requests may name a row several times, or name none. Each requested row stands alone, so one that
-is refused or blocked holds up no other. Deleting order lines does not restore stock.
+is refused or blocked holds up no other. Deleting order lines does not restore stock. Every job
+that deletes an employee logs them in the audit table.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cascade import references_reached, tables_after, trace_deletes
-from tillhouse.operators.joins import lookup, matching, probe, shared_keys
+from tillhouse.operators.cascade import Impact, references_reached, tables_after, trace_deletes
+from tillhouse.operators.joins import matching, probe, shared_keys
 from tillhouse.operators.ordering import assign_keys, highest_key
-from tillhouse.operators.rows import rule_out
+from tillhouse.operators.rows import rule_out, union_all
 from tillhouse.reports.customers import INACTIVE_AFTER_YEARS, OPEN_ORDER, inactive_customers
 from tillhouse.schema import (
-    CASCADE,
     CUSTOMERS,
     EMPLOYEE_AUDIT,
     EMPLOYEES,
@@ -32,7 +32,7 @@ from tillhouse.schema import (
 )
 from tillhouse.scratch import materialize, materialize_all
 from tillhouse.sources.extracts import Tables
-from tillhouse.sources.warehouse import Step
+from tillhouse.sources.warehouse import Refused, Step
 
 
 def delete_rows(
@@ -51,7 +51,10 @@ def delete_rows(
     )
     if protected is not None:
         screened = rule_out(screened, shared_keys(protected, wanted, key), key, "refused")
-    return _delete_screened(step, table, materialize(screened))
+    deleted = _delete_screened(step, table, materialize(screened))
+    if table == EMPLOYEES:
+        log_leavers(step, requests if protected is None else matching(requests, deleted, key))
+    return deleted
 
 
 def delete_orders(step: Step, requests: DataFrame) -> None:
@@ -59,7 +62,7 @@ def delete_orders(step: Step, requests: DataFrame) -> None:
     deleted = delete_rows(step, STORE_ORDERS, requests)
     step.forbid(
         "lines of a deleted order",
-        lambda after: lookup(after.read("order_items"), deleted, "order_id", "left_semi"),
+        lambda after: shared_keys(after.read("order_items"), deleted, "order_id"),
     )
 
 
@@ -118,16 +121,36 @@ def cascade_deletes(step: Step, requests: Mapping[str, DataFrame]) -> None:
     """
     tables = [table_named(name, KEYED_TABLES) for name in requests]
     stored = [matching(step.read(t.name).select(t.key), requests[t.name], t.key) for t in tables]
-    changes, blocked = trace_deletes(step, dict(zip(tables, materialize_all(*stored))))
-    step.report("refused", blocked.toDF("table_name", "row_key", "blocking_rows"))
-    deleted = changes.where("cleared IS NULL").select("table_name", "row_key")
-    step.report("deleted", deleted.distinct())
-    _carry_out(step, changes)
+    impact = trace_deletes(step, dict(zip(tables, materialize_all(*stored))), list_all=True)
+    step.report("refused", impact.blocked.toDF("table_name", "row_key", "blocking_rows"))
+    deleted = (rows.select(F.lit(name), "row_key") for name, rows in impact.doomed.items())
+    step.report("deleted", union_all(own.toDF("table_name", "row_key") for own in deleted).distinct())
+    _carry_out(step, impact)
+    if EMPLOYEES in tables:
+        log_leavers(step, requests[EMPLOYEES.name])
+
+
+def vacate_table(step: Step, table: Table) -> None:
+    """Do to the other tables what deleting every row of ``table`` does, before it is reloaded.
+
+    If any row that would go is still needed, the step is refused; see the report ``blocked``.
+    """
+    if not any(references_reached(table)):
+        return
+    keys = step.read(table.name).select(table.key)
+    impact = trace_deletes(step, {table: keys})
+    if not impact.blocked.isEmpty():
+        step.report("blocked", impact.blocked.toDF("table_name", "row_key", "blocking_rows"))
+        raise Refused(f"some rows of {table.name} are still needed")
+    for name, rows in tables_after(step, impact).items():
+        if name != table.name:
+            step.replace(name, rows)
+    if table == EMPLOYEES:
+        log_leavers(step, keys)
 
 
 def delete_employees_with_audit(step: Step, requests: DataFrame) -> None:
     """Delete employees, log each in the audit table, and leave their reports without a manager."""
-    log_leavers(step, requests)
     delete_rows(step, EMPLOYEES, requests)
 
 
@@ -152,27 +175,26 @@ def log_leavers(step: Step, requests: DataFrame) -> None:
 
 def _delete_screened(step: Step, table: Table, screened: DataFrame) -> DataFrame:
     """Delete the keys of ``screened`` that have no outcome yet, and return those that go."""
-    changes, blocked = trace_deletes(step, {table: screened.where("outcome IS NULL")})
+    impact = trace_deletes(step, {table: screened.where("outcome IS NULL")})
+    _, effects, blocked = impact
+    dependants = effects.where("table_name != origin_table OR column_name IS NOT NULL")
     counts = {
-        f"{child.name}_rows": F.count_if(
-            (F.col("table_name") == child.name)
-            & F.col("cleared").eqNullSafe(None if field.on_delete == CASCADE else field.name)
-        )
+        f"{child.name}_rows": F.sum(F.when(F.col("table_name") == child.name, F.col("rows")))
         for child, field in references_reached(table)
         if field.on_delete != RESTRICT
     }
     key = F.col("origin_key").alias(table.key)
     outcomes = screened.join(blocked.select(key, "blocking_rows"), table.key, "left")
     if counts:
-        affected = changes.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
+        affected = dependants.groupBy(key).agg(*(counts[name].alias(name) for name in counts))
         outcomes = outcomes.join(affected, table.key, "left")
     outcome = F.expr("coalesce(outcome, if(blocking_rows > 0, 'blocked', 'deleted'))")
     outcomes = outcomes.withColumn("outcome", outcome).fillna(0, ["blocking_rows", *counts])
     step.report("outcomes", outcomes)
-    _carry_out(step, changes)
+    _carry_out(step, impact)
     return screened.where("outcome IS NULL").join(blocked.select(key), table.key, "left_anti")
 
 
-def _carry_out(step: Step, changes: DataFrame) -> None:
-    for name, rows in tables_after(step, changes).items():
+def _carry_out(step: Step, impact: Impact) -> None:
+    for name, rows in tables_after(step, impact).items():
         step.replace(name, rows)

@@ -1,7 +1,8 @@
 """What deleting some rows does to the rows that refer to them.
 
-The whole impact is traced first, as narrow key lists. Only then is any table rewritten, and by
-its own primary key, so the wide rows are never shuffled on a reference that may be hot.
+The rows that go from tables which others refer to are traced first, as narrow key lists. The large
+tables at the end of a cascade need no such list: their references are counted in a narrow scan,
+and their rows are then joined once to the keys of their parents, with hot keys salted.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.integrity import row_key
-from tillhouse.operators.joins import lookup, salted_lookup
-from tillhouse.operators.rows import no_rows, overwrite_column, union_all
+from tillhouse.operators.joins import flag_found, salted_lookup
+from tillhouse.operators.rows import no_rows, union_all
 from tillhouse.schema import CASCADE, RESTRICT, SET_NULL, STORED_TABLES, Field, Table, table_named
 from tillhouse.scratch import materialize
 from tillhouse.sources.extracts import Tables
@@ -26,9 +27,11 @@ _BLOCKED = "origin_table string, origin_key bigint, blocking_rows bigint"
 class Impact(NamedTuple):
     """What some deletes do. Each requested row is an origin: (origin_table, origin_key)."""
 
-    # One row per unblocked origin and row that it reaches, itself included: table_name, row_key,
-    # and the column that is ``cleared`` in it, which is null if the row itself goes.
-    changes: DataFrame
+    # By table, one row per unblocked origin and ``row_key`` that goes with it, its own included.
+    doomed: dict[str, DataFrame]
+    # Per origin, table_name and column_name: how many ``rows`` refer to one that goes. Those in
+    # ``doomed`` are counted under a null column.
+    effects: DataFrame
     # The origins that may not go, with their number of ``blocking_rows``. They lose no row at all.
     blocked: DataFrame
 
@@ -43,11 +46,13 @@ def references_reached(parent: Table) -> Iterator[tuple[Table, Field]]:
                     yield from references_reached(child)
 
 
-def trace_deletes(stored: Tables, keys: Mapping[Table, DataFrame]) -> Impact:
+def trace_deletes(
+    stored: Tables, keys: Mapping[Table, DataFrame], list_all: bool = False
+) -> Impact:
     """The impact of deleting, from each of some tables, its distinct and stored ``keys``.
 
     Tables that others depend on are traced first, so that an origin which is blocked never
-    reaches the large tables at the end of the cascade.
+    reaches the large tables at the end of the cascade. Those are listed only with ``list_all``.
     """
     doomed: dict[str, DataFrame] = {}
     for table in STORED_TABLES:
@@ -59,32 +64,43 @@ def trace_deletes(stored: Tables, keys: Mapping[Table, DataFrame]) -> Impact:
 
     blocked = _blocked(stored, doomed)
     for name in doomed.keys() & {name for table in keys for name in _spared_by_a_block(table)}:
-        doomed[name] = lookup(doomed[name], blocked, _ORIGIN, "left_anti")
+        doomed[name] = salted_lookup(doomed[name], blocked, _ORIGIN, "left_anti", "row_key")
 
-    changes = [_changes(rows, name) for name, rows in doomed.items()]
+    effects = []
     for table in STORED_TABLES:
-        for column, rows in _referring(stored, table, doomed, SET_NULL).items():
-            changes.append(_changes(rows, table.name, cleared=column))
-        if table.name not in doomed:
-            for rows in _referring(stored, table, doomed, CASCADE).values():
-                changes.append(_changes(rows, table.name))
-    return Impact(materialize(union_all(changes)), blocked)
+        if list_all and table.name not in doomed:
+            if parts := _referring(stored, table, doomed, CASCADE).values():
+                doomed[table.name] = materialize(union_all(parts))
+        reached = _referring(stored, table, doomed, SET_NULL)
+        if table.name in doomed:
+            reached[None] = doomed[table.name]
+        else:
+            reached |= _referring(stored, table, doomed, CASCADE)
+        for column, rows in reached.items():
+            labels = {"table_name": F.lit(table.name), "column_name": F.lit(column).cast("string")}
+            effects.append(rows.select(_ORIGIN).withColumns(labels))
+    counted = union_all(effects).groupBy(effects[0].columns).agg(F.count("*").alias("rows"))
+    return Impact(doomed, materialize(counted), blocked)
 
 
-def tables_after(stored: Tables, changes: DataFrame) -> dict[str, DataFrame]:
-    """The new contents of just those tables that an impact's ``changes`` touch."""
+def tables_after(stored: Tables, impact: Impact) -> dict[str, DataFrame]:
+    """The new contents of just those tables that an impact touches."""
     after: dict[str, DataFrame] = {}
     # At most one row per declared table and reference.
-    for name, cleared in changes.select("table_name", "cleared").distinct().collect():
-        key = table_named(name).key
-        here = (F.col("table_name") == name) & F.col("cleared").eqNullSafe(cleared)
-        keys = changes.where(here).select(F.col("row_key").alias(key))
+    for name, column in impact.effects.select("table_name", "column_name").distinct().collect():
+        table = table_named(name)
         rows = after[name] if name in after else stored.read(name)
-        if cleared:
-            nulls = keys.withColumn(cleared, F.lit(None))
-            after[name] = overwrite_column(rows, nulls, key, cleared)
+        if column is None:
+            rows = rows.join(impact.doomed[name].select("row_key").toDF(table.key), table.key, "anti")
         else:
-            after[name] = rows.join(keys, key, "left_anti")
+            field = table.fields[table.columns.index(column)]
+            gone = impact.doomed[field.parent].select("row_key").toDF(column)
+            if field.on_delete == CASCADE:
+                rows = salted_lookup(rows, gone, column, "left_anti", spread_by=table.key)
+            else:
+                rows = flag_found(rows, gone.distinct(), column, "gone", spread_by=table.key)
+                rows = rows.withColumn(column, F.when(~F.col("gone"), F.col(column)))
+        after[name] = rows.select(*stored.read(name).columns)
     return after
 
 
@@ -128,7 +144,3 @@ def _spared_by_a_block(origin: Table) -> list[str]:
 
 def _origins(table: Table, keys: DataFrame) -> DataFrame:
     return keys.select(F.lit(table.name), table.key, table.key).toDF(*_ORIGIN, "row_key")
-
-
-def _changes(rows: DataFrame, table: str, cleared: str | None = None) -> DataFrame:
-    return rows.withColumns({"table_name": F.lit(table), "cleared": F.lit(cleared).cast("string")})
