@@ -137,6 +137,9 @@ def test_exports_are_sorted_conventional_files_and_a_rerun_replaces_them(warehou
     warehouse.apply("first", export_reports)
     warehouse.apply("second", export_reports, [CUSTOMER_SPENDING], [" csv "])
 
+    assert [str(f.parent) for f in files_in(warehouse.root, "exports/customer*.csv/_SUCCESS")] == [
+        warehouse.receipt("first").export_folder("customer_total_spending.csv").removeprefix("file:")
+    ]
     lines = []
     for file in files_in(warehouse.export_folder("customer_total_spending.csv"), "*.csv"):
         with file.open(newline="", encoding="utf-8") as text:
@@ -159,14 +162,12 @@ def test_an_unknown_format_or_an_empty_report_writes_nothing(warehouse_with):
     warehouse = warehouse_with(stores=[(1, "Quay", "")])
     with pytest.raises(ValueError, match="pdf"):
         warehouse.apply("bad", export_reports, file_formats=["csv", "pdf"])
-    assert files_in(warehouse.root, "data/*/exports/*") == []
+    assert files_in(warehouse.root, "**/*.csv") == []
 
     warehouse.apply("full", export_reports, file_formats=["CSV"])
     warehouse.apply("empty", truncate_table, "stores")
     warehouse.apply("again", export_reports)
-    assert [f.name for f in files_in(warehouse.root, "data/*/exports/*")] == [
-        "monthly_revenue_per_store.csv"
-    ]
+    assert files_in(warehouse.root, "exports/*") == []
     assert rows_of(read_export(warehouse, STORE_REVENUE, "csv")) == []
 
 
@@ -181,8 +182,10 @@ def test_workbooks_load_by_header_name_and_each_failure_has_a_reason(warehouse_w
     (inbox / "b.xlsx").write_bytes(office_workbook(rows, names))
     (inbox / "c.xlsx").write_bytes(b"not a workbook")
     (inbox / "d.xlsx").write_bytes(office_workbook(rows, names, 'date1904="1"'))
+    (inbox / "zero.xlsx").write_bytes(b"")
     (inbox / "notes.txt").write_text("ignored")
     for name, sheet in {
+        "_jan": [["order_id"], [9]],
         "e": [["order_id", "colour"], [2, "red"]],
         "f": [["order_id", "customer_id"], [2, 7], [3, 8]],
         "g": [["order_id"], [2], [], [3]],
@@ -201,6 +204,8 @@ def test_workbooks_load_by_header_name_and_each_failure_has_a_reason(warehouse_w
         "f.xlsx": "orphan: customers",
         "g.xlsx": "missing_value: order_id",
         "h.xlsx": None,
+        "_jan.xlsx": None,
+        "zero.xlsx": "unreadable: the file is empty",
     }
     warehouse.apply("load again", *arguments)
     assert_same_rows(
@@ -208,6 +213,7 @@ def test_workbooks_load_by_header_name_and_each_failure_has_a_reason(warehouse_w
         [
             (1, None, None, date(2025, 1, 1), Decimal("12.35"), None),
             (2, 7, None, TODAY, None, None),
+            (9, None, None, TODAY, None, None),
         ],
     )
 
@@ -227,13 +233,33 @@ def test_csv_files_load_under_their_own_headers(warehouse_with, tmp_path):
     files = receipt.report("files")
     assert dict(rows_of(files.where("outcome != 'loaded'"), "file_name", "reason")) == {
         "d.csv": "bad_header: ?",
-        "e.csv": "bad_header: ?",
+        "e.csv": "bad_header: notes",
         "f.csv": "missing_value: store_id",
     }
     expected = [(1, ' Quay, "East" ', "Dock", None), (2, "é\\", "two\nlines", 5)]
     assert_same_rows(warehouse.read("stores"), expected)
 
 
+def test_every_csv_file_gets_one_verdict_and_quoted_line_ends_survive(warehouse_with, tmp_path):
+    warehouse, inbox = warehouse_with(), tmp_path / "inbox"
+    inbox.mkdir()
+    header = b"store_id,name,location\r\n"
+    files = {
+        "_under.csv": (header + b'1,"a\r\nb","c\rd"\r\n', 1, None),
+        "zero.csv": (b"", 0, "unreadable: the file is empty"),
+        "good header.csv": (header, 0, None),
+        "bad header.csv": (b"colour\n", 0, "bad_header: colour"),
+        "latin.csv": (header + "2,José,Lane\n".encode("latin-1"), 0, "unreadable: not UTF-8"),
+        "open quote.csv": (header + b'3,"Mill', 0, "unreadable: unexpected end of data"),
+    }
+    for name, (content, *_) in files.items():
+        (inbox / name).write_bytes(content)
+    receipt = warehouse.apply("load", ingest_folder, str(inbox), "stores", "csv", TODAY)
+    verdicts = receipt.report("files").select("file_name", "row_count", "reason")
+    assert_same_rows(verdicts, [(name, *verdict) for name, (_, *verdict) in files.items()])
+    assert rows_of(warehouse.read("stores")) == [(1, "a\r\nb", "c\rd", None)]
+
+
 def test_a_large_csv_file_without_line_breaks_is_read_in_pieces(
     warehouse_with, tmp_path, configure
 ):

@@ -14,6 +14,7 @@ from tillhouse.scratch import materialize
 from tillhouse.session import map_concurrently
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.extracts import Tables
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.formats import FileFormat
 from tillhouse.sources.warehouse import Snapshot, Step
 from tillhouse.sources.workbooks import read_workbooks, write_workbooks
@@ -50,8 +51,9 @@ def export_reports(
 ) -> None:
     """Compute each report once and write it in each format, highest amount first.
 
-    The new files replace the earlier export; ``export_folder`` tells where they are. An empty
-    report writes nothing and withdraws its outdated files. An unknown format is an error.
+    Readers always find an export in ``exports/<name>.<format>`` under the warehouse. The new files
+    are written aside and then take that place, while the earlier ones move into the step's own
+    folder. An empty report writes nothing, and withdraws them too. An unknown format is an error.
     """
     formats = list(dict.fromkeys(map(FileFormat.parse, file_formats)))
 
@@ -61,12 +63,17 @@ def export_reports(
         empty = rows.isEmpty()
         for file_format in formats:
             name = export.file_name(file_format)
+            draft, published = f"{step.folder}/drafts/{name}", f"{step.root}/exports/{name}"
             if empty:
-                step.withdraw_export(name)
-            elif file_format is FileFormat.CSV:
-                write_csv(ranked, step.export(name))
+                step.after.exports.pop(name, None)
             else:
-                write_workbooks(ranked, step.export(name), export.sheet_name)
+                step.after.exports[name] = published
+                if file_format is FileFormat.CSV:
+                    write_csv(ranked, draft)
+                else:
+                    write_workbooks(ranked, draft, export.sheet_name)
+            Folder(step.spark, published).move_to(f"{step.folder}/replaced/{name}")
+            Folder(step.spark, draft).move_to(published)
 
     map_concurrently(step.spark, export_one, exports)
 

@@ -17,25 +17,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.stock import take_stock, tracked_stock
 from tillhouse.operators.admission import refused_tickets
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.mentions import VALUE, domains_of, mentions, with_stored_count
+from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.mentions import VALUE, mentions, with_stored_count
 from tillhouse.operators.rows import no_rows, rule_out
 from tillhouse.operators.sheets import read_rows, typed_rows
 from tillhouse.schema import KEYED_TABLES, ORDER_ITEMS, Table, table_named
 from tillhouse.scratch import materialize
-from tillhouse.session import task_count
-from tillhouse.sources.csv_files import csv_files, read_csv_rows
+from tillhouse.sources.csv_files import read_csv_rows
 from tillhouse.sources.formats import FileFormat
 from tillhouse.sources.warehouse import Step
-from tillhouse.sources.workbooks import read_workbook_rows, workbook_files
+from tillhouse.sources.workbooks import read_workbook_rows
 
 _FILE = ["file_id", "target_table"]
 _DEMAND = "product_id bigint, file_id bigint, target_table string, quantity bigint, stock int"
@@ -46,7 +43,7 @@ _TARGETS = tuple(t.requiring("quantity") if t == ORDER_ITEMS else t for t in KEY
 def load_files(step: Step, sheets: DataFrame, business_date: date) -> None:
     """Append uploaded sheets to the tables they name, in file_id order."""
     rows = read_rows(sheets.select(*_FILE, "header", "cells"), _TARGETS, business_date)
-    _load(step, rows, _TARGETS)
+    _load(step, rows.withColumn("is_row", F.lit(True)), _TARGETS)
 
 
 def ingest_folder(
@@ -59,66 +56,49 @@ def ingest_folder(
 ) -> None:
     """Append a folder's CSV files, or its workbooks' first sheets, to ``table``, in name order.
 
-    Each file is read under its own header. The report ``files`` also gives the file_name. If no
-    CSV field holds ``line_breaks``, say so, and large files are read by several tasks.
+    Each file is read under its own header, and has one row in the report ``files``, with its
+    file_name. That includes files which are empty, unreadable or without data rows. If no CSV
+    field holds ``line_breaks``, say so, and large files are read by several tasks.
     """
     declared, spark = table_named(table, _TARGETS), step.spark
     if FileFormat.parse(file_format) is FileFormat.XLSX:
-        names = _numbered(spark, workbook_files(spark, folder))
         sheets = read_workbook_rows(spark, folder)
     else:
-        names = _numbered(spark, csv_files(spark, folder))
-        sheets = read_csv_rows(spark, folder, len(declared.fields), line_breaks)
-        sheets = sheets.withColumn("error", F.lit(None).cast("string"))
-    sheets = lookup(sheets, names.drop("plain_name"), "file_name", "inner")
-    # A file is decoded by one task, but everything after that is spread evenly.
-    sheets = sheets.repartition(task_count(spark)).withColumn("target_table", F.lit(table))
+        sheets = read_csv_rows(spark, folder, line_breaks)
+    sheets = sheets.withColumns({"target_table": F.lit(table), "is_row": F.isnotnull("cells")})
     rows = read_rows(sheets, [declared], business_date)
-    rows = rows.withColumn("reason", F.coalesce("error", "reason")).drop("error", "file_name")
-    _load(step, rows, [declared], names.selectExpr("file_id", "plain_name AS file_name"))
-
-
-def _numbered(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Number the files of a scan by name, from the listing that Spark holds of them anyway."""
-    names = sorted((path.rpartition("/")[2] for path in files.inputFiles()), key=unquote)
-    return spark.createDataFrame(
-        pa.table(
-            {
-                "file_id": pa.array(range(len(names)), pa.int64()),
-                "file_name": pa.array(names, pa.string()),
-                "plain_name": pa.array(map(unquote, names), pa.string()),
-            }
-        )
-    )
+    reason = F.expr("coalesce(error, if(is_row, reason, faults[0]))")
+    _load(step, rows.withColumn("reason", reason).drop("error"), [declared], "file_name")
 
 
-def _load(
-    step: Step, rows: DataFrame, tables: Sequence[Table], file_names: DataFrame | None = None
-) -> None:
-    """Decide each file of ``rows``, as ``read_rows`` gave them, and append those that load."""
+def _load(step: Step, rows: DataFrame, tables: Sequence[Table], *labels: str) -> None:
+    """Decide each file of ``rows``, as ``read_rows`` gave them, and append those that load.
+
+    Unless ``is_row``, a row only stands for its file. ``labels`` are more columns of the file.
+    """
     rows = materialize(rows.drop("names", "faults"))
-    sound = rows.where("reason IS NULL")
+    sound = rows.where("reason IS NULL AND is_row")
     # Only tables that a well-formed row is aimed at, nine at most, are read and appended to.
     present = [row[0] for row in sound.select("target_table").distinct().collect()]
     targets = [table_named(name) for name in present or [tables[0].name]]
 
     offers = F.count_if("offered").alias("offers")
     values = materialize(mentions(sound, targets, *_FILE).groupBy(*_FILE, *VALUE).agg(offers))
-    files = materialize(_screen(rows, with_stored_count(values, step, domains_of(targets))))
+    files = materialize(_screen(rows, with_stored_count(values, step, "file_id"), labels))
     demand = _stock_demand(step, sound, targets)
     files = _serve_in_order(files, values.where("offers > 0"), demand)
-    files = step.record("files", files if file_names is None else files.join(file_names, "file_id"))
+    files = step.record("files", files)
 
     loaded = files.where("outcome = 'loaded'")
-    appended = lookup(sound, loaded, _FILE, "left_semi")
+    appended = salted_lookup(sound, loaded, _FILE, "left_semi", spread_by="row_key")
     step.report("rows", appended.select(*_FILE, "row_key"))
     if ORDER_ITEMS in targets:
-        take_stock(step, lookup(demand, loaded, _FILE, "left_semi"))
+        take_stock(step, salted_lookup(demand, loaded, _FILE, "left_semi", "product_id"))
     for table in targets:
         step.append(table.name, typed_rows(appended, table))
 
 
-def _screen(rows: DataFrame, values: DataFrame) -> DataFrame:
+def _screen(rows: DataFrame, values: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per file, with an outcome and a reason if it fails whatever the other files do."""
     offers, stored = F.col("offers"), F.col("stored_count")
     clashes = values.groupBy(*_FILE).agg(
@@ -133,10 +113,10 @@ def _screen(rows: DataFrame, values: DataFrame) -> DataFrame:
     )
     reason = F.expr("coalesce(fault, 'orphan: ' || orphan, 'duplicate: ' || duplicate)")
     return (
-        rows.groupBy(*_FILE)
-        .agg(F.count("*").alias("row_count"), F.min("reason").alias("fault"))
+        rows.groupBy(*_FILE, *labels)
+        .agg(F.count_if("is_row").alias("row_count"), F.min("reason").alias("fault"))
         .join(clashes, _FILE, "left")
-        .select(*_FILE, "row_count", outcome.alias("outcome"), reason.alias("reason"))
+        .select(*_FILE, *labels, "row_count", outcome.alias("outcome"), reason.alias("reason"))
     )
 
 
@@ -146,7 +126,7 @@ def _stock_demand(step: Step, rows: DataFrame, targets: list[Table]) -> DataFram
         return no_rows(step.spark, _DEMAND)
     lines = typed_rows(rows, ORDER_ITEMS, *_FILE)
     needs = lines.groupBy(*_FILE, "product_id").agg(F.sum("quantity").alias("quantity"))
-    return materialize(lookup(needs, tracked_stock(step), "product_id", "inner"))
+    return materialize(salted_lookup(needs, tracked_stock(step), "product_id", "inner", "file_id"))
 
 
 def _serve_in_order(files: DataFrame, offered: DataFrame, demand: DataFrame) -> DataFrame:
@@ -155,28 +135,30 @@ def _serve_in_order(files: DataFrame, offered: DataFrame, demand: DataFrame) ->
     on_stock = demand.selectExpr(
         *_FILE,
         "'stock' AS domain",
-        "string(product_id) AS value",
+        "product_id AS number",
+        "'' AS text",
         "quantity AS amount",
         "stock AS capacity",
     )
     claims = on_values.unionByName(on_stock)
     open_files = files.where("outcome IS NULL")
-    refused = refused_tickets(lookup(claims, open_files, _FILE, "left_semi"), _FILE, VALUE)
+    claims = salted_lookup(claims, open_files, _FILE, "left_semi", spread_by=VALUE)
+    refused = materialize(refused_tickets(claims, _FILE, VALUE))
     loaded = open_files.join(refused, _FILE, "left_anti")
 
     # Only order lines need stock, and such a file is short unless it lost a key as well.
     for_lines = F.col("target_table") == ORDER_ITEMS.name
     line_keys = offered.where(for_lines)
-    owners = lookup(line_keys, loaded, _FILE, "left_semi").selectExpr(*VALUE, "file_id AS owner")
-    beaten = lookup(line_keys, owners, VALUE, "inner").where("owner < file_id")
+    owners = salted_lookup(line_keys, loaded, _FILE, "left_semi", spread_by=VALUE)
+    owners = owners.selectExpr(*VALUE, "file_id AS owner")
+    beaten = salted_lookup(line_keys, owners, VALUE, "inner", "file_id").where("owner < file_id")
     duplicates = refused.where(~for_lines).unionByName(beaten.select(*_FILE))
     files = rule_out(rule_out(files, duplicates, _FILE, "duplicate"), refused, _FILE, "short")
 
     units = demand.groupBy(*_FILE).agg(F.sum("quantity").alias("units"))
     lost = "map('duplicate', 'duplicate: an earlier file', 'short', 'short: not enough stock')"
     return files.join(units, _FILE, "left").selectExpr(
-        *_FILE,
-        "row_count",
+        "* EXCEPT (outcome, reason, units)",
         "coalesce(outcome, 'loaded') AS outcome",
         f"coalesce(reason, try_element_at({lost}, outcome)) AS reason",
         "if(outcome IS NULL, coalesce(units, 0), 0) AS units_reserved",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.schema import EXTRACTED_TABLES, STORED_TABLES, Table, table_named
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.warehouse import Step
 
 
@@ -27,7 +28,8 @@ def attach_extracts(step: Step, source: str, tables: Sequence[Table] = EXTRACTED
     """Like ``create_tables``, but without a copy: ``tables`` start as the extracts, in place."""
     for table in STORED_TABLES:
         if table in tables and not step.has(table.name):
-            step.attach(table.name, Extracts(step.spark, source).path(table.name), table.ddl)
+            extract = Folder(step.spark, Extracts(step.spark, source).path(table.name))
+            step.attach(table.name, table.ddl, extract.path)
         else:
             step.create(table.name, table.ddl)
 

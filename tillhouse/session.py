@@ -57,7 +57,12 @@ def task_count(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which this session broadcasts a table; negative if it never does."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A session setting that is a size, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)(?:i?b)?", setting).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)
 

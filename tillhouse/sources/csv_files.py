@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import chain
 from uuid import uuid4
 
+from pyarrow import NativeFile
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup
+from tillhouse.session import byte_setting
+from tillhouse.sources.sheet_files import Cells, Unreadable, read_sheet_files
 
 # Left to itself, Spark trims spaces, escapes quotes with a backslash and drops quoted NULs.
 DIALECT = {
@@ -18,7 +23,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FILES = "*.[cC][sS][vV]"
+_LONGEST_FIELD = 2**31 - 1
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -33,49 +38,37 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**DIALECT, **options).csv(folder)
 
 
-def csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder, one row each."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", _FILES).load(folder)
+def read_csv_rows(spark: SparkSession, folder: str, line_breaks: bool = True) -> DataFrame:
+    """The rows of every CSV file under that file's own header, as ``read_sheet_files`` gives them.
 
-
-def read_csv_rows(
-    spark: SparkSession, folder: str, width: int, line_breaks: bool = True
-) -> DataFrame:
-    """The data rows of every CSV file under that file's own header: file_name, header and cells.
-
-    Only the first ``width`` fields are kept; a longer header ends in nulls. A file whose fields
-    may hold ``line_breaks`` has to be parsed from its start by one task. Without them, Spark
-    splits large files.
+    A file whose fields may hold ``line_breaks`` has to be parsed from its start by one task.
+    Without them, large files are split. Spark's CSV reader won't do for uploads: it skips some
+    file names, changes line breaks inside quotes, and hides bytes that aren't UTF-8.
     """
-    names = [f"field_{index}" for index in range(width)]
-    schema = ", ".join(f"{name} string" for name in [*names, "irregular"])
-
-    def records(skip_header: bool) -> DataFrame:
-        reader = spark.read.schema(schema).options(
-            **DIALECT,
-            header=skip_header,
-            multiLine=line_breaks,
-            pathGlobFilter=_FILES,
-            columnNameOfCorruptRecord="irregular",
-        )
-        return reader.csv(folder).select(
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.array(*names).alias("cells"),
-            "irregular",
-        )
-
-    # A record with another number of fields comes with its raw text, in which they can be counted.
-    separators = F.regexp_replace("first.irregular", '"[^"]*"|[^,"]+|"', "")
-    header_length = F.coalesce(F.length(separators) + 1, F.lit(width))
-    header = F.transform(F.sequence(F.lit(0), header_length - 1), lambda i: F.get("first.cells", i))
-    headers = (
-        records(skip_header=False)
-        .where("file_block_start = 0")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_name")
-        .agg(F.min_by(F.struct("cells", "irregular"), "position").alias("first"))
-        .select("file_name", header.alias("header"))
-    )
-    rows = records(skip_header=True).select("file_name", "cells")
-    return lookup(rows, headers, "file_name", "inner").select("file_name", "header", "cells")
+    split_bytes = None if line_breaks else byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return read_sheet_files(spark, folder, ".csv", _decode, split_bytes)
+
+
+def _decode(file: NativeFile, start: int, end: int) -> Iterator[Cells]:
+    stream = io.BufferedReader(file, 1 << 20)
+    if start == 0 and end >= file.size():
+        lines = io.TextIOWrapper(stream, "utf-8-sig", newline="")
+    else:
+        lines = _header_and_lines(stream, start, end)
+    csv.field_size_limit(_LONGEST_FIELD)
+    try:
+        for cells in filter(None, csv.reader(lines, strict=True)):
+            yield [cell or None for cell in cells]
+    except (csv.Error, UnicodeDecodeError) as error:
+        raise Unreadable(error if isinstance(error, csv.Error) else "not UTF-8") from error
+
+
+def _header_and_lines(stream: io.BufferedReader, start: int, end: int) -> Iterator[str]:
+    yield next(chain(filter(bytes.strip, stream), [b""])).decode("utf-8-sig")
+    if start > stream.tell():
+        stream.seek(start - 1)
+        stream.readline()
+    position = stream.tell()
+    while position < end and (line := stream.readline()):
+        position += len(line)
+        yield line.decode()

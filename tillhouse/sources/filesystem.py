@@ -33,6 +33,23 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(self._folder, pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def files(self, suffix: str) -> dict[str, int]:
+        """The size of every file whose name ends in ``suffix``, in any case, in name order.
+
+        Unlike Spark's own listing, this includes empty files and names that start with _ or a dot.
+        """
+        entries = ((status.getPath().getName(), status) for status in self._fs.listStatus(self._folder))
+        wanted = ((name, status) for name, status in entries if name.lower().endswith(suffix))
+        return dict(sorted((name, status.getLen()) for name, status in wanted if status.isFile()))
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder, if it exists, to a ``path`` that doesn't."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(self._folder):
+            self._fs.mkdirs(target.getParent())
+            if self._fs.exists(target) or not self._fs.rename(self._folder, target):
+                raise OSError(f"could not move {self.path} to {path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._folder, name))
         try:

@@ -4,7 +4,7 @@ Spark can't overwrite a table that it is reading, and a raise or a restock compo
 twice. So a job writes its outputs to new folders, and then one small journal file names the
 folders that now make up each table::
 
-    <root>/data/<step>/...                  ordinary Parquet, CSV and XLSX folders
+    <root>/data/<step>/...                  ordinary Parquet folders
     <root>/journal/<number>-<label>.json    written last
 
 A job that stops halfway has changed nothing, and a label that is in the journal is never applied
@@ -109,10 +109,10 @@ class Receipt(Snapshot):
 class Step(Snapshot):
     """What a job works with. It reads the tables as they were, and collects the job's changes."""
 
-    def __init__(self, spark: SparkSession, before: Entry, folder: str) -> None:
+    def __init__(self, spark: SparkSession, before: Entry, root: str, name: str) -> None:
         super().__init__(spark, before)
         self.after = before.successor()
-        self._folder = folder
+        self.root, self.folder = root, f"{root}/data/{name}"
         self._table_writes: list[tuple[DataFrame, str]] = []
         self._report_writes: list[tuple[DataFrame, str]] = []
         self._checks: list[tuple[str, Callable[[Snapshot], DataFrame]]] = []
@@ -134,9 +134,9 @@ class Step(Snapshot):
         if not self.has(table):
             self._set(table, Location(schema=schema, folders=[]))
 
-    def attach(self, table: str, path: str, schema: str) -> None:
+    def attach(self, table: str, schema: str, *paths: str) -> None:
         """Use existing Parquet files as a table, in place. They are never written to."""
-        self._set(table, Location(schema=schema, folders=[Folder(self.spark, path).path]))
+        self._set(table, Location(schema=schema, folders=list(paths)))
 
     def add_column(self, table: str, column: str, kind: str) -> None:
         """Add a last, nullable column. Stored files stay as they are and read it as null."""
@@ -145,24 +145,15 @@ class Step(Snapshot):
         self._set(table, Location(schema=schema, folders=stored["folders"]))
         _read(self.spark, self.after.tables, table)  # Fails now if the name or type is unusable.
 
-    def export(self, name: str) -> str:
-        """Return a new folder for the job to fill, which replaces the export of that name."""
-        self.after.exports[name] = f"{self._folder}/exports/{name}"
-        return self.after.exports[name]
-
-    def withdraw_export(self, name: str) -> None:
-        """Stop offering the earlier files of an export."""
-        self.after.exports.pop(name, None)
-
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep ``rows`` with the receipt, even if the step is refused."""
-        folder = f"{self._folder}/reports/{name}"
+        folder = f"{self.folder}/reports/{name}"
         self._report_writes.append((rows, folder))
         self.after.reports[name] = _location(rows, folder)
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report at once and return it as read back, for the job to build on."""
-        folder = f"{self._folder}/reports/{name}"
+        folder = f"{self.folder}/reports/{name}"
         rows.write.parquet(folder)
         self.after.reports[name] = _location(rows, folder)
         return _read(self.spark, self.after.reports, name)
@@ -200,7 +191,7 @@ class Step(Snapshot):
         return Receipt(self.spark, unchanged, reason or "refused")
 
     def _stage(self, table: str, rows: DataFrame) -> str:
-        folder = f"{self._folder}/tables/{table}-{len(self._table_writes)}"
+        folder = f"{self.folder}/tables/{table}-{len(self._table_writes)}"
         self._table_writes.append((rows, folder))
         return folder
 
@@ -236,9 +227,9 @@ class Warehouse(Snapshot):
         return Receipt(self.spark, self._load(self._files[label]))
 
     def unused_folders(self) -> list[str]:
-        """The folders of past steps that no current table or export needs, only old receipts."""
+        """The folders of past steps that no current table needs, only old receipts."""
         tables = [folder for table in self.entry.tables.values() for folder in table["folders"]]
-        in_use = {folder.rsplit("/", 2)[0] for folder in [*tables, *self.entry.exports.values()]}
+        in_use = {folder.rpartition("/tables/")[0] for folder in tables}
         data = Folder(self.spark, f"{self.root}/data")
         past = (name for name in data.names() if int(name.partition("-")[0]) < len(self._files))
         return sorted({f"{data.path}/{name}" for name in past} - in_use)
@@ -257,7 +248,7 @@ class Warehouse(Snapshot):
             if label in self._files:
                 return self.receipt(label)
             number = f"{len(self._files):010d}"
-            step = Step(self.spark, self.entry, f"{self.root}/data/{number}-{uuid4().hex[:12]}")
+            step = Step(self.spark, self.entry, self.root, f"{number}-{uuid4().hex[:12]}")
             receipt = step.run(job, *args, **kwargs)
             if not receipt.refusal:
                 self._commit(number, label, receipt.entry)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from io import BytesIO
-from itertools import batched, chain, islice
+from itertools import chain, islice
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
@@ -16,42 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import Folder, task_output
+from tillhouse.sources.sheet_files import Cells, Unreadable, read_sheet_files
 from tillhouse.sources.xlsx import MAX_SHEET_ROWS, check_sheet_name, read_first_sheet, write_sheet
 
-_FILES = "*.[xX][lL][sS][xX]"
-_BATCH_ROWS = 10_000
 _DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError)
-_SHEET_ROW = "file_name string, header array<string>, cells array<string>, error string"
-
-
-def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.xlsx`` files of a folder, one row each."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", _FILES).load(folder)
 
 
 def read_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The data rows of every workbook's first sheet: file_name, header, cells and ``error``.
-
-    A workbook that can't be decoded doesn't stop the scan. It ends in one row with the error.
-    """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.string(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string()]
-        files = (file for batch in batches for file in zip(*batch.columns))
-        rows = chain.from_iterable(_sheet_rows(n.as_py(), data.as_py()) for n, data in files)
-        for chunk in batched(rows, _BATCH_ROWS):
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
-            yield pa.record_batch(columns, ["file_name", "header", "cells", "error"])
-
-    files = workbook_files(spark, folder).select("_metadata.file_name", "content")
-    return files.mapInArrow(decode, _SHEET_ROW)
+    """The rows of every workbook's first sheet, as ``read_sheet_files`` gives them."""
+    return read_sheet_files(spark, folder, ".xlsx", _decode)
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what ``write_workbooks`` wrote, taking the columns by position."""
     error = F.concat_ws(": ", "file_name", "error")
     cells = F.when(F.col("error").isNull(), F.col("cells")).otherwise(F.raise_error(error))
-    return read_workbook_rows(spark, folder).select(
+    rows = read_workbook_rows(spark, folder).where("cells IS NOT NULL OR error IS NOT NULL")
+    return rows.select(
         *(F.get(cells, i).cast(field.dataType).alias(field.name) for i, field in enumerate(schema))
     )
 
@@ -84,13 +65,14 @@ def write_workbooks(
     return rows.mapInArrow(encode, "rows bigint").agg(F.sum("rows")).first()[0] or 0
 
 
-def _sheet_rows(file_name: str, content: bytes) -> Iterator[tuple]:
+def _decode(file: pa.NativeFile, start: int, end: int) -> Iterator[Cells]:
+    content = BytesIO(file.read_at(end - start, start))
     try:
-        rows = read_first_sheet(BytesIO(content))
-        header = next(rows, [])
-        while header and header[-1] is None:  # Cells that are formatted but hold nothing.
-            header.pop()
-        for cells in rows:
-            yield file_name, header, cells, None
+        rows = read_first_sheet(content)
+        for header in islice(rows, 1):
+            while header and header[-1] is None:  # Cells that are formatted but hold nothing.
+                header.pop()
+            yield header
+        yield from rows
     except _DAMAGE as error:
-        yield file_name, [], [], f"unreadable: {error}"
+        raise Unreadable(error) from error
