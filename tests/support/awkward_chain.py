@@ -61,6 +61,7 @@ class _Chain:
             "monthly_sales": figures,
             "work_requests": requests,
             "sheet_rows": self.sheet_rows(),
+            "pending_orders": [self.pending_order(row_id) for row_id in range(300)],
         }
 
     def pick(self, values):
@@ -129,6 +130,18 @@ class _Chain:
             **details,
         )
 
+    def pending_order(self, row_id):
+        faulty = ["-0.005", "-0.0049", "99999999.995", "99999999.9949", "-9999999999.9999"]
+        return {
+            "row_id": row_id,
+            "batch_id": self.random.randrange(-5, 140),
+            "order_status": self.pick([None, *TEXTS]),
+            "store_id": self.reference("stores"),
+            "order_id": self.pick([None, 1, 2, *range(1000, 1060)]),
+            "total_amount": self.pick(faulty if self.chance(0.15) else [None, "12.345"]),
+            "customer_id": self.reference("customers"),
+        }
+
     def sheet_rows(self):
         rows = []
         for number in range(500):

@@ -119,6 +119,50 @@ def load_order_line_files(data):
     return [(verdict[0], *verdict[2:5]) for verdict in load_files(data, rows)]
 
 
+def append_rows(data):
+    keys, batches, results = keys_of(data), defaultdict(list), []
+    for row in data["pending_orders"]:
+        amount = row["total_amount"] and row["total_amount"].quantize(Decimal("0.01"), ROUND_HALF_UP)
+        batches[row["batch_id"]].append({**row, "total_amount": amount, "order_date": TODAY})
+
+    def violations(row, batch):
+        key, amount = row["order_id"], row["total_amount"] or 0
+        tests = {
+            "missing_key": key is None,
+            "stored_key": key in keys["store_orders"],
+            "repeated_key": key is not None and sum(r["order_id"] == key for r in batch) > 1,
+            "unknown_customer": row["customer_id"] not in {None, *keys["customers"]},
+            "unknown_store": row["store_id"] not in {None, *keys["stores"]},
+            "negative_amount": amount < 0,
+            "overflow": abs(amount) >= 10**8,
+        }
+        return ",".join(name for name, broken in tests.items() if broken)
+
+    for batch_id, batch in sorted(batches.items()):
+        found = [violations(row, batch) for row in batch]
+        appended = not any(found)
+        for row, listed in zip(batch, found):
+            values = [row[name] if appended else None for name in schema.STORE_ORDERS.columns[1:]]
+            results.append((row["row_id"], batch_id, row["order_id"], listed, appended, *values))
+        keys["store_orders"] |= {row["order_id"] for row in batch if appended}
+    return results
+
+
+def repair_references(data):
+    stored, kept, results = keys_of(data), keys_of(data), []
+    for table in schema.EXTRACTED_TABLES:
+        for row in data[table.name]:
+            broken = [f for f in table.foreign_keys if row[f.name] not in {None, *kept[f.parent]}]
+            goes = any(field.on_delete != schema.SET_NULL for field in broken)
+            for field in broken:
+                described = field.name, row[field.name], row[field.name] in stored[field.parent]
+                action = "quarantined" if goes else "cleared"
+                results.append((table.name, row.get(table.key), *described, action))
+            if goes and table.key:
+                kept[table.name].remove(row[table.key])
+    return results
+
+
 def load_rows_if_absent(data):
     targets = ("stores", "employees", "suppliers", "customers", "products", "store_orders")
     keys, seen, results, candidates = keys_of(data), set(), {}, {}

@@ -19,6 +19,7 @@ _ARROW_TYPES = {
     schema.ID: pa.int64(),
     schema.INT: pa.int32(),
     schema.MONEY: pa.decimal128(10, 2),
+    schema.UNROUNDED_MONEY: pa.decimal128(14, 4),
     schema.TEXT: pa.string(),
     schema.DATE: pa.date32(),
     schema.TIMESTAMP: pa.timestamp("us"),
@@ -33,7 +34,7 @@ def arrow_table(name, rows):
 
     def column(field):
         values = [record.get(field.name) for record in records]
-        if field.type == schema.MONEY:
+        if field.type in (schema.MONEY, schema.UNROUNDED_MONEY):
             values = [None if value is None else Decimal(value) for value in values]
         return pa.array(values, _ARROW_TYPES[field.type])
 

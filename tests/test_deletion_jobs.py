@@ -7,10 +7,12 @@ import pytest
 
 from tests.support.tables import NOON, TODAY, assert_same_rows, call, frame, rows_of
 from tillhouse.jobs import deletions
+from tillhouse.jobs.repairs import quarantine_of, repair_references
+from tillhouse.jobs.row_loads import replace_rows
 from tillhouse.jobs.tables import truncate_table
 from tillhouse.queries.trial import request_feed, trial_warehouse
 from tillhouse.reports.audits import check_foreign_keys
-from tillhouse.schema import table_named
+from tillhouse.schema import EMPLOYEES, table_named
 from tillhouse.sources.requests import DELETE_KINDS, delete_requests
 
 CHAIN = {
@@ -105,7 +107,7 @@ def test_deleting_from_every_table_at_once_leaves_no_new_orphans(spark, awkward_
     orphans_before = Counter(rows_of(check_foreign_keys(chain)))
     requests = delete_requests(request_feed(spark, awkward_dir), *DELETE_KINDS)
     receipt = chain.apply("delete", deletions.cascade_deletes, requests)
-    assert set(receipt.entry.changed) == {*DELETE_KINDS, "order_items", "payments"}
+    assert set(receipt.entry.changed) == {*DELETE_KINDS, "order_items", "payments", "employee_audit"}
     assert Counter(rows_of(check_foreign_keys(chain))) <= orphans_before
 
 
@@ -142,3 +144,27 @@ def test_a_bare_list_of_leavers_is_dated_now_and_ids_outlast_an_emptied_log(spar
     [entry] = warehouse.read("employee_audit").collect()
     assert (entry.audit_id, entry.employee_id) == (2, 3)
     assert abs(datetime.now() - entry.deleted_at) < timedelta(days=1)
+
+
+def test_every_way_of_deleting_an_employee_is_audited(spark, warehouse):
+    warehouse.apply("one", deletions.delete_rows, EMPLOYEES, wanted(spark, "employee_id", 1))
+    warehouse.apply("two", deletions.cascade_deletes, {"employees": wanted(spark, "employee_id", 2)})
+    warehouse.apply("rest", replace_rows, "employees", frame(spark, "employees", []))
+    logged = warehouse.read("employee_audit").select("audit_id", "employee_id")
+    assert_same_rows(logged, [(1, 1), (2, 2), (3, 3)])
+
+
+def test_a_reload_that_would_orphan_a_shipment_is_refused(spark, warehouse):
+    receipt = warehouse.attempt("reload", replace_rows, "products", frame(spark, "products", []))
+    assert rows_of(receipt.report("blocked")) == [("products", 2, 1)]
+    assert receipt.refusal and warehouse.read("products").count() == 3
+
+
+def test_a_repair_keeps_or_quarantines_every_row_and_leaves_nothing_to_repair(spark, awkward_dir):
+    chain = trial_warehouse(spark, awkward_dir)
+    before = {name: rows_of(chain.read(name)) for name in ("order_items", "monthly_sales")}
+    chain.apply("repair", repair_references)
+    for name, rows in before.items():
+        assert_same_rows(chain.read(name).union(chain.read(quarantine_of(name)).drop("reason")), rows)
+    again = chain.apply("again", repair_references)
+    assert again.report("repairs").isEmpty() and not again.entry.changed

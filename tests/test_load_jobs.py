@@ -8,7 +8,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.tables import TODAY, assert_same_rows, frame, load_extracts, rows_of, upload
 from tillhouse import schema
-from tillhouse.jobs import file_loads, row_loads
+from tillhouse.jobs import batch_loads, file_loads, row_loads
 from tillhouse.queries.trial import trial_warehouse, uploaded_sheets
 from tillhouse.reports.audits import audit_stored_tables
 from tillhouse.reports.uploads import conform_cell_types
@@ -184,6 +184,25 @@ def test_appended_order_lines_pass_the_stock_gate(spark, warehouse_with):
     assert rows_of(warehouse.read("products"), "stock") == [(2,)]
 
 
+def test_batches_of_order_lines_pass_the_stock_gate_in_order(spark, warehouse_with):
+    warehouse = warehouse_with(products=[(1, "Kite", "Toys", None, 10)])
+    lines = [(1, 1, 1, 1, 6), (2, 2, 2, 1, 5), (3, 3, 2, 1, 4), (4, 4, 2, 9, 0), (5, 5, 7, 1, None)]
+    columns = "row_id int, batch_id int, order_item_id int, Product_Id int, quantity int"
+    rows = spark.createDataFrame(lines, columns)
+    receipt = warehouse.apply("load", batch_loads.append_batches, "order_items", rows, TODAY)
+    assert dict(rows_of(receipt.report("rows"), "row_id", "violations")) == {
+        1: "",
+        2: "short_stock",
+        3: "",
+        4: "stored_key,unknown_product,low_quantity",
+        5: "missing_quantity",
+    }
+    assert dict(rows_of(warehouse.read("order_items"), "order_item_id", "quantity")) == {1: 6, 2: 4}
+    assert rows_of(warehouse.read("products"), "stock") == [(0,)]
+    with pytest.raises(ValueError, match="not distinct columns"):
+        warehouse.apply("other", batch_loads.append_batches, "payments", rows, TODAY)
+
+
 def test_a_reload_is_refused_if_it_breaks_a_rule(spark, warehouse_with):
     warehouse = warehouse_with(stores=[(1, "Quay", "")], monthly_sales=[(1, "Jan", "1.00")])
     for store_id, month in [(9, "Jan"), (1, "Feb")]:

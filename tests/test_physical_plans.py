@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import TODAY
-from tillhouse.operators.joins import lookup, matching, salted_lookup, without
+from tillhouse.operators.cascade import tables_after, trace_deletes
+from tillhouse.operators.joins import matching, salted_lookup, without
+from tillhouse.operators.mentions import VALUE, with_stored_count
 from tillhouse.operators.sheets import read_rows
 from tillhouse.queries.catalogue import all_queries
 from tillhouse.queries.trial import uploaded_sheets
 from tillhouse.reports.customers import customer_orders
-from tillhouse.schema import KEYED_TABLES
+from tillhouse.schema import CUSTOMERS, KEYED_TABLES
+from tillhouse.sources.extracts import Extracts
 
 # The JVM only interprets a method with more bytes of code than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -92,14 +95,36 @@ def test_the_generated_conversion_code_is_small_enough_to_be_compiled(spark, awk
     assert 0 < max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 
-@pytest.mark.parametrize("join", [lookup, matching, without])
+@pytest.mark.parametrize("join", [matching, without])
 def test_a_hot_key_is_split_between_two_aggregates_on_that_key(hot_orders, plan_of, join):
     per_customer = hot_orders.where("customer_id < 50000").groupBy("customer_id").count()
-    joined = join(hot_orders, per_customer, "customer_id")
+    joined = join(hot_orders, per_customer, "customer_id", spread_by="order_id")
     regrouped = joined.groupBy("customer_id").agg(F.max(F.xxhash64("*")).alias("digest"))
-    result = regrouped.agg(F.max("digest"))
-    result.collect()
-    assert "skew=true" in plan_of(result)
+    assert re.search(r"hashpartitioning\(customer_id#\w+, salt", plan_of(regrouped))
+    assert rows_of_busiest_task(joined) < 10_000
+
+
+def test_a_filter_on_the_key_reaches_both_sides_of_a_join(spark, awkward_dir, plan_of, query_plan):
+    assert query_plan("customers_without_orders").count("Exchange") == 2
+    idle = all_queries()["customers_without_orders"](spark, awkward_dir)
+    assert plan_of(idle.where("customer_id = 7")).count("EqualTo(customer_id,7)") == 2
+
+
+def test_a_cascade_shuffles_the_order_lines_once_and_lists_none(
+    spark, awkward_dir, plan_of, query_plan
+):
+    stored = Extracts(spark, awkward_dir)
+    impact = trace_deletes(stored, {CUSTOMERS: stored.read("customers").where("customer_id < 9")})
+    assert set(impact.doomed) == {"customers", "store_orders"}
+    plan = plan_of(tables_after(stored, impact)["order_items"])
+    assert plan.count("Exchange") == 2 and plan.count("order_items.parquet") == 1
+
+
+def test_an_upload_reads_only_its_range_of_typed_keys(spark, awkward_dir, plan_of, query_plan):
+    wanted = spark.createDataFrame([("store_orders", key, "") for key in (5, 9)], VALUE)
+    plan = plan_of(with_stored_count(wanted, Extracts(spark, awkward_dir)))
+    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,9)" in plan
+    assert plan.count("FileScan") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

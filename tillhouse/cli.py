@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import exports, file_loads, tables
+from tillhouse.jobs import batch_loads, exports, file_loads, repairs, tables
 from tillhouse.plans import maintenance, nightly
 from tillhouse.plans.run import Run
 from tillhouse.queries.catalogue import all_queries
@@ -94,6 +94,12 @@ def _parser() -> ArgumentParser:
     copy.add_argument("--slices", type=int, default=8)
 
     step("cluster", _cluster)
+    step("repair", _repair)
+
+    append = step("append", _append)
+    append.add_argument("rows", help="a Parquet table of row_id, batch_id and values")
+    append.add_argument("table", choices=[table.name for table in KEYED_TABLES])
+    append.add_argument("--business-date", type=date.fromisoformat, default=date.today())
 
     ingest = step("ingest", _ingest)
     ingest.add_argument("folder")
@@ -107,6 +113,7 @@ def _parser() -> ArgumentParser:
 
     run("update", _update)
     run("delete", _delete)
+    run("reload", _reload).add_argument("--tables", nargs="+", default=maintenance.RELOADED_TABLES)
     run("close", _close).add_argument("--year-end", action="store_true")
 
     stream = command("stream", _stream)
@@ -151,6 +158,18 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
     _apply(spark, args, tables.cluster_for_lookups)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Clear or quarantine whatever names a missing parent."""
+    _show(_apply(spark, args, repairs.repair_references).report("repairs"))
+
+
+def _append(spark: SparkSession, args: Namespace) -> None:
+    """Append typed rows batch by batch, and list their violations."""
+    arguments = (args.table, spark.read.parquet(args.rows), args.business_date)
+    receipt = _apply(spark, args, batch_loads.append_batches, *arguments)
+    _show(receipt.report("rows").where("violations != ''"))
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a folder of XLSX or CSV files to a table, and list those that failed."""
     arguments = (args.folder, args.table, args.format, args.business_date)
@@ -180,6 +199,13 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
     _finish(run, maintenance.deletion_counts(run))
 
 
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Empty master tables and reload them from the uploaded sheets."""
+    sheets, warehouse = Extracts(spark, args.inbox).read("sheet_rows"), Warehouse(spark, args.warehouse)
+    run = maintenance.reload_master_tables(warehouse, sheets, args.business_date, args.tables)
+    _finish(run, maintenance.reload_counts(run))
+
+
 def _close(spark: SparkSession, args: Namespace) -> None:
     """Apply the night's uploads and requests, and refresh the exports."""
     inbox, warehouse = Extracts(spark, args.inbox), Warehouse(spark, args.warehouse)

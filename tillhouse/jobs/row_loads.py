@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.deletions import vacate_table
 from tillhouse.jobs.stock import reserve_stock_batch
 from tillhouse.operators.integrity import (
     apply_defaults,
@@ -14,10 +16,10 @@ from tillhouse.operators.integrity import (
     new_violations,
     stored_violations,
 )
-from tillhouse.operators.joins import lookup, probe
-from tillhouse.operators.links import MISSING, follow_links
-from tillhouse.operators.mentions import VALUE, domains_of, mentions, with_stored_count
-from tillhouse.operators.rows import first_per_key, last_per_key, latecomers, upsert
+from tillhouse.operators.joins import probe, salted_lookup
+from tillhouse.operators.links import ROOT, follow_links
+from tillhouse.operators.mentions import VALUE, mentions, with_stored_count
+from tillhouse.operators.rows import first_per_key, last_per_key, latecomers, rule_out, upsert
 from tillhouse.operators.sheets import aimed_at, qualify, read_rows, typed_rows
 from tillhouse.schema import (
     CUSTOMERS,
@@ -31,6 +33,7 @@ from tillhouse.schema import (
     STORED_TABLES,
     STORES,
     SUPPLIERS,
+    Table,
     table_named,
 )
 from tillhouse.scratch import materialize
@@ -38,6 +41,8 @@ from tillhouse.sources.warehouse import Refused, Step
 
 MASTER_TABLES = (STORES, EMPLOYEES, SUPPLIERS, CUSTOMERS, PRODUCTS, STORE_ORDERS)
 
+_FAULTY = "outcome IN ('invalid', 'conflict', 'orphan')"
+
 
 def append_rows(step: Step, table: str, rows: DataFrame, business_date: date) -> None:
     """Append any DataFrame by column name. One broken rule refuses all rows; see ``violations``.
@@ -69,8 +74,13 @@ def insert_if_absent(
 
 
 def replace_rows(step: Step, table: str, rows: DataFrame, enforce_rules: bool = True) -> None:
-    """Empty a table and reload it with ``rows``, which have its columns."""
+    """Empty a table and reload it with ``rows``, which have its columns.
+
+    Emptying follows the delete rules, even for a key that returns: it cascades, clears references,
+    logs employees, and is refused while a row is still needed.
+    """
     declared = table_named(table, STORED_TABLES)
+    vacate_table(step, declared)
     step.replace(table, rows.select(*declared.columns).to(step.read(table).schema))
     if enforce_rules:
         step.forbid("rows that break a rule", lambda after: stored_violations(declared, after))
@@ -88,69 +98,89 @@ def load_rows_if_absent(
     such row refuses the whole load.
     """
     sheets = aimed_at(sheets, *MASTER_TABLES)
-    uploaded = sheets.select("row_id", "target_table", "header", "cells")
-    rows = materialize(read_rows(uploaded, MASTER_TABLES, business_date).drop("names", "faults"))
-    outcomes = step.record("outcomes", _decide_new_rows(step, rows))
-    faulty = outcomes.where("outcome IN ('invalid', 'conflict', 'orphan')")
-    step.report("quarantine", sheets.join(faulty.select("row_id", "outcome", "reason"), "row_id"))
-    if strict and not faulty.isEmpty():
+    decided = _decide_new_rows(step, sheets, MASTER_TABLES, business_date)
+    if strict and not decided.where(_FAULTY).isEmpty():
         raise Refused("some rows are invalid, conflicting or orphaned")
-    inserted = materialize(rows.join(outcomes.where("outcome = 'inserted'"), "row_id", "left_semi"))
     for table in MASTER_TABLES:
-        step.append(table.name, typed_rows(inserted, table))
+        step.append(table.name, typed_rows(decided.where("outcome = 'inserted'"), table))
 
 
-def _decide_new_rows(step: Step, rows: DataFrame) -> DataFrame:
-    """Each row's outcome, found on the narrow list of the values that the rows mention."""
-    mentioned = mentions(rows.where("reason IS NULL"), MASTER_TABLES, "row_id", "target_table")
+def reload_from_sheets(step: Step, table: str, sheets: DataFrame, business_date: date) -> None:
+    """Empty a master table as ``replace_rows`` does, and fill it as ``load_rows_if_absent`` does."""
+    declared = table_named(table, MASTER_TABLES)
+    vacate_table(step, declared)
+    decided = _decide_new_rows(step, aimed_at(sheets, declared), [declared], business_date, table)
+    step.replace(table, typed_rows(decided.where("outcome = 'inserted'"), declared))
+
+
+def _decide_new_rows(
+    step: Step,
+    sheets: DataFrame,
+    tables: Sequence[Table],
+    business_date: date,
+    emptied: str | None = None,
+) -> DataFrame:
+    """Report and return the converted rows with their outcome, as if a table were ``emptied``.
+
+    Outcomes are found on the narrow list of the values that the rows mention.
+    """
+    uploaded = sheets.select("row_id", "target_table", "header", "cells")
+    rows = materialize(read_rows(uploaded, tables, business_date).drop("names", "faults"))
+    mentioned = mentions(rows.where("reason IS NULL"), tables, "row_id", "target_table")
+    remains = ~F.substring_index("domain", ".", 1).eqNullSafe(emptied)
     mentioned = materialize(
-        with_stored_count(mentioned, step, domains_of(MASTER_TABLES)).selectExpr(
+        with_stored_count(mentioned, step, "row_id").select(
             "row_id",
             *VALUE,
-            "if(offered, if(domain = target_table, 'key', 'contact'), 'link') AS role",
-            "stored_count > 0 AS stored",
+            F.expr("if(offered, if(domain = target_table, 'key', 'contact'), 'link') AS role"),
+            ((F.col("stored_count") > 0) & remains).alias("stored"),
         )
     )
+    # An offer loses if its value is stored or offered earlier, and a row falls with its key.
     keys = mentioned.where("role = 'key'")
-    passed_over = materialize(
-        _ruled(keys.where("stored"), "stored").union(
-            _ruled(latecomers(keys.where("NOT stored"), VALUE, "row_id"), "repeat")
-        )
-    )
-    contacts = mentioned.where("role = 'contact'").join(passed_over, "row_id", "left_anti")
+    first_keys = keys.where("NOT stored").groupBy(VALUE).agg(F.min("row_id").alias("row_id"))
+    contacts = mentioned.where("role = 'contact'").join(first_keys, "row_id", "left_semi")
     taken = contacts.where("stored").unionByName(latecomers(contacts, VALUE, "row_id"))
-    passed_over = passed_over.union(materialize(_ruled(taken, "conflict").distinct()))
-    candidates = mentioned.where("NOT stored").join(passed_over, "row_id", "left_anti")
-    passed_over = passed_over.union(_ruled(_orphans(candidates), "orphan"))
-    return rows.join(passed_over, "row_id", "left").selectExpr(
-        "row_id",
-        "target_table",
-        "row_key",
-        "coalesce(outcome, if(reason IS NULL, 'inserted', 'invalid')) AS outcome",
-        "reason",
+    candidates = materialize(rule_out(_undecided(first_keys), taken, "row_id", "conflict"))
+    links = mentioned.where("role = 'link' AND NOT stored")
+    verdicts = _follow_references(candidates, links).union(
+        keys.where("stored").select("row_id", F.lit("stored"))
+    )
+    outcome = F.expr("coalesce(outcome, if(reason IS NULL, 'repeat', 'invalid'))")
+    decided = step.record(
+        "outcomes", rows.join(verdicts, "row_id", "left").withColumn("outcome", outcome)
     )
+    faulty = decided.where(_FAULTY).select("row_id", "outcome", "reason")
+    step.report("quarantine", sheets.join(faulty, "row_id"))
+    return decided
 
 
-def _orphans(candidates: DataFrame) -> DataFrame:
-    """The distinct row_ids of the candidates that refer to a row which won't be there."""
-    keys, links = candidates.where("role = 'key'"), candidates.where("role = 'link'")
-    dangling = materialize(lookup(links, keys, VALUE, "left_anti").select("row_id").distinct())
-    # New employees may report to new employees, so they are also orphans when their chain of
-    # managers breaks off further up. A chain that ends at a stored manager, or loops, is sound.
-    is_employee = F.col("domain") == EMPLOYEES.name
-    managers = links.where(is_employee).selectExpr("row_id", "bigint(value) AS parent")
-    hires = materialize(
-        keys.where(is_employee)
-        .join(dangling, "row_id", "left_anti")
-        .join(managers, "row_id", "left")
-        .selectExpr("row_id", "bigint(value) AS node", "parent")
+def _follow_references(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Each candidate's row_id and outcome, given the ``links`` to rows that aren't stored.
+
+    A link holds if it names a candidate without an outcome. New employees may report to new
+    employees, so they are also orphans when their chain of managers breaks off further up. A
+    chain that ends at a stored manager, or loops, is sound.
+    """
+    named = candidates.where("outcome IS NULL").selectExpr(*VALUE, "row_id AS named")
+    referring = materialize(
+        salted_lookup(links, named, VALUE, "left", spread_by="row_id")
+        .groupBy(F.col("row_id").alias("node"))
+        .agg(
+            F.expr("bool_or(named IS NULL) AS dangling"),
+            F.max(F.when(F.col("domain") == EMPLOYEES.name, F.col("named"))).alias("parent"),
+        )
+    )
+    # Dangling rows are the only roots, so a chain that reaches a root is cut off.
+    chains = referring.where("dangling OR parent IS NOT NULL")
+    ends = follow_links(chains.selectExpr("node", "if(dangling, NULL, parent) AS parent"))
+    return candidates.join(ends.withColumnRenamed("node", "row_id"), "row_id", "left").selectExpr(
+        "row_id", f"coalesce(outcome, if(ending = '{ROOT}', 'orphan', 'inserted')) AS outcome"
     )
-    cut_off = hires.join(follow_links(hires).where(F.col("ending") == MISSING), "node", "left_semi")
-    return dangling.union(cut_off.select("row_id"))
 
 
-def _ruled(rows: DataFrame, outcome: str) -> DataFrame:
-    return rows.select("row_id", F.lit(outcome).alias("outcome"))
+def _undecided(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("outcome", F.lit(None).cast("string"))
 
 
 def replace_shipments(
@@ -194,7 +224,7 @@ def upsert_product_sheets(step: Step, sheets: DataFrame, business_date: date) ->
     )
     changes = step.record(
         "changes",
-        lookup(latest, before, key)
+        latest.join(before, key, "left")
         .withColumns(merged)
         .select(*PRODUCTS.columns, change.alias("change_type"))
         .dropna(subset="change_type"),

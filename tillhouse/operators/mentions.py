@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import case_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import matching, salted_lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.operators.sheets import slots_of
-from tillhouse.schema import Field, Table, table_named
+from tillhouse.schema import ID, Field, Table, table_named
 from tillhouse.sources.extracts import Tables
 
-VALUE = ["domain", "value"]
+# An id is mentioned as a ``number`` with an empty ``text``, and a text with the number 0.
+VALUE = ["domain", "number", "text"]
 
 
 def domain_of(table: Table, field: Field) -> str | None:
@@ -30,44 +31,47 @@ def domain_of(table: Table, field: Field) -> str | None:
     return field.parent
 
 
-def domains_of(tables: Iterable[Table]) -> list[str]:
-    """Every domain that rows aimed at ``tables`` can mention."""
-    return sorted({domain_of(table, field) for table in tables for field in table.fields} - {None})
+def mention(table: Table, field: Field, value: str) -> str:
+    """The SQL for the ``VALUE`` of one field, of which a part is null if the field is."""
+    number, text = (value, "''") if field.type == ID else ("0L", value)
+    return f"'{domain_of(table, field)}' AS domain, {number} AS number, {text} AS text"
 
 
 def mentions(rows: DataFrame, tables: Iterable[Table], *keep: str) -> DataFrame:
     """One row per key, unique value or reference in the rows of ``read_rows``.
 
-    Returns ``keep``, the ``domain``, the ``value`` as text, and whether the row ``offered`` that
-    value rather than referring to it.
+    Returns ``keep``, the ``VALUE``, and whether the row ``offered`` it rather than referring to it.
     """
 
     def mentioned(table: Table) -> str:
         entries = (
-            f"struct('{domain}' AS domain, string({slot}) AS value, {field.unique} AS offered)"
+            f"struct({mention(table, field, slot)}, {field.unique} AS offered)"
             for slot, field in slots_of(table).items()
-            if (domain := domain_of(table, field))
+            if domain_of(table, field)
         )
         return f"array({', '.join(entries)})"
 
     by_target = case_of("target_table", {table.name: mentioned(table) for table in tables})
-    return rows.selectExpr(*keep, f"inline({by_target})").where("value IS NOT NULL")
+    return rows.selectExpr(*keep, f"inline({by_target})").dropna(subset=VALUE)
 
 
-def with_stored_count(wanted: DataFrame, stored: Tables, domains: Iterable[str]) -> DataFrame:
-    """Add ``stored_count``: how many stored rows hold each (domain, value) of ``wanted``.
+def with_stored_count(wanted: DataFrame, stored: Tables, spread_by: str | None = None) -> DataFrame:
+    """Add ``stored_count``: how many stored rows hold each ``VALUE`` of the table ``wanted``.
 
-    The stored values are first sifted by the hashes of the wanted ones, which take little room.
-    So an upload of ordinary size shuffles only the stored values that it may mention.
+    Only the domains that it mentions are read, and only within its range of each, which reaches
+    the scans. So an upload of new ids skips most of a large table.
     """
 
-    def values_in(domain: str) -> DataFrame:
-        table, _, column = domain.partition(".")
-        value = f"string({column or table_named(table).key})"
-        return stored.read(table).selectExpr(f"'{domain}' AS domain", f"{value} AS value")
-
-    digest = F.xxhash64(*VALUE).alias("digest")
-    values = union_all(map(values_in, domains)).select(*VALUE, digest)
-    hits = lookup(values, wanted.select(digest).distinct(), "digest", "inner")
-    counts = hits.groupBy(VALUE).agg(F.count("*").alias("stored_count"))
-    return lookup(wanted, counts, VALUE).fillna(0, "stored_count")
+    def values_in(domain: str, *limits: int | str) -> DataFrame:
+        name, _, column = domain.partition(".")
+        table = table_named(name)
+        field = table.fields[table.columns.index(column or table.key)]
+        within = F.col(field.name).between(*(limits[:2] if field.type == ID else limits[2:]))
+        mentioned = f"struct({mention(table, field, field.name)}) AS value"
+        return stored.read(name).where(within).selectExpr(mentioned).select("value.*")
+
+    limits = (limit(part) for part in VALUE[1:] for limit in (F.min, F.max))
+    domains = wanted.groupBy("domain").agg(*limits).collect()  # One row per unique column.
+    values = union_all([wanted.select(VALUE).limit(0), *(values_in(*row) for row in domains)])
+    counts = matching(values, wanted, VALUE).groupBy(VALUE).agg(F.count("*").alias("stored_count"))
+    return salted_lookup(wanted, counts, VALUE, "left", spread_by).fillna(0, "stored_count")

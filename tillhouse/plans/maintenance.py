@@ -1,7 +1,8 @@
-"""The periodic update run and the periodic deletion run."""
+"""The periodic runs: updates, deletions, and reloads of the master tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -20,10 +21,15 @@ from tillhouse.schema import (
     PAYMENTS,
     PRODUCTS,
     STORE_ORDERS,
+    STORED_TABLES,
+    Table,
+    table_named,
 )
 from tillhouse.sources.requests import deliveries_of
 from tillhouse.sources.warehouse import Warehouse
 
+RELOADED_TABLES = ("stores", "employees", "suppliers", "customers", "products")
+
 _PURGED_TABLES = (CUSTOMERS, STORE_ORDERS, ORDER_ITEMS, PAYMENTS)
 
 
@@ -36,15 +42,15 @@ def run_data_updates(
     what is still missing. ``updated_cells`` reports what it changed.
     """
     run = Run(warehouse, f"updates-{business_date}")
-    if not run.attempt("reprice", updates.reprice_category):
+    if not run.attempt("reprice", updates.reprice_category, changes_only=True):
         return run
     run.apply("add_hire_date", tables.add_column_if_absent, "employees", "hire_date", DATE)
     corrections = deliveries_of(feed, "set_hire_date")
     give_raises = partial(updates.raise_tenured_salaries, corrections=corrections)
-    if not run.attempt("raise", give_raises, business_date):
+    if not run.attempt("raise", give_raises, business_date, changes_only=True):
         return run
     run.apply("shipments", row_loads.replace_rows, "shipments", shipments, enforce_rules=False)
-    run.attempt("restock", updates.apply_shipments)
+    run.attempt("restock", updates.apply_shipments, changes_only=True)
     return run
 
 
@@ -74,20 +80,68 @@ def run_data_deletions(warehouse: Warehouse, feed: DataFrame, business_date: dat
 
 def deletion_counts(run: Run) -> DataFrame:
     """Per table: its rows before, those purged, those deleted on request, and its rows after."""
-    stages = {"before": run.before, **{step: run.receipts[step] for step in ("purge", "orders")}}
-    counts = union_all(
-        count_rows(snapshot, _PURGED_TABLES).withColumn("stage", F.lit(stage))
-        for stage, snapshot in stages.items()
-    )
+
+    def removed(step: str, origin: Table, name: str) -> DataFrame:
+        outcomes = run.receipts[step].report("outcomes")
+        own = f"bigint(outcome = 'deleted') AS {origin.name}_rows"
+        counts = outcomes.selectExpr("*", own)
+        listed = [f"{t.name}_rows" for t in _PURGED_TABLES if f"{t.name}_rows" in counts.columns]
+        totals = counts.agg(*(F.sum(each).alias(each.removesuffix("_rows")) for each in listed))
+        return totals.unpivot([], None, "table_name", name)
+
     return (
-        counts.groupBy("table_name")
-        .pivot("stage", list(stages))
-        .sum("row_count")
+        count_rows(run.receipts["orders"], _PURGED_TABLES)
+        .join(removed("purge", CUSTOMERS, "rows_purged"), "table_name", "left")
+        .join(removed("orders", STORE_ORDERS, "rows_deleted"), "table_name", "left")
+        .fillna(0)
         .selectExpr(
             "table_name",
-            "`before` AS rows_before",
-            "`before` - `purge` AS rows_purged",
-            "`purge` - `orders` AS rows_deleted",
-            "`orders` AS rows_after",
+            "rows_purged + rows_deleted + row_count AS rows_before",
+            "rows_purged",
+            "rows_deleted",
+            "row_count AS rows_after",
+        )
+    )
+
+
+def reload_master_tables(
+    warehouse: Warehouse,
+    sheets: DataFrame,
+    business_date: date,
+    names: Iterable[str] = RELOADED_TABLES,
+) -> Run:
+    """Empty and reload some master tables from uploaded ``sheets``, parents first.
+
+    Each reload works on the tables that the one before left, and follows every delete rule. One
+    that is blocked changes nothing, and the others still run. ``reload_counts`` reports the run.
+    """
+    chosen = {table_named(name, row_loads.MASTER_TABLES) for name in names}
+    run = Run(warehouse, f"reload-{business_date}")
+    for table in filter(chosen.__contains__, row_loads.MASTER_TABLES):
+        run.settle(table.name, row_loads.reload_from_sheets, table.name, sheets, business_date)
+    return run
+
+
+def reload_counts(run: Run) -> DataFrame:
+    """Per table: its reload's outcome, and its rows before, deleted, inserted and after."""
+    *_, after = run.before, *run.receipts.values()
+    name, rows_before, rows_after = map(F.col, ("table_name", "rows_before", "rows_after"))
+    outcome = F.when(name.isin([*run.refusals]), "refused").when(
+        name.isin([*run.receipts]), "reloaded"
+    )
+    # Parents go first, so a reloaded table loses no row afterwards. Only the audit log grows.
+    grown = F.greatest(rows_after - rows_before, F.lit(0))
+    inserted = F.when(outcome == "reloaded", rows_after).otherwise(grown)
+    return (
+        count_rows(run.before, STORED_TABLES)
+        .toDF("table_name", "rows_before")
+        .join(count_rows(after, STORED_TABLES).toDF("table_name", "rows_after"), "table_name")
+        .select(
+            name,
+            outcome.alias("outcome"),
+            rows_before,
+            (rows_before + inserted - rows_after).alias("rows_deleted"),
+            inserted.alias("rows_inserted"),
+            rows_after,
         )
     )

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import tables
+from tillhouse.jobs import repairs, tables
 from tillhouse.plans import maintenance, nightly
 from tillhouse.queries.trial import (
     BUSINESS_DATE,
@@ -61,6 +61,20 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_rows(Extracts(spark, data_dir))
 
 
+def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear or quarantine whatever names a missing parent, and list each broken reference."""
+    return run_job(spark, data_dir, repairs.repair_references).report("repairs")
+
+
+def reload_master_tables(
+    spark: SparkSession, data_dir: str, business_date: date = BUSINESS_DATE
+) -> DataFrame:
+    """Reload the master tables from the uploaded sheets, and count what that does to each table."""
+    warehouse, sheets = trial_warehouse(spark, data_dir), uploaded_sheets(spark, data_dir)
+    run = maintenance.reload_master_tables(warehouse, sheets, business_date)
+    return maintenance.reload_counts(run)
+
+
 def run_data_updates(
     spark: SparkSession, data_dir: str, business_date: date = BUSINESS_DATE
 ) -> DataFrame:

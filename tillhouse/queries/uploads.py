@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import file_loads, row_loads
+from tillhouse.jobs import batch_loads, file_loads, row_loads
 from tillhouse.operators.sheets import aimed_at
 from tillhouse.queries.trial import BUSINESS_DATE, run_job, uploaded_sheets
 from tillhouse.reports import uploads
@@ -54,6 +54,18 @@ def upload_quality_report(
     return uploads.upload_quality_report(uploaded_sheets(spark, data_dir), business_date)
 
 
+def append_rows(
+    spark: SparkSession, data_dir: str, business_date: date = BUSINESS_DATE
+) -> DataFrame:
+    """Append the pending orders batch by batch; return each one's violations or stored values."""
+    pending = Extracts(spark, data_dir).read("pending_orders")
+    job = batch_loads.append_batches
+    done = run_job(spark, data_dir, job, "store_orders", pending, business_date)
+    rows = done.report("rows")
+    appended = rows.where("appended").join(done.read("store_orders"), "order_id")
+    return rows.where("NOT appended").unionByName(appended, allowMissingColumns=True)
+
+
 def load_rows_if_absent(
     spark: SparkSession, data_dir: str, business_date: date = BUSINESS_DATE
 ) -> DataFrame:

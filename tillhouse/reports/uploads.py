@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.mentions import VALUE, domain_of, with_stored_count
+from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.mentions import VALUE, with_stored_count
 from tillhouse.operators.sheets import FAULTS, aimed_at, read_rows, sheet_cells
 from tillhouse.schema import ID, KEYED_TABLES, Field
 from tillhouse.scratch import materialize
@@ -61,13 +61,15 @@ def apply_date_defaults(sheets: DataFrame, business_date: date) -> DataFrame:
 def check_primary_keys(sheets: DataFrame, stored: Tables) -> DataFrame:
     """Rows whose key is 'missing', already 'stored', or 'repeated' in any uploaded file."""
     cells = sheet_cells(sheets, lambda field: field.unique and field.type == ID)
-    keys = materialize(cells.selectExpr("row_id", "target_table AS domain", "value"))
-    clashes = _clashes(keys.dropna(), stored, [table.name for table in KEYED_TABLES]).withColumn(
+    keys = materialize(
+        cells.selectExpr("row_id", "target_table AS domain", "bigint(value) number", "'' AS text")
+    )
+    clashes = _clashes(keys.dropna(), stored).withColumn(
         "problem", F.expr("if(stored_count > 0, 'stored', 'repeated')")
     )
     missing = keys.where("value IS NULL").withColumn("problem", F.lit("missing"))
     return clashes.unionByName(missing, allowMissingColumns=True).selectExpr(
-        "row_id", "domain AS target_table", "bigint(value) AS row_key", "problem"
+        "row_id", "domain AS target_table", "number AS row_key", "problem"
     )
 
 
@@ -80,11 +82,11 @@ def check_unique_values(sheets: DataFrame, stored: Tables) -> DataFrame:
     texts = materialize(
         sheet_cells(sheets, is_contact)
         .where("cell IS NOT NULL")
-        .selectExpr(*_CELL, "target_table || '.' || column_name AS domain", "cell AS value")
+        .selectExpr(*_CELL, "target_table || '.' || column_name AS domain", "cell AS text")
+        .withColumn("number", F.lit(0).cast(ID))
     )
-    domains = [domain_of(t, field) for t in KEYED_TABLES for field in filter(is_contact, t.fields)]
-    clashes = _clashes(texts, stored, domains)
-    return clashes.selectExpr(*_CELL, "value AS cell_text", "stored_count", "sheet_count")
+    clashes = _clashes(texts, stored)
+    return clashes.selectExpr(*_CELL, "text AS cell_text", "stored_count", "sheet_count")
 
 
 def upload_quality_report(sheets: DataFrame, business_date: date) -> DataFrame:
@@ -105,8 +107,8 @@ def upload_quality_report(sheets: DataFrame, business_date: date) -> DataFrame:
     )
 
 
-def _clashes(values: DataFrame, stored: Tables, domains: list[str]) -> DataFrame:
-    """The rows of ``values`` (domain, value) whose value is stored or uploaded more than once."""
+def _clashes(values: DataFrame, stored: Tables) -> DataFrame:
+    """The rows of ``values`` whose ``VALUE`` is stored, or uploaded more than once."""
     uploaded = values.groupBy(VALUE).agg(F.count("*").alias("sheet_count"))
-    counts = with_stored_count(uploaded, stored, domains).where("stored_count + sheet_count > 1")
-    return lookup(values, counts, VALUE, "inner")
+    counts = with_stored_count(uploaded, stored).where("stored_count + sheet_count > 1")
+    return salted_lookup(values, counts, VALUE, "inner", spread_by="row_id")

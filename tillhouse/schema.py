@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 ID = "bigint"
 INT = "int"
 MONEY = "decimal(10,2)"
+UNROUNDED_MONEY = "decimal(14,4)"
 TEXT = "string"
 DATE = "date"
 TIMESTAMP = "timestamp_ntz"
@@ -202,6 +203,19 @@ SHEET_ROWS = _table(
     Field("header", TEXT_LIST, required=True),
     Field("cells", TEXT_LIST, required=True),
 )
+# Typed orders that nothing has validated, sent in batches.
+PENDING_ORDERS = _table(
+    "pending_orders",
+    _key("row_id"),
+    Field("batch_id", ID, required=True),
+    Field("order_status", TEXT),
+    Field("store_id", ID),
+    Field("order_id", ID),
+    Field("total_amount", UNROUNDED_MONEY),
+    Field("customer_id", ID),
+)
+# The requests that have been acted on, so that a later delivery of one does nothing.
+APPLIED_REQUESTS = _table("applied_requests", _key("request_id"))
 
 # The tables that uploads may be aimed at, parents before their children.
 KEYED_TABLES = (
@@ -217,10 +231,11 @@ KEYED_TABLES = (
 )
 EXTRACTED_TABLES = (*KEYED_TABLES, MONTHLY_SALES)
 STORED_TABLES = (*EXTRACTED_TABLES, EMPLOYEE_AUDIT)
-FEEDS = (WORK_REQUESTS, SHEET_ROWS)
+FEEDS = (WORK_REQUESTS, SHEET_ROWS, PENDING_ORDERS)
+DECLARED_TABLES = (*STORED_TABLES, *FEEDS, APPLIED_REQUESTS)
 
 
-def table_named(name: str, among: tuple[Table, ...] = STORED_TABLES + FEEDS) -> Table:
+def table_named(name: str, among: tuple[Table, ...] = DECLARED_TABLES) -> Table:
     """Return the declared table of that exact name, or raise ``ValueError``."""
     for table in among:
         if table.name == name:
