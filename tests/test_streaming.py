@@ -10,7 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
-from tests.support.tables import TODAY, arrow_table, assert_same_rows, load_extracts, run_sql
+from tests.support.tables import (
+    TODAY,
+    arrow_table,
+    assert_same_rows,
+    call,
+    frame,
+    load_extracts,
+    rows_of,
+    run_sql,
+)
+from tillhouse.jobs.stock import apply_stock_requests
+from tillhouse.jobs.updates import apply_shipments
+from tillhouse.operators.balances import UNBOUNDED
 from tillhouse.queries.statements import load_statements
 from tillhouse.queries.trial import trial_warehouse
 from tillhouse.sources.extracts import Extracts
@@ -103,8 +115,48 @@ def test_open_balances_with_payments_before_and_after_their_orders(
 
 
 def test_stock_is_carried_across_batches_and_redeliveries_count_once(stream_with_crash, data):
-    warehouse = stream_with_crash(feeds.reserve_stock, work_requests=data["work_requests"])
-    assert_same_rows(warehouse.read(feeds.STOCK_DECISIONS), brute_force.stream_reserve_stock(data))
+    start = partial(feeds.reserve_stock, ceiling=UNBOUNDED)
+    warehouse = stream_with_crash(start, work_requests=data["work_requests"])
+    decisions = warehouse.read(feeds.STOCK_DECISIONS).drop("change")
+    assert_same_rows(decisions, brute_force.stream_reserve_stock(data))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds one file to a table of the inbox, and streams what is new there to its end."""
+    inbox = Extracts(spark, str(tmp_path / "inbox"))
+
+    def run(start, warehouse, name, rows):
+        frame(spark, name, rows).coalesce(1).write.mode("append").parquet(inbox.path(name))
+        query = start(warehouse, inbox.stream(name))
+        query.awaitTermination()
+        return query
+
+    return run
+
+
+def test_streamed_sales_and_batch_jobs_share_one_stock_figure(spark, warehouse_with, deliver):
+    warehouse = warehouse_with(products=[(1, "Kite", "Toys", None, 10)], shipments=[(1, 1, 5)])
+    sales = [call(n, "order_line", product_id=1, quantity=units) for n, units in enumerate([8, 6, 2])]
+    deliver(feeds.reserve_stock, warehouse, "work_requests", sales[:1])
+    warehouse.apply("restock", apply_shipments)
+    deliver(feeds.reserve_stock, warehouse, "work_requests", sales[:2])
+    close = warehouse.apply("close", apply_stock_requests, frame(spark, "work_requests", sales))
+    assert rows_of(close.report("decisions"), "request_id", "outcome") == [(2, "refused")]
+    assert rows_of(warehouse.read("products")) == [(1, "Kite", "Toys", None, 1, None)]
+
+
+def test_a_one_row_batch_rewrites_one_partition_and_state_is_on_disk(warehouse_with, deliver):
+    warehouse = warehouse_with(products=[(key, "p") for key in range(2000)])
+    start, lines = totals.track_product_sales, [(key, 1, key, 1) for key in range(2000)]
+    deliver(start, warehouse, "order_items", lines)
+    before = set(warehouse.read(totals.PRODUCT_SALES).inputFiles())
+    query = deliver(start, warehouse, "order_items", lines[:1])
+    after = warehouse.read(totals.PRODUCT_SALES)
+    assert len(before) > 4 and len(before - set(after.inputFiles())) == 1
+    assert_same_rows(after, [(0, "p", 2, 2), *((key, "p", 1, 1) for key in range(1, 2000))])
+    assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
+    assert warehouse.unused_folders() == []
 
 
 def test_audit_rows_are_neither_lost_doubled_nor_renumbered(stream_with_crash, data, expected):

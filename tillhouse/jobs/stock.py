@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.applied import mark_applied, not_yet_applied
+from tillhouse.jobs.partitions import merge_partitions
 from tillhouse.operators.admission import refused_tickets
 from tillhouse.operators.balances import settle_moves
-from tillhouse.operators.joins import flag_found, lookup, probe
+from tillhouse.operators.joins import flag_found, probe, salted_lookup
 from tillhouse.operators.lines import with_orders, with_products
 from tillhouse.operators.ordering import running_total
 from tillhouse.operators.rows import overwrite_column
@@ -54,7 +56,7 @@ def reserve_stock_batch(step: Step, lines: DataFrame) -> None:
     accepted = short.isEmpty() and totals.where("invalid_lines > 0").isEmpty()
 
     scarce = short.select("product_id", "stock")
-    contested = materialize(lookup(screened.where("valid"), scarce, "product_id", "inner"))
+    contested = materialize(with_products(screened.where("valid"), scarce))
     first_short = (
         running_total(contested, "product_id", "order_item_id", "quantity", "needed")
         .where("needed > stock")
@@ -102,7 +104,8 @@ def reserve_stock_per_order(step: Step, lines: DataFrame) -> None:
         )
     )
     invalid = materialize(needs.where("NOT valid").select("order_id").distinct())
-    claims = lookup(needs.dropna(subset="capacity"), invalid, "order_id", "left_anti")
+    tracked = needs.dropna(subset="capacity")
+    claims = salted_lookup(tracked, invalid, "order_id", "left_anti", spread_by="product_id")
     short = refused_tickets(claims, "order_id", "product_id")
     per_order = needs.groupBy("order_id").agg(
         F.bool_and("valid").alias("valid"),
@@ -119,7 +122,7 @@ def reserve_stock_per_order(step: Step, lines: DataFrame) -> None:
     )
     admitted = verdicts.where("outcome = 'admitted'")
     step.append("order_items", with_orders(lines, admitted, "left_semi"))
-    taken = lookup(needs, admitted, "order_id", "left_semi")
+    taken = salted_lookup(needs, admitted, "order_id", "left_semi", spread_by="product_id")
     take_stock(step, taken.withColumnRenamed("amount", "quantity"))
 
 
@@ -151,21 +154,33 @@ def reserve_stock_per_line(step: Step, lines: DataFrame) -> None:
 
 
 def apply_stock_requests(step: Step, requests: DataFrame) -> None:
-    """Apply till sales and restocks to the products, in request order. Reports ``decisions``."""
-    products = step.read("products")
-    decisions = step.record("decisions", decide_stock_requests(products, requests))
-    closing = closing_stock(decisions)
-    if not closing.where(F.col("stock") > MAX_STOCK).isEmpty():
-        raise Refused("a new stock doesn't fit its column")
-    step.replace("products", overwrite_column(products, closing, "product_id", "stock"))
+    """Apply till sales and restocks to the products, in request order. Reports ``decisions``.
+
+    Requests that a job or a stream has applied before are left out.
+    """
+    fresh = not_yet_applied(step, requests)
+    decisions = step.record("decisions", decide_stock_requests(step.read("products"), fresh))
+    set_stock(step, closing_stock(decisions))
+    mark_applied(step, decisions)
+
+
+def set_stock(step: Step, stock: DataFrame) -> None:
+    """Give some products their new ``stock``, rewriting only the partitions that hold them."""
+
+    def overwrite(products: DataFrame) -> DataFrame:
+        return overwrite_column(products, stock, "product_id", "stock")
+
+    merge_partitions(step, "products", "product_id", stock, overwrite)
 
 
-def decide_stock_requests(stock: DataFrame, requests: DataFrame) -> DataFrame:
+def decide_stock_requests(
+    stock: DataFrame, requests: DataFrame, ceiling: int = MAX_STOCK
+) -> DataFrame:
     """Decide distinct 'order_line' and 'add_stock' requests against ``stock``, by request_id.
 
-    Returns request_id, kind, product_id, the outcome and the stock_after it. A request is
+    Returns request_id, kind, product_id, the signed change, its outcome and stock_after. It is
     'invalid' without a quantity, with an unknown product or if it sells less than one unit;
-    'refused' if it would take the stock below zero; and otherwise 'applied'.
+    'refused' if it would take the stock below zero or above ``ceiling``; and else 'applied'.
     """
     valid = F.expr(
         "quantity IS NOT NULL AND (kind != 'order_line' OR quantity >= 1)"
@@ -173,17 +188,18 @@ def decide_stock_requests(stock: DataFrame, requests: DataFrame) -> DataFrame:
     )
     change = F.expr("if(kind = 'order_line', -bigint(quantity), quantity)")
     request = ["request_id", "kind", "product_id"]
+    stock = stock.select("product_id", "stock")
     screened = materialize(
-        probe(requests, stock.select("product_id", "stock"), "product_id", "found").select(
+        probe(requests, stock, "product_id", "found", spread_by="request_id").select(
             *request, change.alias("change"), F.col("stock").alias("opening"), valid.alias("valid")
         )
     )
     gated = F.col("valid") & F.col("opening").isNotNull()
-    settled = settle_moves(screened.where(gated), "product_id", "request_id").selectExpr(
-        *request, "if(applied, 'applied', 'refused') AS outcome", "balance AS stock_after"
+    settled = settle_moves(screened.where(gated), "product_id", "request_id", ceiling).selectExpr(
+        *request, "change", "if(applied, 'applied', 'refused') AS outcome", "balance AS stock_after"
     )
     ungated = screened.where(~gated).selectExpr(
-        *request, "if(valid, 'applied', 'invalid') AS outcome"
+        *request, "change", "if(valid, 'applied', 'invalid') AS outcome"
     )
     return settled.unionByName(ungated, allowMissingColumns=True)
 

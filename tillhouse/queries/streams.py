@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.balances import UNBOUNDED
 from tillhouse.queries.trial import BUSINESS_DATE, trial_warehouse
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
@@ -41,8 +42,9 @@ def stream_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reserve_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on every till sale and restock, taken against live stock as it arrives."""
-    warehouse = _catch_up(spark, data_dir, feeds.reserve_stock, "work_requests")
-    return warehouse.read(feeds.STOCK_DECISIONS)
+    reserve = partial(feeds.reserve_stock, ceiling=UNBOUNDED)
+    warehouse = _catch_up(spark, data_dir, reserve, "work_requests")
+    return warehouse.read(feeds.STOCK_DECISIONS).drop("change")
 
 
 def stream_employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lines import with_orders
@@ -36,3 +36,34 @@ def daily_stock_ledger(
         .join(products.select("product_id", "stock"), "product_id")
         .select("product_id", "ledger_date", "received", "sold", balance.alias("balance"))
     )
+
+
+def stock_account(
+    before: DataFrame, after: DataFrame, decisions: DataFrame, restocks: DataFrame
+) -> DataFrame:
+    """Account for every unit between two states of the products.
+
+    ``decisions`` are those of the stock stream, and ``restocks`` is the report of a batch restock.
+    The closing stock is read, not computed, so it shows whether the two shared one figure.
+    """
+    changes = decisions.select("product_id", "kind", "change", "outcome").union(
+        restocks.select("product_id", F.lit("shipment"), "net_quantity", "outcome")
+    )
+
+    def units(kind: str) -> Column:
+        accepted = (F.col("kind") == kind) & F.col("outcome").isin("applied", "untracked")
+        return F.sum(F.when(accepted, F.col("change")))
+
+    measures = {
+        "units_sold": -units("order_line"),
+        "units_added": units("add_stock"),
+        "units_shipped": units("shipment"),
+        "refused_changes": F.count_if(F.col("outcome") == "refused"),
+    }
+    totals = changes.groupBy("product_id").agg(*(measures[name].alias(name) for name in measures))
+    return (
+        before.selectExpr("product_id", "stock AS opening_stock")
+        .join(totals, "product_id", "left")
+        .fillna(0, list(measures))
+        .join(after.selectExpr("product_id", "stock AS closing_stock"), "product_id")
+    )

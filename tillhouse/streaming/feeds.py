@@ -7,20 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.jobs.applied import mark_applied, not_yet_applied
 from tillhouse.jobs.customers import UPDATE_ORDER, has_valid_details
 from tillhouse.jobs.deletions import log_leavers
+from tillhouse.jobs.partitions import merge_partitions
 from tillhouse.jobs.row_loads import quarantined
-from tillhouse.jobs.stock import closing_stock, decide_stock_requests
-from tillhouse.operators.joins import matching, probe, without
-from tillhouse.operators.rows import first_per_key, last_per_key, overwrite_column, upsert
+from tillhouse.jobs.stock import closing_stock, decide_stock_requests, set_stock
+from tillhouse.operators.joins import probe, within_key_range, without
+from tillhouse.operators.rows import first_per_key, last_per_key, upsert
 from tillhouse.operators.sheets import aimed_at, qualify
-from tillhouse.schema import CUSTOMERS, PAYMENTS, SHEET_ROWS
+from tillhouse.schema import CUSTOMERS, MAX_STOCK, PAYMENTS, SHEET_ROWS
 from tillhouse.scratch import materialize
 from tillhouse.sources.requests import deliveries_of
 from tillhouse.sources.warehouse import Step, Warehouse
 from tillhouse.streaming.sink import create_outputs, stream_into
 
-LIVE_STOCK = "live_stock"
+SURPLUS_STOCK = "surplus_stock"
 STOCK_DECISIONS = "stock_decisions"
 LATEST_DETAILS = "latest_customer_details"
 REFUSED_UPDATES = "refused_customer_updates"
@@ -29,32 +31,45 @@ REFUSED_PAYMENTS = "refused_payment_rows"
 
 
 def reserve_stock(
-    warehouse: Warehouse, feed: DataFrame, interval: str | None = None
+    warehouse: Warehouse, feed: DataFrame, interval: str | None = None, ceiling: int = MAX_STOCK
 ) -> StreamingQuery:
     """Decide till sales and restocks against live stock, and append to ``stock_decisions``.
 
-    Stock starts as in the products and is carried between batches in ``live_stock``, which
-    changes in the same step as the decisions. Unlike per-key stream state, a table lets one busy
-    product be settled by many tasks. A request that is delivered again, however late, counts once.
-    """
+    Every batch reads and writes the products' own stock, in the same step as its decisions, so the
+    stream and the batch jobs share one figure. Unlike per-key stream state, a table also lets one
+    busy product be settled by many tasks. A request that is delivered again counts once.
 
-    def decide(step: Step, requests: DataFrame) -> None:
-        opening = step.read("products").selectExpr("product_id", "bigint(stock) AS stock")
-        carried = step.read(LIVE_STOCK)
-        stock = overwrite_column(opening, carried, "product_id", "stock")
-        decisions = materialize(decide_stock_requests(stock, requests))
+    A restock above ``ceiling`` is refused. If that is more than the stock column can hold, the
+    units that don't fit wait in ``surplus_stock``.
+    """
+    parks_surplus = ceiling > MAX_STOCK
+
+    def decide(step: Step, deliveries: DataFrame) -> None:
+        stock = _near(step, "products", deliveries, "product_id")
+        if parks_surplus:
+            stock = stock.join(step.read(SURPLUS_STOCK), "product_id", "left")
+            stock = stock.selectExpr("product_id", "stock + coalesce(units, 0) AS stock")
+        requests = not_yet_applied(step, deliveries).distinct()
+        decisions = materialize(decide_stock_requests(stock, requests, ceiling))
         step.append(STOCK_DECISIONS, decisions)
-        step.replace(LIVE_STOCK, upsert(carried, closing_stock(decisions), "product_id"))
+        mark_applied(step, decisions)
+        closing = closing_stock(decisions)
+        set_stock(step, closing.selectExpr("product_id", f"least(stock, {MAX_STOCK}) AS stock"))
+        if parks_surplus:
+            surplus = closing.selectExpr("product_id", f"stock - {MAX_STOCK} AS units")
+            surplus = upsert(step.read(SURPLUS_STOCK), surplus, "product_id")
+            step.replace(SURPLUS_STOCK, surplus.where("units > 0"))
 
     outputs = {
-        LIVE_STOCK: "product_id bigint, stock bigint",
+        SURPLUS_STOCK: "product_id bigint, units bigint",
         STOCK_DECISIONS: (
-            "request_id bigint, kind string, product_id bigint, outcome string, stock_after bigint"
+            "request_id bigint, kind string, product_id bigint, change bigint, outcome string,"
+            " stock_after bigint"
         ),
     }
     create_outputs(warehouse, STOCK_DECISIONS, outputs)
-    requests = deliveries_of(feed, "order_line", "add_stock").dropDuplicates(["request_id"])
-    return stream_into(warehouse, STOCK_DECISIONS, requests, decide, interval)
+    deliveries = deliveries_of(feed, "order_line", "add_stock")
+    return stream_into(warehouse, STOCK_DECISIONS, deliveries, decide, interval)
 
 
 def audit_employee_deletions(
@@ -63,7 +78,8 @@ def audit_employee_deletions(
     """Append a row to ``employee_audit`` when a stored employee's first delete request arrives."""
 
     def log(step: Step, requests: DataFrame) -> None:
-        log_leavers(step, without(requests, step.read("employee_audit"), "employee_id"))
+        logged = _near(step, "employee_audit", requests, "employee_id")
+        log_leavers(step, without(requests, logged, "employee_id", spread_by="request_id"))
 
     requests = deliveries_of(feed, "delete_employee")
     return stream_into(warehouse, "employee_audit", requests, log, interval)
@@ -79,15 +95,17 @@ def track_customer_updates(
     """
 
     def merge(step: Step, requests: DataFrame) -> None:
-        customer_ids = step.read("customers").select("customer_id")
-        valid = probe(requests.where(has_valid_details()), customer_ids, "customer_id", "found")
-        accepted = valid.where("found").drop("found")
-        kept = step.read(LATEST_DETAILS)
-        rivals = accepted.unionByName(matching(kept, requests, "customer_id"))
-        latest = materialize(last_per_key(rivals, "customer_id", UPDATE_ORDER))
-        step.replace(LATEST_DETAILS, upsert(kept, latest, "customer_id"))
+        key = "customer_id"
+        latest = last_per_key(requests.where(has_valid_details()), key, UPDATE_ORDER)
+        accepted = materialize(latest.join(_near(step, "customers", requests, key), key, "semi"))
+
+        def keep_later(kept: DataFrame) -> DataFrame:
+            return last_per_key(kept.unionByName(accepted), key, UPDATE_ORDER)
+
+        merge_partitions(step, LATEST_DETAILS, key, accepted, keep_later)
         refused = requests.where(~has_valid_details()).distinct()
-        step.append(REFUSED_UPDATES, without(refused, step.read(REFUSED_UPDATES), "request_id"))
+        known = _near(step, REFUSED_UPDATES, requests, "request_id")
+        step.append(REFUSED_UPDATES, refused.join(known, "request_id", "left_anti"))
 
     schema = f"{CUSTOMERS.ddl}, request_id bigint, requested_at timestamp_ntz"
     create_outputs(warehouse, LATEST_DETAILS, {LATEST_DETAILS: schema, REFUSED_UPDATES: schema})
@@ -111,8 +129,9 @@ def load_payments(
     def insert(step: Step, batch: DataFrame) -> None:
         rows = qualify(batch, PAYMENTS, step, business_date or date.today())
         sound = rows.where("reason IS NULL").select(*PAYMENTS.columns, "row_id")
-        known = probe(sound, step.read("payments").select("payment_id"), "payment_id", "found")
-        new = materialize(first_per_key(known.where("NOT found"), "payment_id", "row_id"))
+        firsts = first_per_key(sound, "payment_id", "row_id")
+        stored = _near(step, "payments", sound, "payment_id").select("payment_id")
+        new = materialize(probe(firsts, stored, "payment_id", "found").where("NOT found"))
         step.append("payments", new)
         step.append(PAYMENT_SOURCES, new)
         step.append(REFUSED_PAYMENTS, quarantined(batch, rows.where("reason IS NOT NULL")))
@@ -123,3 +142,8 @@ def load_payments(
     }
     create_outputs(warehouse, PAYMENT_SOURCES, outputs)
     return stream_into(warehouse, PAYMENT_SOURCES, aimed_at(sheets, PAYMENTS), insert, interval)
+
+
+def _near(step: Step, table: str, batch: DataFrame, key: str) -> DataFrame:
+    """The part of a stored table that a batch's keys could match."""
+    return within_key_range(step.read(table), batch, key)

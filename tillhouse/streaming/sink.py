@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.session import configured
 from tillhouse.sources.warehouse import Step, Warehouse
 
+# State that never expires belongs on disk, and a batch should checkpoint only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_into(
     warehouse: Warehouse,
@@ -37,13 +46,14 @@ def stream_into(
             warehouse.apply(f"{name}/batch-{batch_id}", job, rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .foreachBatch(apply_batch)
         .trigger(**trigger)
-        .start()
     )
+    with configured(warehouse.spark, STATE_SETTINGS):  # A query keeps the settings it starts with.
+        return writer.start()
 
 
 def create_outputs(warehouse: Warehouse, name: str, schemas: Mapping[str, str]) -> None:

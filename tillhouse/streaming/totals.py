@@ -1,7 +1,8 @@
 """Running totals that stay current as orders, lines and payments arrive.
 
 Rows may come months late and must still count, so there is no watermark and nothing expires.
-Neither arrival order nor batch boundaries affect the totals.
+Neither arrival order nor batch boundaries affect the totals. A batch rewrites only the partitions
+of the products or orders that it changes; the tables per store are small, and are written whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import TOTAL, line_amount, or_zero, total
-from tillhouse.operators.joins import lookup, within_key_range
+from tillhouse.jobs.partitions import merge_partitions
+from tillhouse.operators.joins import within_key_range
 from tillhouse.operators.rows import upsert
 from tillhouse.reports.sales import product_names, store_names
 from tillhouse.schema import MONEY
@@ -51,8 +53,10 @@ def track_product_sales(
     """Keep the lines and units of every product that has sold in ``live_product_sales``."""
 
     def merge(step: Step, changed: DataFrame) -> None:
-        named = product_names(step.read("products")).join(changed, "product_id")
-        step.replace(PRODUCT_SALES, upsert(step.read(PRODUCT_SALES), named, "product_id"))
+        key = "product_id"
+        products = within_key_range(step.read("products"), changed, key)
+        named = product_names(products).join(changed, key)
+        merge_partitions(step, PRODUCT_SALES, key, changed, lambda kept: upsert(kept, named, key))
 
     schema = "product_id bigint, product_name string, line_count bigint, total_quantity_sold bigint"
     create_outputs(warehouse, PRODUCT_SALES, {PRODUCT_SALES: schema})
@@ -79,7 +83,7 @@ def track_monthly_revenue(
             .groupBy("store_id", month_start("order_date"))
             .agg(total("amount").alias("monthly_revenue"))
         )
-        named = lookup(per_store, store_names(step.read("stores")), "store_id", "inner")
+        named = per_store.join(store_names(step.read("stores")), "store_id")
         step.replace(
             MONTHLY_REVENUE,
             step.read(MONTHLY_REVENUE)
@@ -106,11 +110,12 @@ def track_open_balances(
     def merge(step: Step, changed: DataFrame) -> None:
         # An amount that is below a stored total is small, so this subtraction keeps its cents.
         balance = F.col("total_amount") - F.col("paid_amount").cast("decimal(36,2)")
-        still_open = changed.where("total_amount > paid_amount")
-        others = step.read(OPEN_BALANCES).join(changed, "order_id", "left_anti")
-        step.replace(
-            OPEN_BALANCES, others.unionByName(still_open.withColumn("balance", balance.cast(TOTAL)))
-        )
+        owing = changed.where("total_amount > paid_amount").withColumn("balance", balance.cast(TOTAL))
+
+        def settle(kept: DataFrame) -> DataFrame:
+            return kept.join(changed, "order_id", "left_anti").unionByName(owing)
+
+        merge_partitions(step, OPEN_BALANCES, "order_id", changed, settle)
 
     schema = (
         f"order_id bigint, customer_id bigint, total_amount {MONEY},"
