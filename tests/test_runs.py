@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.tables import TODAY, assert_same_rows, call, frame, rows_of, upload
-from tillhouse.jobs import deletions, updates
+from tillhouse.jobs import deletions, exports, row_loads, updates
 from tillhouse.jobs.exports import STORE_REVENUE, read_export
 from tillhouse.plans import maintenance
 from tillhouse.plans.nightly import nightly_close
@@ -153,3 +153,68 @@ def test_the_nightly_close_applies_everything_in_order_and_once(spark, warehouse
     log = rows_of(run.log(), "step", "status", "table_name", "rows_after")
     assert {status for _, status, _, _ in log} == {"applied"}
     assert ("deletes", "applied", "store_orders", 1) in log
+
+
+def test_a_refusal_is_final_and_a_request_that_returns_does_nothing(
+    spark, warehouse_with, interrupted
+):
+    dear, plain = (1, "Gem", "Electronics", "99999999.99"), (2, "Radio", "Electronics", "10.00", 10)
+    requests = [call(1, "delete_product", product_id=1), call(2, "order_line", product_id=2, quantity=3)]
+    inputs = frame(spark, "sheet_rows", []), frame(spark, "work_requests", requests)
+
+    def close(warehouse):
+        return nightly_close(warehouse, *inputs, TODAY, year_end=True)
+
+    run = interrupted(warehouse_with(products=[dear, plain]), exports, "export_reports", close)
+    assert list(run.refusals) == ["reprice"] and run.receipts["reprice"].report("prices").count() == 2
+    assert rows_of(run.warehouse.read("products"), "price", "stock") == [(10, 7)]
+    run.warehouse.apply("relist", Step.append, "products", frame(spark, "products", [dear]))
+    nightly_close(run.warehouse, *inputs, date(2026, 1, 2))
+    assert dict(rows_of(run.warehouse.read("products"), "product_id", "stock")) == {1: None, 2: 7}
+
+
+def test_a_reload_follows_the_delete_rules_and_resumes(spark, warehouse_with, interrupted):
+    warehouse = warehouse_with(
+        stores=[(1,)],
+        employees=[(1, "Boss", "r", 1), (2, "Clerk", "r", 1, None, 1)],
+        customers=[(1, "Ada", "a@example.test", "1", "York")],  # Made up for the test.
+        suppliers=[(1,)],
+        products=[(1, "p", "c", None, 5, 1), (2, "p", "c")],
+        store_orders=[(1, 1, 1, TODAY), (2, None, 1, TODAY), (3, 777, 777, TODAY)],
+        order_items=[(1, 1, 2), (2, 2, 1), (3, 3, 2)],
+        shipments=[(1, 2, 5)],
+    )
+    sheets = frame(
+        spark,
+        "sheet_rows",
+        upload(1, "stores", "store_id,name,location", "1,Quay,Dock", "2,Mill,Lane", "3,,")
+        + upload(2, "employees", "employee_id,name,role,manager_id", "2,New,r,", "3,Lost,r,1")
+        + upload(3, "customers", "customer_id,name,email,phone,city", "1,A,a@example.test,1,York")
+        + upload(4, "products", "product_id,name,category", "9,Kite,Toys"),
+    )
+    maintenance.reload_master_tables(warehouse, sheets, TODAY, ["employees", "stores"])
+    run = interrupted(
+        warehouse,
+        row_loads,
+        "vacate_table",
+        lambda reopened: maintenance.reload_master_tables(reopened, sheets, TODAY),
+    )
+    assert_same_rows(
+        maintenance.reload_counts(run),
+        [
+            ("stores", "reloaded", 1, 1, 2, 2),
+            ("employees", "reloaded", 2, 2, 1, 1),
+            ("suppliers", "reloaded", 1, 1, 0, 0),
+            ("customers", "reloaded", 1, 1, 1, 1),
+            ("products", "refused", 2, 1, 0, 1),
+            ("store_orders", None, 3, 1, 0, 2),
+            ("order_items", None, 3, 2, 0, 1),
+            ("payments", None, 0, 0, 0, 0),
+            ("shipments", None, 1, 0, 0, 1),
+            ("monthly_sales", None, 0, 0, 0, 0),
+            ("employee_audit", None, 0, 0, 2, 2),
+        ],
+    )
+    stores = rows_of(run.warehouse.read("store_orders"), "order_id", "store_id")
+    assert dict(stores) == {2: None, 3: 777}
+    assert rows_of(run.receipts["employees"].report("quarantine"), "outcome") == [("orphan",)]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import customers, deletions, exports, file_loads, stock, updates
+from tillhouse.jobs.applied import mark_applied, not_yet_applied
 from tillhouse.plans.run import Run
 from tillhouse.reports import lookups
 from tillhouse.sources.requests import delete_requests, deliveries_of, requests_of
@@ -18,6 +19,8 @@ _PARENTS = ("stores", "suppliers", "customers")
 _CHILDREN = ("employees", "products", "store_orders")
 _LINES = ("order_items",)
 
+_STOCK_KINDS = ("order_line", "add_stock")
+
 
 def nightly_close(
     warehouse: Warehouse,
@@ -34,28 +37,30 @@ def nightly_close(
     those who joined that night.
 
     A close that stops is started again with the same arguments, and skips what it has applied.
-    An update that is refused changes nothing and holds up no other step; ``Run.log`` shows it.
+    An update that is refused changes nothing, holds up no other step and stays refused; ``Run.log``
+    shows it. A request that an earlier close has acted on does nothing.
     """
     run = Run(warehouse, f"close-{business_date}")
     _load_files(run, sheets, business_date)
 
-    stock_requests = requests_of(feed, "order_line", "add_stock")
-    run.attempt("stock_requests", stock.apply_stock_requests, stock_requests)
-    run.apply("customer_requests", customers.merge_customer_requests, feed)
-    run.apply("hire_dates", updates.backfill_hire_dates, deliveries_of(feed, "set_hire_date"))
+    run.apply("stock_requests", stock.apply_stock_requests, requests_of(feed, *_STOCK_KINDS))
+    fresh = not_yet_applied(run.before, feed.where(~F.col("kind").isin(*_STOCK_KINDS)))
+    run.apply("customer_requests", customers.merge_customer_requests, fresh)
+    run.apply("hire_dates", updates.backfill_hire_dates, deliveries_of(fresh, "set_hire_date"))
     if year_end:
-        run.attempt("reprice", updates.reprice_category)
-        run.attempt("raise", updates.raise_tenured_salaries, business_date)
+        run.settle("reprice", updates.reprice_category)
+        run.settle("raise", updates.raise_tenured_salaries, business_date)
 
-    leavers = deliveries_of(feed, "delete_employee")
+    leavers = deliveries_of(fresh, "delete_employee")
     run.apply("leavers", deletions.delete_employees_with_audit, leavers)
-    unwanted = delete_requests(feed, "store_orders", "products", "suppliers", "stores")
+    unwanted = delete_requests(fresh, "store_orders", "products", "suppliers", "stores")
     run.apply("deletes", deletions.cascade_deletes, unwanted)
     if year_end:
         known = run.before.read("customers")
         newcomers = warehouse.read("customers").join(known, "customer_id", "left_anti")
         run.apply("purge", deletions.purge_inactive_customers, business_date, spared=newcomers)
 
+    run.apply("requests_done", mark_applied, fresh)
     run.apply("lookups", _answer_lookups, feed)
     run.apply("exports", exports.export_reports)
     return run

@@ -38,10 +38,20 @@ class Run:
         return self.receipts[step]
 
     def attempt(self, step: str, job: Callable[..., None], *args: Any, **kwargs: Any) -> bool:
-        """Run a step, and tell whether it was applied."""
+        """Run a step, and tell whether it was applied. If not, a restart tries it again."""
         self.receipts[step] = self.warehouse.attempt(f"{self.name}/{step}", job, *args, **kwargs)
         return not self.receipts[step].refusal
 
+    def settle(self, step: str, job: Callable[..., None], *args: Any, **kwargs: Any) -> None:
+        """Run a step that later ones follow in any case, so that its refusal must be final too."""
+        label = f"{self.name}/{step}/refused"
+        if label in self.warehouse.labels:
+            kept = self.warehouse.receipt(label)
+            reason = kept.report("refusal").first()[0]
+            self.receipts[step] = Receipt(kept.spark, kept.entry, reason)
+        elif not self.attempt(step, job, *args, **kwargs):
+            self.warehouse.apply(label, _keep_refusal, self.receipts[step])
+
     def log(self) -> DataFrame:
         """Per step and table it wrote: step_number, step, status, table_name and rows_after.
 
@@ -68,3 +78,8 @@ def _table_sizes(receipt: Receipt) -> DataFrame:
 
 def _mark_start(step: Step) -> None:
     """Change nothing; the journal entry alone remembers the tables."""
+
+
+def _keep_refusal(step: Step, refused: Receipt) -> None:
+    step.after.reports.update(refused.entry.reports)
+    step.report("refusal", step.spark.range(1).select(F.lit(refused.refusal).alias("reason")))
