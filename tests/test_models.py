@@ -12,6 +12,7 @@ from tillhouse.models import forecast, lapse, recommendations, segments
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.queries import customers as customer_queries
 from tillhouse.queries import sales as sales_queries
+from tillhouse.reports.estimates import approx_active_customers
 from tillhouse.sources.extracts import read_extracts
 
 CUTOFF = date(2025, 1, 1)
@@ -50,6 +51,38 @@ def test_lapse_risk_ranks_better_than_recency_and_is_calibrated(spark, history_d
     assert ((table.risk - table.lapsed) ** 2).mean() < table.lapsed.var(ddof=0)
 
 
+@pytest.mark.parametrize("first_day", ["2023-12-01", "2024-01-01", "2024-03-01"])
+def test_lapse_risk_is_learned_from_a_short_history(spark, data_root, first_day):
+    customers, orders = read_extracts(spark, data_root / "sf0.1", "customers", "store_orders")
+    recent = orders.where(f"order_date >= '{first_day}'")
+    table = lapse.predict_customer_lapse(customers, recent, CUTOFF).toPandas()
+    by_recency = area_under_curve(table.days_since_order, table.lapsed)
+    assert area_under_curve(table.risk, table.lapsed) > by_recency - 0.01
+    assert ((table.risk - table.lapsed) ** 2).mean() < table.lapsed.var(ddof=0)
+
+
+def test_the_season_is_learned_from_less_than_a_year(spark, data_root):
+    stores, orders = read_extracts(spark, data_root / "sf0.1", "stores", "store_orders")
+    recent = orders.where("order_date >= '2024-02-01'")
+    table = forecast.forecast_store_revenue(stores, recent, 2025).toPandas()
+    yearly = recent.where("year(order_date) = 2024").groupBy("store_id").sum("total_amount")
+    flat = table.store_id.map(dict(rows_of(yearly))).astype(float).fillna(0) / 12
+    actual = table.actual_revenue.astype(float)
+    assert (table.forecast_revenue - actual).abs().sum() < 0.97 * (flat - actual).abs().sum()
+
+
+def test_orders_of_any_age_inform_the_forecast(spark):
+    stores = frame(spark, "stores", [(1,)])
+
+    def december(years):
+        months = [date(year, month, 1) for year in years for month in range(1, 13)]
+        rows = [(0, 1, 1, day, 300 if day.month == 12 and day.year < 2016 else 100) for day in months]
+        table = forecast.forecast_store_revenue(stores, frame(spark, "store_orders", rows), 2025)
+        return table.orderBy("month_start").tail(1)[0].forecast_revenue
+
+    assert december(range(2020, 2025)) == pytest.approx(100) and december(range(2010, 2025)) > 150
+
+
 def test_forecast_beats_a_flat_twelfth_of_last_year(spark, history_dir):
     table = sales_queries.forecast_store_revenue(spark, history_dir).toPandas()
     _, yearly = run_sql(
@@ -116,6 +149,17 @@ def test_recommendations_fill_up_with_unsold_products_until_none_is_left(spark):
     assert {product for customer, _, product in picks if customer == 2} == set(range(1, 11))
 
 
+def test_a_heavy_buyer_is_still_recommended_their_own_category(spark):
+    customers = frame(spark, "customers", [(key,) for key in range(6)])
+    shelves = [(key, "p", "Toys" if key < 60 else "Food") for key in range(400)]
+    orders = frame(spark, "store_orders", [(key, key, 1, date(2024, 5, 5)) for key in range(6)])
+    bought = [range(45), range(60), *[range(60, 400)] * 2]
+    lines = [(0, buyer, product) for buyer, own in enumerate(bought) for product in own]
+    tables = frame(spark, "order_items", lines), frame(spark, "products", shelves)
+    picks = rows_of(recommendations.recommend_products(customers, orders, *tables, CUTOFF))
+    assert sum(45 <= product < 60 for customer, _, product in picks if customer == 0) == 10
+
+
 def test_models_ignore_what_happens_after_the_cutoff(spark, data_root):
     names = ("customers", "stores", "store_orders", "order_items", "products")
     customers, stores, orders, items, products = read_extracts(spark, data_root / "sf0.001", *names)
@@ -132,7 +176,8 @@ def test_models_cope_with_a_single_order(spark):
     customers, stores = frame(spark, "customers", [(1,)]), frame(spark, "stores", [(1,)])
     orders = frame(spark, "store_orders", [(1, 1, 1, date(2024, 12, 31), None)])
     scored = lapse.predict_customer_lapse(customers, orders, CUTOFF)
-    assert rows_of(scored) == [(1, 1, True, pytest.approx(1 / 366))]
+    [(*facts, risk)] = rows_of(scored)
+    assert facts == [1, 1, True] and 0 < risk < 1
     assert rows_of(segments.segment_customers(customers, orders, TODAY)) == [(1, 366, 1, 0, 0)]
     forecasts = forecast.forecast_store_revenue(stores, orders, 2025)
     assert rows_of(forecasts, "forecast_revenue") == [(0.0,)] * 12
@@ -152,6 +197,11 @@ def test_distinct_buyers_are_estimated_closely(spark, history_dir):
     assert all(abs(estimates[store, year] - n) <= max(1, 0.03 * n) for store, year, n in exact)
 
 
+def test_without_buyers_there_is_still_a_total(spark):
+    walk_in = frame(spark, "store_orders", [(1, None, 1, TODAY)])
+    assert rows_of(approx_active_customers(walk_in)) == [(None, None, 0)]
+
+
 def test_quantiles_are_real_totals_near_their_rank(spark, data_dir):
     _, sorted_totals = run_sql(
         data_dir,

@@ -12,12 +12,12 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import or_zero, total
 from tillhouse.scratch import materialize
 
-HISTORY_YEARS = 5
 # In a store's share of the chain, each year counts this much of the year after it.
 YEARLY_DECAY = 0.6
-# The part of last year's growth that is expected to repeat, and the most that is believed of it.
+# The part of last year's growth that is expected to repeat.
 GROWTH_DAMPING = 0.5
-GROWTH_LIMITS = (0.8, 1.25)
+# The further growth goes beyond this, the likelier it was a one-off, such as the chain's opening.
+ORDINARY_GROWTH = 0.3
 
 
 def forecast_store_revenue(stores: DataFrame, orders: DataFrame, year: int) -> DataFrame:
@@ -26,9 +26,8 @@ def forecast_store_revenue(stores: DataFrame, orders: DataFrame, year: int) -> D
     One store's months are too noisy to show a season or a trend. Those are learned from the whole
     chain, and a store contributes only its share of it, weighted towards recent years.
     """
-    first_day, last_day = date(year - HISTORY_YEARS, 1, 1), date(year, 12, 31)
     monthly = materialize(
-        orders.where(F.col("order_date").between(first_day, last_day))
+        orders.where(F.col("order_date") <= date(year, 12, 31))
         .groupBy("store_id", month_start("order_date"))
         .agg(total("total_amount").alias("revenue"))
         .join(stores.select("store_id"), "store_id")
@@ -40,11 +39,11 @@ def forecast_store_revenue(stores: DataFrame, orders: DataFrame, year: int) -> D
         F.greatest(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
     ).where("years_back >= 0")
 
-    chain = np.zeros((HISTORY_YEARS, 12))
-    chain_months = history.groupBy("years_back", "month").sum("revenue")
-    for years_back, month, revenue in chain_months.collect():  # At most one row per cell.
+    chain_months = history.groupBy("years_back", "month").sum("revenue").collect()  # One per month.
+    chain = np.zeros((max([1, *(row.years_back for row in chain_months)]) + 1, 12))
+    for years_back, month, revenue in chain_months:
         chain[years_back, month - 1] = revenue
-    chain_weight = chain.sum(axis=1) @ YEARLY_DECAY ** np.arange(HISTORY_YEARS)
+    chain_weight = chain.sum(axis=1) @ YEARLY_DECAY ** np.arange(len(chain))
     per_weight = _chain_forecast(chain) / (chain_weight or 1)
 
     weight = F.sum(F.col("revenue") * F.pow(F.lit(YEARLY_DECAY), "years_back"))
@@ -64,14 +63,20 @@ def forecast_store_revenue(stores: DataFrame, orders: DataFrame, year: int) -> D
 
 
 def _chain_forecast(chain: np.ndarray) -> np.ndarray:
-    """The chain's next twelve months, from its revenue by year (latest first) and month."""
-    years = chain.sum(axis=1)
-    if not years[0]:
+    """The chain's next twelve months, from its revenue by year (latest first) and month.
+
+    Every month with trade is taken as its year's level times its season, and the two are fitted
+    in turn. A month of the calendar that was never seen is expected to be like the median one.
+    """
+    traded = chain > 0
+    if not traded[0].any():
         return np.zeros(12)
-    # A year in which trade began, or paused, says nothing about seasons or growth.
-    complete = chain.all(axis=1)
-    if not complete.any():
-        return np.full(12, years[0] / 12)
-    season = chain[complete].sum(axis=0) / years[complete].sum()
-    growth = np.clip(years[0] / years[1], *GROWTH_LIMITS) if complete[:2].all() else 1.0
-    return years[0] * growth**GROWTH_DAMPING * season
+    season, tiny = np.ones(12), np.finfo(float).tiny
+    for _ in range(100):
+        levels = chain.sum(axis=1) / (traded @ season + tiny)
+        season = chain.sum(axis=0) / (levels @ traded + tiny)
+    season[season == 0] = np.median(season[season > 0])
+    growth = np.log(levels[0] / (levels[1] or levels[0]))
+    # Growth is only as certain as the share of the months in which both years traded.
+    lasting = GROWTH_DAMPING * traded[:2].all(axis=0).mean() / (1 + (growth / ORDINARY_GROWTH) ** 2)
+    return levels[0] * np.exp(lasting * growth) * season

@@ -1,46 +1,67 @@
-"""Each customer's risk of not ordering in the coming year."""
+"""Each customer's risk of not ordering in the coming year.
+
+Customers order at a steady rate of their own until, at a random time, they leave for good. Rates
+follow a gamma distribution, and everyone has the same daily chance of leaving (a Pareto/NBD model;
+Schmittlein et al., 1987). Its three parameters are fitted to every customer's whole history. No
+year has to be held back for labels, so a history of any length can be learned from.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
+from typing import Any
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import years_before
 from tillhouse.scratch import materialize
 
-# Silence means more from a customer who used to order often, which the last two capture.
-FEATURES = {
-    "years_silent": "days_since_order / 365",
-    "log_days_silent": "log1p(days_since_order)",
-    "log_days_known": "log1p(days_known)",
-    "log_orders": "log(order_count)",
-    "log_recent_orders": "log1p(recent_orders)",
-    "log_orders_missed": "log1p(days_since_order * order_count / (days_known + 365))",
-    "root_orders_missed": "sqrt(order_count * log((days_known + 30) / (days_active + 30)))",
-}
-# A little shrinkage keeps the fit finite when the classes are separable.
-REGULARISATION = 1e-3
+# The shape and the time scale of the rates, and the daily chance of leaving. The fit is drawn
+# towards these about as strongly as by one customer.
+PRIOR = np.array([1.0, 180.0, 0.001])
+
+# A silence is cut at these fractions to sum over the moments at which a customer may have left.
+_CUTS = [(step / 8) ** 2 for step in range(9)]
+_HISTORY = ("repeats", "days_since_order", "days_known")
+# Histories that agree within about a fifth in all three numbers are fitted as one, by their mean.
+_CELLS_PER_DOUBLING = 4
 
 
 def predict_customer_lapse(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """Score every customer who ordered before ``cutoff`` with the ``risk`` of a silent year.
 
-    A logistic regression is trained one year earlier, where the outcome is known without looking
-    past the cutoff. ``lapsed`` is what really happened, for judging the scores.
+    ``lapsed`` is what really happened, for judging the scores.
     """
-    past = orders.where(F.col("order_date") < F.lit(cutoff))
-    training = materialize(_histories(customers, past, years_before(cutoff, 1)))
-    return _histories(customers, orders, F.lit(cutoff)).select(
-        "customer_id", "days_since_order", "lapsed", _fit(training).alias("risk")
-    )
+    histories = materialize(_histories(customers, orders, cutoff))
+    shape, scale, leaving = _fit(histories).tolist()
+    repeats, silent, known = map(F.col, _HISTORY)
+    evidence = shape + repeats, scale + known - silent
+    stayed, left = _silence(*evidence, leaving, silent)
+    next_year = sum(_silence(shape + repeats, scale + known, leaving, 365))
+    risk = F.least(F.try_divide(left + stayed * next_year, left + stayed), F.lit(1.0)).alias("risk")
+    return histories.select("customer_id", "days_since_order", "lapsed", risk)
+
+
+def _silence(shape: Any, scale: Any, leaving: float, days: Any) -> tuple[Any, Any]:
+    """The chances of no order in ``days`` while staying, and by leaving; of columns or arrays."""
+
+    def present(part: float) -> Any:
+        return math.e ** (-leaving * part * days)
+
+    def quiet(part: float) -> Any:
+        return (scale / (scale + part * days)) ** shape
 
+    left = sum((present(a) - present(b)) * quiet((a + b) / 2) for a, b in pairwise(_CUTS))
+    return present(1) * quiet(1), left
 
-def _histories(customers: DataFrame, orders: DataFrame, today: Column) -> DataFrame:
-    """What was known on ``today`` of each customer, and whether the next year was silent."""
+
+def _histories(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
+    """What was known at ``cutoff`` of each customer, and whether the next year was silent."""
+    today = F.lit(cutoff)
     dated = orders.select("customer_id", F.datediff(today, "order_date").alias("age"))
     age = F.when(F.col("age") > 0, F.col("age"))
     in_next_year = F.col("age").between(1 - F.datediff(F.add_months(today, 12), today), 0)
@@ -49,25 +70,46 @@ def _histories(customers: DataFrame, orders: DataFrame, today: Column) -> DataFr
         .agg(
             F.min(age).alias("days_since_order"),
             F.max(age).alias("days_known"),
-            (F.max(age) - F.min(age)).alias("days_active"),
-            F.count(age).alias("order_count"),
-            F.count_if(age <= 365).alias("recent_orders"),
+            (F.count(age) - 1).alias("repeats"),
             (~F.bool_or(in_next_year)).alias("lapsed"),
         )
-        .where("order_count > 0")
+        .where("repeats >= 0")
         .join(customers.select("customer_id"), "customer_id")
-        .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
     )
 
 
-def _fit(training: DataFrame) -> Column:
-    """The fitted probability as a plain expression over the feature columns."""
-    examples, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
-    if min(lapsed, examples - lapsed) <= len(FEATURES):
-        # With too little to learn from, a year of silence is taken to make the odds even.
-        return F.expr("days_since_order / (days_since_order + 365)")
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
-    model = regression.fit(vectors.withColumn("label", F.col("lapsed").cast("double")))
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+def _fit(histories: DataFrame) -> np.ndarray:
+    cell = (F.floor(F.log2(F.col(name) + 1) * _CELLS_PER_DOUBLING) for name in _HISTORY)
+    cells = histories.groupBy(*cell).agg(F.count("*"), *map(F.mean, _HISTORY))
+    table = np.array(sorted(cells.collect()), float).reshape(-1, 7)  # One row per cell.
+    customers, repeats, silent, known = table[:, 3:].T
+    distinct, place = np.unique(repeats, return_inverse=True)
+
+    def log_posterior(logs: np.ndarray) -> float:
+        shape, scale, leaving = PRIOR * np.exp(logs)
+        active = known - silent
+        rising = np.array([math.lgamma(shape + count) - math.lgamma(shape) for count in distinct])
+        ordered = rising[place] + shape * np.log(scale) - (shape + repeats) * np.log(scale + active)
+        ended = np.log(sum(_silence(shape + repeats, scale + active, leaving, silent), 1e-300))
+        return (customers * (ordered - leaving * active + ended)).sum() - logs @ logs / 2
+
+    return PRIOR * np.exp(_maximise(log_posterior, np.zeros(len(PRIOR))))
+
+
+def _maximise(height: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndarray:
+    """Climb by Newton steps on numerical derivatives, shortened until they lead upwards."""
+    nudges = 1e-3 * np.eye(len(point))
+
+    def slope(at: np.ndarray) -> np.ndarray:
+        return np.array([height(at + nudge) - height(at - nudge) for nudge in nudges]) / 2e-3
+
+    for _ in range(100):
+        bends, axes = np.linalg.eigh([(slope(point + n) - slope(point - n)) / 2e-3 for n in nudges])
+        step = axes @ (slope(point) @ axes / np.maximum(np.abs(bends), 1))
+        step /= max(np.abs(step).max(), 1)
+        while not height(point + step) > height(point) + 1e-6:
+            step /= 2
+            if np.abs(step).max() < 1e-6:
+                return point
+        point = point + step
+    return point

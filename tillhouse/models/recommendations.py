@@ -1,9 +1,10 @@
 """Products to suggest to each customer, among those they haven't bought.
 
 A product's score is its share of purchases, scaled by how much more than the average customer
-this one shops in its category. Candidates are the best sellers of the customer's favourite
-categories, of their peers and of the whole range. So the work grows with the purchases, not with
-customers times products, and no pairs of products are formed.
+this one shops in its category, or else its share among their peers. Products stand on shelves,
+best sellers first: one per category, one per group of peers and one for the whole range. A customer
+reads each of their shelves far enough to pass all that they own and still fill their picks, so the
+best scores are found exactly. The work grows with the purchases, not with customers times products.
 """
 
 from __future__ import annotations
@@ -11,17 +12,16 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold
-from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.lines import with_orders
-from tillhouse.operators.ordering import assign_keys
+from tillhouse.operators.ordering import assign_keys, running_total
 from tillhouse.operators.rows import union_all
 from tillhouse.scratch import materialize
 
-FAVOURITE_CATEGORIES = 3
 # The part of demand that follows personal taste; the rest follows plain popularity.
 TASTE_WEIGHT = 0.6
 # A customer, and a group of peers, start with this many average purchases, which tempers what a
@@ -32,7 +32,8 @@ PRIOR_PEER_PURCHASES = 2000
 STAPLE_SHARE = 0.01
 
 _PURCHASE = ["customer_id", "product_id"]
-_RANKS_PER_PAGE = 1000
+_PAGE = ["shelf", "page"]
+_PAGE_SIZE = 16
 
 
 def recommend_products(
@@ -61,19 +62,17 @@ def recommend_products(
         )
     )
 
+    candidates = _candidates(_visits(history, profiles), _shelves(ranked, history, profiles), picks)
+
     # A purchase outscores any candidate, so taking each product's best score also reveals it.
-    scores = union_all(
-        [
-            _from_favourites(history, profiles, ranked, picks),
-            _from_peers(history, profiles, picks),
-            _from_whole_range(profiles, ranked, picks),
-            history.select(*_PURCHASE, F.lit(math.inf).alias("score")),
-        ]
-    )
+    scores = candidates.union(history.select(*_PURCHASE, F.lit(math.inf)))
     best = scores.groupBy(_PURCHASE).agg(F.max("score").alias("score"))
-    new = best.where(F.col("score") < math.inf)
-    chosen = _top(new, "customer_id", "score", "product_id", picks)
-    return chosen.selectExpr("customer_id", "place AS pick_rank", "product_id")
+    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        best.where(F.col("score") < math.inf)
+        .select("customer_id", F.row_number().over(ranking).alias("pick_rank"), "product_id")
+        .where(F.col("pick_rank") <= picks)
+    )
 
 
 def _by_popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
@@ -93,59 +92,57 @@ def _by_popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
     return materialize(assign_keys(counted, ["standing", "product_id"], "rank", 0).drop("standing"))
 
 
-def _from_favourites(
-    history: DataFrame, profiles: DataFrame, ranked: DataFrame, picks: int
-) -> DataFrame:
-    """The best sellers of each customer's most shopped categories, with some to spare."""
-    shopped = history.groupBy("customer_id", "category").agg(F.count("*").alias("in_category"))
-    favourites = _top(shopped, "customer_id", "in_category", "category", FAVOURITE_CATEGORIES)
-    favourites = favourites.drop("place").join(profiles, "customer_id")
-    sizes = ranked.groupBy("category").agg(F.sum("share").alias("category_share"))
-    shelves = _shelves(ranked, "category", 2 * picks).join(sizes, "category")
-    return (
-        lookup(favourites, shelves, "category", "inner")
-        .select("*", F.inline("shelf"))
-        .where(F.col("place") <= picks + F.col("in_category"))
-        .select(*_PURCHASE, _score(F.col("in_category") / F.col("category_share")))
-    )
-
-
-def _from_peers(history: DataFrame, profiles: DataFrame, picks: int) -> DataFrame:
-    """The best sellers among each customer's peers, which finds ranges that only some can buy."""
+def _shelves(ranked: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per ``shelf`` and ``page``, with the ``listed`` products' place and share."""
+    peers = salted_lookup(history, profiles, "customer_id", "inner", spread_by="product_id")
+    counts = peers.groupBy("peer_group", "product_id", "rank").count().where("count > 1")
     sizes = profiles.groupBy("peer_group").agg(F.sum("purchases").alias("peer_purchases"))
-    grouped = lookup(history, profiles, "customer_id", "inner")
-    counts = grouped.groupBy("peer_group", "product_id").count().where("count > 1")
-    share = F.col("count") / (F.col("peer_purchases") + PRIOR_PEER_PURCHASES)
-    shares = lookup(counts, sizes, "peer_group", "inner").withColumn("share", share)
-    return (
-        lookup(profiles, _shelves(shares, "peer_group", picks), "peer_group", "inner")
-        .select("*", F.inline("shelf"))
-        .select(*_PURCHASE, _score(F.lit(0)))
+    among_peers = salted_lookup(counts, sizes, "peer_group", "inner", "product_id").selectExpr(
+        "'peers ' || peer_group AS shelf",
+        "product_id",
+        f"count / (peer_purchases + {PRIOR_PEER_PURCHASES}) AS share",
+        f"rank / {ranked.count() + 1} - count AS standing",
+    )
+    overall = ranked.selectExpr(
+        "explode(array('all', 'category ' || category)) AS shelf",
+        "product_id",
+        "share",
+        "double(rank) AS standing",
+    )
+    shelved = materialize(union_all([overall, among_peers]).dropna().withColumn("one", F.lit(1)))
+    return materialize(
+        running_total(shelved, "shelf", "standing", "one", "place")
+        .groupBy("shelf", F.expr(f"(place - 1) div {_PAGE_SIZE} AS page"))
+        .agg(F.collect_list(F.struct("product_id", "share", "place")).alias("listed"))
     )
 
 
-def _from_whole_range(profiles: DataFrame, ranked: DataFrame, picks: int) -> DataFrame:
-    """The overall best sellers: so many that ``picks`` remain whatever the customer has bought."""
-    last, size = f"purchases + {picks}", _RANKS_PER_PAGE
-    pages = profiles.selectExpr("*", f"explode(sequence(1L, {last}, {size}L)) AS page")
-    rank = F.expr(f"explode(sequence(page, least(page + {size - 1}, {last})))")
-    leaders = lookup(pages.withColumn("rank", rank), ranked, "rank", "inner")
-    return leaders.select(*_PURCHASE, _score(F.lit(0)))
-
-
-def _shelves(products: DataFrame, group: str, depth: int) -> DataFrame:
-    """Per group, a ``shelf`` of the ``depth`` products with the largest share."""
-    shelf = F.collect_list(F.struct("product_id", "share", "place")).alias("shelf")
-    return _top(products, group, "share", "product_id", depth).groupBy(group).agg(shelf)
-
-
-def _top(rows: DataFrame, group: str, measure: str, tie_breaker: str, limit: int) -> DataFrame:
-    """Each group's highest rows with their ``place``. Spark cuts them before it shuffles."""
-    ranking = Window.partitionBy(group).orderBy(F.desc(measure), tie_breaker)
-    return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
+def _visits(history: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each customer's shelves, the most that they can have ``owned`` of each, and their ``taste``."""
+    shopped = history.groupBy("customer_id", "category").agg(F.count("*").alias("owned"))
+    sizes = history.groupBy("category").agg((F.count("*") / history.count()).alias("size"))
+    categories = (
+        salted_lookup(shopped, materialize(sizes), "category", "inner", spread_by="customer_id")
+        .join(profiles, "customer_id")
+        .selectExpr("customer_id", "purchases", "'category ' || category", "owned", "owned / size")
+    )
+    general = profiles.selectExpr(
+        "customer_id",
+        "purchases",
+        "explode(array_compact(array('all', 'peers ' || peer_group))) AS shelf",
+        "purchases AS owned",
+        "0D AS weighted",
+    )
+    lift = (F.col("weighted") + PRIOR_PURCHASES) / (F.col("purchases") + PRIOR_PURCHASES)
+    taste = (1 - TASTE_WEIGHT + TASTE_WEIGHT * lift).alias("taste")
+    return general.union(categories).select("customer_id", "shelf", "owned", taste)
 
 
-def _score(weighted_purchases: Column) -> Column:
-    """Share times taste, given the purchases in the category divided by its overall share."""
-    lift = (weighted_purchases + PRIOR_PURCHASES) / (F.col("purchases") + PRIOR_PURCHASES)
-    return (F.col("share") * (1 - TASTE_WEIGHT + TASTE_WEIGHT * lift)).alias("score")
+def _candidates(visits: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    page = F.expr(f"explode(sequence(0L, (owned + {picks - 1}) div {_PAGE_SIZE}))")
+    return (
+        salted_lookup(visits.withColumn("page", page), shelves, _PAGE, "inner", "customer_id")
+        .select("*", F.inline("listed"))
+        .where(F.col("place") <= F.col("owned") + picks)
+        .selectExpr(*_PURCHASE, "share * taste AS score")
+    )

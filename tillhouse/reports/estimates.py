@@ -19,15 +19,18 @@ def approx_active_customers(orders: DataFrame) -> DataFrame:
     """Distinct buyers per store and year; a null store or year stands for all of them.
 
     The orders are sketched once, and the totals merge those sketches, so a customer who shops in
-    several stores or years counts once.
+    several stores or years counts once. The row for everything is there even without any order.
     """
     sketches = (
         orders.where("customer_id IS NOT NULL AND store_id IS NOT NULL")
         .groupBy("store_id", F.year("order_date").alias("order_year"))
         .agg(F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("buyers"))
     )
-    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
-    return sketches.cube("store_id", "order_year").agg(buyers.alias("approx_customers"))
+    nothing = orders.sparkSession.range(1).select(*[F.lit(None)] * len(sketches.columns))
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers")
+    listed = F.expr("count(buyers) > 0 OR grouping_id() = 3 AS listed")
+    totals = sketches.union(nothing).cube("store_id", "order_year").agg(buyers, listed)
+    return totals.where("listed").drop("listed")
 
 
 def approx_order_value_quantiles(orders: DataFrame, stores: DataFrame) -> DataFrame:
