@@ -31,7 +31,7 @@ def test_prices_round_half_up_and_a_retry_does_not_compound(warehouse_with):
     assert column(warehouse, "products", "price") == {1: Decimal("0.17"), 2: None, 3: 1}
 
 
-@pytest.mark.parametrize("price", ["99999999.99", "-1.00"])
+@pytest.mark.parametrize("price", ["99999999.99", "-1.00", "-0.01"])
 def test_a_price_that_cannot_be_stored_is_reported_but_nothing_is_written(warehouse_with, price):
     warehouse = warehouse_with(products=[product(1, "1.00"), product(2, price)])
     receipt = warehouse.attempt("reprice", updates.reprice_category)
@@ -39,6 +39,12 @@ def test_a_price_that_cannot_be_stored_is_reported_but_nothing_is_written(wareho
     assert column(warehouse, "products", "price") == {1: 1, 2: Decimal(price)}
 
 
+def test_a_negative_stock_that_stays_as_it_is_can_be_let_through(warehouse_with):
+    warehouse = warehouse_with(products=[product(1, units=-2)])
+    assert warehouse.attempt("restock", updates.apply_shipments).refusal
+    assert not warehouse.attempt("restock", updates.apply_shipments, changes_only=True).refusal
+
+
 def test_tenure_excludes_the_anniversary_and_counts_backfilled_dates(spark, warehouse_with):
     hired = {1: date(2020, 12, 31), 2: date(2021, 1, 1), 3: None, 4: None}
     warehouse = warehouse_with(

@@ -2,7 +2,8 @@
 
 Raises and restocks compound, so it is the step's label that keeps a retry from applying them
 twice. A job that would write a value its column can't hold is refused, and still leaves its
-report of old and new values.
+report of old and new values. With ``changes_only``, a value that was out of range before and stays
+as it is doesn't count.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from tillhouse.sources.warehouse import Refused, Step
 
 
 def reprice_category(
-    step: Step, category: str = "Electronics", percent: Decimal | int = 10
+    step: Step,
+    category: str = "Electronics",
+    percent: Decimal | int = 10,
+    changes_only: bool = False,
 ) -> None:
     """Raise the list prices of exactly this category, not of past lines. Reports ``prices``."""
     products = step.read("products")
@@ -33,7 +37,7 @@ def reprice_category(
             "product_id", "name", F.col("price").alias("old_price"), new_price.alias("new_price")
         ),
     )
-    _require_storable(prices, "old_price", "new_price", MAX_MONEY)
+    _require_storable(prices, "old_price", "new_price", MAX_MONEY, changes_only)
     step.replace("products", _set_money(products, "price", new_price, where=chosen))
 
 
@@ -52,6 +56,7 @@ def raise_tenured_salaries(
     percent: Decimal | int = 5,
     years: int = TENURE_YEARS,
     corrections: DataFrame | None = None,
+    changes_only: bool = False,
 ) -> None:
     """Give a raise to everyone with more than ``years`` of service. Reports ``salaries``.
 
@@ -69,11 +74,11 @@ def raise_tenured_salaries(
             new_salary.alias("new_salary"),
         ),
     )
-    _require_storable(salaries, "old_salary", "new_salary", MAX_MONEY)
+    _require_storable(salaries, "old_salary", "new_salary", MAX_MONEY, changes_only)
     step.replace("employees", _set_money(employees, "salary", new_salary, where=chosen))
 
 
-def apply_shipments(step: Step) -> None:
+def apply_shipments(step: Step, changes_only: bool = False) -> None:
     """Add every stored shipment, returns included, to its product's stock. Reports ``stock``."""
     products = step.read("products")
     shipped = step.read("shipments").groupBy("product_id").agg(F.sum("quantity").alias("shipped"))
@@ -84,7 +89,7 @@ def apply_shipments(step: Step) -> None:
         .select("product_id", "name", F.col("stock").alias("stock_before"), "shipped")
         .withColumn("stock_after", F.col("stock_before") + F.col("shipped")),
     )
-    _require_storable(stock, "stock_before", "stock_after", MAX_STOCK)
+    _require_storable(stock, "stock_before", "stock_after", MAX_STOCK, changes_only)
     _set_stock(step, stock.where("shipped != 0"))
 
 
@@ -146,7 +151,9 @@ def _set_money(rows: DataFrame, column: str, value: Column, where: Column) -> Da
     return rows.withColumn(column, F.when(where, value.cast(MONEY)).otherwise(F.col(column)))
 
 
-def _require_storable(changes: DataFrame, old: str, new: str, maximum: Decimal | int) -> None:
-    unfit = (F.col(new) != F.col(old)) & ~F.col(new).between(0, maximum)
-    if not changes.where(unfit).isEmpty():
+def _require_storable(
+    changes: DataFrame, old: str, new: str, maximum: Decimal | int, changes_only: bool
+) -> None:
+    unfit = changes.where(~F.col(new).between(0, maximum))
+    if not (unfit.where(F.col(new) != F.col(old)) if changes_only else unfit).isEmpty():
         raise Refused(f"some {new} would be negative or above {maximum}")
