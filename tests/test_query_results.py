@@ -9,6 +9,7 @@ from tests.support import brute_force
 from tests.support.tables import assert_same_rows, load_extracts, rows_of, run_sql
 from tillhouse.queries.catalogue import all_queries
 from tillhouse.queries.statements import load_statements
+from tillhouse.session import configured
 
 QUERIES = all_queries()
 STATEMENTS = load_statements()
@@ -16,12 +17,27 @@ REPLAYED = sorted(name for name in QUERIES if hasattr(brute_force, name))
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected queries' results by name. They are small, so several run at a time."""
+def results(request, spark, data_dir, awkward_dir):
+    """The selected queries' results by name. They are small, so several run at a time.
+
+    The awkward rows are never broadcast, so they take the salted joins that large tables take.
+    """
     tests = [item for item in request.session.items if item.path == request.path]
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in selected}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if data_dir == awkward_dir else {}
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(evaluated, QUERIES[name], spark, data_dir) for name in selected}
+
+
+def evaluated(query, spark, data_dir):
+    result = query(spark, data_dir)
+    result.collect()  # Fixes the plan while the settings hold.
+    return result
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_the_sql_has_rows_to_compare(data_root, awkward_dir, name):
+    assert any(run_sql(folder, STATEMENTS[name])[1] for folder in (awkward_dir, data_root / "sf0.001"))
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
