@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,7 @@ from tillhouse.jobs.tables import attach_extracts
 from tillhouse.schema import EXTRACTED_TABLES, Table
 from tillhouse.scratch import shared_folder
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.filesystem import TemporaryFolder
 from tillhouse.sources.warehouse import Receipt, Warehouse
 
 # The day that the queries take for "today" unless they are given another.
@@ -20,8 +20,10 @@ BUSINESS_DATE = date(2026, 1, 1)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse without tables, in a new folder under the cluster's shared checkpoint folder."""
-    return Warehouse(spark, f"{shared_folder(spark)}/tillhouse-trial-{uuid4().hex}")
+    """A warehouse without tables, in a new shared folder that goes when the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder.remove_at_exit()
+    return Warehouse(spark, folder.path)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, empty: Sequence[Table] = ()) -> Warehouse:
