@@ -122,7 +122,8 @@ def load_order_line_files(data):
 def append_rows(data):
     keys, batches, results = keys_of(data), defaultdict(list), []
     for row in data["pending_orders"]:
-        amount = row["total_amount"] and row["total_amount"].quantize(Decimal("0.01"), ROUND_HALF_UP)
+        amount = row["total_amount"]
+        amount = amount and amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
         batches[row["batch_id"]].append({**row, "total_amount": amount, "order_date": TODAY})
 
     def violations(row, batch):

@@ -107,7 +107,8 @@ def test_deleting_from_every_table_at_once_leaves_no_new_orphans(spark, awkward_
     orphans_before = Counter(rows_of(check_foreign_keys(chain)))
     requests = delete_requests(request_feed(spark, awkward_dir), *DELETE_KINDS)
     receipt = chain.apply("delete", deletions.cascade_deletes, requests)
-    assert set(receipt.entry.changed) == {*DELETE_KINDS, "order_items", "payments", "employee_audit"}
+    reached = {"order_items", "payments", "employee_audit"}
+    assert set(receipt.entry.changed) == {*DELETE_KINDS, *reached}
     assert Counter(rows_of(check_foreign_keys(chain))) <= orphans_before
 
 
@@ -148,7 +149,8 @@ def test_a_bare_list_of_leavers_is_dated_now_and_ids_outlast_an_emptied_log(spar
 
 def test_every_way_of_deleting_an_employee_is_audited(spark, warehouse):
     warehouse.apply("one", deletions.delete_rows, EMPLOYEES, wanted(spark, "employee_id", 1))
-    warehouse.apply("two", deletions.cascade_deletes, {"employees": wanted(spark, "employee_id", 2)})
+    requests = {"employees": wanted(spark, "employee_id", 2)}
+    warehouse.apply("two", deletions.cascade_deletes, requests)
     warehouse.apply("rest", replace_rows, "employees", frame(spark, "employees", []))
     logged = warehouse.read("employee_audit").select("audit_id", "employee_id")
     assert_same_rows(logged, [(1, 1), (2, 2), (3, 3)])
@@ -165,6 +167,7 @@ def test_a_repair_keeps_or_quarantines_every_row_and_leaves_nothing_to_repair(sp
     before = {name: rows_of(chain.read(name)) for name in ("order_items", "monthly_sales")}
     chain.apply("repair", repair_references)
     for name, rows in before.items():
-        assert_same_rows(chain.read(name).union(chain.read(quarantine_of(name)).drop("reason")), rows)
+        set_aside = chain.read(quarantine_of(name)).drop("reason")
+        assert_same_rows(chain.read(name).union(set_aside), rows)
     again = chain.apply("again", repair_references)
     assert again.report("repairs").isEmpty() and not again.entry.changed

@@ -138,7 +138,7 @@ def test_exports_are_sorted_conventional_files_and_a_rerun_replaces_them(warehou
     warehouse.apply("second", export_reports, [CUSTOMER_SPENDING], [" csv "])
 
     assert [str(f.parent) for f in files_in(warehouse.root, "exports/customer*.csv/_SUCCESS")] == [
-        warehouse.receipt("first").export_folder("customer_total_spending.csv").removeprefix("file:")
+        f"{warehouse.root}/exports/customer_total_spending.csv".removeprefix("file:")
     ]
     lines = []
     for file in files_in(warehouse.export_folder("customer_total_spending.csv"), "*.csv"):

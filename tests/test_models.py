@@ -76,7 +76,7 @@ def test_orders_of_any_age_inform_the_forecast(spark):
 
     def december(years):
         months = [date(year, month, 1) for year in years for month in range(1, 13)]
-        rows = [(0, 1, 1, day, 300 if day.month == 12 and day.year < 2016 else 100) for day in months]
+        rows = [(0, 1, 1, day, 100 + 200 * (day.month == 12 and day.year < 2016)) for day in months]
         table = forecast.forecast_store_revenue(stores, frame(spark, "store_orders", rows), 2025)
         return table.orderBy("month_start").tail(1)[0].forecast_revenue
 

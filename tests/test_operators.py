@@ -208,7 +208,8 @@ def test_a_tiled_group_gives_every_member_every_partner_once(spark):
 def test_unordered_pairs_are_built_once(spark):
     groups = {1: range(41), 2: range(50, 53), 3: range(60, 61)}
     members = [(group, key) for group, keys in groups.items() for key in keys]
-    pairs = unordered_pairs(spark.createDataFrame(members, "g int, k bigint"), "g", "k", tile_size=5)
+    rows = spark.createDataFrame(members, "g int, k bigint")
+    pairs = unordered_pairs(rows, "g", "k", tile_size=5)
     in_order = pairs.selectExpr("least(member.k, partner.k)", "greatest(member.k, partner.k)")
     assert_same_rows(in_order, [pair for keys in groups.values() for pair in combinations(keys, 2)])
 

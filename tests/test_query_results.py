@@ -37,7 +37,8 @@ def evaluated(query, spark, data_dir):
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_the_sql_has_rows_to_compare(data_root, awkward_dir, name):
-    assert any(run_sql(folder, STATEMENTS[name])[1] for folder in (awkward_dir, data_root / "sf0.001"))
+    folders = awkward_dir, data_root / "sf0.001"
+    assert any(run_sql(folder, STATEMENTS[name])[1] for folder in folders)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))

@@ -159,14 +159,18 @@ def test_a_refusal_is_final_and_a_request_that_returns_does_nothing(
     spark, warehouse_with, interrupted
 ):
     dear, plain = (1, "Gem", "Electronics", "99999999.99"), (2, "Radio", "Electronics", "10.00", 10)
-    requests = [call(1, "delete_product", product_id=1), call(2, "order_line", product_id=2, quantity=3)]
+    requests = [
+        call(1, "delete_product", product_id=1),
+        call(2, "order_line", product_id=2, quantity=3),
+    ]
     inputs = frame(spark, "sheet_rows", []), frame(spark, "work_requests", requests)
 
     def close(warehouse):
         return nightly_close(warehouse, *inputs, TODAY, year_end=True)
 
     run = interrupted(warehouse_with(products=[dear, plain]), exports, "export_reports", close)
-    assert list(run.refusals) == ["reprice"] and run.receipts["reprice"].report("prices").count() == 2
+    assert list(run.refusals) == ["reprice"]
+    assert run.receipts["reprice"].report("prices").count() == 2
     assert rows_of(run.warehouse.read("products"), "price", "stock") == [(10, 7)]
     run.warehouse.apply("relist", Step.append, "products", frame(spark, "products", [dear]))
     nightly_close(run.warehouse, *inputs, date(2026, 1, 2))

@@ -137,7 +137,7 @@ def deliver(spark, tmp_path):
 
 def test_streamed_sales_and_batch_jobs_share_one_stock_figure(spark, warehouse_with, deliver):
     warehouse = warehouse_with(products=[(1, "Kite", "Toys", None, 10)], shipments=[(1, 1, 5)])
-    sales = [call(n, "order_line", product_id=1, quantity=units) for n, units in enumerate([8, 6, 2])]
+    sales = [call(n, "order_line", product_id=1, quantity=q) for n, q in enumerate([8, 6, 2])]
     deliver(feeds.reserve_stock, warehouse, "work_requests", sales[:1])
     warehouse.apply("restock", apply_shipments)
     deliver(feeds.reserve_stock, warehouse, "work_requests", sales[:2])

@@ -201,7 +201,8 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Empty master tables and reload them from the uploaded sheets."""
-    sheets, warehouse = Extracts(spark, args.inbox).read("sheet_rows"), Warehouse(spark, args.warehouse)
+    inbox, warehouse = Extracts(spark, args.inbox), Warehouse(spark, args.warehouse)
+    sheets = inbox.read("sheet_rows")
     run = maintenance.reload_master_tables(warehouse, sheets, args.business_date, args.tables)
     _finish(run, maintenance.reload_counts(run))
 

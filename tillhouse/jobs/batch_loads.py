@@ -130,7 +130,7 @@ def _clashes(step: Step, mentioned: DataFrame) -> DataFrame:
         "repeated": "offered AND offers > 1",
         "unknown": "offers + stored_count = 0",
     }
-    faults = F.array(*(F.when(F.expr(test), _mentioned_fault(kind)) for kind, test in tests.items()))
+    faults = F.array(*(F.when(F.expr(tests[kind]), _mentioned_fault(kind)) for kind in tests))
     judged = salted_lookup(mentioned, clashing, ["batch_id", *VALUE], "inner", "row_id")
     return judged.select(*_ROW, F.explode(F.array_compact(faults)).alias("fault"))
 

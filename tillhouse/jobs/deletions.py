@@ -124,7 +124,8 @@ def cascade_deletes(step: Step, requests: Mapping[str, DataFrame]) -> None:
     impact = trace_deletes(step, dict(zip(tables, materialize_all(*stored))), list_all=True)
     step.report("refused", impact.blocked.toDF("table_name", "row_key", "blocking_rows"))
     deleted = (rows.select(F.lit(name), "row_key") for name, rows in impact.doomed.items())
-    step.report("deleted", union_all(own.toDF("table_name", "row_key") for own in deleted).distinct())
+    listed = union_all(own.toDF("table_name", "row_key") for own in deleted)
+    step.report("deleted", listed.distinct())
     _carry_out(step, impact)
     if EMPLOYEES in tables:
         log_leavers(step, requests[EMPLOYEES.name])

@@ -31,7 +31,7 @@ def merge_partitions(
     spark, count = step.spark, 2 * task_count(step.spark)
     name = f"part_of_{count}"
     part = F.pmod(F.expr(f"{key} div {IDS_PER_RUN}"), F.lit(count))
-    touched = {str(row[0]) for row in changes.select(part).distinct().collect()}  # One per partition.
+    touched = {str(row[0]) for row in changes.select(part).distinct().collect()}  # One per part.
     if not touched:
         return
     schema, folders = (step.entry.tables[table][field] for field in ("schema", "folders"))

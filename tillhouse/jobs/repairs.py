@@ -27,7 +27,8 @@ def repair_references(step: Step) -> None:
     table_name, row_key, column_name, parent_id, whether that was stored, and the ``action``.
     """
     references = [(table, field) for table in EXTRACTED_TABLES for field in table.foreign_keys]
-    missing = dict(zip(references, materialize_all(*(_missing(step, *each) for each in references))))
+    unknown_ids = materialize_all(*(_missing(step, *each) for each in references))
+    missing = dict(zip(references, unknown_ids))
     quarantined: dict[str, DataFrame] = {}
     repairs = []
     for table in dict.fromkeys(table for table, _ in references):  # Parents come first.
@@ -65,11 +66,12 @@ def _with_breaks(rows: DataFrame, broken: dict[Field, DataFrame]) -> DataFrame:
     for field, ids in broken.items():
         flag = f"{field.name}_stored"
         rows = salted_lookup(rows, ids.toDF(field.name, flag), field.name, "left", columns)
-        described = f"'{field.name}' AS column_name, {field.name} AS parent_id, {flag} parent_stored"
+        described = f"'{field.name}' column_name, {field.name} parent_id, {flag} parent_stored"
         breaks.append(F.when(F.isnotnull(flag), F.expr(f"struct({described})")))
         if field.on_delete != SET_NULL:
             goes |= F.isnotnull(flag)
-    return rows.select(*columns, F.array_compact(F.array(*breaks)).alias("breaks"), goes.alias("goes"))
+    listed = F.array_compact(F.array(*breaks))
+    return rows.select(*columns, listed.alias("breaks"), goes.alias("goes"))
 
 
 def _rewrite(step: Step, table: Table, rows: DataFrame, leaving: DataFrame) -> None:

@@ -106,7 +106,7 @@ def load_rows_if_absent(
 
 
 def reload_from_sheets(step: Step, table: str, sheets: DataFrame, business_date: date) -> None:
-    """Empty a master table as ``replace_rows`` does, and fill it as ``load_rows_if_absent`` does."""
+    """Empty a master table like ``replace_rows``, and fill it like ``load_rows_if_absent``."""
     declared = table_named(table, MASTER_TABLES)
     vacate_table(step, declared)
     decided = _decide_new_rows(step, aimed_at(sheets, declared), [declared], business_date, table)

@@ -118,7 +118,7 @@ def _shelves(ranked: DataFrame, history: DataFrame, profiles: DataFrame) -> Data
 
 
 def _visits(history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each customer's shelves, the most that they can have ``owned`` of each, and their ``taste``."""
+    """Each customer's shelves, the most that they can have ``owned`` there, and their ``taste``."""
     shopped = history.groupBy("customer_id", "category").agg(F.count("*").alias("owned"))
     sizes = history.groupBy("category").agg((F.count("*") / history.count()).alias("size"))
     categories = (

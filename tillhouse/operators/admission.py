@@ -95,7 +95,8 @@ class Queue:
         """
         part, tasks = [*self.resource, "piece"], task_count(claims.sparkSession)
         everywhere = Window.partitionBy(*self.resource)
-        taken, wanted = (F.expr(f"sum(if(verdict = '{v}', amount, 0))") for v in ("admitted", "open"))
+        taken = F.expr("sum(if(verdict = 'admitted', amount, 0))")
+        wanted = F.expr("sum(if(verdict = 'open', amount, 0))")
         bounds = claims.groupBy(*part).agg(
             F.sum(taken).over(everywhere).alias("taken"),
             (F.sum(wanted).over(everywhere.orderBy("piece")) - wanted).alias("ahead"),
@@ -121,7 +122,7 @@ class Queue:
 def _verdicts(
     tickets: pd.Series, pools: pd.Series, amounts: pd.Series, most: pd.Series, ahead: pd.Series
 ) -> pd.Series:
-    """Judge claims in queue order. A pool has at ``most`` so much, and may lose what is ``ahead``."""
+    """Judge claims in queue order. A pool holds ``most``, but may lose what is ``ahead``."""
     demand = ahead + amounts.groupby(pools).cumsum()
     sure = (demand <= most).groupby(tickets).transform("all")
     most = most - (amounts * sure).groupby(pools).transform("sum")

@@ -91,7 +91,8 @@ def tables_after(stored: Tables, impact: Impact) -> dict[str, DataFrame]:
         table = table_named(name)
         rows = after[name] if name in after else stored.read(name)
         if column is None:
-            rows = rows.join(impact.doomed[name].select("row_key").toDF(table.key), table.key, "anti")
+            gone = impact.doomed[name].select("row_key").toDF(table.key)
+            rows = rows.join(gone, table.key, "left_anti")
         else:
             field = table.fields[table.columns.index(column)]
             gone = impact.doomed[field.parent].select("row_key").toDF(column)

@@ -60,7 +60,8 @@ def follow_links(links: DataFrame) -> DataFrame:
 def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
     # A node that has arrived looks itself up rather than its root, which would be a hot key.
     via = F.expr("if(ending IS NULL, target, node)")
-    return salted_lookup(climbing.withColumn("via", via), pointers, "via", "left", "node").selectExpr(
+    climbing = climbing.withColumn("via", via)
+    return salted_lookup(climbing, pointers, "via", "left", spread_by="node").selectExpr(
         "node",
         f"coalesce(ending, if(next_target IS NULL, '{MISSING}', next_ending)) AS ending",
         "if(ending IS NULL, coalesce(next_target, target), target) AS target",

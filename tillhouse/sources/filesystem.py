@@ -38,7 +38,7 @@ class Folder:
 
         Unlike Spark's own listing, this includes empty files and names that start with _ or a dot.
         """
-        entries = ((status.getPath().getName(), status) for status in self._fs.listStatus(self._folder))
+        entries = ((each.getPath().getName(), each) for each in self._fs.listStatus(self._folder))
         wanted = ((name, status) for name, status in entries if name.lower().endswith(suffix))
         return dict(sorted((name, status.getLen()) for name, status in wanted if status.isFile()))
 

@@ -110,7 +110,8 @@ def track_open_balances(
     def merge(step: Step, changed: DataFrame) -> None:
         # An amount that is below a stored total is small, so this subtraction keeps its cents.
         balance = F.col("total_amount") - F.col("paid_amount").cast("decimal(36,2)")
-        owing = changed.where("total_amount > paid_amount").withColumn("balance", balance.cast(TOTAL))
+        owing = changed.where("total_amount > paid_amount")
+        owing = owing.withColumn("balance", balance.cast(TOTAL))
 
         def settle(kept: DataFrame) -> DataFrame:
             return kept.join(changed, "order_id", "left_anti").unionByName(owing)
