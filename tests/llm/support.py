@@ -40,7 +40,8 @@ def corpus(spark, rows):
 def odd_rows():
     """Odd and very long texts, a row that comes twice, an id with two texts, and a missing id."""
     rows = list(enumerate([*ODD_TEXTS, prose(1, 60_000)], -3))
-    return [*rows, *[(2**62, prose(2, 40))] * 2, (70, "first"), (70, "second"), (None, prose(3, 40))]
+    rows += [(2**62, prose(2, 40))] * 2
+    return [*rows, (70, "first"), (70, "second"), (None, prose(3, 40))]
 
 
 def by_id(rows):

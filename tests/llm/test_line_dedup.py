@@ -16,7 +16,7 @@ def line_by_line(rows, threshold):
     for doc_id, text in by_id(rows).items():
         lines, removed = [] if text is None else text.split("\n"), []
         for number, own in enumerate(set(words_of(line)) for line in lines):
-            if own and any(len(own & other) * bottom >= len(own | other) * top for other in earlier):
+            if own and any(len(own & old) * bottom >= len(own | old) * top for old in earlier):
                 removed.append(number)
             earlier.append(own)
         remaining = "\n".join(line for number, line in enumerate(lines) if number not in removed)

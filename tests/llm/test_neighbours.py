@@ -21,7 +21,8 @@ def recall(result, vectors, k):
     found = defaultdict(list)
     for query, rank, vec_id, score in result.orderBy("rank").collect():
         found[query].append((-score, vec_id))
-        assert rank == len(found[query]) and score == pytest.approx(vectors[query] @ vectors[vec_id])
+        assert rank == len(found[query])
+        assert score == pytest.approx(vectors[query] @ vectors[vec_id])
     assert sorted(found) == list(range(0, len(vectors), 20))
     hits = 0
     for query, ranked in found.items():

@@ -31,7 +31,10 @@ def labelled(result, folder):
 
 @pytest.mark.parametrize(
     "query, label, modulus, remainder, least_recall",
-    [(queries.quality_scores, "quality", 3, 1, 0.98), (queries.toxicity_scores, "toxic", 5, 0, 0.8)],
+    [
+        (queries.quality_scores, "quality", 3, 1, 0.98),
+        (queries.toxicity_scores, "toxic", 5, 0, 0.8),
+    ],
 )
 def test_both_classes_are_recognised_in_the_holdout(
     spark, data_root, query, label, modulus, remainder, least_recall

@@ -46,7 +46,9 @@ class Similarity:
     def min_matches(self) -> int:
         """In how many coordinates two signatures must agree for their sets to be compared."""
         count, chance = self.coordinates, self.percent / 100
-        masses = (math.comb(count, n) * chance**n * (1 - chance) ** (count - n) for n in range(count))
+        masses = (
+            math.comb(count, n) * chance**n * (1 - chance) ** (count - n) for n in range(count)
+        )
         return sum(tail < self.miss_chance for tail in accumulate(masses))
 
 

@@ -123,7 +123,8 @@ def _components(
             .applyInArrow(lambda block: link_block(block, similarity), "a bigint, b bigint")
         )
 
-    groups = connected_groups(links(_home_seats(prefixes, block_weight))).toDF("doc_id", "component")
+    at_home = links(_home_seats(prefixes, block_weight))
+    groups = connected_groups(at_home).toDF("doc_id", "component")
     undecided = materialize(_undecided_postings(prefixes, groups, block_weight))
     further = links(_tiled_seats(undecided, block_weight))
     if further.isEmpty():

@@ -52,9 +52,12 @@ def build_index(
     """Index every usable row of ``embeddings`` (vec_id, embedding)."""
     relative = "aggregate(vector, 0D, (total, x) -> total + (x / peak) * (x / peak))"
     vectors = _usable(embeddings).selectExpr(
-        "vec_id", "vector", f"struct(dims, int(round(2 * log2(peak) + log2({relative}))) AS band) kind"
+        "vec_id",
+        "vector",
+        f"struct(dims, int(round(2 * log2(peak) + log2({relative}))) AS band) AS kind",
     )
-    bands = materialize(vectors.groupBy("kind").agg(F.ceil(F.count("*") / shard_size).alias("parts")))
+    parts = F.ceil(F.count("*") / shard_size).alias("parts")
+    bands = materialize(vectors.groupBy("kind").agg(parts))
     shards = (
         salted_lookup(vectors, bands, "kind", "inner", spread_by="vec_id")
         .selectExpr("kind.*", "pmod(xxhash64(vec_id), parts) AS part", "vec_id", "vector")
@@ -72,7 +75,7 @@ def search_index(
     skip_own_id: bool = True,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """Return query_id, rank from 1, vec_id and score for each of ``queries`` (vec_id, embedding)."""
+    """Return query_id, rank from 1, vec_id and score for ``queries`` (vec_id, embedding)."""
     asked = _usable(queries).select("vec_id", "vector", "dims")
     blocks = max(math.ceil(asked.count() / queries_per_block), 1)
     visits = (
@@ -100,7 +103,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
     return (
         one_row_per_id(vectors, "vec_id", "vector")
-        .selectExpr("*", "size(vector) dims", "greatest(array_max(vector), -array_min(vector)) peak")
+        .withColumn("dims", F.size("vector"))
+        .withColumn("peak", F.greatest(F.array_max("vector"), -F.array_min("vector")))
         .where("peak > 0 AND peak < double('inf') AND NOT exists(vector, x -> x IS NULL)")
     )
 

@@ -179,4 +179,5 @@ def _test_ladder(
             tested = batch.append_column("p_values", pa.array(p_values))
             yield tested.append_column("cleared", pa.array(cleared))
 
-    return tallies.mapInArrow(test, f"{tallies.schema.toDDL()}, p_values array<double>, cleared int")
+    schema = f"{tallies.schema.toDDL()}, p_values array<double>, cleared int"
+    return tallies.mapInArrow(test, schema)

@@ -120,7 +120,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document passes the quality rules of its language, and which ones it fails."""
-    documents, labels = read_table(spark, folder, "documents"), read_labels(spark, folder, "quality")
+    documents = read_table(spark, folder, "documents")
+    labels = read_labels(spark, folder, "quality")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = quality_rules.screen_documents(documents, labels).verdicts
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")

@@ -88,7 +88,7 @@ def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
 def _character_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     cells = owners(np.diff(offsets)) * 256 + data
     histogram = np.bincount(cells, minlength=(len(offsets) - 1) * 256).reshape(-1, 256)
-    counts = {name: histogram[:, list(members)].sum(axis=1) for name, members in _CHARACTERS.items()}
+    counts = {name: histogram[:, list(own)].sum(axis=1) for name, own in _CHARACTERS.items()}
     uncounted = histogram[:, list(_SPACES_AND_TAILS)].sum(axis=1)
     return {**counts, "word_chars": np.diff(offsets) - uncounted}
 

@@ -117,7 +117,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, shown: int = 3) -
                 found, cosines = model.index.nearest(terms, weights, model.neighbours)
                 votes[row] = model.vote(found, cosines)
                 heaviest[row] = list(spelled[terms[np.argsort(-weights, kind="stable")[:shown]]])
-                evidence[row] = list(zip(model.doc_ids[found], model.labels[found], cosines[:shown]))
+                evidence[row] = [*zip(model.doc_ids[found], model.labels[found], cosines[:shown])]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],

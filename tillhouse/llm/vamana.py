@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillhouse.llm.arrays import ranges, run_offsets
+from tillhouse.llm.arrays import owners, ranges, run_offsets
 
 BATCH = 256
 _ENTRIES = 32
@@ -34,7 +34,7 @@ class GraphShape:
 
 @dataclass(frozen=True)
 class Graph:
-    """Unit vectors, the padded list of each one's neighbours, and the nodes where searches start."""
+    """Unit vectors, the padded lists of their neighbours, and the nodes where searches start."""
 
     points: np.ndarray
     edges: np.ndarray
@@ -52,7 +52,8 @@ class Graph:
             nodes = np.where(seen[active[:, None], offered], size, offered).astype(np.int64)
             seen[active[:, None], offered] = True
             distances = self.distances(queries[active], nodes)
-            arrivals = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1 | (nodes == size)
+            bits = distances.view(np.int32).astype(np.int64)
+            arrivals = bits << 32 | nodes << 1 | (nodes == size)
             beams[active] = np.sort(np.hstack([beams[active], arrivals]), axis=1)[:, :width]
             places = (beams[active] & 1).argmin(axis=1)
             unfinished = beams[active, places] & 1 == 0
@@ -119,7 +120,7 @@ def _link_back(graph: Graph, batch: np.ndarray, shape: GraphShape) -> None:
     degrees = (graph.edges[targets] < size).sum(axis=1)
     lists = np.full((len(targets), max(room, (degrees + arrivals).max())), size, np.int32)
     lists[:, :room] = graph.edges[targets]
-    lists[np.repeat(np.arange(len(targets)), arrivals), ranges(degrees, arrivals)] = pairs & 0xFFFFFFFF
+    lists[owners(arrivals), ranges(degrees, arrivals)] = pairs & 0xFFFFFFFF
     graph.edges[targets] = lists[:, :room]
     lengths = degrees + arrivals
     overfull = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths > room)]

@@ -217,7 +217,8 @@ def _ranges_of(path: str) -> Iterator[dict]:
                 for entry in _index_entries(file, index):
                     member = by_name[posixpath.basename(entry["filename"])]
                     unindexed.discard(member)
-                    yield place(member, int(entry["offset"]), int(entry["length"]), entry.get("url"))
+                    offset, length = int(entry["offset"]), int(entry["length"])
+                    yield place(member, offset, length, entry.get("url"))
         yield from (place(member, 0, member.size, None) for member in sorted(unindexed))
 
 
@@ -239,6 +240,7 @@ def _records_in(located: Iterable[dict]) -> Iterator[dict]:
     for path, places in groupby(located, itemgetter("archive")):
         with _opened(path) as file:
             for place in places:
-                for record in warc.decode_records(file.get_stream(place["offset"], place["length"])):
+                stream = file.get_stream(place["offset"], place["length"])
+                for record in warc.decode_records(stream):
                     url = record.headers.get("warc-target-uri")
                     yield {**place, "url": url, **record._asdict()}
