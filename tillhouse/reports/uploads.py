@@ -67,7 +67,7 @@ def check_primary_keys(sheets: DataFrame, stored: Tables) -> DataFrame:
     clashes = _clashes(keys.dropna(), stored).withColumn(
         "problem", F.expr("if(stored_count > 0, 'stored', 'repeated')")
     )
-    missing = keys.where("value IS NULL").withColumn("problem", F.lit("missing"))
+    missing = keys.where("number IS NULL").withColumn("problem", F.lit("missing"))
     return clashes.unionByName(missing, allowMissingColumns=True).selectExpr(
         "row_id", "domain AS target_table", "number AS row_key", "problem"
     )
