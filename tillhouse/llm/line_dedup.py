@@ -19,12 +19,15 @@ An empty table gives an empty result. Other columns pass through, whatever their
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import Salting, one_row_per_id, words, workspace
 from tillhouse.scratch import materialize
+from tillhouse.session import configured
 
 THRESHOLD = 0.8
 
@@ -32,6 +35,12 @@ THRESHOLD = 0.8
 _CELLS = 1 << 18
 # Hot posting lists are spotted in this part of the lines. That decides balance, never a result.
 _SAMPLE_FRACTION = 0.02
+_SETTINGS = {
+    # The table of rarities is an uncorrelated subquery, which is safe to use inside a lambda.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # Room for all cells in the generated hash map of an aggregate.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELLS.bit_length()),
+}
 _LINE = ["doc_id", "line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity_a", "parity_b"]
 
@@ -55,10 +64,10 @@ def _rewritten(documents: DataFrame, threshold: float) -> DataFrame:
     documents = one_row_per_id(documents, "doc_id", "text")
     with workspace(documents.sparkSession) as keep:
         exact = Fraction(threshold).limit_denominator(10**6)
-        originals = _original_lines(documents.select("doc_id", "text"), exact)
-        originals = keep(originals.groupBy("doc_id").agg(F.collect_list("line_no").alias("own")))
+        originals = keep(_original_lines(documents.select("doc_id", "text"), exact))
 
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(originals, "doc_id", "left")
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    rows = rows.join(originals.hint("shuffle_hash"), "doc_id", "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     repeats = F.array_except(numbers, F.coalesce("own", F.array()))
@@ -78,75 +87,87 @@ def _rewritten(documents: DataFrame, threshold: float) -> DataFrame:
 
 
 def _original_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines with a word that match no earlier line."""
-    sets = materialize(_distinct_sets(texts, _rarity(texts), threshold))
+    """Per doc_id, its ``own`` lines: those with a word that match no earlier line."""
+    with configured(texts.sparkSession, _SETTINGS):
+        sets = materialize(_distinct_sets(texts, _rarity(texts), threshold))
     sampled = _postings(sets.sample(_SAMPLE_FRACTION, seed=0)).groupBy("token").count()
     salting = Salting.from_counts(
         sampled.withColumn("count", F.col("count") / _SAMPLE_FRACTION), "token"
     )
     suspects = materialize(_suspects(_postings(sets), salting, threshold))
-    spelled = materialize(_words_of(suspects, texts))
+    spelled = materialize(_texts_of(suspects, texts))
 
     neighbours = _pairs_with_predecessors(suspects, salting, threshold)
     settled = materialize(_verified(neighbours, spelled, threshold))
     unsettled = suspects.join(settled, _LINE, "left_anti")
     others = _verified(_pairs_with_all(unsettled, suspects, salting, threshold), spelled, threshold)
-    return sets.select(*_LINE).join(settled.unionByName(others), _LINE, "left_anti")
+    later = settled.unionByName(others).withColumn("later", F.col("line_no")).drop("line_no")
+    listed = sets.select(*_LINE).unionByName(later, allowMissingColumns=True).groupBy("doc_id")
+    own = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
+    return listed.agg(own.alias("own")).where("size(own) > 0")
 
 
 def _rarity(texts: DataFrame) -> Column:
-    """An array with each cell's level, 0 to 127, which rises with the log of its word count."""
-    cells = texts.select(F.explode(words(F.col("text"))).alias("word")).select(
-        F.xxhash64("word").bitwiseAND(_CELLS - 1).alias("id")
-    )
-    levels = (
-        cells.unionByName(texts.sparkSession.range(_CELLS))
-        .groupBy("id")
-        .agg((2 * F.log2(F.count("*"))).cast("tinyint").alias("level"))
+    """An array with each cell's level, in the top byte: the log of its count less the mean log."""
+    pieces = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    cell = F.xxhash64("word").bitwiseAND(_CELLS - 1).alias("id")
+    counts = texts.select(F.explode_outer(pieces).alias("word")).groupBy(cell).count()
+    table = (
+        texts.sparkSession.range(_CELLS)
+        .join(counts, "id", "left")
+        .selectExpr("id", "count", "bigint(2 * log2(coalesce(count, 1))) AS log")
+        .selectExpr(
+            "sort_array(collect_list(id * 256 + log)) AS cells",
+            "coalesce(sum(count * log) div sum(count), 0) AS mean",
+        )
+        .selectExpr("transform(cells, cell -> shiftleft(cell % 256 - mean, 56)) AS levels")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("id", "level")))["level"]
-    listed = levels.agg(F.to_json(in_order)).first()[0]  # One small number per cell.
-    return F.from_json(F.lit(listed), "array<tinyint>")
+    return materialize(table).scalar()
 
 
 def _distinct_sets(texts: DataFrame, levels: Column, threshold: Fraction) -> DataFrame:
     """The first line with each set of words, and the set's size, parity bitmaps and prefix.
 
-    A token is a word's hash under its level, so sorting tokens puts the rarest first.
+    A token is a word's hash under its level, so sorting tokens puts the rarest first. The rarer
+    half of the tokens is negative, and each half flips bits in a bitmap of its own.
     """
+    zero = F.lit(0).cast("bigint")
+
+    def token(word: Column) -> Column:
+        level = levels[F.xxhash64(word).bitwiseAND(_CELLS - 1)]
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8)), zero)
 
-    def token(word_hash: Column) -> Column:
-        level = F.get(levels, word_hash.bitwiseAND(_CELLS - 1).cast("int")).cast("bigint")
-        top = F.shiftleft(F.coalesce(level, F.lit(0).cast("bigint")), 56)
-        return top.bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    def parity(tokens: str) -> Column:
+        return F.expr(f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))")
 
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(words(F.col("line")), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, token)))
+    # Looking for four characters is much cheaper than a replacement that finds none.
+    irregular = reduce(or_, (F.col("text").contains(space) for space in "\t\r\v\f"))
+    blanked = F.when(irregular, F.regexp_replace("text", r"[^\S\n]", " ")).otherwise(F.col("text"))
+    lines = texts.select("doc_id", F.posexplode_outer(F.split(blanked, "\n")).alias("no", "line"))
+    tokens = F.array_distinct(F.concat(F.transform(F.split("line", " "), token), F.array(zero)))
     size = F.size("tokens").cast("bigint")
     spare = threshold.denominator - threshold.numerator
-    prefix_length = F.floor(size * spare / threshold.denominator).cast("int") + 1
     described = (
-        lines.where(F.col("line").rlike(r"\S"))
-        .select(*_LINE, tokens.alias("tokens"))
+        lines.withColumn("marked", F.array_remove(F.sort_array(tokens), token(F.lit(""))))
+        .selectExpr("*", "array_remove(marked, 0L) tokens", "int(array_position(marked, 0L)) half")
         .select(
             F.xxhash64("tokens").alias("digest"),
             size.alias("size"),
-            _parity(0).alias("parity_a"),
-            _parity(64).alias("parity_b"),
-            F.struct(*_LINE, F.slice("tokens", 1, prefix_length).alias("prefix")).alias("line"),
+            parity("slice(tokens, 1, half - 1)").alias("parity_a"),
+            parity("slice(tokens, half, size(tokens))").alias("parity_b"),
+            F.slice("tokens", 1, F.floor(size * spare / threshold.denominator) + 1).alias("prefix"),
+            # As one number, the first place can be found by hashing instead of sorting.
+            F.expr(f"CAST(doc_id AS decimal(19)) * {1 << 31} + no AS place"),
         )
     )
-    firsts = described.groupBy("digest", "size", "parity_a", "parity_b").agg(
-        F.min("line").alias("line")
+    return (
+        described.groupBy(described.columns[:-1])
+        .agg(F.min(F.when(F.col("size") > 0, F.col("place"))).alias("place"))
+        .where("place IS NOT NULL")
+        .withColumn("line_no", F.expr(f"int(pmod(place, {1 << 31}))"))
+        .withColumn("doc_id", F.expr(f"(place - line_no) div {1 << 31}"))
+        .drop("digest", "place")
     )
-    return firsts.select("line.*", "size", "parity_a", "parity_b")
-
-
-def _parity(half: int) -> Column:
-    """One half of a 128-bit map in which each token flips the bit that its low bits name."""
-    flipped = "bits ^ shiftleft(1L, int(token & 63))"
-    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> if(token & 64 = {half}, {flipped}, bits))")
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -165,7 +186,9 @@ def _may_match(threshold: Fraction) -> Column:
     by_parity = f"({flips}) * {bottom + top}L <= {sizes} * {bottom - top}"
     by_length = f"least(one.size, other.size) * {bottom} >= greatest(one.size, other.size) * {top}"
     by_position = f"least(one.rest, other.rest) * {bottom + top} >= {sizes} * {top}"
-    return F.expr(f"{by_parity} AND {by_length} AND {by_position}")
+    # Nearly all pairs fail this cheaper consequence of the other filters, so it comes first.
+    roughly = f"bit_count(one.parity_a ^ other.parity_a) <= one.size * {(bottom - top) / top}D + 0.5D"
+    return F.expr(f"{roughly} AND {by_parity} AND {by_length} AND {by_position}")
 
 
 def _suspects(postings: DataFrame, salting: Salting, threshold: Fraction) -> DataFrame:
@@ -181,15 +204,14 @@ def _suspects(postings: DataFrame, salting: Salting, threshold: Fraction) -> Dat
     return found.unionByName(marked.where("salts > 1").drop("salts"))
 
 
-def _words_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct ``words`` of the lines that have one of ``postings``."""
+def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``line`` that has one of ``postings``."""
     wanted = postings.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    lines = texts.join(wanted, "doc_id").withColumn("lines", F.split("text", "\n"))
+    lines = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    lines = lines.withColumn("lines", F.split("text", "\n"))
     # Naming ``lines`` twice keeps the planner from splitting the text again for every line.
     picked = "transform(slice(wanted, 1, size(lines)), n -> struct(n AS line_no, lines[n] AS line))"
-    return lines.select("doc_id", F.inline(F.expr(picked))).select(
-        *_LINE, F.array_distinct(words(F.col("line"))).alias("words")
-    )
+    return lines.select("doc_id", F.inline_outer(F.expr(picked)))
 
 
 def _pairs_with_predecessors(
@@ -219,9 +241,9 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
     """The later lines of the ``pairs`` whose words do reach the threshold."""
-    earlier = spelled.toDF("earlier_doc", "earlier_line", "earlier_words")
+    earlier = spelled.toDF("earlier_doc", "earlier_line", "earlier_text")
     compared = pairs.join(earlier, ["earlier_doc", "earlier_line"]).join(spelled, _LINE)
-    shared = F.size(F.array_intersect("words", "earlier_words")).cast("bigint")
-    sizes = F.size("words").cast("bigint") + F.size("earlier_words")
-    similar = shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
+    own, other = words(F.col("line")), words(F.col("earlier_text"))
+    shared, either = (F.size(of(own, other)).cast("bigint") for of in (F.array_intersect, F.array_union))
+    similar = shared * threshold.denominator >= either * threshold.numerator
     return compared.where(similar).select(*_LINE).distinct()
