@@ -8,8 +8,8 @@ The join is PPJoin (Xiao et al., 2008):
 2. Two similar sets share a word of their prefixes, so only prefixes are posted and joined. The
    length and positional filters and a parity bitmap (Sandes et al., 2020) discard pairs inside
    the join. At first this only marks the suspects: the lines that have a possible partner.
-3. Suspects are verified on their real words: against their predecessors in the posting lists,
-   which settles a group of near copies in linear work, and what remains against all partners.
+3. Suspects are verified on their real words: against the first and the previous line of their
+   lists, which settles a group of near copies in linear work, and the rest against all partners.
 
 Odd rows: lines without a word always stay, and so do null and empty texts. Rows without an id
 are left out, and of rows that share one the greatest text counts. A line may be of any length.
@@ -99,8 +99,7 @@ def _original_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
     neighbours = _pairs_with_predecessors(suspects, salting, threshold)
     settled = materialize(_verified(neighbours, spelled, threshold))
-    unsettled = suspects.join(settled, _LINE, "left_anti")
-    others = _verified(_pairs_with_all(unsettled, suspects, salting, threshold), spelled, threshold)
+    others = _verified(_remaining_pairs(suspects, settled, salting, threshold), spelled, threshold)
     later = settled.unionByName(others).withColumn("later", F.col("line_no")).drop("line_no")
     listed = sets.select(*_LINE).unionByName(later, allowMissingColumns=True).groupBy("doc_id")
     own = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
@@ -218,16 +217,27 @@ def _pairs_with_predecessors(
     postings: DataFrame, salting: Salting, threshold: Fraction
 ) -> DataFrame:
     listed = salting.split(postings, *_LINE).withColumn("one", F.struct(*_POSTING))
-    before = F.lag("one").over(Window.partitionBy("token", "salt").orderBy(*_LINE))
-    return _distinct_pairs(listed.withColumn("other", before).where(_may_match(threshold)))
+    in_order = Window.partitionBy("token", "salt").orderBy(*_LINE)
+    earlier = F.array(F.first("one").over(in_order), F.lag("one").over(in_order))
+    paired = listed.withColumn("earlier", earlier).where("earlier[1] IS NOT NULL")
+    paired = paired.withColumn("other", F.explode("earlier"))
+    return _distinct_pairs(paired.where(_may_match(threshold)))
 
 
-def _pairs_with_all(
-    probes: DataFrame, postings: DataFrame, salting: Salting, threshold: Fraction
+def _remaining_pairs(
+    postings: DataFrame, settled: DataFrame, salting: Salting, threshold: Fraction
 ) -> DataFrame:
-    one, other = salting.repeat(probes).alias("one"), salting.split(postings, *_LINE).alias("other")
+    """The lines that aren't ``settled``, each with every earlier line that passes the filters.
+
+    Two lines whose ``previous`` postings have the same token were paired there already.
+    """
+    previous = F.lag("token").over(Window.partitionBy(*_LINE).orderBy(F.desc("rest")))
+    postings = postings.withColumn("previous", previous)
+    one = salting.repeat(postings.join(settled, _LINE, "left_anti")).alias("one")
+    other = salting.split(postings, *_LINE).alias("other")
     meets = F.expr(
         "one.token = other.token AND one.salt = other.salt"
+        " AND (one.previous = other.previous) IS NOT TRUE"
         " AND (other.doc_id, other.line_no) < (one.doc_id, one.line_no)"
     )
     return _distinct_pairs(one.join(other, _may_match(threshold) & meets))
