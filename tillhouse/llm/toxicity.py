@@ -36,8 +36,8 @@ from tillhouse.scratch import materialize
 _SIGNIFICANT = 6.63
 _LEAST_TOXIC_SHARE = 2 / 3
 _TERMS_PER_EXAMPLE = 8
-# Both sides start with this vote, so that distant neighbours say little.
-_PRIOR_VOTE = 1.0
+# The weights of the clean votes, the toxic votes and a constant, if votes are taken as they are.
+_UNCALIBRATED = np.array([-1.0, 1.0, 0.0])
 _SCORES = (
     "doc_id bigint, score double, terms array<string>,"
     " evidence array<struct<doc_id: bigint, label: int, cosine: double>>"
@@ -64,13 +64,11 @@ class ToxicityModel:
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: np.ndarray
 
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The log of the ratio between the toxic and the clean votes of some neighbours."""
-        clean, toxic = _PRIOR_VOTE + np.bincount(self.labels[examples], cosines**2, 2)
-        return np.log(toxic / clean)
+    def votes(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The clean and the toxic votes of some neighbours. Distant ones say little."""
+        return np.log1p(np.bincount(self.labels[examples], cosines**2, 2))
 
 
 def train_toxicity_model(
@@ -94,14 +92,13 @@ def train_toxicity_model(
     doc_ids, marks = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
     vectors = _unit_vectors(counts._replace(rows=doc_ids.searchsorted(counts.rows)), idf)
     index = BlockMaxIndex(vectors, len(vocabulary))
-    model = ToxicityModel(vocabulary, idf, index, doc_ids, marks, neighbours)
+    model = ToxicityModel(vocabulary, idf, index, doc_ids, marks, neighbours, _UNCALIBRATED)
     reserved, votes = np.flatnonzero(examples["reserved"].to_numpy()), []
     for example in reserved:
         found, cosines = index.nearest(*_row(vectors, example), neighbours + 1)
         others = np.flatnonzero(found != example)[:neighbours]
-        votes.append(model.vote(found[others], cosines[others]))
-    slope, intercept = _platt_scaling(np.array(votes), marks[reserved])
-    return replace(model, slope=slope, intercept=intercept)
+        votes.append(model.votes(found[others], cosines[others]))
+    return replace(model, calibration=_platt_scaling(np.reshape(votes, (-1, 2)), marks[reserved]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, shown: int = 3) -> DataFrame:
@@ -111,17 +108,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, shown: int = 3) -
         spelled = model.vocabulary.to_numpy(zero_copy_only=False)
         for chunk in text_chunks(batches):
             vectors = _unit_vectors(known_terms(chunk["text"], model.vocabulary), model.idf)
-            votes, heaviest, evidence = np.zeros(len(chunk)), [[]] * len(chunk), [[]] * len(chunk)
+            votes = np.zeros((len(chunk), 2))
+            heaviest, evidence = [[]] * len(chunk), [[]] * len(chunk)
             for row in np.unique(vectors.rows):
                 terms, weights = _row(vectors, row)
                 found, cosines = model.index.nearest(terms, weights, model.neighbours)
-                votes[row] = model.vote(found, cosines)
+                votes[row] = model.votes(found, cosines)
                 heaviest[row] = list(spelled[terms[np.argsort(-weights, kind="stable")[:shown]]])
                 evidence[row] = [*zip(model.doc_ids[found], model.labels[found], cosines[:shown])]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
-                    "score": logistic(model.slope * votes + model.intercept),
+                    "score": logistic(votes @ model.calibration[:2] + model.calibration[2]),
                     "terms": pa.array(heaviest, pa.list_(pa.string())),
                     "evidence": pa.array(evidence, _EVIDENCE),
                 }
@@ -224,15 +222,15 @@ def _row(vectors: Postings, row: int) -> tuple[np.ndarray, np.ndarray]:
     return vectors.terms[entries], vectors.weights[entries]
 
 
-def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """A logistic fit of labels to votes, drawn slightly towards taking the votes as they are.
 
     Steps use a fixed bound on the curvature, so they converge even if the classes are separable.
     """
-    design, start, ridge = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0]), 0.1
-    inverse = np.linalg.inv(design.T @ design / 4 + ridge * np.eye(2))
-    fitted = start.copy()
+    design, ridge = np.column_stack([votes, np.ones(len(votes))]), 0.1
+    inverse = np.linalg.inv(design.T @ design / 4 + ridge * np.eye(3))
+    fitted = _UNCALIBRATED.copy()
     for _ in range(2000):
         errors = logistic(design @ fitted) - labels
-        fitted -= inverse @ (design.T @ errors + ridge * (fitted - start))
-    return float(fitted[0]), float(fitted[1])
+        fitted -= inverse @ (design.T @ errors + ridge * (fitted - _UNCALIBRATED))
+    return fitted
