@@ -38,7 +38,8 @@ def test_recall_on_the_sample(spark, data_root):
     assert recall(nearest_embeddings(spark, str(data_root / "sf0.1")), vectors, 20) > 0.98
 
 
-def test_recall_over_many_shards_with_uneven_norms_and_a_very_common_vector(spark):
+def test_recall_over_many_shards_with_uneven_norms_and_a_very_common_vector(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     random = np.random.default_rng(0)
     vectors = random.normal(size=(3000, 16)) * random.lognormal(0, 0.4, (3000, 1))
     vectors[::3] = vectors[0]

@@ -56,7 +56,10 @@ def known_labels(labels: DataFrame) -> DataFrame:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Return doc_id, label and text of at most ``limit`` labelled documents, drawn by id hash."""
-    drawn = materialize(known_labels(labels).orderBy(F.xxhash64("doc_id")).limit(limit))
+    known = known_labels(labels).withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
+    # Only draws that have a chance meet in the final ranking, however many labels there are.
+    hopeful = known.where(F.col("draw") * known.count() <= 2 * limit + 100)
+    drawn = materialize(hopeful.orderBy("draw", "doc_id").limit(limit))
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     return texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "label", "text")
 

@@ -79,7 +79,7 @@ def search_index(
     asked = _usable(queries).select("vec_id", "vector", "dims")
     blocks = max(math.ceil(asked.count() / queries_per_block), 1)
     visits = (
-        asked.join(index.bands, "dims")
+        salted_lookup(asked, index.bands, "dims", "inner", spread_by="vec_id")
         .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
         .withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
     )
