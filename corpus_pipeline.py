@@ -2,16 +2,19 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables.
 All but the last return the columns of ``documents``. The last returns one row per piece of a
-sequence, with its token ids.
+sequence, with its token ids. From a shell: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import line_dedup, mixing, near_dedup, packing, quality_classifier, queries
 from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents and labels as Parquet")
+    parser.add_argument("output", help="a new Parquet folder for the pieces of the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
