@@ -64,13 +64,15 @@ class Encoder:
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        each = [np.array(encode([text], add_special_tokens=False)[0].ids, ID_TYPE) for text in texts]
+        lists = (encode([text], add_special_tokens=False)[0].ids for text in texts)
+        each = [np.array(ids, ID_TYPE) for ids in lists]
         counts = np.array([len(ids) for ids in each], np.int64)
         return np.concatenate([np.zeros(0, ID_TYPE), *each]), counts
 
     def _encode_by_word(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = _ends_word(data)[:-1] & is_space(data)[1:]
+        is_cut[1:-2] |= _ends_clause(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = byte_strings(data, cuts).dictionary_encode()
@@ -118,6 +120,13 @@ def _ends_word(data: np.ndarray) -> np.ndarray:
     return solid
 
 
+def _ends_clause(data: np.ndarray) -> np.ndarray:
+    """Which inner bytes are a comma or a full stop between an ASCII letter and white space."""
+    letters, marks = data[:-2] | 0x20, data[1:-1]
+    follows_letter = (letters >= ord("a")) & (letters <= ord("z"))
+    return follows_letter & ((marks == ord(",")) | (marks == ord("."))) & is_space(data[2:])
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
@@ -129,7 +138,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            all("!" <= letter <= "~" for letter in token["content"])
+            all("!" <= letter <= "~" and letter not in ".," for letter in token["content"])
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )
