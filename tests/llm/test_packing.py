@@ -15,7 +15,7 @@ from tests.support.tables import assert_same_rows, rows_of
 from tillhouse.llm import queries, tokens
 from tillhouse.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
 
-FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0   　'.aé1あ😀", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0   　'.aé1あ😀", "'s", "Z, ", "a.\n", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -89,5 +89,10 @@ def test_the_sample_packs_tightly_however_it_is_partitioned(spark, sample_dir, c
     assert_same_rows(queries.packed_pieces(spark, sample_dir), pieces)
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir, capsys):
+    queries.packed_pieces(spark, sample_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(corpus(spark, []), queries.byte_encoder(1)).isEmpty()

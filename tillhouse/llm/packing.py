@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import byte_strings, offsets_of, owners, ranges, text_chunks
 from tillhouse.llm.frames import has_repeats
 from tillhouse.llm.tokens import ID_TYPE, Encoder
+from tillhouse.session import task_count
 
 SEQUENCE_LENGTH = 2048
 GROUP_BYTES = 4 << 20
@@ -53,12 +54,14 @@ def pack_documents(
     dealt = _numbered_copies(texts).withColumn(
         "draw", F.xxhash64("doc_id", "copy", "text", F.lit(seed))
     )
-    dealt = dealt.withColumn("group", F.pmod("draw", F.lit(math.ceil(volume / group_bytes))))
+    groups = math.ceil(volume / group_bytes)
+    dealt = dealt.withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
 
     def pack(group: pa.Table) -> pa.Table:
         return _pack_group(group.sort_by("draw"), encoder, sequence_length)
 
-    return dealt.groupBy("group").applyInArrow(pack, _PIECES)
+    in_turn = dealt.repartitionById(task_count(documents.sparkSession), "group")
+    return in_turn.groupBy("group").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(
