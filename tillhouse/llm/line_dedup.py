@@ -19,8 +19,6 @@ An empty table gives an empty result. Other columns pass through, whatever their
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,7 +105,7 @@ def _original_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarity(texts: DataFrame) -> Column:
-    """An array with each cell's level, in the top byte: the log of its count less the mean log."""
+    """An array with each cell's level: the log of its count less the mean log."""
     pieces = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
     cell = F.xxhash64("word").bitwiseAND(_CELLS - 1).alias("id")
     counts = texts.select(F.explode_outer(pieces).alias("word")).groupBy(cell).count()
@@ -119,7 +117,7 @@ def _rarity(texts: DataFrame) -> Column:
             "sort_array(collect_list(id * 256 + log)) AS cells",
             "coalesce(sum(count * log) div sum(count), 0) AS mean",
         )
-        .selectExpr("transform(cells, cell -> shiftleft(cell % 256 - mean, 56)) AS levels")
+        .selectExpr("transform(cells, cell -> tinyint(cell % 256 - mean)) AS levels")
     )
     return materialize(table).scalar()
 
@@ -132,40 +130,34 @@ def _distinct_sets(texts: DataFrame, levels: Column, threshold: Fraction) -> Dat
     """
     zero = F.lit(0).cast("bigint")
 
-    def token(word: Column) -> Column:
-        level = levels[F.xxhash64(word).bitwiseAND(_CELLS - 1)]
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8)), zero)
+    def token(word_hash: Column) -> Column:
+        level = F.shiftleft(levels[word_hash.bitwiseAND(_CELLS - 1)].cast("bigint"), 56)
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word_hash, 8)), zero)
 
     def parity(tokens: str) -> Column:
         return F.expr(f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))")
 
-    # Looking for four characters is much cheaper than a replacement that finds none.
-    irregular = reduce(or_, (F.col("text").contains(space) for space in "\t\r\v\f"))
-    blanked = F.when(irregular, F.regexp_replace("text", r"[^\S\n]", " ")).otherwise(F.col("text"))
-    lines = texts.select("doc_id", F.posexplode_outer(F.split(blanked, "\n")).alias("no", "line"))
-    tokens = F.array_distinct(F.concat(F.transform(F.split("line", " "), token), F.array(zero)))
+    split = F.split(F.regexp_replace("text", r"[\t\x0B-\r]", " "), "\n")
+    lines = texts.select("doc_id", F.posexplode_outer(split).alias("line_no", "line"))
+    tokens = F.transform(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)), token)
+    # A zero marks the middle, and the token of the empty word stands for surplus blanks.
+    marked = F.sort_array(F.array_distinct(F.concat(tokens, F.array(zero))))
     size = F.size("tokens").cast("bigint")
-    spare = threshold.denominator - threshold.numerator
-    described = (
-        lines.withColumn("marked", F.array_remove(F.sort_array(tokens), token(F.lit(""))))
+    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
+    return (
+        lines.withColumn("marked", F.array_remove(marked, token(F.xxhash64(F.lit("")))))
         .selectExpr("*", "array_remove(marked, 0L) tokens", "int(array_position(marked, 0L)) half")
         .select(
             F.xxhash64("tokens").alias("digest"),
             size.alias("size"),
             parity("slice(tokens, 1, half - 1)").alias("parity_a"),
             parity("slice(tokens, half, size(tokens))").alias("parity_b"),
-            F.slice("tokens", 1, F.floor(size * spare / threshold.denominator) + 1).alias("prefix"),
-            # As one number, the first place can be found by hashing instead of sorting.
-            F.expr(f"CAST(doc_id AS decimal(19)) * {1 << 31} + no AS place"),
+            F.struct(*_LINE, F.slice("tokens", 1, spare + 1).alias("prefix")).alias("line"),
         )
-    )
-    return (
-        described.groupBy(described.columns[:-1])
-        .agg(F.min(F.when(F.col("size") > 0, F.col("place"))).alias("place"))
-        .where("place IS NOT NULL")
-        .withColumn("line_no", F.expr(f"int(pmod(place, {1 << 31}))"))
-        .withColumn("doc_id", F.expr(f"(place - line_no) div {1 << 31}"))
-        .drop("digest", "place")
+        .groupBy("digest", "size", "parity_a", "parity_b")
+        .agg(F.min("line").alias("line"))
+        .select("line.*", "size", "parity_a", "parity_b")
+        .where("size(prefix) > 0")
     )
 
 
@@ -185,9 +177,7 @@ def _may_match(threshold: Fraction) -> Column:
     by_parity = f"({flips}) * {bottom + top}L <= {sizes} * {bottom - top}"
     by_length = f"least(one.size, other.size) * {bottom} >= greatest(one.size, other.size) * {top}"
     by_position = f"least(one.rest, other.rest) * {bottom + top} >= {sizes} * {top}"
-    # Nearly all pairs fail this cheaper consequence of the other filters, so it comes first.
-    roughly = f"bit_count(one.parity_a ^ other.parity_a) <= one.size * {(bottom - top) / top}D + 0.5D"
-    return F.expr(f"{roughly} AND {by_parity} AND {by_length} AND {by_position}")
+    return F.expr(f"{by_parity} AND {by_length} AND {by_position}")
 
 
 def _suspects(postings: DataFrame, salting: Salting, threshold: Fraction) -> DataFrame:
@@ -254,6 +244,7 @@ def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> Data
     earlier = spelled.toDF("earlier_doc", "earlier_line", "earlier_text")
     compared = pairs.join(earlier, ["earlier_doc", "earlier_line"]).join(spelled, _LINE)
     own, other = words(F.col("line")), words(F.col("earlier_text"))
-    shared, either = (F.size(of(own, other)).cast("bigint") for of in (F.array_intersect, F.array_union))
+    shared = F.size(F.array_intersect(own, other)).cast("bigint")
+    either = F.size(F.array_union(own, other)).cast("bigint")
     similar = shared * threshold.denominator >= either * threshold.numerator
     return compared.where(similar).select(*_LINE).distinct()
