@@ -100,7 +100,7 @@ def _original_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     others = _verified(_remaining_pairs(suspects, settled, salting, threshold), spelled, threshold)
     later = settled.unionByName(others).withColumn("later", F.col("line_no")).drop("line_no")
     listed = sets.select(*_LINE).unionByName(later, allowMissingColumns=True).groupBy("doc_id")
-    own = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
+    own = F.array_except(F.collect_list("line_no"), F.collect_set("later"))
     return listed.agg(own.alias("own")).where("size(own) > 0")
 
 
@@ -240,11 +240,11 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later lines of the ``pairs`` whose words do reach the threshold."""
+    """The later line of each of the ``pairs`` whose words do reach the threshold."""
     earlier = spelled.toDF("earlier_doc", "earlier_line", "earlier_text")
     compared = pairs.join(earlier, ["earlier_doc", "earlier_line"]).join(spelled, _LINE)
     own, other = words(F.col("line")), words(F.col("earlier_text"))
     shared = F.size(F.array_intersect(own, other)).cast("bigint")
     either = F.size(F.array_union(own, other)).cast("bigint")
     similar = shared * threshold.denominator >= either * threshold.numerator
-    return compared.where(similar).select(*_LINE).distinct()
+    return compared.where(similar).select(*_LINE)
