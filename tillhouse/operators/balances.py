@@ -19,7 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import salted_lookup
@@ -45,7 +45,14 @@ def settle_moves(
     A move has an integer ``account``, an ``order`` that is unique within it, a signed ``change``
     and the account's ``opening`` balance, none of them null. ``moves`` is read more than once.
     """
-    summed = running_total(moves, account, order, "change", "net")
+    limit = max(busy_moves, moves.count() // task_count(moves.sparkSession))
+    # Fewer accounts than there are tasks can hold more than one task's share.
+    busy = moves.groupBy(account).count().where(F.col("count") > limit).collect()
+    is_busy = F.col(account).isin([row[account] for row in busy])
+    so_far = Window.partitionBy(account).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = moves.where(~is_busy).withColumn("net", F.sum("change").over(so_far))
+    if busy:
+        summed = summed.union(running_total(moves.where(is_busy), account, order, "change", "net"))
     summed = materialize(summed.selectExpr(*moves.columns, "opening + net AS balance"))
     refusal = F.when(~F.col("balance").between(0, ceiling), F.col(order))
     left = F.min_by(F.expr("balance - change"), refusal)
@@ -63,26 +70,13 @@ def settle_moves(
     )
     if stops.where("hopeful").isEmpty():
         return plain
-    rest = materialize(marked.where(~applied & F.col("hopeful")).select(*moves.columns, "left"))
-    scanned = _settle_rest(rest, account, order, ceiling, busy_moves)
-    return plain.union(scanned.select(*plain.columns))
-
-
-def _settle_rest(
-    moves: DataFrame, account: str, order: str, ceiling: int, busy_moves: int
-) -> DataFrame:
-    """Scan each account's moves from the balance that is ``left``."""
-    tasks = task_count(moves.sparkSession)
-    limit = max(busy_moves, moves.count() // tasks)
-    # Fewer accounts than there are tasks can hold more than one task's share.
-    busy = moves.groupBy(account).count().where(F.col("count") > limit).collect()
-    is_busy = F.col(account).isin([row[account] for row in busy])
-    planned = moves.withColumns({SLICE: F.lit(0), "start": F.col("left")})
+    rest = marked.where(~applied & F.col("hopeful")).select(*moves.columns, "left")
+    planned = rest.where(~is_busy).withColumns({SLICE: F.lit(0), "start": F.col("left")})
     if busy:
-        sliced = with_slices(moves.where(is_busy), order)
+        sliced = with_slices(materialize(rest.where(is_busy)), order)
         starts = _slice_starts(sliced, account, order, ceiling)
-        planned = planned.where(~is_busy).unionByName(sliced.join(starts, [account, SLICE]))
-    return _scan(planned, account, order, ceiling)
+        planned = planned.unionByName(sliced.join(starts, [account, SLICE]))
+    return plain.union(_scan(planned, account, order, ceiling).select(*plain.columns))
 
 
 def _slice_starts(sliced: DataFrame, account: str, order: str, ceiling: int) -> DataFrame:
