@@ -44,14 +44,15 @@ def refused_tickets(
     which is their whole-numbered place in the queue. ``claims`` is read more than once.
     """
     queue = Queue(key_list(ticket), key_list(resource))
-    refused = [claims.select(*queue.ticket).limit(0)]
-    served = materialize(queue.contested(claims))
-    if not served.isEmpty():
-        served = materialize(queue.in_pieces(served, least_share))
-    while not served.where("verdict = 'open'").isEmpty():
+    contested = materialize(queue.contested(claims))
+    if contested.isEmpty():
+        return contested.select(*queue.ticket)
+    served, refused = materialize(queue.in_pieces(contested, least_share)), []
+    while True:
         served = materialize(queue.serve(served))
         refused.append(served.where("verdict = 'refused'").select(*queue.ticket))
-    return union_all(refused).distinct()
+        if served.where("verdict = 'open'").isEmpty():
+            return union_all(refused).distinct()
 
 
 @dataclass(frozen=True)

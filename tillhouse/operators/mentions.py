@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import case_of
-from tillhouse.operators.joins import matching, salted_lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.operators.sheets import slots_of
 from tillhouse.schema import ID, Field, Table, table_named
@@ -73,5 +73,7 @@ def with_stored_count(wanted: DataFrame, stored: Tables, spread_by: str | None =
     limits = (limit(part) for part in VALUE[1:] for limit in (F.min, F.max))
     domains = wanted.groupBy("domain").agg(*limits).collect()  # One row per unique column.
     values = union_all([wanted.select(VALUE).limit(0), *(values_in(*row) for row in domains)])
-    counts = matching(values, wanted, VALUE).groupBy(VALUE).agg(F.count("*").alias("stored_count"))
+    # A semi join would be pushed through the union, and run once for every domain.
+    hits = values.join(wanted.select(VALUE).distinct(), VALUE)
+    counts = hits.groupBy(VALUE).agg(F.count("*").alias("stored_count"))
     return salted_lookup(wanted, counts, VALUE, "left", spread_by).fillna(0, "stored_count")

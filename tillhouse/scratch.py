@@ -60,7 +60,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
         folder = TemporaryFolder(spark, shared_folder(spark))
         folder.remove_at_exit()
     path = f"{folder.path}/{uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

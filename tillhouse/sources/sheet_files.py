@@ -71,5 +71,8 @@ def read_sheet_files(
         for file_id, (name, size) in enumerate(folder.files(suffix).items())
         for start in (range(0, size, split_bytes) if size and split_bytes else [0])
     ]
-    listed = spark.createDataFrame(pa.Table.from_pylist(splits, _SPLITS))
-    return listed.repartition(task_count(spark)).mapInArrow(read, from_arrow_schema(_ROWS))
+    splits.sort(key=lambda split: split["start"] - split["end"])  # Largest first, dealt in turn.
+    listed = pa.Table.from_pylist(splits, _SPLITS)
+    listed = listed.append_column("turn", pa.array(range(len(splits)), pa.int32()))
+    dealt = spark.createDataFrame(listed).repartitionById(task_count(spark), "turn")
+    return dealt.drop("turn").mapInArrow(read, from_arrow_schema(_ROWS))
