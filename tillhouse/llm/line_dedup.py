@@ -41,6 +41,7 @@ _SETTINGS = {
 }
 _LINE = ["doc_id", "line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity_a", "parity_b"]
+_OTHER_IS_EARLIER = "(other.doc_id, other.line_no) < (one.doc_id, one.line_no)"
 
 
 def deduplicate_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -211,7 +212,8 @@ def _pairs_with_predecessors(
     earlier = F.array(F.first("one").over(in_order), F.lag("one").over(in_order))
     paired = listed.withColumn("earlier", earlier).where("earlier[1] IS NOT NULL")
     paired = paired.withColumn("other", F.explode("earlier"))
-    return _distinct_pairs(paired.where(_may_match(threshold)))
+    # A line that lists a token twice precedes itself.
+    return _distinct_pairs(paired.where(_may_match(threshold)).where(_OTHER_IS_EARLIER))
 
 
 def _remaining_pairs(
@@ -228,7 +230,7 @@ def _remaining_pairs(
     meets = F.expr(
         "one.token = other.token AND one.salt = other.salt"
         " AND (one.previous = other.previous) IS NOT TRUE"
-        " AND (other.doc_id, other.line_no) < (one.doc_id, one.line_no)"
+        f" AND {_OTHER_IS_EARLIER}"
     )
     return _distinct_pairs(one.join(other, _may_match(threshold) & meets))
 
