@@ -19,11 +19,13 @@ An empty table gives an empty result. Other columns pass through, whatever their
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import Salting, one_row_per_id, words, workspace
+from tillhouse.llm.frames import Salting, one_row_per_id, workspace
 from tillhouse.scratch import materialize
 from tillhouse.session import configured
 
@@ -105,6 +107,14 @@ def _original_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return listed.agg(own.alias("own")).where("size(own) > 0")
 
 
+def _blanked(text: Column) -> Column:
+    """``text`` with a blank for all white space but line feeds."""
+    spaces = "\t\v\f\r"
+    # Most texts hold none of these, and looking is far cheaper than replacing.
+    found = reduce(or_, map(text.contains, spaces))
+    return F.when(found, F.regexp_replace(text, f"[{spaces}]", " ")).otherwise(text)
+
+
 def _rarity(texts: DataFrame) -> Column:
     """An array with each cell's level: the log of its count less the mean log."""
     pieces = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
@@ -195,13 +205,14 @@ def _suspects(postings: DataFrame, salting: Salting, threshold: Fraction) -> Dat
 
 
 def _texts_of(postings: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``line`` that has one of ``postings``."""
+    """Each ``line`` that has one of ``postings``, with only blanks between its words."""
     wanted = postings.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     lines = texts.join(wanted.hint("shuffle_hash"), "doc_id")
     lines = lines.withColumn("lines", F.split("text", "\n"))
     # Naming ``lines`` twice keeps the planner from splitting the text again for every line.
     picked = "transform(slice(wanted, 1, size(lines)), n -> struct(n AS line_no, lines[n] AS line))"
-    return lines.select("doc_id", F.inline_outer(F.expr(picked)))
+    lines = lines.select("doc_id", F.inline_outer(F.expr(picked)))
+    return lines.withColumn("line", _blanked(F.col("line")))
 
 
 def _pairs_with_predecessors(
@@ -237,7 +248,11 @@ def _remaining_pairs(
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(
-        "one.doc_id", "one.line_no", "other.doc_id AS earlier_doc", "other.line_no AS earlier_line"
+        "one.doc_id",
+        "one.line_no",
+        "other.doc_id AS earlier_doc",
+        "other.line_no AS earlier_line",
+        "one.size + other.size AS sizes",
     ).distinct()
 
 
@@ -245,8 +260,7 @@ def _verified(pairs: DataFrame, spelled: DataFrame, threshold: Fraction) -> Data
     """The later line of each of the ``pairs`` whose words do reach the threshold."""
     earlier = spelled.toDF("earlier_doc", "earlier_line", "earlier_text")
     compared = pairs.join(earlier, ["earlier_doc", "earlier_line"]).join(spelled, _LINE)
-    own, other = words(F.col("line")), words(F.col("earlier_text"))
-    shared = F.size(F.array_intersect(own, other)).cast("bigint")
-    either = F.size(F.array_union(own, other)).cast("bigint")
-    similar = shared * threshold.denominator >= either * threshold.numerator
-    return compared.where(similar).select(*_LINE)
+    common = F.array_intersect(F.split("line", " "), F.split("earlier_text", " "))
+    shared = F.size(F.array_remove(common, "")).cast("bigint")
+    top, bottom = threshold.numerator, threshold.denominator
+    return compared.where(shared * (bottom + top) >= F.col("sizes") * top).select(*_LINE)
