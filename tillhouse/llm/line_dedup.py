@@ -4,7 +4,7 @@ A line's set holds its words, compared exactly. A line is removed if its Jaccard
 any earlier line of the corpus, in the order of doc_id and line number, reaches the threshold.
 The join is PPJoin (Xiao et al., 2008):
 
-1. Every line's words are ordered from rare to common, and lines with equal sets are merged.
+1. Every line's words are ordered from rare to common, and lines with the same words are merged.
 2. Two similar sets share a word of their prefixes, so only prefixes are posted and joined. The
    length and positional filters and a parity bitmap (Sandes et al., 2020) discard pairs inside
    the join. At first this only marks the suspects: the lines that have a possible partner.
@@ -33,6 +33,8 @@ THRESHOLD = 0.8
 
 # Words are counted in this many hash cells. Any fixed order is exact; rarity makes it fast.
 _CELLS = 1 << 18
+# A token is an int: a signed level of rarity above this many bits of its word's hash.
+_HASH_BITS = 26
 # Hot posting lists are spotted in this part of the lines. That decides balance, never a result.
 _SAMPLE_FRACTION = 0.02
 _SETTINGS = {
@@ -41,6 +43,8 @@ _SETTINGS = {
     # Room for all cells in the generated hash map of an aggregate.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELLS.bit_length()),
 }
+# Sizes times the threshold's terms stay below 2**53, so the filters need no overflow checks.
+_UNCHECKED = {"spark.sql.ansi.enabled": "false"}
 _LINE = ["doc_id", "line_no"]
 _POSTING = [*_LINE, "size", "rest", "parity_a", "parity_b"]
 _OTHER_IS_EARLIER = "(other.doc_id, other.line_no) < (one.doc_id, one.line_no)"
@@ -63,7 +67,8 @@ def _rewritten(documents: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     documents = one_row_per_id(documents, "doc_id", "text")
-    with workspace(documents.sparkSession) as keep:
+    spark = documents.sparkSession
+    with workspace(spark) as keep, configured(spark, _UNCHECKED):
         exact = Fraction(threshold).limit_denominator(10**6)
         originals = keep(_original_lines(documents.select("doc_id", "text"), exact))
 
@@ -115,11 +120,18 @@ def _blanked(text: Column) -> Column:
     return F.when(found, F.regexp_replace(text, f"[{spaces}]", " ")).otherwise(text)
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    split = F.split(_blanked(F.col("text")), "\n")
+    return texts.select("doc_id", F.posexplode_outer(split).alias("line_no", "line"))
+
+
 def _rarity(texts: DataFrame) -> Column:
-    """An array with each cell's level: the log of its count less the mean log."""
-    pieces = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    """An array with each cell's level, in place for a token: its log count less the mean log."""
+    most = (1 << 31 - _HASH_BITS) - 1
+    level = f"shiftleft(int(greatest(least(cell % 256 - mean, {most}), -{most})), {_HASH_BITS})"
+    words = _lines(texts).select(F.explode_outer(F.split("line", " ")).alias("word"))
     cell = F.xxhash64("word").bitwiseAND(_CELLS - 1).alias("id")
-    counts = texts.select(F.explode_outer(pieces).alias("word")).groupBy(cell).count()
+    counts = words.groupBy(cell).count()
     table = (
         texts.sparkSession.range(_CELLS)
         .join(counts, "id", "left")
@@ -128,42 +140,45 @@ def _rarity(texts: DataFrame) -> Column:
             "sort_array(collect_list(id * 256 + log)) AS cells",
             "coalesce(sum(count * log) div sum(count), 0) AS mean",
         )
-        .selectExpr("transform(cells, cell -> tinyint(cell % 256 - mean)) AS levels")
+        .selectExpr(f"transform(cells, cell -> {level}) AS levels")
     )
     return materialize(table).scalar()
 
 
 def _distinct_sets(texts: DataFrame, levels: Column, threshold: Fraction) -> DataFrame:
-    """The first line with each set of words, and the set's size, parity bitmaps and prefix.
+    """The first line with each list of distinct words, and its size, parity bitmaps and prefix.
 
-    A token is a word's hash under its level, so sorting tokens puts the rarest first. The rarer
+    Sorting tokens puts the rarest first. Two words of a line may have the same token; it is then
+    listed twice, so sizes and positions hold, and a clash only adds pairs to verify. The rarer
     half of the tokens is negative, and each half flips bits in a bitmap of its own.
     """
-    zero = F.lit(0).cast("bigint")
 
     def token(word_hash: Column) -> Column:
-        level = F.shiftleft(levels[word_hash.bitwiseAND(_CELLS - 1)].cast("bigint"), 56)
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word_hash, 8)), zero)
+        own = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS).cast("int")
+        # An array that can't hold a null is sorted without boxing.
+        return F.coalesce(levels[word_hash.bitwiseAND(_CELLS - 1)].bitwiseOR(own), F.lit(0))
 
     def parity(tokens: str) -> Column:
-        return F.expr(f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))")
-
-    split = F.split(F.regexp_replace("text", r"[\t\x0B-\r]", " "), "\n")
-    lines = texts.select("doc_id", F.posexplode_outer(split).alias("line_no", "line"))
-    tokens = F.transform(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)), token)
-    # A zero marks the middle, and the token of the empty word stands for surplus blanks.
-    marked = F.sort_array(F.array_distinct(F.concat(tokens, F.array(zero))))
-    size = F.size("tokens").cast("bigint")
+        # A shift uses only the low six bits of its distance.
+        return F.expr(f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, t))")
+
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    size = F.size("hashes").cast("bigint")
     spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
+    prefix = F.slice(F.concat("rare", "common"), 1, spare + 1)
     return (
-        lines.withColumn("marked", F.array_remove(marked, token(F.xxhash64(F.lit("")))))
-        .selectExpr("*", "array_remove(marked, 0L) tokens", "int(array_position(marked, 0L)) half")
+        _lines(texts)
+        .withColumn("hashes", F.array_remove(hashes, F.xxhash64(F.lit(""))))
+        .withColumn("marked", F.sort_array(F.concat(F.transform("hashes", token), F.lit([0]))))
+        .withColumn("half", F.array_position("marked", 0).cast("int"))
+        .selectExpr("*", "slice(marked, 1, half - 1) AS rare")
+        .selectExpr("*", "slice(marked, half + 1, size(marked)) AS common")
         .select(
-            F.xxhash64("tokens").alias("digest"),
+            F.xxhash64("hashes").alias("digest"),
             size.alias("size"),
-            parity("slice(tokens, 1, half - 1)").alias("parity_a"),
-            parity("slice(tokens, half, size(tokens))").alias("parity_b"),
-            F.struct(*_LINE, F.slice("tokens", 1, spare + 1).alias("prefix")).alias("line"),
+            parity("rare").alias("parity_a"),
+            parity("common").alias("parity_b"),
+            F.struct(*_LINE, prefix.alias("prefix")).alias("line"),
         )
         .groupBy("digest", "size", "parity_a", "parity_b")
         .agg(F.min("line").alias("line"))
@@ -175,9 +190,7 @@ def _distinct_sets(texts: DataFrame, levels: Column, threshold: Fraction) -> Dat
 def _postings(sets: DataFrame) -> DataFrame:
     """One row per token of a prefix, with the ``rest``: how many tokens are left from it on."""
     posted = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    # Lists are keyed by the low half of a token. A clash only adds pairs for the filters to drop.
-    shortened = F.col("token").bitwiseAND(0xFFFFFFFF).alias("token")
-    return posted.withColumn("rest", F.col("size") - F.col("position")).select(shortened, *_POSTING)
+    return posted.withColumn("rest", F.col("size") - F.col("position")).select("token", *_POSTING)
 
 
 def _may_match(threshold: Fraction) -> Column:
