@@ -1,13 +1,15 @@
 """Line removal against comparing every line with every earlier one."""
 
 from fractions import Fraction
+from itertools import count
 from random import Random
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import by_id, corpus, odd_rows, prose, with_clashes, words_of
 from tests.support.tables import assert_same_rows, rows_of
-from tillhouse.llm.line_dedup import deduplicate_lines, drop_duplicate_lines
+from tillhouse.llm.line_dedup import _HASH_BITS, deduplicate_lines, drop_duplicate_lines
 
 
 def line_by_line(rows, threshold):
@@ -55,6 +57,33 @@ def test_odd_rows_ties_and_very_long_lines(spark):
     assert rows_of(result) == list(line_by_line(rows, 0.8))
 
 
+def clashing_words():
+    seen = {}
+    for word in (f"w{number}" for number in count()):
+        first = seen.setdefault(xxh64_intdigest(word.encode(), seed=42) >> 64 - _HASH_BITS, word)
+        if first != word:
+            return first, word
+
+
+def test_words_with_one_token_stay_apart_and_no_line_matches_itself(spark):
+    one, other = clashing_words()
+    rows = [(1, f"{one} {other} x y z"), (2, f"z y x {other} {one}"), (3, one), (4, other)]
+    rows += [(number, "x y z p q r s t u v") for number in range(5, 30)]
+    result = deduplicate_lines(corpus(spark, rows)).orderBy("doc_id")
+    assert rows_of(result) == list(line_by_line(rows, 0.8))
+
+
+def test_pairs_at_the_threshold_meet_at_every_length(spark):
+    rows = []
+    for size in range(2, 140):
+        for short_by in (0, 1):
+            whole = [f"s{size}-{short_by}-{number}" for number in range(size)]
+            part = whole[size // 5 + short_by :]
+            rows.append((len(rows), " ".join(whole) + "\n" + " ".join(part)))
+    result = deduplicate_lines(corpus(spark, rows)).orderBy("doc_id")
+    assert rows_of(result, "removed_lines") == [([1],), ([],)] * 138
+
+
 def test_the_filter_drops_emptied_documents_and_keeps_other_columns(spark):
     rows = [(1, "a b\nc"), (2, "b a\n"), (3, "c\nd"), (4, None), (5, " ")]
     documents = with_clashes(corpus(spark, rows), "row own lines line_no emptied removed_lines")

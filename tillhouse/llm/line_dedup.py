@@ -6,8 +6,9 @@ The join is PPJoin (Xiao et al., 2008):
 
 1. Every line's words are ordered from rare to common, and lines with the same words are merged.
 2. Two similar sets share a word of their prefixes, so only prefixes are posted and joined. The
-   length and positional filters and a parity bitmap (Sandes et al., 2020) discard pairs inside
-   the join. At first this only marks the suspects: the lines that have a possible partner.
+   length and positional filters cut each list into bands, and with a parity bitmap (Sandes et
+   al., 2020) discard pairs inside the join. At first this only marks the suspects: the lines
+   that have a possible partner.
 3. Suspects are verified on their real words: against the first and the previous line of their
    lists, which settles a group of near copies in linear work, and the rest against all partners.
 
@@ -35,6 +36,8 @@ THRESHOLD = 0.8
 _CELLS = 1 << 18
 # A token is an int: a signed level of rarity above this many bits of its word's hash.
 _HASH_BITS = 26
+# Narrower bands of overlap shorten the posting lists, but repeat more postings.
+_BANDS_PER_DOUBLING = 1.5
 # Hot posting lists are spotted in this part of the lines. That decides balance, never a result.
 _SAMPLE_FRACTION = 0.02
 _SETTINGS = {
@@ -204,16 +207,32 @@ def _may_match(threshold: Fraction) -> Column:
     return F.expr(f"{by_parity} AND {by_length} AND {by_position}")
 
 
+def _banded(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace each token with a ``list`` for every band of overlap that its posting can serve.
+
+    The overlap that two lines need is at least ``threshold`` times either size, and at most either
+    ``rest``. So postings that pass the filters meet in that overlap's band; most others never do.
+    """
+
+    def band(overlap: Column) -> Column:
+        return (F.log2(F.greatest(overlap, F.lit(1))) * _BANDS_PER_DOUBLING).cast("int")
+
+    least = F.expr(f"size * {threshold.numerator} div {threshold.denominator}")
+    banded = postings.withColumn("band", F.explode(F.sequence(band(least), band(F.col("rest")))))
+    return banded.selectExpr("shiftleft(bigint(token), 8) + band AS list", *_POSTING)
+
+
 def _suspects(postings: DataFrame, salting: Salting, threshold: Fraction) -> DataFrame:
     """The postings that pass the filters with another line, and all those of hot lists."""
     marked = salting.marked(postings)
-    ordinary = marked.where("salts = 1").drop("salts")
+    ordinary = _banded(marked.where("salts = 1"), threshold)
     meets = F.expr(
-        "one.token = other.token AND (one.doc_id != other.doc_id OR one.line_no != other.line_no)"
+        "one.list = other.list AND (one.doc_id != other.doc_id OR one.line_no != other.line_no)"
     )
     found = ordinary.alias("one").join(
         ordinary.alias("other"), _may_match(threshold) & meets, "left_semi"
     )
+    found = found.selectExpr("int(shiftright(list, 8)) AS token", *_POSTING).distinct()
     return found.unionByName(marked.where("salts > 1").drop("salts"))
 
 
