@@ -3,12 +3,14 @@
 from collections import Counter
 from itertools import accumulate, combinations, product
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support.tables import assert_same_rows, rows_of
+from tillhouse.operators import admission
 from tillhouse.operators.admission import Queue, refused_tickets
 from tillhouse.operators.balances import settle_moves
 from tillhouse.operators.links import connected_groups, find_rings, follow_links, subtree_totals
@@ -77,6 +79,23 @@ def test_admission_spreads_disputed_claims_over_tasks(spark, shape):
     assert_same_rows(refused_tickets(rows, "ticket", "resource"), serve_in_order(claims))
 
 
+def test_admission_looks_for_no_conflict_groups_while_its_passes_advance(spark):
+    claims = [(ticket, "bag", 1 + ticket % 7, 500) for ticket in range(800)]
+    with patch.object(admission, "connected_groups", wraps=connected_groups) as grouping:
+        refused = refused_tickets(spark.createDataFrame(claims, CLAIM), "ticket", "resource", 1)
+    assert_same_rows(refused, serve_in_order(claims))
+    assert grouping.call_count == 0
+
+
+def test_admission_serves_stalled_chains_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 100)
+    claims = [(t, f"r{t + step}", 1, 1) for t in range(1000) for step in (0, 40)]
+    with patch.object(Queue, "serve", autospec=True, side_effect=Queue.serve) as passes:
+        refused = refused_tickets(spark.createDataFrame(claims, CLAIM), "ticket", "resource", 100)
+    assert_same_rows(refused, serve_in_order(claims))
+    assert passes.call_count <= 4
+
+
 def test_accounts_that_fit_or_run_dry_never_reach_python(spark, capsys):
     moves = [(i % 2, i, -1, 1000 * (i % 2) + 5) for i in range(100)]
     settled = settle_moves(spark.createDataFrame(moves, MOVE), "account", "position")

@@ -21,9 +21,9 @@ from tillhouse.session import task_count
 SLICE = "slice"
 
 
-def with_slices(rows: DataFrame, order: str) -> DataFrame:
+def with_slices(rows: DataFrame, order: str, count: int | None = None) -> DataFrame:
     """Add ``slice``, which rises with the numeric ``order`` and splits the rows evenly."""
-    count = task_count(rows.sparkSession)
+    count = count or task_count(rows.sparkSession)
     shares = [index / count for index in range(1, count + 1)]
     cuts = sorted(set(rows.approxQuantile(order, shares, 0.1 / count))) or [0.0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=SLICE)

@@ -16,6 +16,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+# A task sorts or aggregates this many narrow rows in memory, with room to spare.
+ROWS_PER_TASK = 500_000
 
 # Results never depend on these settings; any session will do.
 RECOMMENDED_SETTINGS = {
@@ -55,6 +57,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that keeps every core busy, and each one's part of ``rows`` bounded."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which this session broadcasts a table; negative if it never does."""
     return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
