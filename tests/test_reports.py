@@ -1,6 +1,8 @@
 """Report options that the ready-made queries don't use."""
 
+from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +61,15 @@ def test_a_giant_basket_counts_without_being_expanded(spark):
     assert rows_of(orders.products_bought_together(giant.union(small))) == [(5, 6, 3, 3, 3, 1.0)]
 
 
+def test_more_pairs_are_counted_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 500, raising=False)
+    members = spark.range(120).selectExpr("0L AS order_id", "id AS product_id", "0L AS in_spared")
+    members = members.withColumn("orders", F.lit(1))
+    counted = rows_of(orders._count_pairs(members).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in counted) == list(combinations(range(120), 2))
+    assert max(Counter(row[-1] for row in counted).values()) < 600
+
+
 def test_sql_users_get_the_same_answers(spark, awkward_dir):
     extracts = Extracts(spark, awkward_dir)
     for _ in range(2):

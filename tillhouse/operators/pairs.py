@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import salted_lookup
 from tillhouse.scratch import materialize
-from tillhouse.session import task_count
+from tillhouse.session import task_count, tasks_for
 
 TILE_SIZE = 256
 
@@ -45,6 +45,8 @@ def _squares(
     tile_count = F.ceil(F.count("*") / tile_size).alias("tiles")
     large = materialize(members.groupBy(group).agg(tile_count).where("tiles > 1"))
     small = salted_lookup(members, large, group, "left_anti", spread_by=key)
+    # Lists don't shrink by being collected early, so the rows are dealt out first.
+    small = small.repartition(tasks_for(members.sparkSession, members.count()), group)
     squares = small.groupBy(group).agg(listed).selectExpr("*", "members partners", "true diagonal")
     if not large.isEmpty():
         tiles = materialize(

@@ -12,6 +12,7 @@ from tillhouse.functions.money import line_amount, or_zero
 from tillhouse.operators.joins import salted_lookup
 from tillhouse.operators.pairs import unordered_pairs
 from tillhouse.scratch import materialize
+from tillhouse.session import tasks_for
 
 # A product's membership of the baskets that are not expanded has to fit in one 64-bit mask.
 _MAX_SPARED_BASKETS = 62
@@ -58,9 +59,12 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
     Baskets of every size count, yet the largest are never expanded into pairs. A pair that
     qualifies must also be in some basket other than the ``min_orders - 1`` largest, so it is
     found there, and those few baskets only add to its count. Products that are too rare to
-    qualify are dropped before pairing.
+    qualify are dropped before pairing. More lines or pairs make more tasks, not larger ones.
     """
-    contents = materialize(items.select("order_id", "product_id").dropna().distinct())
+    lines = items.select("order_id", "product_id").dropna()
+    # Ranges keep an ordinary basket together, and still split an enormous one.
+    lines = lines.repartitionByRange(tasks_for(items.sparkSession, items.count()), *lines.columns)
+    contents = materialize(lines.distinct())
     sizes = materialize(contents.groupBy("order_id").count())
     largest = sizes.orderBy(F.desc("count"), "order_id")
     spared = [row.order_id for row in largest.take(min(min_orders - 1, _MAX_SPARED_BASKETS))]
@@ -74,8 +78,12 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
     )
 
     expanded = contents.where("spared_place = 0")
-    members = materialize(salted_lookup(expanded, frequent, "product_id", "inner", "order_id"))
-    pairs = _count_pairs(members).where(F.col("orders_together") >= min_orders)
+    members = salted_lookup(expanded, frequent, "product_id", "inner", "order_id")
+    members = materialize(members.select("order_id", "product_id", "in_spared"))
+    pairs = materialize(_count_pairs(members).where(F.col("orders_together") >= min_orders))
+    for own, other in ("ab", "ba"):
+        totals = frequent.selectExpr(f"product_id AS product_{own}", f"orders AS orders_{own}")
+        pairs = salted_lookup(pairs, totals, f"product_{own}", "inner", f"product_{other}")
     lift = f"double(orders_together) * {sizes.count()} / (double(orders_a) * orders_b)"
     return pairs.selectExpr(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", f"{lift} AS lift"
@@ -84,17 +92,17 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
 
 def _count_pairs(members: DataFrame) -> DataFrame:
     """The baskets that two products share: those in ``members``, plus the spared ones."""
-    members = members.select("order_id", "product_id", "orders", "in_spared")
-    in_order = "member.product_id < partner.product_id"
+    sizes = members.groupBy("order_id").count()
+    pair_count = sizes.selectExpr("coalesce(sum(count * (count - 1) div 2), 0)").first()[0]
+    # Most pairs occur once, so counting them before they are dealt out would only hold them all.
     return (
         unordered_pairs(members, "order_id", "product_id")
         .selectExpr(
             "least(member.product_id, partner.product_id) AS product_a",
             "greatest(member.product_id, partner.product_id) AS product_b",
-            f"if({in_order}, member.orders, partner.orders) AS orders_a",
-            f"if({in_order}, partner.orders, member.orders) AS orders_b",
             "bit_count(member.in_spared & partner.in_spared) AS spared",
         )
-        .groupBy("product_a", "product_b", "orders_a", "orders_b")
+        .repartition(tasks_for(members.sparkSession, pair_count), "product_a", "product_b")
+        .groupBy("product_a", "product_b")
         .agg(F.expr("count(*) + max(spared) AS orders_together"))
     )
