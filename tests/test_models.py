@@ -1,5 +1,6 @@
 """The models against simple baselines on a held-out year, and the sketches' error bounds."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -160,6 +161,19 @@ def test_a_heavy_buyer_is_still_recommended_their_own_category(spark):
     assert sum(45 <= product < 60 for customer, _, product in picks if customer == 0) == 10
 
 
+def test_candidates_travel_as_pages_and_rank_the_same_in_more_tasks(spark, capsys, monkeypatch):
+    customers = frame(spark, "customers", [(key,) for key in range(30)])
+    products = frame(spark, "products", [(key, "p", f"c{key % 3}") for key in range(90)])
+    orders = frame(spark, "store_orders", [(key, key, 1, date(2024, 5, 5)) for key in range(30)])
+    lines = [(0, buyer, (buyer + step**2) % 90) for buyer in range(30) for step in range(buyer + 1)]
+    tables = customers, orders, frame(spark, "order_items", lines), products
+    picks = recommendations.recommend_products(*tables, CUTOFF)
+    picks.explain()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*product_id", capsys.readouterr().out)
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 200)
+    assert_same_rows(recommendations.recommend_products(*tables, CUTOFF), rows_of(picks))
+
+
 def test_models_ignore_what_happens_after_the_cutoff(spark, data_root):
     names = ("customers", "stores", "store_orders", "order_items", "products")
     customers, stores, orders, items, products = read_extracts(spark, data_root / "sf0.001", *names)

@@ -21,6 +21,7 @@ from tillhouse.operators.lines import with_orders
 from tillhouse.operators.ordering import assign_keys, running_total
 from tillhouse.operators.rows import union_all
 from tillhouse.scratch import materialize
+from tillhouse.session import tasks_for
 
 # The part of demand that follows personal taste; the rest follows plain popularity.
 TASTE_WEIGHT = 0.6
@@ -62,17 +63,20 @@ def recommend_products(
         )
     )
 
-    candidates = _candidates(_visits(history, profiles), _shelves(ranked, history, profiles), picks)
+    pages = _pages_read(_visits(history, profiles), _shelves(ranked, history, profiles), picks)
 
     # A purchase outscores any candidate, so taking each product's best score also reveals it.
-    scores = candidates.union(history.select(*_PURCHASE, F.lit(math.inf)))
-    best = scores.groupBy(_PURCHASE).agg(F.max("score").alias("score"))
-    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        best.where(F.col("score") < math.inf)
-        .select("customer_id", F.row_number().over(ranking).alias("pick_rank"), "product_id")
-        .where(F.col("pick_rank") <= picks)
-    )
+    owned = history.select("customer_id", F.array("product_id"), F.lit([math.inf]), F.lit(1.0))
+    scores = _scores(pages.union(owned), profiles, picks)
+    best = scores.groupBy(*_PURCHASE, "part").agg(F.max("score").alias("score"))
+    shortlist = _top(best.where(F.col("score") < math.inf), picks, "customer_id", "part")
+    return _top(shortlist, picks, "customer_id").select("customer_id", "pick_rank", "product_id")
+
+
+def _top(scores: DataFrame, picks: int, *within: str) -> DataFrame:
+    ranking = Window.partitionBy(*within).orderBy(F.desc("score"), "product_id")
+    ranked = scores.withColumn("pick_rank", F.row_number().over(ranking))
+    return ranked.where(F.col("pick_rank") <= picks)
 
 
 def _by_popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ def _by_popularity(products: DataFrame, bought: DataFrame) -> DataFrame:
 
 
 def _shelves(ranked: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per ``shelf`` and ``page``, with the ``listed`` products' place and share."""
+    """One row per ``shelf`` and ``page``, with its ``products`` and their ``shares``, in order."""
     peers = salted_lookup(history, profiles, "customer_id", "inner", spread_by="product_id")
     counts = peers.groupBy("peer_group", "product_id", "rank").count().where("count > 1")
     sizes = profiles.groupBy("peer_group").agg(F.sum("purchases").alias("peer_purchases"))
@@ -113,7 +117,8 @@ def _shelves(ranked: DataFrame, history: DataFrame, profiles: DataFrame) -> Data
     return materialize(
         running_total(shelved, "shelf", "standing", "one", "place")
         .groupBy("shelf", F.expr(f"(place - 1) div {_PAGE_SIZE} AS page"))
-        .agg(F.collect_list(F.struct("product_id", "share", "place")).alias("listed"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "product_id", "share"))).alias("listed"))
+        .selectExpr(*_PAGE, "listed.product_id AS products", "listed.share AS shares")
     )
 
 
@@ -138,11 +143,38 @@ def _visits(history: DataFrame, profiles: DataFrame) -> DataFrame:
     return general.union(categories).select("customer_id", "shelf", "owned", taste)
 
 
-def _candidates(visits: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+def _pages_read(visits: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    """One row per customer and page: the ``products`` they reach, their ``shares``, and taste."""
     page = F.expr(f"explode(sequence(0L, (owned + {picks - 1}) div {_PAGE_SIZE}))")
+    reach = f"int(least(owned + {picks} - page * {_PAGE_SIZE}, {_PAGE_SIZE}))"
+    reached = (f"slice({name}, 1, {reach}) AS {name}" for name in ("products", "shares"))
+    opened = salted_lookup(visits.withColumn("page", page), shelves, _PAGE, "inner", "customer_id")
+    return opened.selectExpr("customer_id", *reached, "taste")
+
+
+def _scores(pages: DataFrame, profiles: DataFrame, picks: int) -> DataFrame:
+    """A ``score`` for every product on ``pages``, dealt out by customer and ``part``.
+
+    Pages travel whole and are unpacked only in the task that ranks them. A customer has a single
+    part, unless they are too heavy for one task; then their products are hashed into several.
+    """
+    # A purchase is listed itself and read past on three shelves, and may open one more shelf.
+    most_rows = F.col("purchases") * (4 + picks) + 2 * picks
+    total = profiles.agg(F.sum(most_rows)).first()[0] or 0
+    tasks = tasks_for(pages.sparkSession, total)
+    # Fewer customers than there are tasks can hold more than one task's share.
+    heavy = profiles.where(most_rows > total / tasks).select("customer_id").collect()
+    is_heavy = F.col("customer_id").isin([row.customer_id for row in heavy])
+    start = F.explode(F.sequence(F.lit(1), F.when(is_heavy, F.size("products")).otherwise(1)))
+    length = F.when(is_heavy, 1).otherwise(_PAGE_SIZE)
+    # A constant part would be folded away by the planner, which would then shuffle once more.
+    hashed = F.pmod(F.hash("products"), F.lit(tasks))
+    part = F.when(is_heavy, hashed).otherwise(F.col("customer_id"))
     return (
-        salted_lookup(visits.withColumn("page", page), shelves, _PAGE, "inner", "customer_id")
-        .select("*", F.inline("listed"))
-        .where(F.col("place") <= F.col("owned") + picks)
-        .selectExpr(*_PURCHASE, "share * taste AS score")
+        pages.withColumn("start", start)
+        .withColumns({name: F.slice(name, "start", length) for name in ("products", "shares")})
+        .withColumn("part", part)
+        .repartition(tasks, "customer_id", "part")
+        .selectExpr("*", "posexplode(products) AS (place, product_id)")
+        .selectExpr(*_PURCHASE, "part", "shares[place] * taste AS score")
     )
