@@ -127,6 +127,17 @@ def test_an_upload_reads_only_its_range_of_typed_keys(spark, awkward_dir, plan_o
     assert plan.count("FileScan") == 1
 
 
+def test_stored_keys_are_shuffled_as_one_typed_column(spark, awkward_dir, plan_of, query_plan):
+    stored = Extracts(spark, awkward_dir)
+    held = {row.order_id for row in stored.read("store_orders").collect()}
+    keys = [min(held), min(held), max(held), min(set(range(len(held) + 1)) - held)]
+    wanted = spark.createDataFrame([("store_orders", key, "") for key in keys], VALUE)
+    counted = with_stored_count(wanted, stored)
+    assert re.search(r"hashpartitioning\(order_id#\w+, \d+\)", plan_of(counted))
+    expected = [("store_orders", key, "", int(key in held)) for key in keys]
+    assert sorted(map(tuple, counted.collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(
     spark, hot_orders, configure, how

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import case_of
-from tillhouse.operators.joins import salted_lookup
+from tillhouse.operators.joins import matching, salted_lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.operators.sheets import slots_of
 from tillhouse.schema import ID, Field, Table, table_named
@@ -59,21 +59,25 @@ def with_stored_count(wanted: DataFrame, stored: Tables, spread_by: str | None =
     """Add ``stored_count``: how many stored rows hold each ``VALUE`` of the table ``wanted``.
 
     Only the domains that it mentions are read, and only within its range of each, which reaches
-    the scans. So an upload of new ids skips most of a large table.
+    the scans. So an upload of new ids skips most of a large table. What remains is matched as one
+    column of its own type, and only the hits are widened into a ``VALUE``.
     """
 
-    def values_in(domain: str, *limits: int | str) -> DataFrame:
+    def counts_in(domain: str, *limits: int | str) -> DataFrame:
         name, _, column = domain.partition(".")
         table = table_named(name)
         field = table.fields[table.columns.index(column or table.key)]
-        within = F.col(field.name).between(*(limits[:2] if field.type == ID else limits[2:]))
-        mentioned = f"struct({mention(table, field, field.name)}) AS value"
-        return stored.read(name).where(within).selectExpr(mentioned).select("value.*")
+        part, bounds = ("number", limits[:2]) if field.type == ID else ("text", limits[2:])
+        asked = wanted.where(F.col("domain") == domain).select(F.col(part).alias(field.name))
+        held = stored.read(name).select(field.name).where(F.col(field.name).between(*bounds))
+        hits = matching(held, asked, field.name).groupBy(field.name).count()
+        mentioned = f"struct({mention(table, field, field.name)}, count AS stored_count) AS value"
+        return hits.selectExpr(mentioned).select("value.*")
 
     limits = (limit(part) for part in VALUE[1:] for limit in (F.min, F.max))
     domains = wanted.groupBy("domain").agg(*limits).collect()  # One row per unique column.
-    values = union_all([wanted.select(VALUE).limit(0), *(values_in(*row) for row in domains)])
-    # A semi join would be pushed through the union, and run once for every domain.
-    hits = values.join(wanted.select(VALUE).distinct(), VALUE)
-    counts = hits.groupBy(VALUE).agg(F.count("*").alias("stored_count"))
-    return salted_lookup(wanted, counts, VALUE, "left", spread_by).fillna(0, "stored_count")
+    nothing = wanted.selectExpr(*VALUE, "0L AS stored_count").limit(0)
+    counts = union_all([nothing, *(counts_in(*row) for row in domains)])
+    # A join sorts much faster if its first key tells most rows apart, which the domain doesn't.
+    counted = salted_lookup(wanted, counts, [*VALUE[1:], VALUE[0]], "left", spread_by)
+    return counted.select(*VALUE, *counted.drop(*VALUE).columns).fillna(0, "stored_count")
