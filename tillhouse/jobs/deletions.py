reload_master_tables: skip the reads that a reload never uses

Symptom: A reload scanned and joined order lines, payments and the emptied table for results it threw away, even when it was blocked.
Evidence: On 0.10 GB, counting dependent rows per deleted key read 18.1 M rows and shuffled 101 MB, only to learn which tables change; the upload feed was scanned twice per table.
Fix: Trace a reload as all or nothing, so it stops at a block and otherwise needs one matching reference per child; look nothing up in the emptied table, and take its sheet rows from the feed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1555 -> 947 s, shuffle 3.71 -> 2.52 GB, spill 0.01 -> 0.00 GB, read 3.85 -> 2.34 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 906 -> 403 MB; at 6 GB of input CPU 6091 -> 2919 s, shuffle 25.03 -> 16.91 GB, spill 1.41 -> 0.00 GB, read 23.23 -> 14.03 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 1275 -> 503 MB; with hot keys, at 1 GB of input CPU 1520 -> 1065 s, shuffle 3.50 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.35 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 805 -> 403 MB.

@@ -139,13 +139,12 @@ def vacate_table(step: Step, table: Table) -> None:
     if not any(references_reached(table)):
         return
     keys = step.read(table.name).select(table.key)
-    impact = trace_deletes(step, {table: keys})
-    if not impact.blocked.isEmpty():
+    impact = trace_deletes(step, {table: keys}, all_or_nothing=True)
+    if not impact.doomed:
         step.report("blocked", impact.blocked.toDF("table_name", "row_key", "blocking_rows"))
         raise Refused(f"some rows of {table.name} are still needed")
-    for name, rows in tables_after(step, impact).items():
-        if name != table.name:
-            step.replace(name, rows)
+    for name, rows in tables_after(step, impact, skip=table.name).items():
+        step.replace(name, rows)
     if table == EMPLOYEES:
         log_leavers(step, keys)
 

@@ -109,7 +109,8 @@ def reload_from_sheets(step: Step, table: str, sheets: DataFrame, business_date:
     """Empty a master table like ``replace_rows``, and fill it like ``load_rows_if_absent``."""
     declared = table_named(table, MASTER_TABLES)
     vacate_table(step, declared)
-    decided = _decide_new_rows(step, aimed_at(sheets, declared), [declared], business_date, table)
+    offered = materialize(aimed_at(sheets, declared))
+    decided = _decide_new_rows(step, offered, [declared], business_date, table)
     step.replace(table, typed_rows(decided.where("outcome = 'inserted'"), declared))
 
 
@@ -128,12 +129,15 @@ def _decide_new_rows(
     rows = materialize(read_rows(uploaded, tables, business_date).drop("names", "faults"))
     mentioned = mentions(rows.where("reason IS NULL"), tables, "row_id", "target_table")
     remains = ~F.substring_index("domain", ".", 1).eqNullSafe(emptied)
+    counted = with_stored_count(mentioned.where(remains), step, "row_id")
+    if emptied:
+        counted = counted.unionByName(mentioned.where(~remains).selectExpr("*", "0L stored_count"))
     mentioned = materialize(
-        with_stored_count(mentioned, step, "row_id").select(
+        counted.select(
             "row_id",
             *VALUE,
             F.expr("if(offered, if(domain = target_table, 'key', 'contact'), 'link') AS role"),
-            ((F.col("stored_count") > 0) & remains).alias("stored"),
+            (F.col("stored_count") > 0).alias("stored"),
         )
     )
     # An offer loses if its value is stored or offered earlier, and a row falls with its key.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.integrity import row_key
-from tillhouse.operators.joins import flag_found, salted_lookup
+from tillhouse.operators.joins import any_shared_key, flag_found, salted_lookup
 from tillhouse.operators.rows import no_rows, union_all
 from tillhouse.schema import CASCADE, RESTRICT, SET_NULL, STORED_TABLES, Field, Table, table_named
 from tillhouse.scratch import materialize
@@ -30,8 +30,8 @@ class Impact(NamedTuple):
     # By table, one row per unblocked origin and ``row_key`` that goes with it, its own included.
     doomed: dict[str, DataFrame]
     # Per origin, table_name and column_name: how many ``rows`` refer to one that goes. Those in
-    # ``doomed`` are counted under a null column.
-    effects: DataFrame
+    # ``doomed`` are counted under a null column. None if the deletes are all or nothing.
+    effects: DataFrame | None
     # The origins that may not go, with their number of ``blocking_rows``. They lose no row at all.
     blocked: DataFrame
 
@@ -47,12 +47,18 @@ def references_reached(parent: Table) -> Iterator[tuple[Table, Field]]:
 
 
 def trace_deletes(
-    stored: Tables, keys: Mapping[Table, DataFrame], list_all: bool = False
+    stored: Tables,
+    keys: Mapping[Table, DataFrame],
+    list_all: bool = False,
+    all_or_nothing: bool = False,
 ) -> Impact:
     """The impact of deleting, from each of some tables, its distinct and stored ``keys``.
 
     Tables that others depend on are traced first, so that an origin which is blocked never
     reaches the large tables at the end of the cascade. Those are listed only with ``list_all``.
+
+    If the deletes are ``all_or_nothing``, one blocked origin leaves ``doomed`` empty. No origin
+    then has an outcome of its own, so the large tables are neither counted nor listed.
     """
     doomed: dict[str, DataFrame] = {}
     for table in STORED_TABLES:
@@ -63,6 +69,8 @@ def trace_deletes(
                 doomed[table.name] = union_all(parts)
 
     blocked = _blocked(stored, doomed)
+    if all_or_nothing:
+        return Impact(doomed if blocked.isEmpty() else {}, None, blocked)
     for name in doomed.keys() & {name for table in keys for name in _spared_by_a_block(table)}:
         doomed[name] = salted_lookup(doomed[name], blocked, _ORIGIN, "left_anti", "row_key")
 
@@ -83,11 +91,10 @@ def trace_deletes(
     return Impact(doomed, materialize(counted), blocked)
 
 
-def tables_after(stored: Tables, impact: Impact) -> dict[str, DataFrame]:
-    """The new contents of just those tables that an impact touches."""
+def tables_after(stored: Tables, impact: Impact, skip: str | None = None) -> dict[str, DataFrame]:
+    """The new contents of just those tables that an impact touches, except the one to ``skip``."""
     after: dict[str, DataFrame] = {}
-    # At most one row per declared table and reference.
-    for name, column in impact.effects.select("table_name", "column_name").distinct().collect():
+    for name, column in _touched(stored, impact, skip):
         table = table_named(name)
         rows = after[name] if name in after else stored.read(name)
         if column is None:
@@ -105,6 +112,28 @@ def tables_after(stored: Tables, impact: Impact) -> dict[str, DataFrame]:
     return after
 
 
+def _touched(stored: Tables, impact: Impact, skip: str | None) -> list[tuple[str, str | None]]:
+    """Each (table, column) that names a doomed row, and (table, None) if the table has some."""
+    if impact.effects is not None:
+        # At most one row per declared table and reference.
+        counted = impact.effects.select("table_name", "column_name").distinct().collect()
+        return [(name, column) for name, column in counted if name != skip]
+    touched = []
+    for table in STORED_TABLES:
+        if table.name == skip:
+            continue
+        listed = table.name in impact.doomed
+        if listed and not impact.doomed[table.name].isEmpty():
+            touched.append((table.name, None))
+        actions = [SET_NULL] if listed else [SET_NULL, CASCADE]
+        for field in table.foreign_keys:
+            if field.on_delete in actions and field.parent in impact.doomed:
+                gone = impact.doomed[field.parent].select("row_key").toDF(field.name)
+                if any_shared_key(stored.read(table.name), gone, field.name):
+                    touched.append((table.name, field.name))
+    return touched
+
+
 def _referring(
     stored: Tables, table: Table, doomed: Mapping[str, DataFrame], action: str
 ) -> dict[str, DataFrame]:

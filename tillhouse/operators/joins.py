@@ -22,6 +22,8 @@ Keys = str | Sequence[str]
 HOT_SHARE = 0.02
 # They are spotted in this part of the rows. A miss costs balance, but never changes a result.
 _SAMPLE_FRACTION = 0.01
+# This many keys are looked up before two tables are compared in full for one shared key.
+_KEYS_TRIED_FIRST = 100
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -85,6 +87,17 @@ def shared_keys(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return matching(rows.select(*key_list(on)).distinct(), others, on)
 
 
+def any_shared_key(rows: DataFrame, others: DataFrame, key: str) -> bool:
+    """Whether any key of the large table ``rows`` occurs in ``others``.
+
+    One hit settles it, so all keys are joined only if none of the first few is found.
+    """
+    first = [row[key] for row in rows.select(key).dropna().take(_KEYS_TRIED_FIRST)]
+    if not others.where(F.col(key).isin(first)).isEmpty():
+        return True
+    return not shared_keys(rows, others, key).isEmpty()
+
+
 def flag_found(
     rows: DataFrame, table: DataFrame, on: Keys, flag: str, spread_by: Keys | None = None
 ) -> DataFrame:
