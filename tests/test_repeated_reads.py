@@ -5,6 +5,9 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support.tables import TODAY, assert_same_rows, frame, rows_of, upload
 from tillhouse.jobs.row_loads import reload_from_sheets
+from tillhouse.jobs.stock import reserve_stock_per_line
+from tillhouse.operators.balances import settle_moves
+from tillhouse.scratch import materialize
 
 MANY = 20_000
 
@@ -86,3 +89,36 @@ def test_a_reload_finds_one_late_reference_and_rewrites_no_other_table(warehouse
     assert set(receipt.entry.changed) == {"customers", "store_orders", "order_items"}
     assert_same_rows(receipt.read("order_items").select("order_item_id", "order_id"), kept)
     assert_same_rows(receipt.read("store_orders").select("order_id"), [(2,), (None,)])
+
+
+def test_only_moves_near_a_shortfall_are_searched_for_it(spark, configure, rows_read):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # Each account is short for its last move but one, and has just enough for the last.
+    change = "if(id % 100 = 99, -1L, -2L) AS change"
+    columns = "id div 100 AS account", "id AS position", change, "197 AS opening"
+    moves = materialize(spark.range(MANY).selectExpr(*columns))
+    settled, read = rows_read(lambda: settle_moves(moves, "account", "position").collect())
+    assert sorted(row.position for row in settled if not row.applied) == [*range(98, MANY, 100)]
+    assert len(settled) == MANY and read < 5 * MANY
+
+
+def test_repeated_lines_at_a_shortfall_fall_together_and_null_ones_pass(spark, warehouse_with):
+    warehouse = warehouse_with(products=[(1, "p", "c", None, 10), (2, "p", "c")])
+    twice = [(1, None, 1, 2), (2, None, 1, 4)] * 2
+    once = [(None, None, 1, 1), (3, None, 1, 1), (4, None, None, 9), (5, None, 2, 9), (6, None, 1)]
+    lines = frame(spark, "order_items", twice + once)
+    decided = warehouse.apply("gate", reserve_stock_per_line, lines).report("lines")
+    assert_same_rows(
+        decided.select("order_item_id", "outcome", "stock_after"),
+        [
+            (None, "admitted", 9),
+            (1, "admitted", 7),
+            (1, "admitted", 5),
+            (2, "short", 1),
+            (2, "short", 1),
+            (3, "admitted", 0),
+            (4, "admitted", None),
+            (5, "admitted", None),
+            (6, "invalid", None),
+        ],
+    )

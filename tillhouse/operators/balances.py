@@ -4,6 +4,7 @@ This is not a running sum: a refused move changes nothing, so a later, smaller o
 10, the moves -6, -7, -3 end at 1. But a running sum is right up to an account's first refusal, and
 if no move could pass after that, the rest are refused at once. Both are decided in the JVM. Only
 what remains is sorted by account and scanned, a batch at a time, with one number of state.
+Opening withdrawals that are plainly covered take no part in the search for the first refusal.
 
 An account too busy for one task is cut into slices, which are scanned side by side from guessed
 starting balances. Each scan also yields the range of starting balances for which its verdicts
@@ -45,28 +46,30 @@ def settle_moves(
     A move has an integer ``account``, an ``order`` that is unique within it, a signed ``change``
     and the account's ``opening`` balance, none of them null. ``moves`` is read more than once.
     """
-    limit = max(busy_moves, moves.count() // task_count(moves.sparkSession))
-    # Fewer accounts than there are tasks can hold more than one task's share.
-    busy = moves.groupBy(account).count().where(F.col("count") > limit).collect()
-    is_busy = F.col(account).isin([row[account] for row in busy])
-    so_far = Window.partitionBy(account).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = moves.where(~is_busy).withColumn("net", F.sum("change").over(so_far))
+    busy = _busy_accounts(moves, account, busy_moves)
+    is_busy = F.col(account).isin(busy)
+    summed = materialize(_running_balances(moves.where(~is_busy), account, order, ceiling))
+    safe = summed.where("safe").selectExpr(*moves.columns, "true AS applied", "balance")
+    doubtful = summed.where("NOT safe").drop("safe")
     if busy:
-        summed = summed.union(running_total(moves.where(is_busy), account, order, "change", "net"))
-    summed = materialize(summed.selectExpr(*moves.columns, "opening + net AS balance"))
+        totals = running_total(moves.where(is_busy), account, order, "change", "net")
+        doubtful = doubtful.union(totals.selectExpr(*moves.columns, "opening + net AS balance"))
+    doubtful = materialize(doubtful)
     refusal = F.when(~F.col("balance").between(0, ceiling), F.col(order))
     left = F.min_by(F.expr("balance - change"), refusal)
     hopeful = (left + F.max("change") >= 0) & (left + F.min("change") <= ceiling)
     stops = materialize(
-        summed.groupBy(account)
+        doubtful.groupBy(account)
         .agg(F.min(refusal).alias("stop"), left.alias("left"), hopeful.alias("hopeful"))
         .where("stop IS NOT NULL")
     )
-    marked = salted_lookup(summed, stops, account, "left", spread_by=order)
+    marked = salted_lookup(doubtful, stops, account, "left", spread_by=order)
     applied = F.coalesce(F.col(order) < F.col("stop"), F.lit(True))
     balance = F.when(applied, F.col("balance")).otherwise(F.col("left"))
-    plain = marked.where(applied | ~F.col("hopeful")).select(
-        *moves.columns, applied.alias("applied"), balance.alias("balance")
+    plain = safe.union(
+        marked.where(applied | ~F.col("hopeful")).select(
+            *moves.columns, applied.alias("applied"), balance.alias("balance")
+        )
     )
     if stops.where("hopeful").isEmpty():
         return plain
@@ -79,6 +82,34 @@ def settle_moves(
     return plain.union(_scan(planned, account, order, ceiling).select(*plain.columns))
 
 
+def _busy_accounts(moves: DataFrame, account: str, busy_moves: int) -> list[int]:
+    """The accounts with more than ``busy_moves`` moves, and more than one task's share of all."""
+    tasks = task_count(moves.sparkSession)
+    sizes = moves.rollup(account).count().where(F.col("count") > busy_moves)
+    # Fewer accounts than there are tasks can exceed that share. The null account is the total.
+    largest = dict(sizes.orderBy(F.desc("count")).take(tasks + 1))
+    share = largest.pop(None, 0) // tasks
+    return [each for each, size in largest.items() if size > share]
+
+
+def _running_balances(moves: DataFrame, account: str, order: str, ceiling: int) -> DataFrame:
+    """Add the ``balance`` if all moves so far pass, and whether they are ``safe`` to do so.
+
+    They are as long as all of them are withdrawals, which the opening balance covers.
+    """
+    in_order = Window.partitionBy(account).orderBy(order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # Moves that share their place in the order are safe together or not at all.
+    with_ties = in_order.rangeBetween(Window.unboundedPreceding, 0)
+    safe = (
+        (F.max("change").over(with_ties) <= 0)
+        & (F.min("opening").over(with_ties) + F.sum("change").over(with_ties) >= 0)
+        & (F.max("opening").over(with_ties) <= ceiling)
+    )
+    balance = F.col("opening") + F.sum("change").over(so_far)
+    return moves.withColumns({"balance": balance, "safe": safe})
+
+
 def _slice_starts(sliced: DataFrame, account: str, order: str, ceiling: int) -> DataFrame:
     """The exact balance at the start of every slice.
 
