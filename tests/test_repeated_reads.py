@@ -4,10 +4,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support.tables import TODAY, assert_same_rows, frame, rows_of, upload
+from tillhouse.jobs.repairs import quarantine_of, repair_references
 from tillhouse.jobs.row_loads import reload_from_sheets
 from tillhouse.jobs.stock import reserve_stock_per_line
 from tillhouse.operators.balances import settle_moves
+from tillhouse.reports.audits import check_foreign_keys
 from tillhouse.scratch import materialize
+from tillhouse.sources.extracts import Extracts
 
 MANY = 20_000
 
@@ -122,3 +125,47 @@ def test_repeated_lines_at_a_shortfall_fall_together_and_null_ones_pass(spark, w
             (6, "invalid", None),
         ],
     )
+
+
+def test_a_repair_scans_a_table_once_for_all_its_missing_ids(warehouse_with, rows_read):
+    warehouse = warehouse_with(
+        stores=[(1,)],
+        customers=[(1,)],
+        store_orders=[(number, 1 if number else 777, 1) for number in range(MANY)],
+        order_items=[(1, 1)],
+        payments=[(1, 1)],
+    )
+    receipt, read = rows_read(warehouse.apply, "repair", repair_references)
+    repaired = ("store_orders", 0, "customer_id", 777, False, "quarantined")
+    assert rows_of(receipt.report("repairs")) == [repaired]
+    assert read < 7 * MANY
+
+
+def test_a_repair_keeps_null_references_and_lists_repeated_rows(warehouse_with):
+    warehouse = warehouse_with(
+        stores=[(1,), (1,), (None,)],
+        customers=[(2,)],
+        store_orders=[(1, 2, 2), (2, None, None), (None, 1, 1)],
+        monthly_sales=[(2, "Jan"), (2, "Jan"), (None, "Jan"), (1, "Jan")],
+    )
+    receipt = warehouse.apply("repair", repair_references)
+    assert_same_rows(
+        receipt.report("repairs"),
+        [
+            ("store_orders", 1, "store_id", 2, False, "cleared"),
+            ("store_orders", None, "customer_id", 1, False, "quarantined"),
+            *[("monthly_sales", None, "store_id", 2, False, "quarantined")] * 2,
+        ],
+    )
+    rest = (None, None, None)
+    assert_same_rows(receipt.read("store_orders"), [(1, 2, None, *rest), (2, None, None, *rest)])
+    set_aside = receipt.read(quarantine_of("store_orders"))
+    assert rows_of(set_aside) == [(None, 1, 1, *rest, "orphan: customer_id")]
+    assert_same_rows(receipt.read("monthly_sales"), [(None, "Jan", None), (1, "Jan", None)])
+
+
+def test_an_audit_of_distinct_ids_misses_no_broken_reference(spark, awkward_dir):
+    stored = Extracts(spark, awkward_dir)
+    expected = set(rows_of(check_foreign_keys(stored).drop("row_key")))
+    assert expected
+    assert_same_rows(check_foreign_keys(stored, per_row=False), expected)

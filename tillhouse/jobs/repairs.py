repair_references: compare distinct ids instead of rescanning rows

Symptom: A repair scanned child and parent anew for each of ten references, then sampled and shuffled every child row to verify the result.
Evidence: On 0.08 GB, finding the missing ids read 18.2 M rows in 20 scans, and verifying read 30.7 M more and shuffled 77 MB.
Fix: Find all missing ids in one scan of each table and one aggregate, describe breaks only for rows that have one, and verify all ten references on their distinct ids, which need no search for hot keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1002 -> 822 s, shuffle 0.80 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.45 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 3896 -> 3175 s, shuffle 6.88 -> 4.81 GB, spill 1.55 -> 0.80 GB, read 20.85 -> 14.62 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1004 -> 844 s, shuffle 0.84 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.39 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +29,16 @@ def repair_references(step: Step) -> None:
     table_name, row_key, column_name, parent_id, whether that was stored, and the ``action``.
     """
     references = [(table, field) for table in EXTRACTED_TABLES for field in table.foreign_keys]
-    unknown_ids = materialize_all(*(_missing(step, *each) for each in references))
-    missing = dict(zip(references, unknown_ids))
+    missing = _missing(step, sorted({field.parent for _, field in references}))
     quarantined: dict[str, DataFrame] = {}
     repairs = []
     for table in dict.fromkeys(table for table, _ in references):  # Parents come first.
-        broken = {field: missing[table, field] for field in table.foreign_keys}
+        broken = {field: missing[field.parent] for field in table.foreign_keys}
         for field in table.foreign_keys:
             if field.parent in quarantined:
                 broken[field] = broken[field].union(quarantined[field.parent])
         rows = _with_breaks(step.read(table.name), broken)
-        affected = materialize(rows.where("size(breaks) > 0"))
+        affected = materialize(rows.where("affected").drop("affected", *map(_flag, broken)))
         repairs.append(
             affected.select(
                 F.lit(table.name).alias("table_name"),
@@ -50,36 +51,66 @@ def repair_references(step: Step) -> None:
             quarantined[table.name] = affected.where("goes").select(row_key(table), F.lit(True))
             _rewrite(step, table, rows, affected.where("goes"))
     step.report("repairs", union_all(repairs))
-    step.forbid("a broken reference", check_foreign_keys)
+    step.forbid("a broken reference", partial(check_foreign_keys, per_row=False))
+
+
+def _missing(step: Step, parents: list[str]) -> dict[str, DataFrame]:
+    """By parent table, the distinct ids that some row names but that aren't stored.
+
+    One scan of each table lists its references and its own keys, under their parent's position.
+    """
+
+    def ids_in(table: Table) -> DataFrame:
+        columns = [(field.parent, field.name, False) for field in table.foreign_keys]
+        if table.name in parents:
+            columns.append((table.name, table.key, True))
+        entries = ", ".join(
+            f"struct({parents.index(parent)} AS parent, {name} AS id, {stored} AS stored)"
+            for parent, name, stored in columns
+        )
+        return step.read(table.name).selectExpr(f"inline(array({entries}))")
+
+    ids = union_all(map(ids_in, EXTRACTED_TABLES)).where("id IS NOT NULL")
+    unknown = materialize(
+        ids.groupBy("parent", "id").agg(F.bool_or("stored").alias("stored")).where("NOT stored")
+    )
+    # As a table of its own, a short list can be broadcast however long the others are.
+    lists = (unknown.where(F.col("parent") == at).drop("parent") for at in range(len(parents)))
+    return dict(zip(parents, materialize_all(*lists)))
 
 
-def _missing(step: Step, table: Table, field: Field) -> DataFrame:
-    """The distinct ids in one reference that aren't stored."""
-    parents = step.read(field.parent).select(table_named(field.parent).key).toDF(field.name)
-    named = step.read(table.name).select(field.name).dropna().distinct()
-    return named.join(parents, field.name, "left_anti").withColumn("stored", F.lit(False))
+def _flag(field: Field) -> str:
+    """The column that tells whether a broken reference's parent was stored; null if it holds."""
+    return f"{field.name}_stored"
 
 
 def _with_breaks(rows: DataFrame, broken: dict[Field, DataFrame]) -> DataFrame:
-    """Add the row's ``breaks`` and whether it ``goes``, given each reference's broken ids."""
-    columns, breaks, goes = rows.columns, [], F.lit(False)
+    """Flag each reference, given its broken ids, and sum the flags up for the row.
+
+    That is whether it is ``affected``, the list of its ``breaks``, and whether it ``goes``.
+    """
+    columns, breaks, affected, goes = rows.columns, [], F.lit(False), F.lit(False)
+    flagged = rows
     for field, ids in broken.items():
-        flag = f"{field.name}_stored"
-        rows = salted_lookup(rows, ids.toDF(field.name, flag), field.name, "left", columns)
+        flag = _flag(field)
+        ids = ids.toDF(field.name, flag)
+        flagged = salted_lookup(flagged, ids, field.name, "left", columns, sampled=rows)
         described = f"'{field.name}' column_name, {field.name} parent_id, {flag} parent_stored"
         breaks.append(F.when(F.isnotnull(flag), F.expr(f"struct({described})")))
+        affected |= F.isnotnull(flag)
         if field.on_delete != SET_NULL:
             goes |= F.isnotnull(flag)
-    listed = F.array_compact(F.array(*breaks))
-    return rows.select(*columns, listed.alias("breaks"), goes.alias("goes"))
+    summary = {"affected": affected, "breaks": F.array_compact(F.array(*breaks)), "goes": goes}
+    return flagged.select(*columns, *map(_flag, broken)).withColumns(summary)
 
 
 def _rewrite(step: Step, table: Table, rows: DataFrame, leaving: DataFrame) -> None:
     intact = {
-        field.name: F.when(~F.array_contains("breaks.column_name", field.name), F.col(field.name))
+        field.name: F.when(F.isnull(_flag(field)), F.col(field.name))
         for field in table.foreign_keys
     }
-    step.replace(table.name, rows.where("NOT goes").withColumns(intact).drop("breaks", "goes"))
+    kept = rows.where("NOT goes").withColumns(intact)
+    step.replace(table.name, kept.select(*step.read(table.name).columns))
     reason = F.expr("'orphan: ' || array_join(breaks.column_name, ',')")
     leaving = leaving.withColumn("reason", reason).drop("breaks", "goes")
     step.create(quarantine_of(table.name), leaving.schema.toNullable().toDDL())

@@ -81,7 +81,7 @@ def orphan_rows(rows: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
     """The rows whose reference in ``field`` is neither null nor a key of ``parents``."""
     keys = parents.select(table_named(field.parent).key).toDF(field.name)
     referring = rows.where(F.col(field.name).isNotNull())
-    spread_by = next(name for name in rows.columns if name != field.name)
+    spread_by = next((name for name in rows.columns if name != field.name), None)
     return salted_lookup(referring, keys, field.name, "left_anti", spread_by)
 
 

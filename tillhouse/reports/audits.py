@@ -9,21 +9,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.integrity import orphan_rows, row_key, stored_violations
 from tillhouse.operators.rows import union_all
-from tillhouse.schema import EXTRACTED_TABLES, Table
+from tillhouse.schema import EXTRACTED_TABLES, Field, Table
 from tillhouse.sources.extracts import Tables
 
 
-def check_foreign_keys(stored: Tables) -> DataFrame:
-    """Every reference that names no parent: table_name, column_name, row_key and missing_id."""
-    return union_all(
-        orphan_rows(stored.read(table.name), field, stored.read(field.parent)).select(
+def check_foreign_keys(stored: Tables, per_row: bool = True) -> DataFrame:
+    """Every reference that names no parent: table_name, column_name, row_key and missing_id.
+
+    Unless ``per_row``, a column's missing id is listed once, without a row_key. Only distinct ids
+    are then shuffled, and none of them can be hot.
+    """
+
+    def orphans(table: Table, field: Field) -> DataFrame:
+        rows = stored.read(table.name)
+        referring = rows if per_row else rows.select(field.name).distinct()
+        return orphan_rows(referring, field, stored.read(field.parent)).select(
             F.lit(table.name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
-            row_key(table),
+            *([row_key(table)] if per_row else []),
             F.col(field.name).alias("missing_id"),
         )
-        for table in EXTRACTED_TABLES
-        for field in table.foreign_keys
+
+    return union_all(
+        orphans(table, field) for table in EXTRACTED_TABLES for field in table.foreign_keys
     )
 
 
